@@ -4,6 +4,10 @@ Growing one tree after another would cost a pass per level per tree. Here succes
 starts a tree and extends those already under way, so a boosting round costs one pass whatever the depth. A split
 is chosen on the residuals of all earlier trees as far as they have grown. Leaf values are set last, as exact Newton
 steps, once every earlier tree is final. ``overlap=1`` grows strictly one tree at a time.
+
+A warm start keeps the trees of an earlier fit, regrows the branches that split on features since removed, and sets
+all leaf values anew. Those trees are nearly right already, so as many of them as add up to one full Newton step start
+and finish in each pass.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,7 +21,7 @@ from sigsift.runtime import concurrently
 from sigsift.trees.growth import grow
 from sigsift.trees.nodes import Router, join_trees, keep_trees, require_bounded, routing_matrix
 from sigsift.trees.params import NO_FOLD, Fit, fit_rules, tree_rules
-from sigsift.trees.splitting import plant, trim_to_budget
+from sigsift.trees.splitting import GRID, plant, reopen_barred, trim_to_budget
 from sigsift.trees.training_table import Block, RunningScores, TrainingTable
 from sigsift.trees.validation import block_aucs, mean_and_spread
 
@@ -25,8 +29,6 @@ from sigsift.trees.validation import block_aucs, mean_and_spread
 PASSES_PER_UPDATE = 20
 # Each fit stores a margin per event, so only about this many share their passes.
 FITS_PER_RUN = 32
-# Residuals are rounded to this grid. Their sums are then exact, and so independent of row and merge order.
-_GRID = 2.0**22
 
 
 @dataclass
@@ -89,9 +91,7 @@ class _LogisticLoss:
                 before[at] = margins[fit]
                 margins[fit] += step
             chance = logistic(before)
-            residual = np.rint((block.label - chance) * _GRID).astype(np.float32)
-            curvature = np.floor(chance * (1 - chance) * _GRID + 1).astype(np.float32)
-            return residual / _GRID, curvature / _GRID
+            return np.rint((block.label - chance) / GRID) * GRID, np.floor(chance * (1 - chance) / GRID + 1) * GRID
 
         return targets
 
@@ -131,7 +131,13 @@ class _Run:
         fits = [result.fit for result in self.results]
         self.rules = fit_rules(fits, len(table.features))
         self.n_trees = np.array([fit.params.n_trees for fit in fits])
-        self.overlap = np.array([fit.params.overlap for fit in fits])
+        self.stride = np.array([1 if fit.start is None else max(1, int(1 / fit.params.learning_rate)) for fit in fits])
+        self.overlap = np.array([fit.params.overlap for fit in fits]) * self.stride
+        self.starts = {
+            number: reopen_barred(fit.start, self.rules["allowed"][number])
+            for number, fit in enumerate(fits)
+            if fit.start is not None
+        }
         self.stops_early = np.array([fit.params.patience is not None for fit in fits])
         self.base = np.array([result.base_margin for result in self.results])
         self.started = np.zeros(len(fits), int)
@@ -157,19 +163,31 @@ class _Run:
     def _unfinished(self) -> bool:
         return len(self.growing.rules) > 0 or bool((~self.stopped & (self.started < self.n_trees)).any())
 
-    def _advance(self, margins: RunningScores) -> None:
-        """Start a tree in each fit, extend all growing trees, and finish each fit's oldest if it is complete."""
+    def _next_trees(self) -> _Trees:
+        """The trees that the fits start in this pass: bare roots, or the next trees of a warm start."""
         under_way = np.bincount(self.growing.rules["fit"], minlength=len(self.rules))
         starting = np.flatnonzero(~self.stopped & (self.started < self.n_trees) & (under_way < self.overlap))
-        self.started[starting] += 1
-        fresh = tree_rules(self.rules, starting, self.started[starting])
-        growing = self.growing + _Trees(plant(fresh), fresh)
+        cold = np.setdiff1d(starting, list(self.starts))
+        self.started[cold] += 1
+        rules = tree_rules(self.rules, cold, self.started[cold])
+        trees = _Trees(plant(rules), rules)
+        for fit in np.setdiff1d(starting, cold):
+            numbers = np.arange(self.n_trees[fit])
+            due = (numbers >= self.started[fit]) & (numbers < self.started[fit] + self.stride[fit])
+            self.started[fit] += due.sum()
+            rules = tree_rules(self.rules, np.full(due.sum(), fit), numbers[due] + 1)
+            trees += _Trees(keep_trees(self.starts[fit], due), rules)
+        return trees
 
+    def _advance(self, margins: RunningScores) -> None:
+        """Start the next trees, extend all growing ones, and finish each fit's oldest if it is complete."""
+        growing = self.growing + self._next_trees()
         nodes, rules = growing.nodes, growing.rules
         complete = np.bincount(nodes["tree"][nodes["open"]], minlength=len(rules)) == 0
-        oldest = np.zeros(len(rules), bool)
-        oldest[np.unique(rules["fit"], return_index=True)[1]] = True
-        finishing = complete & oldest
+        finishing = np.zeros(len(rules), bool)
+        for fit in np.unique(rules["fit"]):
+            oldest = np.flatnonzero(rules["fit"] == fit)[: self.stride[fit]]
+            finishing[oldest] = np.logical_and.accumulate(complete[oldest])
         nodes = trim_to_budget(nodes, rules, complete)
         require_bounded(len(nodes) + len(self.finished.nodes))
         loss = _LogisticLoss(self.finished, _Trees(nodes, rules))

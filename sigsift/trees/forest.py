@@ -19,7 +19,7 @@ from sigsift.trees.validation import block_aucs
 
 def _class_shares(block: Block, matrix: np.ndarray):
     """The objective whose leaves predict their share of signal."""
-    label = block.label.astype(np.float32)
+    label = block.label.astype(float)
     return lambda trees, leaves: (label, np.ones_like(label))
 
 

@@ -1,9 +1,10 @@
 """One growth pass: a Spark job that extends the open leaves of many trees at once.
 
-Every partition routes its events to their leaves. For a large leaf it sums them into histograms, which the
-shuffle adds up, and a reducer picks the split. The events of a small leaf are shuffled instead, and the reducer
-finishes the whole branch, which spares deep trees a pass per level (Panda et al. 2009, PLANET). Small means at most
-one partition's share of the events and never more than ``MAX_GATHERED``; a root is always split from histograms.
+Every partition routes its events to their leaves. For a large leaf it sums them into histograms, which the shuffle
+adds up, and a reducer picks the split. The events of a small leaf are shuffled instead, and the reducer finishes the
+whole branch, which spares deep trees a pass per level (Panda et al. 2009, PLANET). Small means at most one
+partition's share of the events and never more than ``MAX_PACKED_EVENTS``; a root is always split from histograms.
+When all partitions' histograms together are only a few megabytes, they are collected and the shuffle is saved.
 """
 
 import gc
@@ -18,32 +19,27 @@ import numpy as np
 from pyspark import RDD
 
 from sigsift.functions.arrays import mixed, uniform
+from sigsift.trees import splitting
 from sigsift.trees.nodes import Router, require_bounded, routing_matrix, stack_nodes
-from sigsift.trees.splitting import (
-    Splits,
-    Visits,
-    apply_splits,
-    best_splits,
-    candidate_features,
-    close_outranked,
-    histograms,
-    leaf_values,
-)
+from sigsift.trees.splitting import MAX_PACKED_EVENTS, Splits, Visits
 from sigsift.trees.training_table import Block, TrainingTable
 
-MAX_GATHERED = 65_536
 # What one task holds at a time: event visits, and histogram cells of 24 bytes.
-MAX_VISITS = 1 << 19
+MAX_VISITS = 1 << 18
 MAX_CELLS = 1 << 22
+MAX_COLLECTED_CELLS = 1 << 19
 # With more partitions than this, their sums are merged in groups first.
 FAN_IN = 256
 
-_CELLS_PER_SCAN = 1 << 15
+_CELLS_PER_SCAN = 50_000
 _WORK_PER_TASK = 200_000
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(10)]).astype(np.float32)
 
 SUMMED, GATHERED, REFITTED = range(3)
 
+# A treatment and the nodes that one reducer gives it.
+Unit = tuple[int, np.ndarray]
+
 # Given a block and its routing matrix, an objective returns a function from (trees, their leaves) to each event's
 # response and weight in those trees. That function is called for successive slices of the trees, in order.
 Objective = Callable[[Block, np.ndarray], Callable[[slice, np.ndarray], tuple[np.ndarray, np.ndarray]]]
@@ -62,9 +58,10 @@ def _multiplicity(block: Block, rules: np.ndarray) -> np.ndarray:
     if (rules["row_share"] < 1).any():
         times &= uniform(mixed(rules["seed"], 3)[:, None], block.key) < rules["row_share"][:, None]
     if rules["bootstrap"].any():
-        draws = uniform(mixed(rules["seed"], 4)[:, None], block.key)
+        draws = uniform(mixed(rules["seed"], 4)[:, None], block.key).astype(np.float32)
         poisson = sum((draws > level).view(np.uint8) for level in _POISSON_CDF)
-        times = times * np.where(rules["bootstrap"][:, None], poisson, 1)
+        poisson[~rules["bootstrap"]] = 1
+        times = times * poisson
     return times
 
 
@@ -85,93 +82,105 @@ def _by_node(visits: Visits, bounds: np.ndarray) -> Iterator[Visits]:
 
 @dataclass(frozen=True)
 class _Pass:
-    """What the tasks of a pass need. A unit is a treatment and the nodes that one reducer gives it."""
+    """What the tasks of a pass need."""
 
     nodes: np.ndarray
     rules: np.ndarray
     objective: Objective
-    units: list[tuple[int, np.ndarray]]
+    units: list[Unit]
     n_bins: int
 
     def scan(self, blocks: Iterable[Block]) -> Iterator[tuple[int, np.ndarray | list]]:
-        """Each block's share of each unit: sums as an array, gathered events as a list. Both merge by ``+``."""
+        """A partition's share of each unit: sums as an array, gathered events as a list. Both merge by ``+``."""
         _settle_worker()
         router = Router(self.nodes, binned=True)
         bounds = np.cumsum([0, *(len(index) for _, index in self.units)])
         slot = np.full(len(self.nodes), -1)
         slot[np.concatenate([index for _, index in self.units])] = np.arange(bounds[-1])
+        sums = {}
         for block in blocks:
             for visits in self._visits(block, router, slot):
                 for unit, share in enumerate(_by_node(visits, bounds)):
-                    if share.row.size:
-                        yield unit, self._contribution(block, share, *self.units[unit])
+                    if not share.row.size:
+                        continue
+                    if self.units[unit][0] == GATHERED:
+                        yield unit, [_parcel(block, share)]
+                    else:
+                        own = self._sums(block, share, *self.units[unit])
+                        sums[unit] = sums[unit] + own if unit in sums else own
+        yield from sums.items()
 
     def _visits(self, block: Block, router: Router, slot: np.ndarray) -> Iterator[Visits]:
         matrix = routing_matrix(block.bins)
         targets = self.objective(block, matrix)
         waiting, size = [], 0
         for trees, leaves in router.leaves(matrix):
-            response, weight = targets(trees, leaves)
             times, node = _multiplicity(block, self.rules[trees]), slot.take(leaves)
             used = np.flatnonzero((node >= 0) & (times > 0))
-            row = used % len(matrix)
-            waiting.append(Visits(row, node.take(used), (response * times).take(used), (weight * times).take(used)))
+            packed = splitting.pack(*((target * times).take(used) for target in targets(trees, leaves)))
+            waiting.append(Visits(used - used // len(matrix) * len(matrix), node.take(used), packed))
             size += len(used)
             if size >= MAX_VISITS or trees.stop == len(self.rules):
                 yield _joined(waiting)
                 waiting, size = [], 0
 
-    def _contribution(self, block: Block, visits: Visits, treatment: int, index: np.ndarray) -> np.ndarray | list:
-        if treatment == SUMMED:
-            return histograms(block.bins, visits, candidate_features(self.nodes.take(index), self.rules), self.n_bins)
+    def _sums(self, block: Block, visits: Visits, treatment: int, index: np.ndarray) -> np.ndarray:
         if treatment == REFITTED:
-            parts = (None, visits.response, visits.weight)
-            return np.array([np.bincount(visits.node, part, len(index)) for part in parts])
-        # An event that visits several nodes of the unit travels once.
-        needed = np.zeros(len(block.bins), bool)
-        needed[visits.row] = True
-        row = (np.cumsum(needed) - 1).astype(np.min_scalar_type(len(needed))).take(visits.row)
-        node = visits.node.astype(np.min_scalar_type(len(index)))
-        return [(block.bins[needed], visits._replace(row=row, node=node))]
+            one_bin = np.zeros((len(visits.row), 1), np.uint8)
+            return splitting.unpack(splitting.histograms(one_bin, visits, len(index), 1))[0]
+        features = splitting.candidate_features(self.nodes.take(index), self.rules)
+        candidates = splitting.candidate_bins(block.bins, visits, features)
+        return splitting.unpack(splitting.histograms(candidates, visits, len(index), self.n_bins))
 
     def decide(self, unit: int, merged: np.ndarray | list) -> np.ndarray:
-        """The unit's nodes as they now stand, followed by their new descendants."""
-        _settle_worker()
+        """The unit's nodes as they now stand, followed by their new descendants. Sums for a refit pass through."""
         treatment, index = self.units[unit]
-        nodes = self.nodes.take(index)
-        rules = self.rules.take(nodes["tree"])
         if treatment == REFITTED:
-            nodes["value"] = leaf_values(merged, rules)
-            return nodes
+            return merged
+        nodes = self.nodes.take(index)
         if treatment == SUMMED:
-            splits = best_splits(merged.copy(), candidate_features(nodes, self.rules), rules)
-            return apply_splits(nodes, np.arange(len(nodes)), splits, self.rules)
+            features = splitting.candidate_features(nodes, self.rules)
+            splits = splitting.best_splits(merged.copy(), features, self.rules.take(nodes["tree"]))
+            return splitting.apply_splits(nodes, np.arange(len(nodes)), splits, self.rules)
         starts = np.cumsum([0, *(len(bins) for bins, _ in merged)])
         visits = _joined(part._replace(row=part.row + start) for (_, part), start in zip(merged, starts))
-        return self._finish(nodes, np.concatenate([bins for bins, _ in merged]), visits)
+        bins = np.concatenate([bins for bins, _ in merged])
+        return self._finish(nodes, bins, visits._replace(node=visits.node.astype(np.intp)))
 
     def _finish(self, nodes: np.ndarray, bins: np.ndarray, visits: Visits) -> np.ndarray:
         while (index := np.flatnonzero(nodes["open"])).size:
-            features = candidate_features(nodes.take(index), self.rules)
-            rules = self.rules.take(nodes["tree"][index])
-            step = max(1, _CELLS_PER_SCAN // (features.shape[1] * self.n_bins))
-            bounds = np.append(np.arange(0, len(index), step), len(index))
-            found = [
-                best_splits(histograms(bins, share, features[a:b], self.n_bins), features[a:b], rules[a:b])
-                for (a, b), share in zip(pairwise(bounds), _by_node(visits, bounds))
-            ]
-            splits = Splits(*(np.concatenate(parts, axis=-1) for parts in zip(*found)))
-            nodes = apply_splits(nodes, index, splits, self.rules)
-            close_outranked(nodes, self.rules)
-
-            at = visits.node.astype(np.intp, copy=False)
-            value = bins.reshape(-1).take(visits.row * bins.shape[1] + splits.feature.take(at))
-            goes_right = (value > splits.cut.take(at)) | ((value == 0) & ~splits.missing_left.take(at))
-            left = nodes["left"][index].take(at)
-            slot = np.where(nodes["open"], np.cumsum(nodes["open"]) - 1, -1).take(left + goes_right)
-            visits = visits._replace(node=slot).take(np.flatnonzero((left >= 0) & (slot >= 0)))
+            splits = self._best_splits(nodes.take(index), bins, visits)
+            nodes = splitting.apply_splits(nodes, index, splits, self.rules)
+            splitting.close_outranked(nodes, self.rules)
+
+            slot = np.where(nodes["open"], np.cumsum(nodes["open"]) - 1, -1)
+            left = nodes["left"][index, None]
+            child_slots = np.where(left < 0, -1, slot[left + (0, 1)])
+            value = bins.reshape(-1).take(visits.row * bins.shape[1] + splits.feature.take(visits.node))
+            right = (value > splits.cut.take(visits.node)) | ((value == 0) & ~splits.missing_left.take(visits.node))
+            moved = child_slots.take(2 * visits.node + right)
+            visits = visits._replace(node=moved).take(np.flatnonzero(moved >= 0))
         return nodes
 
+    def _best_splits(self, leaves: np.ndarray, bins: np.ndarray, visits: Visits) -> Splits:
+        features, rules = splitting.candidate_features(leaves, self.rules), self.rules.take(leaves["tree"])
+        step = max(1, _CELLS_PER_SCAN // (features.shape[1] * self.n_bins))
+        bounds = np.append(np.arange(0, len(leaves), step), len(leaves))
+        found = []
+        for (start, end), share in zip(pairwise(bounds), _by_node(visits, bounds)):
+            candidates = splitting.candidate_bins(bins, share, features[start:end])
+            sums = splitting.unpack(splitting.histograms(candidates, share, end - start, self.n_bins), np.float32)
+            found.append(splitting.best_splits(sums, features[start:end], rules[start:end]))
+        return Splits(*(np.concatenate(parts, axis=-1) for parts in zip(*found)))
+
+
+def _parcel(block: Block, visits: Visits) -> tuple[np.ndarray, Visits]:
+    """Visits with their events' bins, ready to shuffle. An event that visits several nodes travels once."""
+    needed = np.zeros(len(block.bins), bool)
+    needed[visits.row] = True
+    row = (np.cumsum(needed) - 1).astype(np.min_scalar_type(len(needed))).take(visits.row)
+    return block.bins[needed], visits._replace(row=row, node=visits.node.astype(np.min_scalar_type(visits.node.max())))
+
 
 def _batches(index: np.ndarray, kind: np.ndarray, load: np.ndarray) -> Iterator[np.ndarray]:
     """Cut nodes into runs of one kind whose loads add up to about 1."""
@@ -181,15 +190,19 @@ def _batches(index: np.ndarray, kind: np.ndarray, load: np.ndarray) -> Iterator[
         yield from np.split(index[alike], np.flatnonzero(np.diff(batch)) + 1)
 
 
-def _open_units(table: TrainingTable, nodes: np.ndarray, rules: np.ndarray) -> tuple[list, int]:
-    """Sort the open leaves into units, and say how many reducers their work is worth."""
+def _open_units(table: TrainingTable, nodes: np.ndarray, rules: np.ndarray) -> tuple[list[Unit], int]:
+    """Sort the open leaves into units, and say how many reducers their work is worth: 0 if it needs no shuffle."""
     index = np.flatnonzero(nodes["open"])
+    index = index[rules["fit"][nodes["tree"][index]].argsort(kind="stable")]
     tree, cover, depth = (nodes[name][index] for name in ("tree", "cover", "depth"))
     width = rules["per_split"][tree].astype(int)
     kind, cells = 2 * width + rules["entropy"][tree], width * table.n_bins
+    if (cells.sum() + len(nodes)) * table.partitions <= MAX_COLLECTED_CELLS:
+        return [(SUMMED, batch) for batch in _batches(index, kind, cells / _CELLS_PER_SCAN)], 0
+
     splits_below = 2.0 ** np.minimum(rules["max_depth"][tree] - depth, 30) - 1
-    cheaper_than_sums = cover * (len(table.features) + 12) <= 24 * cells * splits_below * table.partitions
-    small = (depth > 0) & (cover <= min(MAX_GATHERED, table.n_events / table.partitions)) & cheaper_than_sums
+    cheaper_than_sums = cover * (len(table.features) + 20) <= 24 * cells * splits_below * table.partitions
+    small = (depth > 0) & (cover <= min(MAX_PACKED_EVENTS, table.n_events / table.partitions)) & cheaper_than_sums
     # Leaves whose histograms do not fit beside the others stay open for the next pass.
     large = ~small & (np.cumsum(cells * ~small) - cells < MAX_CELLS)
 
@@ -201,51 +214,71 @@ def _open_units(table: TrainingTable, nodes: np.ndarray, rules: np.ndarray) -> t
         for treatment, chosen in ((GATHERED, small), (SUMMED, large))
         for batch in _batches(index[chosen], kind[chosen], load[chosen])
     ]
-    return units, max(tasks, math.ceil(cover[small].sum() / (4 * MAX_VISITS)))
+    return units, max(tasks, math.ceil(cover[small].sum() / (8 * MAX_VISITS)))
 
 
-def _merged(shares: RDD, partitions: int, reducers: int) -> RDD:
-    """Add up the partitions' shares of each unit, in two steps if one reducer would have too many to fetch."""
-    if partitions > FAN_IN:
-        groups = math.isqrt(partitions)
-        salted = shares.mapPartitionsWithIndex(lambda at, items: (((unit, at % groups), v) for unit, v in items))
-        grouped = salted.reduceByKey(operator.add, max(reducers, min(partitions, reducers * groups)))
-        shares = grouped.map(lambda item: (item[0][0], item[1]))
-    return shares.reduceByKey(operator.add, reducers)
+def _decide_collected(blocks: RDD, plan: _Pass) -> dict[int, np.ndarray]:
+    merged = {}
+    for unit, sums in blocks.mapPartitions(plan.scan).collect():
+        merged[unit] = merged[unit] + sums if unit in merged else sums
+    return {unit: plan.decide(unit, sums) for unit, sums in merged.items()}
 
 
-def grow(
-    table: TrainingTable,
-    blocks: RDD,
-    nodes: np.ndarray,
-    rules: np.ndarray,
-    objective: Objective,
-    refit: np.ndarray | None = None,
-) -> np.ndarray:
-    """Extend the open leaves by one pass over ``blocks``, and recompute the leaf values of the ``refit`` trees."""
-    require_bounded(len(nodes))
-    units, reducers = _open_units(table, nodes, rules)
-    if refit is not None and refit.any():
-        units.append((REFITTED, np.flatnonzero(refit[nodes["tree"]] & (nodes["left"] < 0))))
-    shared = blocks.context.broadcast(_Pass(nodes, rules, objective, units, table.n_bins))
+def _decide_shuffled(blocks: RDD, plan: _Pass, partitions: int, reducers: int) -> dict[int, np.ndarray]:
+    shared = blocks.context.broadcast(plan)
+
+    def decide(item):
+        _settle_worker()
+        return item[0], shared.value.decide(*item)
+
     try:
         shares = blocks.mapPartitions(lambda part: shared.value.scan(part))
-        merged = _merged(shares, table.partitions, min(reducers, len(units)))
-        decided = merged.map(lambda item: (item[0], shared.value.decide(*item)))
-        branches = dict(decided.collect())
+        if partitions > FAN_IN:
+            groups = math.isqrt(partitions)
+            salted = shares.mapPartitionsWithIndex(lambda at, items: (((unit, at % groups), v) for unit, v in items))
+            grouped = salted.reduceByKey(operator.add, max(reducers, min(partitions, reducers * groups)))
+            shares = grouped.map(lambda item: (item[0][0], item[1]))
+        decided = shares.reduceByKey(operator.add, reducers).map(decide)
+        outcomes = dict(decided.collect())
         decided.cleanShuffleDependencies()
+        return outcomes
     finally:
         shared.destroy()
 
-    tables, size = [nodes], len(nodes)
+
+def _grafted(nodes: np.ndarray, units: list[Unit], branches: dict[int, np.ndarray]) -> np.ndarray:
+    """The node table with each unit's nodes replaced by its branches. Nodes that no event reached are closed."""
+    tables, size = [nodes.copy()], len(nodes)
     for unit, (_, index) in enumerate(units):
-        nodes["open"][index] = False
-        if unit in branches:
-            branch = branches[unit]
+        tables[0]["open"][index] = False
+        if (branch := branches.get(unit)) is not None:
             branch["left"][branch["left"] >= 0] += size - len(index)
-            nodes[index] = branch[: len(index)]
+            tables[0][index] = branch[: len(index)]
             tables.append(branch[len(index) :])
             size += len(tables[-1])
-    nodes = stack_nodes(tables)
-    close_outranked(nodes, rules)
+    return stack_nodes(tables)
+
+
+def grow(
+    table: TrainingTable,
+    blocks: RDD,
+    nodes: np.ndarray,
+    rules: np.ndarray,
+    objective: Objective,
+    refit: np.ndarray | None = None,
+) -> np.ndarray:
+    """Extend the open leaves by one pass over ``blocks``, and recompute the values of the complete ``refit`` trees."""
+    require_bounded(len(nodes))
+    units, reducers = _open_units(table, nodes, rules)
+    leaves = np.flatnonzero(False if refit is None else refit[nodes["tree"]] & (nodes["left"] < 0))
+    plan = _Pass(nodes, rules, objective, [*units, (REFITTED, leaves)], table.n_bins)
+    if reducers:
+        outcomes = _decide_shuffled(blocks, plan, table.partitions, min(reducers, len(plan.units)))
+    else:
+        outcomes = _decide_collected(blocks, plan)
+
+    nodes = _grafted(nodes, units, outcomes)
+    if len(units) in outcomes:
+        splitting.refit_trees(nodes, leaves, outcomes[len(units)], rules)
+    splitting.close_outranked(nodes, rules)
     return nodes

@@ -87,11 +87,11 @@ def routing_matrix(values: np.ndarray) -> np.ndarray:
     A split reads the copy that sends missing values its way, so routing needs no separate test for them. Takes
     floats with NaN for missing, or bin numbers with 0 for missing.
     """
-    binned = values.dtype == np.uint8
-    missing, lowest, highest = (values == 0, 0, 255) if binned else (np.isnan(values), -np.inf, np.inf)
-    matrix = np.empty((*values.shape, 2), values.dtype)
-    matrix[:, :, 0] = np.where(missing, lowest, values)
-    matrix[:, :, 1] = np.where(missing, highest, values)
+    if values.dtype == np.uint8:
+        pairs = values | (values - (values == 0)).astype("<u2") << 8
+        return np.ascontiguousarray(pairs).view(np.uint8).reshape(*values.shape, 2)
+    matrix = np.empty((*values.shape, 2))
+    matrix[:, :, 0], matrix[:, :, 1] = np.fmax(values, -np.inf), np.fmin(values, np.inf)
     return matrix
 
 

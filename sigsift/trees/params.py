@@ -65,8 +65,8 @@ class TreeParams:
             "learning_rate": self.learning_rate > 0,
             "patience": self.patience is None or self.patience >= 1,
             "overlap": self.overlap >= 1,
-            "max_bins": 2 <= self.max_bins <= 255,
-            "feature_bins": all(2 <= bins <= 255 for bins in self.feature_bins.values()),
+            "max_bins": 2 <= self.max_bins <= 254,
+            "feature_bins": all(2 <= bins <= 254 for bins in self.feature_bins.values()),
             **{name: getattr(self, name) >= 0 for name in ("min_child_weight", "min_gain", "l1", "l2")},
         }
         wrong = [f"{name}={getattr(self, name)!r}" for name, ok in valid.items() if not ok]
@@ -96,11 +96,15 @@ class TreeParams:
 
 @dataclass(frozen=True)
 class Fit:
-    """One model to fit: its settings, the fold it must not see, and its features' positions (None for all)."""
+    """One model to fit: its settings, the fold it must not see, and its features' positions (None for all).
+
+    ``start`` warm-starts a booster from the trees of the same fit on more features.
+    """
 
     params: TreeParams
     held_out: int = NO_FOLD
     columns: tuple[int, ...] | None = None
+    start: np.ndarray | None = field(default=None, compare=False, repr=False)
 
 
 def limit(value: int) -> int:

@@ -6,18 +6,25 @@ over weight, and the Gini gain is the boosting gain without regularisation.
 """
 
 import heapq
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from sigsift.functions.arrays import mixed, uniform
-from sigsift.trees.nodes import NODE, keep_nodes, roots_of, stack_nodes
+from sigsift.trees.nodes import NODE, keep_nodes, roots_of, splits_by_level, stack_nodes
 
 COUNT, RESPONSE, WEIGHT = range(3)
 
-_TINY = 1e-30
-_NEGLIGIBLE_GAIN = 1e-9
-_CELLS_PER_STEP = 1 << 15
+# A node's three sums travel in one complex number: the response, and the weight plus a large unit per event. They
+# stay exact, and so independent of row order, for up to this many events with values on this grid.
+MAX_PACKED_EVENTS = 1 << 15
+GRID = 2.0**-20
+_EVENT_UNIT = 2.0**17
+
+_TINY = 1e-12
+_NEGLIGIBLE_GAIN = 1e-6
+_CELLS_PER_STEP = 1 << 14
 
 
 class Visits(NamedTuple):
@@ -25,24 +32,42 @@ class Visits(NamedTuple):
 
     row: np.ndarray
     node: np.ndarray
-    response: np.ndarray
-    weight: np.ndarray
+    packed: np.ndarray
 
-    def take(self, index) -> "Visits":
-        return Visits(*(column[index] for column in self))
+    def take(self, index: np.ndarray) -> "Visits":
+        return Visits(*(column.take(index) for column in self))
 
 
 class Splits(NamedTuple):
-    """The best split of each of some nodes. ``left`` and ``total`` hold the three sums, by node."""
+    """The best split of each of some nodes. ``left`` and ``total`` hold the three sums, by node.
+
+    A node that allows no split sends nothing left.
+    """
 
     feature: np.ndarray
     cut: np.ndarray
     missing_left: np.ndarray
-    gain: np.ndarray
     left: np.ndarray
     total: np.ndarray
 
 
+def pack(response: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    packed = np.empty(len(response), complex)
+    packed.real, packed.imag = response, weight + _EVENT_UNIT
+    return packed
+
+
+def unpack(packed: np.ndarray, dtype: type = np.float64) -> np.ndarray:
+    """The three sums, along a new axis before the last."""
+    sums = np.empty((*packed.shape[:-1], 3, packed.shape[-1]), dtype)
+    scaled = packed.imag * (1 / _EVENT_UNIT)
+    count = np.floor(scaled)
+    scaled -= count
+    sums[..., COUNT, :], sums[..., RESPONSE, :], sums[..., WEIGHT, :] = count, packed.real, scaled
+    sums[..., WEIGHT, :] *= _EVENT_UNIT
+    return sums
+
+
 def plant(rules: np.ndarray) -> np.ndarray:
     """An open root for each tree."""
     roots = np.zeros(len(rules), NODE)
@@ -62,87 +87,91 @@ def candidate_features(nodes: np.ndarray, rules: np.ndarray) -> np.ndarray:
     return np.where(allowed, priority, np.inf).argsort(axis=1)[:, : rules["per_split"][tree[0]]]
 
 
-def histograms(bins: np.ndarray, visits: Visits, features: np.ndarray, n_bins: int) -> np.ndarray:
-    """Sum visits into an array of sums by bin by node by candidate. ``visits.node`` indexes ``features``."""
-    n_nodes, width = features.shape
-    sums = np.zeros((3, n_bins * features.size))
-    by_candidate = np.ascontiguousarray(features.T)
+def candidate_bins(bins: np.ndarray, visits: Visits, features: np.ndarray) -> np.ndarray:
+    """The bins of each visit's event in the candidate features of its node. ``visits.node`` indexes ``features``."""
+    if (features == features[0]).all():
+        rows = bins.take(visits.row, axis=0)
+        return rows if np.array_equal(features[0], range(bins.shape[1])) else np.ascontiguousarray(rows[:, features[0]])
+    cells = features.take(visits.node, axis=0).reshape(-1)
+    cells += (visits.row * bins.shape[1]).repeat(features.shape[1])
+    return bins.reshape(-1).take(cells, mode="wrap").reshape(len(visits.row), -1)
+
+
+def histograms(candidates: np.ndarray, visits: Visits, n_nodes: int, n_bins: int) -> np.ndarray:
+    """Packed sums by bin and column, where the columns go by node and then by candidate feature."""
+    width = candidates.shape[1]
+    sums = np.zeros(n_bins * n_nodes * width, complex)
+    columns = np.arange(n_nodes * width, dtype=np.min_scalar_type(len(sums))).reshape(n_nodes, width)
     step = max(1, _CELLS_PER_STEP // width)
-    for start in range(0, len(visits.row), step):
-        row, node, response, weight = visits.take(slice(start, start + step))
-        cell = by_candidate.take(node, axis=1)
-        cell += row.astype(np.intp) * bins.shape[1]
-        np.multiply(bins.reshape(-1).take(cell), np.intp(features.size), out=cell)
-        cell += node.astype(np.intp) * width
-        cell += np.arange(width)[:, None]
-        cell = cell.reshape(-1)
-        np.add.at(sums[COUNT], cell, 1.0)
-        np.add.at(sums[RESPONSE], cell, np.tile(response.astype(float), width))
-        np.add.at(sums[WEIGHT], cell, np.tile(weight.astype(float), width))
-    return sums.reshape(3, n_bins, n_nodes, width)
+    for start in range(0, len(candidates), step):
+        some = slice(start, start + step)
+        cells = columns.take(visits.node[some], axis=0)
+        cells += candidates[some] * columns.dtype.type(columns.size)
+        np.add.at(sums, cells.reshape(-1).astype(np.intp), visits.packed[some].repeat(width))
+    return sums.reshape(n_bins, -1)
 
 
 def leaf_values(sums: np.ndarray, rules: np.ndarray) -> np.ndarray:
     shrunk = np.sign(sums[RESPONSE]) * np.maximum(np.abs(sums[RESPONSE]) - rules["l1"], 0)
-    return rules["learning_rate"] * shrunk / (sums[WEIGHT] + rules["l2"] + _TINY)
+    return rules["learning_rate"] * shrunk / np.maximum(sums[WEIGHT] + rules["l2"], _TINY)
 
 
-def _merit(sums: np.ndarray, rules: dict) -> np.ndarray:
-    """How well one leaf fits the events behind these sums; a split gains its children's merit less its own."""
-    response, weight = sums[RESPONSE], sums[WEIGHT]
+def merit(sums: np.ndarray, rules: np.ndarray | dict) -> np.ndarray:
+    """How well one leaf fits the events behind these sums, from 0 up. A split gains what it adds to the merit."""
+    response, weight = sums[..., RESPONSE, :], sums[..., WEIGHT, :]
     if rules["entropy"].any():
-        return sum(part * np.log2(part / (weight + _TINY) + _TINY) for part in (response, weight - response))
+        return weight + sum(part * np.log2(part / (weight + _TINY) + _TINY) for part in (response, weight - response))
     if rules["l1"].any():
         response = np.maximum(np.abs(response), rules["l1"]) - rules["l1"]
-    return response * response / (weight + (rules["l2"] + _TINY))
+    return response * response / (weight + np.maximum(rules["l2"], _TINY))
 
 
 def _cut_merits(left: np.ndarray, total: np.ndarray, rules: dict) -> np.ndarray:
-    """The children's merit for every cut of every column; minus infinity where a child would be too small."""
-    right = total[:, None] - left
-    merits = _merit(left, rules) + _merit(right, rules)
-    too_small = np.minimum(left[COUNT], right[COUNT]) < rules["min_leaf"]
+    """The children's merit for every cut of every column, in single precision; 0 where a child would be too small."""
+    left, right = (side.astype(np.float32, copy=False) for side in (left, total - left))
+    allowed = np.minimum(left[:, COUNT], right[:, COUNT]) >= rules["min_leaf"]
     if rules["min_child_weight"].any():
-        too_small |= np.minimum(left[WEIGHT], right[WEIGHT]) < rules["min_child_weight"]
-    np.putmask(merits, too_small, -np.inf)
-    return merits
+        allowed &= np.minimum(left[:, WEIGHT], right[:, WEIGHT]) >= rules["min_child_weight"]
+    return (merit(left, rules) + merit(right, rules)) * allowed
+
+
+def _column_rules(rules: np.ndarray, node: np.ndarray) -> dict:
+    """The rules that a scan needs, for columns of the given nodes: a single value where all nodes agree."""
+    settings = {name: rules[name].astype(np.float32) for name in ("entropy", "l1", "l2", "min_leaf", "min_child_weight")}
+    return {name: own[0] if (own == own[0]).all() else own[node] for name, own in settings.items()}
 
 
 def best_splits(sums: np.ndarray, features: np.ndarray, rules: np.ndarray) -> Splits:
-    """Scan histograms, which it overwrites, for each node's best cut. ``rules`` has one entry per node.
+    """Scan unpacked histograms, which it overwrites, for each node's best cut. ``rules`` has one entry per node.
 
     Bin 0 holds the missing values. They are tried on both sides, and follow the larger child if the node has none.
     """
     n_nodes, width = features.shape
-    left = sums.reshape(3, -1, features.size)
-    for cut in range(1, left.shape[1]):
-        left[:, cut] += left[:, cut - 1]
-    missing, total = left[:, 0], left[:, -1]
-    limits = {name: rules[name].repeat(width) for name in ("entropy", "l1", "l2", "min_leaf", "min_child_weight")}
-
-    def limits_of(columns):
-        return {name: values[columns] for name, values in limits.items()}
-
-    merits = _cut_merits(left, total, limits)
+    for below, current in pairwise(sums.reshape(len(sums), -1)):
+        current += below
+    left, missing, total = sums, sums[0], sums[-1]
+    merits = _cut_merits(left, total, _column_rules(rules, np.arange(features.size) // width))
     best = merits.max(axis=0)
     missing_right = np.zeros(features.size, bool)
     if (gaps := np.flatnonzero(missing[COUNT])).size:
-        other = _cut_merits(left.take(gaps, axis=2) - missing[:, None, gaps], total[:, gaps], limits_of(gaps))
-        better = other.max(axis=0) > best[gaps]
+        gapped = left.take(gaps, axis=2)
+        other = _cut_merits(gapped - gapped[0], gapped[-1], _column_rules(rules, gaps // width))
+        other_best = other.max(axis=0)
+        better = other_best > best[gaps]
         turned = gaps[better]
-        merits[:, turned], best[turned], missing_right[turned] = other[:, better], other.max(axis=0)[better], True
+        merits[:, turned], best[turned], missing_right[turned] = other[:, better], other_best[better], True
 
     node = np.arange(n_nodes)
     column = node * width + best.reshape(n_nodes, width).argmax(axis=1)
     cut = merits[:, column].argmax(axis=0)
     # Cuts through empty bins part the events alike; the middle one leaves the widest margin.
-    counts = left[COUNT][:, column]
+    counts = left[:, COUNT, column]
     last_alike = (counts <= counts[cut, node]).sum(axis=0) - 1
     cut = np.where(cut == 0, 0, (cut + last_alike) // 2)
-    chosen, total = left[:, cut, column] - missing[:, column] * missing_right[column], total[:, column]
+    chosen = left[cut, :, column].T.astype(float) - missing[:, column] * missing_right[column]
+    total = total[:, column].astype(float)
     missing_left = np.where(missing[COUNT, column] > 0, ~missing_right[column], 2 * chosen[COUNT] >= total[COUNT])
-    gain = best[column] - _merit(total, limits_of(column))
-    return Splits(features.reshape(-1)[column], cut, missing_left, gain, chosen, total)
+    return Splits(features.reshape(-1)[column], cut, missing_left, chosen * (best[column] > 0), total)
 
 
 def apply_splits(nodes: np.ndarray, index: np.ndarray, splits: Splits, rules: np.ndarray) -> np.ndarray:
@@ -150,10 +179,11 @@ def apply_splits(nodes: np.ndarray, index: np.ndarray, splits: Splits, rules: np
     own = rules.take(nodes["tree"][index])
     nodes["open"][index] = False
     nodes["cover"][index], nodes["value"][index] = splits.total[COUNT], leaf_values(splits.total, own)
-    worthwhile = np.flatnonzero(splits.gain > np.maximum(own["min_gain"], _NEGLIGIBLE_GAIN))
+    gain = merit(splits.left, own) + merit(splits.total - splits.left, own) - merit(splits.total, own)
+    worthwhile = np.flatnonzero(gain > np.maximum(own["min_gain"], _NEGLIGIBLE_GAIN))
     index, splits = index[worthwhile], Splits(*(part[..., worthwhile] for part in splits))
     nodes["feature"][index], nodes["threshold"][index] = splits.feature, splits.cut
-    nodes["missing_left"][index], nodes["gain"][index] = splits.missing_left, splits.gain
+    nodes["missing_left"][index], nodes["gain"][index] = splits.missing_left, gain[worthwhile]
     nodes["left"][index] = len(nodes) + 2 * np.arange(len(index))
 
     parents, own = nodes.take(index.repeat(2)), own.take(worthwhile.repeat(2))
@@ -173,6 +203,30 @@ def apply_splits(nodes: np.ndarray, index: np.ndarray, splits: Splits, rules: np
     return stack_nodes([nodes, children])
 
 
+def refit_trees(nodes: np.ndarray, leaves: np.ndarray, leaf_sums: np.ndarray, rules: np.ndarray) -> None:
+    """Recompute the values, covers and gains of whole trees from fresh sums of all their leaves."""
+    sums = np.zeros((3, len(nodes)))
+    sums[:, leaves] = leaf_sums
+    for parents, left in reversed(list(splits_by_level(nodes))):
+        sums[:, parents] = sums[:, left] + sums[:, left + 1]
+    index = np.flatnonzero(np.isin(nodes["tree"], nodes["tree"][leaves]))
+    own, left = rules.take(nodes["tree"][index]), nodes["left"][index]
+    gain = merit(sums[:, left], own) + merit(sums[:, left + 1], own) - merit(sums[:, index], own)
+    nodes["gain"][index] = np.where(left < 0, 0, np.maximum(gain, _NEGLIGIBLE_GAIN))
+    nodes["cover"][index], nodes["value"][index] = sums[COUNT, index], leaf_values(sums[:, index], own)
+
+
+def reopen_barred(nodes: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """The same trees with every split on a feature that is no longer allowed turned back into an open leaf."""
+    nodes = nodes.copy()
+    barred = (nodes["left"] >= 0) & ~allowed[nodes["feature"]]
+    keep = np.ones(len(nodes), bool)
+    for parents, left in splits_by_level(nodes):
+        keep[left] = keep[left + 1] = keep[parents] & ~barred[parents]
+    nodes["left"][barred], nodes["gain"][barred], nodes["open"][barred] = -1, 0, True
+    return keep_nodes(nodes, keep)
+
+
 def close_outranked(nodes: np.ndarray, rules: np.ndarray) -> None:
     """Close the leaves that best-first growth cannot reach, because better splits already fill the leaf budget."""
     splits = np.flatnonzero(nodes["left"] >= 0)

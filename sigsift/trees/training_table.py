@@ -8,6 +8,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,7 @@ from sigsift.functions.features import finite_values, keep_columns, require_colu
 from sigsift.runtime import map_batches, shared_folder
 from sigsift.schema import EVENT_ID, LABEL
 from sigsift.trees.params import TreeParams
+from sigsift.trees.splitting import MAX_PACKED_EVENTS
 
 # Bin edges are placed on about this many events, picked by id; every event is then binned and fitted.
 EDGE_EVENTS = 100_000
@@ -144,7 +146,8 @@ def _record_type(n_features: int) -> np.dtype:
 def _blocks(binned: DataFrame, n_features: int) -> RDD:
     def pack(batches):
         for batch in batches:
-            yield pa.record_batch({"records": [b"".join(column_values(batch, "record"))]})
+            for records in batched(column_values(batch, "record"), MAX_PACKED_EVENTS):
+                yield pa.record_batch({"records": [b"".join(records)]})
 
     def unpack(row):
         records = np.frombuffer(row.records, _record_type(n_features))
