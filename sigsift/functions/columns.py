@@ -2,7 +2,7 @@
 
 import json
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,13 +18,8 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def double_sql(value: float | None) -> str:
-    """SQL text for a double, without loss of precision."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
-
-
-def array_literal(values: Sequence, element_type: str) -> Column:
-    """A constant array of any length and nesting, sent to Spark in one call. Floats must be finite."""
+def array_literal(values: Iterable, element_type: str) -> Column:
+    """A constant array of any length and nesting, sent to Spark in one call."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
@@ -33,14 +28,10 @@ def levels_literal(levels: Iterable[float]) -> Column:
     return F.expr("array({})".format(", ".join(f"{float(level)!r}D" for level in levels)))
 
 
-def is_finite_sql(name: str) -> str:
-    # Spark orders NaN above infinity, so a plain range excludes both and can be pushed down to Parquet.
-    return f"({quoted(name)} >= {double_sql(-LARGEST)} AND {quoted(name)} <= {double_sql(LARGEST)})"
-
-
 def is_finite(name: str) -> Column:
     """True for ordinary numbers, false for NaN and infinities, null for null."""
-    return F.expr(is_finite_sql(name))
+    # Spark orders NaN above infinity, so a plain range excludes both and can be pushed down to Parquet.
+    return F.expr(f"{quoted(name)} >= {-LARGEST!r}D AND {quoted(name)} <= {LARGEST!r}D")
 
 
 def finite(name: str) -> Column:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 # Fields that mean "no value". Case matters.
 MISSING_TOKENS = ("", "NA", "N/A", "#N/A", "NaN", "nan", "null", "NULL")
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _PADDING = " \t"
 _FIELD_AND_COMMA = r'((?:[^,"]++|"[^"]*+")*+),'
 _INTEGER = r"\A[+-]?+[0-9]++\z"
-_NUMBER = r"\A(?:[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|-?inf)\z"
+_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|-?inf"
 
 
 def _unpadded(text: Column) -> Column:
@@ -53,4 +53,10 @@ def as_integer(field: Column, integer_type: str) -> Column:
 
 def is_number(field: Column) -> Column:
     """Whether a field is a decimal number, with or without an exponent, or ``inf`` or ``-inf``."""
-    return field.rlike(_NUMBER)
+    return field.rlike(rf"\A(?:{_NUMBER})\z")
+
+
+def all_numbers_or_missing(fields: Column) -> Column:
+    """Whether every non-null field of an array is a number or missing, by a single match over them all."""
+    value = "|".join([_NUMBER, *MISSING_TOKENS])
+    return F.concat(F.array_join(fields, "\n"), F.lit("\n")).rlike(rf"\A(?:(?:{value})\n)*+\z")

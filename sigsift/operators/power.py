@@ -11,13 +11,13 @@ double. Two weighted points per cell reproduce its first three moments, and the
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sigsift.functions.columns import double_sql
 from sigsift.functions.features import finite_values
 from sigsift.operators.transforms import FeatureEstimator, FeatureModel, setting
 from sigsift.runtime import ship_package, small_frame
@@ -29,41 +29,22 @@ YEO_JOHNSON, BOX_COX = "yeo-johnson", "box-cox"
 _CELL_FINENESS = 64
 
 
-def _log_scale_sql(value: str, method: str) -> str:
-    return f"ln({value})" if method == BOX_COX else f"(signum({value}) * log1p(abs({value})))"
-
-
-def _rates(power: float, centre: float, method: str) -> tuple[float, float]:
-    """The transform's rate of growth on the centre's side of 0 and on the other side."""
-    if method == BOX_COX:
-        return power, power
-    return (power, power - 2) if centre >= 0 else (power - 2, power)
+def _log_scale(value: Column, method: str) -> Column:
+    return F.log(value) if method == BOX_COX else F.signum(value) * F.log1p(F.abs(value))
 
 
 def _anchored(u: np.ndarray, power: float, centre: float, method: str) -> np.ndarray:
     def rise(rate, distance):
         return np.expm1(rate * distance) / rate if rate else distance
 
-    near, far = _rates(power, centre, method)
     if method == BOX_COX:
-        return rise(near, u - centre)
+        return rise(power, u - centre)
+    # The rates of growth on the centre's side of 0 and on the other side.
+    near, far = (power, power - 2) if centre >= 0 else (power - 2, power)
     beyond_zero = rise(near, -centre) + np.exp(-near * centre) * rise(far, u)
     return np.where((u >= 0) == (centre >= 0), rise(near, u - centre), beyond_zero)
 
 
-def _anchored_sql(value: str, power: float, centre: float, method: str) -> str:
-    def rise(rate, distance):
-        return f"expm1({double_sql(rate)} * ({distance})) / {double_sql(rate)}" if rate else f"({distance})"
-
-    near, far = _rates(power, centre, method)
-    u = _log_scale_sql(value, method)
-    same_side = rise(near, f"{u} - {double_sql(centre)}")
-    if method == BOX_COX:
-        return same_side
-    beyond_zero = f"{rise(near, double_sql(-centre))} + exp({double_sql(-near * centre)}) * {rise(far, u)}"
-    return f"IF({value} {'>=' if centre >= 0 else '<'} 0, {same_side}, {beyond_zero})"
-
-
 def _minimum(cost: Callable[[float], float], start: float) -> float:
     """Where a convex function is lowest: widen a bracket around ``start``, then narrow it by thirds."""
     reach, level = 1.0, cost(start)
@@ -98,6 +79,18 @@ def _fit_power(cells: pd.DataFrame, method: str) -> pd.DataFrame:
     return pd.DataFrame({"position": cells["position"][:1], "power": power, "mean": mean, "std": math.sqrt(variance)})
 
 
+def _apply_power(values: np.ndarray, statistics: dict, method: str) -> np.ndarray:
+    if "power" not in statistics:
+        return values - statistics.get("constant", np.nan)
+    if method == BOX_COX:
+        u = np.log(np.where(values > 0, values, np.nan))
+    else:
+        u = np.copysign(np.log1p(np.abs(values)), values)
+    with np.errstate(over="ignore", invalid="ignore"):
+        anchored = _anchored(u, statistics["power"], statistics["centre"], method)
+    return (anchored - statistics["mean"]) / (statistics["std"] or 1)
+
+
 class PowerTransform(FeatureEstimator):
     """Make features more normal with a fitted power, then standardize them.
 
@@ -114,7 +107,7 @@ class PowerTransform(FeatureEstimator):
         method, spark = self.getOrDefault(self.method), dataset.sparkSession
         if method not in (YEO_JOHNSON, BOX_COX):
             raise ValueError(f"Unknown method {method!r}; choose {YEO_JOHNSON} or {BOX_COX}")
-        values = finite_values(dataset, self.getInputCols()).withColumn("u", F.expr(_log_scale_sql("value", method)))
+        values = finite_values(dataset, self.getInputCols()).withColumn("u", _log_scale(F.col("value"), method))
         ranges = values.groupBy("position").agg(
             F.min("value").alias("low"), F.avg("u").alias("centre"), (F.min("u") < F.max("u")).alias("varies")
         )
@@ -147,24 +140,21 @@ class PowerTransform(FeatureEstimator):
             if obstacle(row):
                 return {"rejected": obstacle(row)} if method == BOX_COX else {"constant": row.low}
             own = found[row.position]
-            return {"method": method, "centre": row.centre, "power": own.power, "mean": own.mean, "std": own.std}
+            return {"power": own.power, "centre": row.centre, "mean": own.mean, "std": own.std}
 
-        return PowerTransformModel(self._by_feature(ranges, describe))
+        return PowerTransformModel(self._by_feature(ranges, describe))._set(method=method)
 
 
 class PowerTransformModel(FeatureModel):
     """Holds per feature the ``power``, the anchor ``centre``, and the ``mean`` and ``std`` of the anchored transform."""
 
+    method = setting("method", "yeo-johnson or box-cox")
+
     @property
     def rejected(self) -> dict[str, str]:
         """The features that are null throughout, each with the reason."""
         reasons = {name: own.get("rejected") if own else "no finite values" for name, own in self.statistics.items()}
         return {name: reason for name, reason in reasons.items() if reason}
 
-    def _expression(self, value: str, statistics: dict) -> str:
-        if "rejected" in statistics:
-            return double_sql(None)
-        if "constant" in statistics:
-            return f"{value} - {double_sql(statistics['constant'])}"
-        transformed = _anchored_sql(value, statistics["power"], statistics["centre"], statistics["method"])
-        return f"({transformed} - {double_sql(statistics['mean'])}) / {double_sql(statistics['std'] or 1)}"
+    def _column_function(self) -> Callable[[np.ndarray, dict], np.ndarray]:
+        return partial(_apply_power, method=self.getOrDefault(self.method))

@@ -34,8 +34,12 @@ def label_events(events: DataFrame, features: Sequence[str] = FEATURES) -> DataF
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per id. Rows that share an id are copies, and they collapse before the shuffle."""
-    return events.dropDuplicates([EVENT_ID])
+    """One row per id. Rows that share an id are copies, and each task drops its own before the shuffle.
+
+    Unlike ``dropDuplicates``, which aggregates every column, a ranked window moves the rows as they are.
+    """
+    copy = F.row_number().over(Window.partitionBy(EVENT_ID).orderBy(EVENT_ID))
+    return events.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
 
 def _part_number(events: DataFrame, key: Column, stratum: Column, sizes: Callable[[int], Sequence[int]]) -> Column:

@@ -5,8 +5,8 @@ and infinite values and throughout a feature that had nothing to fit.
 """
 
 import math
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 from statistics import NormalDist
 
 import numpy as np
@@ -15,11 +15,11 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigsift.functions.arrays import list_column, list_matrix
-from sigsift.functions.columns import double_sql, is_finite_sql, quoted
+from sigsift.functions.columns import LARGEST, array_literal, quoted
 from sigsift.functions.features import feature_array, require_columns
 from sigsift.operators.correlation import STUDY_THRESHOLD, correlations, prune_correlated
 from sigsift.operators.moments import moments_by_position
@@ -62,21 +62,49 @@ class FeatureModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     def statistics(self) -> dict:
         return self.getOrDefault(self.fitted)
 
-    def _expression(self, value: str, statistics: dict) -> str:
-        """SQL text for the transform of a finite value."""
+    def _mapped(self, values: Column) -> Column:
+        """The transform of an array that holds the features in the order of ``statistics``."""
         raise NotImplementedError
 
+    def _each_finite(self, values: Column, fields: str, function: Callable[[Column, Column], Column]) -> Column:
+        """Apply a function of a value and the named ``fields`` of its feature's statistics; null for other values.
+
+        One loop over an array runs several times faster than an expression per column, whose generated method is
+        too long for the JVM to compile.
+        """
+        statistics = array_literal(self.statistics.values(), f"struct<{fields}>")
+        return F.zip_with(values, statistics, lambda x, own: F.when(F.abs(x) <= LARGEST, function(x, own)))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        require_columns(dataset, list(self.statistics))
-        replaced = {
-            name: f"IF({is_finite_sql(name)}, {self._expression(quoted(name), own)}, NULL)" if own else double_sql(None)
-            for name, own in self.statistics.items()
-        }
-        return _replace_columns(dataset, replaced)
+        features = list(self.statistics)
+        require_columns(dataset, features)
+        mapped = dataset.withColumn("_mapped", self._mapped(feature_array(features)))
+        replaced = {name: f"_mapped[{place}] AS {quoted(name)}" for place, name in enumerate(features)}
+        return mapped.selectExpr(*(replaced.get(name, quoted(name)) for name in dataset.columns))
+
+
+class VectorizedModel(FeatureModel):
+    """A fitted transform whose arithmetic is too heavy for an expression, applied to Arrow batches instead."""
+
+    def _column_function(self) -> Callable[[np.ndarray, dict], np.ndarray]:
+        """A function from one feature's values and statistics to its results, with NaN for missing."""
+        raise NotImplementedError
+
+    def _mapped(self, values: Column) -> Column:
+        function, statistics = self._column_function(), list(self.statistics.values())
+
+        @F.arrow_udf("array<double>")
+        def transformed(lists: pa.Array) -> pa.Array:
+            columns = list_matrix(lists, len(statistics)).T.copy()
+            for column, own in zip(columns, statistics):
+                column[:] = function(column, own) if own else np.nan
+            return list_column(columns.T)
 
+        return transformed(values)
 
-def _replace_columns(dataset: DataFrame, replaced: dict[str, str]) -> DataFrame:
-    return dataset.selectExpr(*(f"{replaced.get(name, quoted(name))} AS {quoted(name)}" for name in dataset.columns))
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        ship_package(dataset.sparkSession)
+        return super()._transform(dataset)
 
 
 class Standardizer(FeatureEstimator):
@@ -90,8 +118,11 @@ class Standardizer(FeatureEstimator):
 
 
 class StandardizerModel(FeatureModel):
-    def _expression(self, value: str, statistics: dict) -> str:
-        return f"({value} - {double_sql(statistics['mean'])}) / {double_sql(statistics['std'] or 1)}"
+    def _mapped(self, values: Column) -> Column:
+        def standardized(x, own):
+            return (x - own["mean"]) / F.when(own["std"] > 0, own["std"]).otherwise(1.0)
+
+        return self._each_finite(values, "mean: double, std: double", standardized)
 
 
 class LogTransform(FeatureEstimator):
@@ -118,12 +149,12 @@ class LogTransform(FeatureEstimator):
 
 
 class LogTransformModel(FeatureModel):
-    def _expression(self, value: str, statistics: dict) -> str:
-        if not statistics["logged"]:
-            return f"double({value})"
-        if statistics["min"] < 0:
-            return f"log1p({value} - {double_sql(statistics['min'])} + {double_sql(statistics['offset'])})"
-        return f"log1p({value})"
+    def _mapped(self, values: Column) -> Column:
+        def logarithm(x, own):
+            shifted = F.when(own["min"] < 0, x - own["min"] + own["offset"]).otherwise(x)
+            return F.when(own["logged"], F.log1p(shifted)).when(~own["logged"], x)
+
+        return self._each_finite(values, "min: double, offset: double, logged: boolean", logarithm)
 
 
 class QuantileTransform(FeatureEstimator):
@@ -166,28 +197,20 @@ def _normal_table() -> tuple[np.ndarray, np.ndarray]:
     return np.array([normal.cdf(quantile) for quantile in quantiles.tolist()]), quantiles
 
 
-class QuantileTransformModel(FeatureModel):
-    shape = setting("shape", "uniform or normal", TypeConverters.toString)
+def _through_quantiles(values: np.ndarray, statistics: dict, normal: bool) -> np.ndarray:
+    # Interpolation is far quicker along sorted values.
+    order = values.argsort()
+    level = _level(values[order], np.array(statistics["knots"]))
+    mapped = np.empty(len(values))
+    mapped[order] = np.interp(level, *_normal_table()) if normal else level
+    return mapped
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        features = list(self.statistics)
-        require_columns(dataset, features)
-        knots = {place: np.array(own["knots"]) for place, own in enumerate(self.statistics.values()) if own}
-        normal = self.getOrDefault(self.shape) == "normal"
 
-        @F.arrow_udf("array<double>")
-        def through_quantiles(lists: pa.Array) -> pa.Array:
-            values = list_matrix(lists, len(features))
-            mapped = np.full(values.shape, np.nan)
-            for place, own in knots.items():
-                level = _level(values[:, place], own)
-                mapped[:, place] = np.interp(level, *_normal_table()) if normal else level
-            return list_column(mapped)
+class QuantileTransformModel(VectorizedModel):
+    shape = setting("shape", "uniform or normal", TypeConverters.toString)
 
-        ship_package(dataset.sparkSession)
-        mapped = dataset.withColumn("_mapped", through_quantiles(feature_array(features)))
-        replaced = {name: f"_mapped[{place}]" for place, name in enumerate(features)}
-        return _replace_columns(mapped, replaced).drop("_mapped")
+    def _column_function(self) -> Callable[[np.ndarray, dict], np.ndarray]:
+        return partial(_through_quantiles, normal=self.getOrDefault(self.shape) == "normal")
 
 
 class CorrelationPruner(FeatureEstimator):

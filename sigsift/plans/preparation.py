@@ -1,20 +1,34 @@
 """Jobs that prepare events for training: splitting, transforming and pruning."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.util import DefaultParamsReader
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigsift.operators.correlation import correlations, prune_correlated, restrict_matrix, surviving_features
 from sigsift.operators.moments import SKEW_THRESHOLD
+from sigsift.operators.power import PowerTransformModel
 from sigsift.operators.splits import VALIDATION_SHARE, distinct_events, label_events, split_balance, split_events
-from sigsift.operators.transforms import LogTransform, Standardizer
+from sigsift.operators.transforms import (
+    CorrelationPrunerModel,
+    FeatureModel,
+    LogTransform,
+    LogTransformModel,
+    QuantileTransformModel,
+    Standardizer,
+    StandardizerModel,
+)
 from sigsift.runtime import materialize, small_frame, write_tables
 from sigsift.schema import DEFAULT_SEED, FEATURES
 from sigsift.sources import files
 
+_FITTED_STAGES = {
+    stage.__name__: stage
+    for stage in (StandardizerModel, LogTransformModel, QuantileTransformModel, PowerTransformModel, CorrelationPrunerModel)
+}
+
 
 def labeled_events(events: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Each event once, with its id, features and label."""
@@ -36,14 +50,23 @@ def publish_splits(split: DataFrame, out: str) -> DataFrame:
     return stored
 
 
-def save_transform(spark: SparkSession, fitted: Transformer, folder: str) -> None:
-    """Publish a fitted stage or pipeline, so that later events can be transformed alike."""
+def save_transform(spark: SparkSession, fitted: FeatureModel | PipelineModel, folder: str) -> None:
+    """Publish a fitted transform, or a pipeline of them, as readable JSON, so that later events are treated alike."""
+    stages = [
+        {"stage": type(stage).__name__, **{param.name: value for param, value in stage.extractParamMap().items()}}
+        for stage in (fitted.stages if isinstance(fitted, PipelineModel) else [fitted])
+    ]
     with files.publishing(spark, folder) as version:
-        fitted.write().session(spark).save(version)
+        files.write_bytes(spark, f"{version}/transform.json", json.dumps(stages, indent=1).encode())
 
 
-def load_transform(spark: SparkSession, folder: str) -> Transformer:
-    return DefaultParamsReader.loadParamsInstance(files.published(spark, folder), spark)
+def load_transform(spark: SparkSession, folder: str) -> PipelineModel:
+    stages = []
+    for saved in json.loads(files.read_text(spark, f"{files.published(spark, folder)}/transform.json")):
+        stages.append(_FITTED_STAGES[saved.pop("stage")]())
+        for name, value in saved.items():
+            stages[-1].set(stages[-1].getParam(name), value)
+    return PipelineModel(stages)
 
 
 def deskew(events: DataFrame, out: str, features: Sequence[str] = FEATURES, min_skew: float = SKEW_THRESHOLD) -> DataFrame:
@@ -52,7 +75,7 @@ def deskew(events: DataFrame, out: str, features: Sequence[str] = FEATURES, min_
     Returns each feature's skewness before, and its moments between the two steps.
     """
     spark = events.sparkSession
-    fitted: PipelineModel = Pipeline(stages=[LogTransform(features, minSkew=min_skew), Standardizer(features)]).fit(events)
+    fitted = Pipeline(stages=[LogTransform(features, minSkew=min_skew), Standardizer(features)]).fit(events)
     files.publish_table(fitted.transform(events), f"{out}/events")
     save_transform(spark, fitted, f"{out}/transform")
 

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigsift.functions.columns import array_literal
 from sigsift.operators.correlation import FINAL_THRESHOLD, correlations, surviving_features
 from sigsift.operators.importance import TOP_BY_MODEL, gain_importances, with_cutoff
 from sigsift.operators.metrics import CELLS, RATES, confusion_cells
@@ -15,7 +16,7 @@ from sigsift.operators.roc import curve_points, evaluate, score_edges, summarize
 from sigsift.operators.scoring import score_with
 from sigsift.operators.splits import TEST, TRAIN, VALIDATION, assign_folds, split_part
 from sigsift.plans.preparation import labeled_events, prepared_events
-from sigsift.runtime import materialize, small_frame
+from sigsift.runtime import concurrently, materialize, small_frame
 from sigsift.schema import EVENT_ID, FEATURES, LABEL, LEARNERS
 from sigsift.sources.models import model_tables, save_model
 from sigsift.trees.fitting import fit_model, fit_models, fitting_events, planned_fit
@@ -56,19 +57,20 @@ def select_by_model(spark: SparkSession, model: TreeModel) -> DataFrame:
 
 def _results(model: TreeModel, scores: DataFrame, facts: Mapping) -> dict[str, DataFrame]:
     """The tables that go beside a saved model. ``facts`` are further columns of the one-row summary."""
-    test = split_part(scores, TEST)
+    spark, test = scores.sparkSession, split_part(scores, TEST)
     edges = score_edges(test)
-    quality = materialize(evaluate(test, edges=edges))
-    importances = materialize(ranked_importances(scores.sparkSession, model))
+    fitted_on = scores.where(F.col("split_name") != TEST).groupBy().count()
+    small = (evaluate(test, edges=edges), ranked_importances(spark, model), fitted_on)
+    quality, importances, fitted_on = concurrently(spark, materialize, small, len(small))
     leading = importances.orderBy(F.desc("importance"), "position").limit(TOP_BY_MODEL).collect()
     facts = {
         "learner": model.learner,
         "num_features": len(model.features),
         "n_trees": model.n_trees,
         "best_round": F.lit(model.n_trees if model.params.get("patience") else None).cast("int"),
-        "features": F.lit(list(model.features)),
-        "top_features": F.lit([row.feature for row in leading]).cast("array<string>"),
-        "n_train": F.lit(scores.where(F.col("split_name") != TEST).count()).cast("long"),
+        "features": array_literal(model.features, "string"),
+        "top_features": array_literal((row.feature for row in leading), "string"),
+        "n_train": F.lit(fitted_on.first()[0]).cast("long"),
         **facts,
     }
     summary = quality.select(F.col("n").alias("n_test"), *CELLS, *RATES, "auc")

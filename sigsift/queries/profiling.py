@@ -83,7 +83,7 @@ WHERE feature NOT IN (SELECT feature_b FROM ({CORRELATIONS}) WHERE no_a < no_b A
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's r for every ordered pair of features, over the rows where both are finite."""
-    return correlations(spread_collisions(spark, data_dir)).select("feature_a", "feature_b", "n", "r")
+    return correlations(collisions(spark, data_dir)).select("feature_a", "feature_b", "n", "r")
 
 
 CORRELATION_MATRIX_SQL = f"SELECT feature_a, feature_b, n, r FROM ({CORRELATIONS})"
@@ -91,7 +91,7 @@ CORRELATION_MATRIX_SQL = f"SELECT feature_a, feature_b, n, r FROM ({CORRELATIONS
 
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearly redundant pairs of features, both ways round, the strongest positive correlation first."""
-    return strong_pairs(correlations(spread_collisions(spark, data_dir)))
+    return strong_pairs(correlations(collisions(spark, data_dir)))
 
 
 CORRELATED_PAIRS_SQL = f"""
@@ -102,7 +102,7 @@ FROM ({CORRELATIONS}) WHERE no_a <> no_b AND abs(r) > 0.9
 
 def skewed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features skewed enough to need a transform, most skewed first."""
-    return find_skewed(spread_collisions(spark, data_dir))
+    return find_skewed(collisions(spark, data_dir))
 
 
 SKEWED_FEATURES_SQL = f"""

@@ -21,11 +21,11 @@ from sigsift.queries.fragments import (
     REACHED_LEAVES,
     with_mid_rank,
 )
-from sigsift.queries.inputs import BEST_MODEL, archived_model, collisions, model_archive, spread_collisions
+from sigsift.queries.inputs import BEST_MODEL, archived_model, collisions, model_archive, spread_collisions, spread_feed
 from sigsift.runtime import materialize
 from sigsift.schema import BOOSTED_LEARNERS, EVENT_ID, LABEL
 from sigsift.sources.models import read_models
-from sigsift.sources.tables import read_spread, read_table
+from sigsift.sources.tables import read_table
 
 
 def score_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booster's AUC on ``collision_feed`` after every boosting round, and where early stopping ends it."""
     saved_models, tree_nodes = model_archive(spark, data_dir)
     boosters = read_models(saved_models.where(F.col("learner").isin(*BOOSTED_LEARNERS)), tree_nodes)
-    return validation_curves(label_events(read_spread(spark, data_dir, "collision_feed")), boosters)
+    return validation_curves(label_events(spread_feed(spark, data_dir)), boosters)
 
 
 EARLY_STOPPING_CURVE_SQL = f"""

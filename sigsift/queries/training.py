@@ -9,11 +9,10 @@ from sigsift.plans.comparison import compare_full_and_reduced, compare_learners
 from sigsift.plans.preparation import prepared_events
 from sigsift.plans.selection import select_and_retrain, select_features
 from sigsift.plans.training import cross_validate, fit_all_learners, train, train_pruned
-from sigsift.queries.inputs import BEST_MODEL, collisions
+from sigsift.queries.inputs import BEST_MODEL, collisions, spread_feed
 from sigsift.runtime import concurrently, output_folder
 from sigsift.schema import EVENT_ID
 from sigsift.sources.models import load_model, save_model
-from sigsift.sources.tables import read_spread
 
 
 def _models_dir(spark: SparkSession, out: str | None) -> str:
@@ -79,7 +78,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, out: str | None = None)
         )
         for number, model in enumerate(fitted)
     ]
-    return with_scores(read_spread(spark, data_dir, "collision_feed"), fitted + reloaded).select(F.inline(F.array(*pairs)))
+    return with_scores(spread_feed(spark, data_dir), fitted + reloaded).select(F.inline(F.array(*pairs)))
 
 
 def cross_validate_booster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from sigsift.operators.power import BOX_COX, YEO_JOHNSON, PowerTransform
 from sigsift.operators.transforms import FeatureEstimator, LogTransform, QuantileTransform, Standardizer
 from sigsift.plans.preparation import deskew, save_transform
 from sigsift.queries.fragments import FEATURE_ARRAY, FEATURE_NAMES, finite_cells, moments
-from sigsift.queries.inputs import spread_collisions
+from sigsift.queries.inputs import collisions, spread_collisions
 from sigsift.runtime import output_folder
 from sigsift.schema import EVENT_ID, FEATURES
 from sigsift.sources.tables import read_table
@@ -83,7 +83,7 @@ def box_cox(spark: SparkSession, data_dir: str, out: str | None = None) -> DataF
 
 def deskew_and_standardize(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the events with skewed features logged and all standardized, and report the effect per feature."""
-    return deskew(spread_collisions(spark, data_dir), output_folder(spark, out))
+    return deskew(collisions(spark, data_dir), output_folder(spark, out))
 
 
 DESKEW_AND_STANDARDIZE_SQL = f"""

@@ -61,14 +61,13 @@ def check_headers(exports: Exports, features: Sequence[str] = FEATURES) -> DataF
 def parse_lines(exports: Exports, features: Sequence[str] = FEATURES) -> DataFrame:
     """One row per data line. A rejected line has a ``reason`` and its text; an accepted one has the event's columns."""
     type_text = F.get("fields", "type_place")
-    unreadable = F.exists("texts", lambda text: ~(csv_fields.is_number(text) | csv_fields.is_missing(text)))
     reason = (
         F.when(~F.col("header_ok"), _BAD_HEADER)
         .when(F.col("fields").isNull(), "open quote")
         .when(F.size("fields") != F.col("n_fields"), "wrong field count")
         .when(F.col(EVENT_ID).isNull(), f"unreadable {ID_HEADER}")
         .when(F.col(EVENT_TYPE).isNull() & ~csv_fields.is_missing(type_text), f"unreadable {TYPE_HEADER}")
-        .when(unreadable, "unreadable feature")
+        .when(~csv_fields.all_numbers_or_missing(F.col("texts")), "unreadable feature")
     )
     values = F.transform("texts", lambda text: F.when(~csv_fields.is_missing(text), text.try_cast("double")))
     return (

@@ -58,6 +58,16 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def literal_pattern(path: str) -> str:
     """Escape a path so that Spark's readers do not take any of its characters for a wildcard."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -10,6 +10,7 @@ all leaf values anew. Those trees are nearly right already, so as many of them a
 and finish in each pass.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
@@ -27,8 +28,9 @@ from sigsift.trees.validation import block_aucs, mean_and_spread
 
 # Finished trees are validated and folded into the stored margins after this many passes.
 PASSES_PER_UPDATE = 20
-# Each fit stores a margin per event, so only about this many share their passes.
-FITS_PER_RUN = 32
+# How many fits share their passes: enough to outweigh the cost of starting a job, yet each stores a margin per event.
+MIN_FITS_PER_RUN = 3
+MAX_FITS_PER_RUN = 32
 
 
 @dataclass
@@ -238,8 +240,10 @@ def boost(table: TrainingTable, teams: Sequence[Sequence[Fit]], keep_models: boo
     Returns the results in the shape of ``teams``; their trees, on bin numbers, only with ``keep_models``.
     """
     n_fits = sum(map(len, teams))
-    n_runs = min(len(teams), max(-(-n_fits // FITS_PER_RUN), min(table.lanes, n_fits // 8)))
-    outcomes = concurrently(
-        table.spark, lambda run: _Run(table, teams[run::n_runs], keep_models).complete(), range(n_runs), table.lanes
-    )
+    n_runs = min(len(teams), max(math.ceil(n_fits / MAX_FITS_PER_RUN), min(table.lanes, n_fits // MIN_FITS_PER_RUN)))
+
+    def complete(run):
+        return _Run(table.shared_by(n_runs), teams[run::n_runs], keep_models).complete()
+
+    outcomes = concurrently(table.spark, complete, range(n_runs), table.lanes)
     return [outcomes[number % n_runs][number // n_runs] for number in range(len(teams))]

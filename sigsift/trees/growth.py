@@ -9,7 +9,6 @@ When all partitions' histograms together are only a few megabytes, they are coll
 
 import gc
 import math
-import operator
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -91,7 +90,7 @@ class _Pass:
     n_bins: int
 
     def scan(self, blocks: Iterable[Block]) -> Iterator[tuple[int, np.ndarray | list]]:
-        """A partition's share of each unit: sums as an array, gathered events as a list. Both merge by ``+``."""
+        """A partition's share of each unit: sums as an array, gathered events as a list."""
         _settle_worker()
         router = Router(self.nodes, binned=True)
         bounds = np.cumsum([0, *(len(index) for _, index in self.units)])
@@ -108,7 +107,9 @@ class _Pass:
                     else:
                         own = self._sums(block, share, *self.units[unit])
                         sums[unit] = sums[unit] + own if unit in sums else own
-        yield from sums.items()
+        # Single precision halves what is sent and is exact for one partition's counts. Leaf values get all digits.
+        for unit, own in sums.items():
+            yield unit, own.astype(np.float32) if self.units[unit][0] == SUMMED else own
 
     def _visits(self, block: Block, router: Router, slot: np.ndarray) -> Iterator[Visits]:
         matrix = routing_matrix(block.bins)
@@ -118,7 +119,7 @@ class _Pass:
             times, node = _multiplicity(block, self.rules[trees]), slot.take(leaves)
             used = np.flatnonzero((node >= 0) & (times > 0))
             packed = splitting.pack(*((target * times).take(used) for target in targets(trees, leaves)))
-            waiting.append(Visits(used - used // len(matrix) * len(matrix), node.take(used), packed))
+            waiting.append(Visits(used - used // len(block.key) * len(block.key), node.take(used), packed))
             size += len(used)
             if size >= MAX_VISITS or trees.stop == len(self.rules):
                 yield _joined(waiting)
@@ -140,7 +141,7 @@ class _Pass:
         nodes = self.nodes.take(index)
         if treatment == SUMMED:
             features = splitting.candidate_features(nodes, self.rules)
-            splits = splitting.best_splits(merged.copy(), features, self.rules.take(nodes["tree"]))
+            splits = splitting.best_splits(merged.astype(float), features, self.rules.take(nodes["tree"]))
             return splitting.apply_splits(nodes, np.arange(len(nodes)), splits, self.rules)
         starts = np.cumsum([0, *(len(bins) for bins, _ in merged)])
         visits = _joined(part._replace(row=part.row + start) for (_, part), start in zip(merged, starts))
@@ -217,10 +218,14 @@ def _open_units(table: TrainingTable, nodes: np.ndarray, rules: np.ndarray) -> t
     return units, max(tasks, math.ceil(cover[small].sum() / (8 * MAX_VISITS)))
 
 
+def _merge(first: np.ndarray | list, second: np.ndarray | list) -> np.ndarray | list:
+    return first + second if isinstance(first, list) else np.add(first, second, dtype=float)
+
+
 def _decide_collected(blocks: RDD, plan: _Pass) -> dict[int, np.ndarray]:
     merged = {}
     for unit, sums in blocks.mapPartitions(plan.scan).collect():
-        merged[unit] = merged[unit] + sums if unit in merged else sums
+        merged[unit] = _merge(merged[unit], sums) if unit in merged else sums
     return {unit: plan.decide(unit, sums) for unit, sums in merged.items()}
 
 
@@ -236,9 +241,9 @@ def _decide_shuffled(blocks: RDD, plan: _Pass, partitions: int, reducers: int) -
         if partitions > FAN_IN:
             groups = math.isqrt(partitions)
             salted = shares.mapPartitionsWithIndex(lambda at, items: (((unit, at % groups), v) for unit, v in items))
-            grouped = salted.reduceByKey(operator.add, max(reducers, min(partitions, reducers * groups)))
+            grouped = salted.reduceByKey(_merge, max(reducers, min(partitions, reducers * groups)))
             shares = grouped.map(lambda item: (item[0][0], item[1]))
-        decided = shares.reduceByKey(operator.add, reducers).map(decide)
+        decided = shares.reduceByKey(_merge, reducers).map(decide)
         outcomes = dict(decided.collect())
         decided.cleanShuffleDependencies()
         return outcomes

@@ -82,21 +82,23 @@ def join_trees(tables: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def routing_matrix(values: np.ndarray) -> np.ndarray:
-    """Hold each feature twice, once with missing values lowest and once highest.
+    """Turn events by features into features by 2 by events: once with missing values lowest and once highest.
 
     A split reads the copy that sends missing values its way, so routing needs no separate test for them. Takes
     floats with NaN for missing, or bin numbers with 0 for missing.
     """
+    matrix = np.empty((values.shape[1], 2, len(values)), values.dtype)
+    lowest, highest = matrix[:, 0], matrix[:, 1]
+    lowest[:] = values.T
     if values.dtype == np.uint8:
-        pairs = values | (values - (values == 0)).astype("<u2") << 8
-        return np.ascontiguousarray(pairs).view(np.uint8).reshape(*values.shape, 2)
-    matrix = np.empty((*values.shape, 2))
-    matrix[:, :, 0], matrix[:, :, 1] = np.fmax(values, -np.inf), np.fmin(values, np.inf)
+        highest[:] = lowest - (lowest == 0)
+    else:
+        lowest[:], highest[:] = np.fmax(lowest, -np.inf), np.fmin(lowest, np.inf)
     return matrix
 
 
 class Router:
-    """Sends the rows of a routing matrix down the trees of a node table."""
+    """Sends the events of a routing matrix down the trees of a node table."""
 
     def __init__(self, nodes: np.ndarray, binned: bool = False):
         leaf = nodes["left"] < 0
@@ -108,26 +110,38 @@ class Router:
             self._threshold = np.where(leaf, 255, nodes["threshold"]).astype(np.uint8)
         else:
             self._threshold = np.where(leaf, np.inf, np.minimum(nodes["threshold"], np.finfo(float).max))
-        self._depth = int(nodes["depth"].max(initial=0))
+        self._depths = np.zeros(len(self.roots), nodes["depth"].dtype)
+        np.maximum.at(self._depths, nodes["tree"], nodes["depth"])
 
-    def descend(self, matrix: np.ndarray, rows: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches from its start node."""
-        return self._descend(matrix.reshape(-1), rows * (2 * matrix.shape[1]), start, self._depth)
+    def descend(self, matrix: np.ndarray, events: np.ndarray, trees: np.ndarray) -> np.ndarray:
+        """The leaf that each of the events reaches in the tree beside it."""
+        return self._descend(matrix, events, self.roots.take(trees), self._depths.max())
 
-    def _descend(self, cells: np.ndarray, offsets: np.ndarray, at: np.ndarray, levels: int) -> np.ndarray:
+    def _descend(self, matrix: np.ndarray, events: np.ndarray, at: np.ndarray, levels: int) -> np.ndarray:
         steps = levels if levels <= 8 else 6
         for _ in range(steps):
-            at = self._left.take(at) + (cells.take(offsets + self._column.take(at)) > self._threshold.take(at))
+            cell = self._column.take(at, mode="wrap")
+            cell *= matrix.shape[2]
+            cell += events
+            goes_right = matrix.take(cell, mode="wrap") > self._threshold.take(at, mode="wrap")
+            at = self._left.take(at, mode="wrap")
+            at += goes_right
         if levels > steps and (moving := np.flatnonzero(self._left.take(at) != at)).size:
-            at[moving] = self._descend(cells, offsets[moving], at[moving], levels - steps)
+            at[moving] = self._descend(matrix, events.take(moving), at.take(moving), levels - steps)
         return at
 
     def leaves(self, matrix: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """The leaves all rows reach, as trees by rows, in slices of trees small enough to stay in cache."""
-        n_rows = len(matrix)
-        step = max(1, _PAIRS_PER_STEP // max(1, n_rows))
-        rows = np.tile(np.arange(n_rows), min(step, len(self.roots)))
+        """The leaves that all events reach, as trees by events, in slices of trees small enough to stay in cache."""
+        n_features, _, n_events = matrix.shape
+        step = max(1, _PAIRS_PER_STEP // max(1, n_events))
+        events = np.tile(np.arange(n_events), min(step, len(self.roots)))
         for first in range(0, len(self.roots), step):
-            roots = self.roots[first : first + step]
-            reached = self.descend(matrix, rows[: len(roots) * n_rows], roots.repeat(n_rows))
-            yield slice(first, first + len(roots)), reached.reshape(len(roots), n_rows)
+            roots, depth = self.roots[first : first + step, None], self._depths[first : first + step].max()
+            if depth:
+                # All events meet the same split at a root, so that step reads whole columns.
+                values = matrix.reshape(2 * n_features, n_events).take(self._column[roots[:, 0]], axis=0)
+                below = self._left[roots] + (values > self._threshold[roots])
+                reached = self._descend(matrix, events[: below.size], below.reshape(-1), depth - 1)
+            else:
+                reached = roots.repeat(n_events)
+            yield slice(first, first + len(roots)), reached.reshape(len(roots), n_events)

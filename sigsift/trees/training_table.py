@@ -7,7 +7,7 @@ cached RDD: a pass over it costs half of what planning the same pass as a DataFr
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched
 from typing import NamedTuple
 
@@ -78,6 +78,10 @@ class TrainingTable:
     def lanes(self) -> int:
         return lanes_for(self.spark, self.n_events)
 
+    def shared_by(self, jobs: int) -> "TrainingTable":
+        """The table as one of several concurrent jobs should see it: with a share of the cores to plan for."""
+        return replace(self, cores=min(self.cores, math.ceil(2 * self.cores / min(jobs, self.lanes))))
+
     def log_odds(self, held_out: int) -> float:
         """The smoothed log-odds of signal among the events outside a fold."""
         background, signal = (

@@ -10,7 +10,7 @@ from sigsift.sources.export_folder import read_exports, write_exports
 from tests.builders import INF
 
 LINES = [
-    ('﻿ type\t,"index", note ,x,x,X\r', None),
+    ('\ufeff type\t,"index", note ,x,x,X\r', None),
     ('1, 7 ,"a, ""b"""," 1.5e2 ",9,9\r', (7, 150.0, None, 1)),
     ("NA,+8,,-inf,?,?", (8, -INF, None, None)),
     (" \t\r", None),
