@@ -39,8 +39,9 @@ def named_queries() -> dict[str, Callable]:
     for info in pkgutil.iter_modules(queries.__path__):
         if info.name not in ("fragments", "inputs"):
             module = importlib.import_module(f"{queries.__name__}.{info.name}")
-            own = inspect.getmembers(module, lambda item: inspect.isfunction(item) and inspect.getmodule(item) is module)
-            found.update((name, function) for name, function in own if not name.startswith("_"))
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if function.__module__ == module.__name__ and not name.startswith("_"):
+                    found[name] = function
     return found
 
 
@@ -75,7 +76,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Search parameters by cross-validation, then refit and publish the best."""
     space = args.space and {
-        name: tuning.Between(**choices) if isinstance(choices, dict) else choices for name, choices in args.space.items()
+        name: tuning.Between(**choices) if isinstance(choices, dict) else choices
+        for name, choices in args.space.items()
     }
     changes = {"space": space, "n_trials": args.trials, "n_folds": args.folds, "fixed": args.params}
     search = replace(SEARCHES[args.search], **{name: value for name, value in changes.items() if value is not None})

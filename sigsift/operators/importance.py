@@ -67,24 +67,25 @@ def with_cutoff(
     percentile: float = CUTOFF_PERCENTILE,
 ) -> DataFrame:
     """Add each list's ``cutoff`` and whether a feature is ``kept``. A list of up to ``min_features`` has cut-off 0."""
-    n, ordered = F.size("_ordered"), F.col("_ordered")
+    own_list = Window.partitionBy(*by)
+    n = F.col("_n")
+
+    def ascending(place):
+        return F.max(F.when(F.col("_place") == place, F.col(weight))).over(own_list)
+
     place = (n - 1) * percentile / 100
-    below, above = (F.get(ordered, bound(place).cast("int")) for bound in (F.floor, F.ceil))
+    below, above, last_needed = ascending(F.floor(place)), ascending(F.ceil(place)), ascending(n - min_features)
     usual = below + (above - below) * (place - F.floor(place))
-    last_needed = F.get(ordered, n - min_features)
     lowered = F.when(last_needed < usual, FALLBACK_FACTOR * last_needed).otherwise(usual)
     return (
-        weights.withColumn("_ordered", F.collect_list(weight).over(_whole_list(by, weight)))
+        weights.withColumn("_n", F.count("*").over(own_list))
+        .withColumn("_place", F.row_number().over(own_list.orderBy(weight)) - 1)
         .withColumn("cutoff", F.when(n <= min_features, 0.0).otherwise(F.greatest(lowered, F.lit(CUTOFF_FLOOR))))
         .withColumn("kept", F.col(weight) >= F.col("cutoff"))
-        .drop("_ordered")
+        .drop("_n", "_place")
     )
 
 
-def _whole_list(by: Sequence[str], order: str):
-    return Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
 def leading_features(weights: DataFrame, by: Sequence[str], count: int, weight: str = "weight") -> DataFrame:
     """Each list's first ``count`` features with their ``feature_rank``, by weight descending and then by name."""
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.col(weight).desc(), "feature"))

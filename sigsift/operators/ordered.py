@@ -15,6 +15,7 @@ from sigsift.functions.columns import levels_literal
 from sigsift.runtime import shuffle_width
 
 RANGE = "range_no"
+CELL = "group_and_range"
 MAX_RANGES = 20_000
 
 
@@ -45,20 +46,24 @@ def sum_so_far(value: Column | str, window: WindowSpec) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
 
-def join_on_keys(frame: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join a frame to a summary of itself on the grouping keys, where null matches null."""
-    key = F.struct(*keys)
-    return frame.withColumn("_key", key).join(summary.withColumn("_key", key).drop(*keys), "_key").drop("_key")
+def join_ranges(ranged: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join a frame to a table with one row per group and range, on the new column ``CELL`` in which null matches null.
+
+    A window partitioned by ``CELL`` then reuses the join's shuffle.
+    """
+    cell = F.struct(*by, RANGE)
+    keyed = ranged if CELL in ranged.columns else ranged.withColumn(CELL, cell)
+    return keyed.join(summary.withColumn(CELL, cell).drop(*by, RANGE), CELL)
 
 
 def running_sums(ranged: DataFrame, by: Sequence[str], order: Column | str, sums: Mapping[str, str]) -> DataFrame:
     """Add running sums within each group of a frame that has range numbers. ``sums`` maps new to summed columns."""
     across = Window.partitionBy(*by).orderBy(RANGE)
-    within = Window.partitionBy(*by, RANGE).orderBy(order)
+    within = Window.partitionBy(CELL).orderBy(order)
     starts = (
         ranged.groupBy(*by, RANGE)
         .agg(*(F.sum(column).alias(name) for name, column in sums.items()))
         .select(*by, RANGE, *(sum_before(name, across).alias(name) for name in sums))
     )
-    started = join_on_keys(ranged, starts, [*by, RANGE])
+    started = join_ranges(ranged, starts, by)
     return started.withColumns({name: F.col(name) + sum_so_far(column, within) for name, column in sums.items()})

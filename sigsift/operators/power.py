@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigsift.functions.features import finite_values
-from sigsift.operators.transforms import FeatureEstimator, FeatureModel, setting
+from sigsift.operators.transforms import FeatureEstimator, VectorizedModel, setting
 from sigsift.runtime import ship_package, small_frame
 from sigsift.schema import FEATURES
 
@@ -27,6 +27,7 @@ YEO_JOHNSON, BOX_COX = "yeo-johnson", "box-cox"
 
 # A cell is this many times narrower than its distance from the mean.
 _CELL_FINENESS = 64
+_FITTED_POWER = "position int, power double, mean double, std double"
 
 
 def _log_scale(value: Column, method: str) -> Column:
@@ -132,7 +133,7 @@ class PowerTransform(FeatureEstimator):
             )
             .select("position", "centre", "n", "mean", "std", "skew")
             .groupBy("position")
-            .applyInPandas(lambda cells: _fit_power(cells, method), "position int, power double, mean double, std double")
+            .applyInPandas(lambda cells: _fit_power(cells, method), _FITTED_POWER)
         )
         found = {row.position: row for row in powers.collect()}
 
@@ -145,8 +146,8 @@ class PowerTransform(FeatureEstimator):
         return PowerTransformModel(self._by_feature(ranges, describe))._set(method=method)
 
 
-class PowerTransformModel(FeatureModel):
-    """Holds per feature the ``power``, the anchor ``centre``, and the ``mean`` and ``std`` of the anchored transform."""
+class PowerTransformModel(VectorizedModel):
+    """Per feature: the ``power``, the anchor ``centre``, and the ``mean`` and ``std`` of the anchored transform."""
 
     method = setting("method", "yeo-johnson or box-cox")
 

@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 
 from sigsift.functions.columns import comparable, finite, is_finite, levels_literal, predicted_label
 from sigsift.operators.metrics import with_rates
-from sigsift.operators.ordered import RANGE, join_on_keys, range_edges, running_sums, sum_before, sum_so_far, with_range
+from sigsift.operators.ordered import (
+    CELL,
+    RANGE,
+    join_ranges,
+    range_edges,
+    running_sums,
+    sum_before,
+    sum_so_far,
+    with_range,
+)
 from sigsift.schema import BACKGROUND_TYPES, EVENT_TYPE, LABEL, SIGNAL_TYPES
 
 
@@ -85,7 +94,7 @@ def _thresholds(scored: DataFrame, by: Sequence[str], edges: Sequence[float] | N
     step = F.struct("pos", "neg")
     group = Window.partitionBy(*by)
     across = group.orderBy(RANGE)
-    within = Window.partitionBy(*by, RANGE).orderBy(F.col("score").desc())
+    within = Window.partitionBy(CELL).orderBy(F.col("score").desc())
     ranges = (
         counts.groupBy(*by, RANGE)
         .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.max_by(step, "score").alias("head"))
@@ -99,7 +108,7 @@ def _thresholds(scored: DataFrame, by: Sequence[str], edges: Sequence[float] | N
             F.sum("neg").over(group).alias("n_background"),
         )
     )
-    return join_on_keys(counts, ranges, [*by, RANGE]).withColumns(
+    return join_ranges(counts, ranges, by).withColumns(
         {
             "tp": F.col("tp") + sum_so_far("pos", within),
             "fp": F.col("fp") + sum_so_far("neg", within),
@@ -114,7 +123,7 @@ def curve_points(scored: DataFrame, by: Sequence[str] = (), edges: Sequence[floa
     corners = (
         _thresholds(scored, by, edges)
         .where(highest | ~F.col("next").eqNullSafe(F.struct("pos", "neg")))
-        .select(*by, RANGE, "score", "tp", "fp", "n_signal", "n_background", F.lit(1).alias("one"))
+        .select(*by, RANGE, CELL, "score", "tp", "fp", "n_signal", "n_background", F.lit(1).alias("one"))
     )
     point = F.struct("point_no", F.col("score").alias("threshold"), "tp", "fp")
     start = F.expr("struct(0L AS point_no, CAST(NULL AS DOUBLE) AS threshold, 0L AS tp, 0L AS fp)")

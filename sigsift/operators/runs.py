@@ -183,6 +183,7 @@ def before_and_after(counting: DataFrame, method: str = "correlation") -> DataFr
     """Each learner's run on all features (m1) beside its run under ``method`` (m2). Differences are m2 minus m1."""
     values = {"features": "num_features", "accuracy": finite("accuracy"), "auc": "auc", "time": "training_time"}
     sides = {"m1": BASELINE_METHOD, "m2": method}
+    paired = [_of_method(sides[side], values[name]).alias(f"{side}_{name}") for name in values for side in sides]
     compared = ("accuracy", "auc")
 
     def trend(difference):
@@ -191,7 +192,7 @@ def before_and_after(counting: DataFrame, method: str = "correlation") -> DataFr
     return (
         counting.where(F.col("feature_method").isin(*sides.values()))
         .groupBy("study_id", "learner")
-        .agg(*(_of_method(sides[side], value).alias(f"{side}_{name}") for name, value in values.items() for side in sides))
+        .agg(*paired)
         .where("m1_time IS NOT NULL AND m2_time IS NOT NULL")
         .withColumns({f"{name}_diff": F.col(f"m2_{name}") - F.col(f"m1_{name}") for name in compared})
         .withColumns({f"{name}_trend": trend(F.col(f"{name}_diff")) for name in compared})

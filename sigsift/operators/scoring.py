@@ -17,7 +17,7 @@ from sigsift.functions.features import feature_array, require_columns
 from sigsift.operators.roc import evaluate
 from sigsift.operators.splits import distinct_events
 from sigsift.operators.stopping import PATIENCE, mark_stopping
-from sigsift.runtime import materialize, ship_package
+from sigsift.runtime import materialize, ship_package, small_frame
 from sigsift.schema import EVENT_ID, LABEL
 from sigsift.trees import nodes as node_tables
 from sigsift.trees.model import TreeModel, renumbered, used_features
@@ -116,11 +116,11 @@ def predict_chosen(labeled: DataFrame, ids: DataFrame, model: TreeModel) -> Data
 
 def validation_curves(labeled: DataFrame, boosters: Mapping[str, TreeModel], patience: int = PATIENCE) -> DataFrame:
     """Each booster's exact ``auc`` after every boosting round, flagged with where early stopping ends it."""
-    stages = [
-        {"model_name": name, "round_no": tree + 1} for name, model in boosters.items() for tree in range(model.n_trees)
-    ]
+    rounds = [(name, tree + 1) for name, model in boosters.items() for tree in range(model.n_trees)]
+    stages = [(stage, *own) for stage, own in enumerate(rounds)]
     sums = _leaf_sums(labeled, [(model, model.nodes) for model in boosters.values()], after_each_tree=True)
     staged = materialize(labeled.select(LABEL, sums.alias("sums")))
     areas = evaluate(staged.select(LABEL, F.posexplode("sums").alias("stage", "score")), ["stage"])
-    stage = array_literal(stages, "struct<model_name: string, round_no: int>")[F.col("stage")]
-    return mark_stopping(areas.withColumn("stage", stage).select("stage.*", "auc"), ["model_name"], patience)
+    curves = small_frame(labeled.sparkSession, stages, "stage int, model_name string, round_no int")
+    curves = curves.join(areas, "stage", "left").select("model_name", "round_no", "auc")
+    return mark_stopping(curves, ["model_name"], patience)

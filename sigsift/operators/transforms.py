@@ -114,7 +114,8 @@ class Standardizer(FeatureEstimator):
         def describe(row):
             return {"n": row.n, "mean": row.mean_value, "std": math.sqrt(row.feature_variance), "skew": row.skew}
 
-        return StandardizerModel(self._by_feature(moments_by_position(dataset, self.getInputCols()).collect(), describe))
+        moments = moments_by_position(dataset, self.getInputCols())
+        return StandardizerModel(self._by_feature(moments.collect(), describe))
 
 
 class StandardizerModel(FeatureModel):
@@ -145,7 +146,8 @@ class LogTransform(FeatureEstimator):
             logged = min_skew is None or abs(row.skew or 0) > min_skew
             return {"min": row.min_value, "offset": offset, "skew": row.skew, "logged": logged}
 
-        return LogTransformModel(self._by_feature(moments_by_position(dataset, self.getInputCols()).collect(), describe))
+        moments = moments_by_position(dataset, self.getInputCols())
+        return LogTransformModel(self._by_feature(moments.collect(), describe))
 
 
 class LogTransformModel(FeatureModel):

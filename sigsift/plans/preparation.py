@@ -24,10 +24,8 @@ from sigsift.runtime import materialize, small_frame, write_tables
 from sigsift.schema import DEFAULT_SEED, FEATURES
 from sigsift.sources import files
 
-_FITTED_STAGES = {
-    stage.__name__: stage
-    for stage in (StandardizerModel, LogTransformModel, QuantileTransformModel, PowerTransformModel, CorrelationPrunerModel)
-}
+_STAGES = (StandardizerModel, LogTransformModel, QuantileTransformModel, PowerTransformModel, CorrelationPrunerModel)
+_STAGES_BY_NAME = {stage.__name__: stage for stage in _STAGES}
 
 
 def labeled_events(events: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -63,13 +61,15 @@ def save_transform(spark: SparkSession, fitted: FeatureModel | PipelineModel, fo
 def load_transform(spark: SparkSession, folder: str) -> PipelineModel:
     stages = []
     for saved in json.loads(files.read_text(spark, f"{files.published(spark, folder)}/transform.json")):
-        stages.append(_FITTED_STAGES[saved.pop("stage")]())
+        stages.append(_STAGES_BY_NAME[saved.pop("stage")]())
         for name, value in saved.items():
             stages[-1].set(stages[-1].getParam(name), value)
     return PipelineModel(stages)
 
 
-def deskew(events: DataFrame, out: str, features: Sequence[str] = FEATURES, min_skew: float = SKEW_THRESHOLD) -> DataFrame:
+def deskew(
+    events: DataFrame, out: str, features: Sequence[str] = FEATURES, min_skew: float = SKEW_THRESHOLD
+) -> DataFrame:
     """Take logarithms of the skewed features and standardize all. Publishes ``events`` and the fitted ``transform``.
 
     Returns each feature's skewness before, and its moments between the two steps.

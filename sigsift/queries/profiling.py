@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sigsift.operators.correlation import correlations, strong_pairs, surviving_features
+from sigsift.operators.correlation import correlations, restrict_matrix, strong_pairs, surviving_features
 from sigsift.operators.density import densities
 from sigsift.operators.moments import find_skewed
 from sigsift.operators.profile import count_classes, data_check
 from sigsift.operators.quantiles import feature_quantiles
 from sigsift.queries.fragments import CORRELATIONS, FEATURE_ARRAY, FEATURE_NAMES, finite_cells, moments
 from sigsift.queries.inputs import collisions, spread_collisions
+from sigsift.runtime import materialize
 
 
 def data_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +90,19 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 CORRELATION_MATRIX_SQL = f"SELECT feature_a, feature_b, n, r FROM ({CORRELATIONS})"
 
 
+def pruned_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlations that remain among the features that survive pruning at 0.9."""
+    matrix = materialize(correlations(collisions(spark, data_dir)))
+    return restrict_matrix(matrix, surviving_features(matrix)).select("feature_a", "feature_b", "n", "r")
+
+
+PRUNED_CORRELATION_MATRIX_SQL = f"""
+WITH matrix AS MATERIALIZED ({CORRELATIONS}),
+dropped AS (SELECT feature_b FROM matrix WHERE no_a < no_b AND abs(r) > 0.9)
+SELECT feature_a, feature_b, n, r FROM matrix WHERE feature_a NOT IN (FROM dropped) AND feature_b NOT IN (FROM dropped)
+"""
+
+
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearly redundant pairs of features, both ways round, the strongest positive correlation first."""
     return strong_pairs(correlations(collisions(spark, data_dir)))

@@ -114,7 +114,8 @@ def method_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 METHOD_AVERAGES_SQL = f"""
 SELECT study_id, feature_method, count(*)::INT AS n_runs, avg(time_speedup) AS mean_speedup, avg(auc_loss) AS mean_loss,
     avg(efficiency) AS mean_efficiency, arg_min(num_features, run_id) AS num_features,
-    row_number() OVER (PARTITION BY study_id ORDER BY round(mean_efficiency, 9) DESC, feature_method)::INT AS method_rank
+    row_number() OVER (PARTITION BY study_id ORDER BY round(mean_efficiency, 9) DESC, feature_method)::INT
+        AS method_rank
 FROM {_REDUCED} GROUP BY study_id, feature_method
 """
 
@@ -165,7 +166,8 @@ def recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECOMMENDATION_SQL = f"""
 SELECT study_id, run.feature_method AS top_method, learner AS top_learner, auc AS top_auc, efficiency AS top_efficiency,
-    best.feature_method AS best_method, mean_speedup, mean_loss, mean_efficiency, 100 / 59 * best.num_features AS kept_pct
+    best.feature_method AS best_method, mean_speedup, mean_loss, mean_efficiency,
+    100 / 59 * best.num_features AS kept_pct
 FROM ({TOP_EFFICIENCY_SQL}) run JOIN ({METHOD_AVERAGES_SQL}) best USING (study_id)
 WHERE run_rank = 1 AND method_rank = 1
 """

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sigsift.functions.columns import predicted_label
 from sigsift.operators.attribution import explain, select_by_attribution
-from sigsift.operators.importance import gain_importances
+from sigsift.operators.importance import gain_importances, with_cutoff
 from sigsift.operators.metrics import CELLS, RATES
 from sigsift.operators.permutation import select_by_permutation
 from sigsift.operators.roc import evaluate
@@ -65,8 +65,8 @@ def saved_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     widths = tree_nodes.groupBy("model_id").agg(
         F.size(F.collect_set(F.when(F.col("left_no") != -1, F.col("feature")))).alias("num_features")
     )
-    report = evaluate(scores, ["model_name"]).join(saved_models.join(widths, "model_id"), "model_name")
-    return report.select("model_name", "num_features", "n", *CELLS, *RATES, "auc")
+    report = saved_models.join(widths, "model_id").join(evaluate(scores, ["model_name"]), "model_name", "left")
+    return report.select("model_name", "num_features", "n", *CELLS, *RATES, "auc").fillna(0, ["n", *CELLS, *RATES])
 
 
 SAVED_MODEL_REPORT_SQL = f"""
@@ -102,6 +102,23 @@ FROM weights
 """
 
 
+def saved_model_reduced_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's reduced feature list: the features whose importance reaches the automatic cut-off."""
+    ranked = with_cutoff(saved_model_importance(spark, data_dir), ["model_name"], "importance")
+    return ranked.where("kept").select("model_name", "feature", "importance", "cutoff")
+
+
+SAVED_MODEL_REDUCED_FEATURES_SQL = f"""
+WITH importances AS MATERIALIZED ({SAVED_MODEL_IMPORTANCE_SQL}), cutoffs AS (
+    SELECT model_name, quantile_cont(importance, 0.1) AS tenth, max(importance, 3)[3] AS third,
+        if(count(*) <= 3, 0, greatest(if(third < tenth, 0.99 * third, tenth), 0.000001)) AS cutoff
+    FROM importances GROUP BY model_name
+)
+SELECT model_name, feature, importance, cutoff
+FROM importances JOIN cutoffs USING (model_name) WHERE importance >= cutoff
+"""
+
+
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booster's AUC on ``collision_feed`` after every boosting round, and where early stopping ends it."""
     saved_models, tree_nodes = model_archive(spark, data_dir)

@@ -106,7 +106,8 @@ def stream_classification_metrics(spark: SparkSession, data_dir: str, out: str |
 
 STREAM_CLASSIFICATION_METRICS_SQL = f"""
 SELECT model_name, make_timestamp(epoch_us(scored_at))::DATE AS score_day, {COUNTS_AND_RATES}
-FROM (SELECT *, {IS_SIGNAL} AS is_signal FROM event_scores WHERE isfinite(score) AND scored_at IS NOT NULL) GROUP BY 1, 2
+FROM (SELECT *, {IS_SIGNAL} AS is_signal FROM event_scores WHERE isfinite(score) AND scored_at IS NOT NULL)
+GROUP BY 1, 2
 """
 
 

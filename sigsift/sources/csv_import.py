@@ -94,7 +94,7 @@ def parse_lines(exports: Exports, features: Sequence[str] = FEATURES) -> DataFra
 
 
 class Imported(NamedTuple):
-    """The tables of an import: typed ``events``, the ``quarantine`` of rejected lines, and a report on the ``files``."""
+    """An import's typed ``events``, the ``quarantine`` of rejected lines, and a report on the ``files``."""
 
     events: DataFrame
     quarantine: DataFrame
@@ -114,7 +114,8 @@ class Imported(NamedTuple):
 
 def _stored_lines(spark: SparkSession, folders: Sequence[str], features: Sequence[str]) -> DataFrame:
     values = "".join(f"{quoted(name)} double, " for name in features)
-    schema = f"file_name string, line_no long, {EVENT_ID} long, {values}{EVENT_TYPE} int, reason string, line_text string"
+    event = f"{EVENT_ID} long, {values}{EVENT_TYPE} int"
+    schema = f"file_name string, line_no long, {event}, reason string, line_text string"
     return spark.read.schema(schema).parquet(*(f"{folder}/lines" for folder in folders), recursiveFileLookup=True)
 
 

@@ -27,7 +27,9 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
     return path.endswith(".parquet")
 
 
-def load_events(spark: SparkSession, path: str, features: Sequence[str] = FEATURES, out: str | None = None) -> DataFrame:
+def load_events(
+    spark: SparkSession, path: str, features: Sequence[str] = FEATURES, out: str | None = None
+) -> DataFrame:
     """The events in a Parquet table, a CSV file or a folder of CSV exports.
 
     CSV is first imported into ``out``, where the lines that could not be read are kept as well.

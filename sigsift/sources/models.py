@@ -23,7 +23,9 @@ from sigsift.trees.nodes import NODE, join_trees, require_bounded, roots_of, spl
 
 MAX_MODELS = 10_000
 
-_CATALOG = "model_id bigint, model_name string, learner string, base_margin double, params string, features array<string>"
+_CATALOG = (
+    "model_id bigint, model_name string, learner string, base_margin double, params string, features array<string>"
+)
 _NODES = (
     "model_id bigint, tree_no int, node_no int, left_no int, right_no int, feature string, threshold double, "
     "missing_left boolean, leaf_value double, cover double, gain double"

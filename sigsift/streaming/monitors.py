@@ -12,6 +12,8 @@ from sigsift.operators.moments import for_every_feature, is_skewed, moments_by_p
 from sigsift.schema import EVENT_ID, EVENT_TYPE, FEATURES, LABEL
 from sigsift.streaming.running import keep_report
 
+_SALTS = 256
+
 
 def watch_scores(scores: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Report each model's confusion counts and rates by the UTC day of ``scored_at``."""
@@ -34,9 +36,11 @@ def daily_check(feed: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
         EVENT_ID,
         EVENT_TYPE,
         F.expr(gaps).alias("gaps"),
+        F.pmod(F.xxhash64("delivery_id"), _SALTS).alias("salt"),
     )
     # A stream cannot count distinct values, so each day's first sighting of an id joins the rows, without gaps.
-    first_sightings = rows.select("event_day", EVENT_ID).dropDuplicates()
+    # Dropping repeats under a salt first keeps the deliveries of one much-repeated event out of a single task.
+    first_sightings = rows.select("event_day", EVENT_ID, "salt").dropDuplicates().drop("salt").dropDuplicates()
     delivered = F.col("gaps").isNotNull()
     return (
         rows.unionByName(first_sightings, allowMissingColumns=True)

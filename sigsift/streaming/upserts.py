@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sigsift.functions.features import keep_columns
+from sigsift.runtime import broadcast_if_few
 from sigsift.schema import EVENT_ID
 from sigsift.sources import files
 from sigsift.streaming.running import start
@@ -24,7 +25,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
     Spark keeps only each task's leading row per event before the shuffle, so a much-repeated event stays cheap.
     """
-    newest_first = Window.partitionBy(EVENT_ID).orderBy(F.desc_nulls_last("produced_at"), F.desc_nulls_last("delivery_id"))
+    newest_first = Window.partitionBy(EVENT_ID).orderBy(*map(F.desc_nulls_last, ("produced_at", "delivery_id")))
     return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
@@ -59,7 +60,8 @@ class EventTable:
         if not change_sets:
             return stored
         changed = self._spark.read.schema(stored.schema).parquet(*change_sets)
-        contested, untouched = (stored.join(changed, EVENT_ID, how) for how in ("left_semi", "left_anti"))
+        changed_ids = broadcast_if_few(changed.select(EVENT_ID))
+        contested, untouched = (stored.join(changed_ids, EVENT_ID, how) for how in ("left_semi", "left_anti"))
         return untouched.unionByName(latest_versions(contested.unionByName(changed)))
 
     def _paths(self) -> tuple[str, str]:
@@ -71,7 +73,9 @@ class EventTable:
             events.write.parquet(f"{version}/snapshot")
 
 
-def upsert_arrivals(feed: DataFrame, starting_events: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def upsert_arrivals(
+    feed: DataFrame, starting_events: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Merge a feed into the table ``events`` in ``folder``, which the first run creates from ``starting_events``."""
     table = EventTable(feed.sparkSession, f"{folder}/events")
     if not table.exists():

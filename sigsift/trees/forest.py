@@ -9,10 +9,10 @@ import numpy as np
 
 from sigsift.runtime import concurrently
 from sigsift.trees import nodes as node_tables
-from sigsift.trees.growth import grow
+from sigsift.trees.growth import MAX_CELLS, grow
 from sigsift.trees.nodes import Router, require_bounded, routing_matrix, splits_by_level
 from sigsift.trees.params import UNLIMITED, Fit, TreeParams, fit_rules, limit, tree_rules
-from sigsift.trees.splitting import plant
+from sigsift.trees.splitting import MAX_PACKED_EVENTS, plant
 from sigsift.trees.training_table import Block, RunningScores, TrainingTable
 from sigsift.trees.validation import block_aucs
 
@@ -24,9 +24,11 @@ def _class_shares(block: Block, matrix: np.ndarray):
 
 
 def _waves(table: TrainingTable, rules: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Grow the trees to the end, as many at a time as are sure to fit into one node table."""
+    """Grow the trees to the end, as many at a time as surely fit into one node table and one pass's histograms."""
     most_leaves = min(2.0 ** min(rules["max_depth"].max(), 60), max(1, table.n_events / rules["min_leaf"].min()))
-    size = max(1, int(node_tables.MAX_NODES / (2 * most_leaves)))
+    large_leaves = max(1, min(most_leaves / 2, table.n_events / MAX_PACKED_EVENTS))
+    cells = large_leaves * rules["per_split"].max() * table.n_bins
+    size = max(1, int(min(node_tables.MAX_NODES / (2 * most_leaves), MAX_CELLS / cells)))
     for wave in np.array_split(rules, -(-len(rules) // size)):
         nodes = plant(wave)
         while nodes["open"].any():

@@ -21,14 +21,12 @@ from sigsift.functions.arrays import mixed, uniform
 from sigsift.trees import splitting
 from sigsift.trees.nodes import Router, require_bounded, routing_matrix, stack_nodes
 from sigsift.trees.splitting import MAX_PACKED_EVENTS, Splits, Visits
-from sigsift.trees.training_table import Block, TrainingTable
+from sigsift.trees.training_table import FAN_IN, Block, TrainingTable, merge_by_key
 
 # What one task holds at a time: event visits, and histogram cells of 24 bytes.
 MAX_VISITS = 1 << 18
 MAX_CELLS = 1 << 22
 MAX_COLLECTED_CELLS = 1 << 19
-# With more partitions than this, their sums are merged in groups first.
-FAN_IN = 256
 
 _CELLS_PER_SCAN = 50_000
 _WORK_PER_TASK = 200_000
@@ -229,7 +227,7 @@ def _decide_collected(blocks: RDD, plan: _Pass) -> dict[int, np.ndarray]:
     return {unit: plan.decide(unit, sums) for unit, sums in merged.items()}
 
 
-def _decide_shuffled(blocks: RDD, plan: _Pass, partitions: int, reducers: int) -> dict[int, np.ndarray]:
+def _decide_shuffled(blocks: RDD, plan: _Pass, reducers: int) -> dict[int, np.ndarray]:
     shared = blocks.context.broadcast(plan)
 
     def decide(item):
@@ -238,12 +236,7 @@ def _decide_shuffled(blocks: RDD, plan: _Pass, partitions: int, reducers: int) -
 
     try:
         shares = blocks.mapPartitions(lambda part: shared.value.scan(part))
-        if partitions > FAN_IN:
-            groups = math.isqrt(partitions)
-            salted = shares.mapPartitionsWithIndex(lambda at, items: (((unit, at % groups), v) for unit, v in items))
-            grouped = salted.reduceByKey(_merge, max(reducers, min(partitions, reducers * groups)))
-            shares = grouped.map(lambda item: (item[0][0], item[1]))
-        decided = shares.reduceByKey(_merge, reducers).map(decide)
+        decided = merge_by_key(shares, _merge, reducers).map(decide)
         outcomes = dict(decided.collect())
         decided.cleanShuffleDependencies()
         return outcomes
@@ -278,7 +271,7 @@ def grow(
     leaves = np.flatnonzero(False if refit is None else refit[nodes["tree"]] & (nodes["left"] < 0))
     plan = _Pass(nodes, rules, objective, [*units, (REFITTED, leaves)], table.n_bins)
     if reducers:
-        outcomes = _decide_shuffled(blocks, plan, table.partitions, min(reducers, len(plan.units)))
+        outcomes = _decide_shuffled(blocks, plan, min(reducers, len(plan.units)))
     else:
         outcomes = _decide_collected(blocks, plan)
 

@@ -137,7 +137,8 @@ def _cut_merits(left: np.ndarray, total: np.ndarray, rules: dict) -> np.ndarray:
 
 def _column_rules(rules: np.ndarray, node: np.ndarray) -> dict:
     """The rules that a scan needs, for columns of the given nodes: a single value where all nodes agree."""
-    settings = {name: rules[name].astype(np.float32) for name in ("entropy", "l1", "l2", "min_leaf", "min_child_weight")}
+    names = ("entropy", "l1", "l2", "min_leaf", "min_child_weight")
+    settings = {name: rules[name].astype(np.float32) for name in names}
     return {name: own[0] if (own == own[0]).all() else own[node] for name, own in settings.items()}
 
 

@@ -31,6 +31,7 @@ MIN_PARTITION_EVENTS = 8_192
 MAX_PARTITION_EVENTS = 1_000_000
 MAX_LANES = 8
 UPDATES_PER_CHECKPOINT = 5
+FAN_IN = 256
 
 
 def partitions_for(spark: SparkSession, n_events: int) -> int:
@@ -189,6 +190,17 @@ def training_table(events: DataFrame, features: Sequence[str], params: TreeParam
         blocks.unpersist()
 
 
+def merge_by_key(shares: RDD, merge: Callable, reducers: int) -> RDD:
+    """Merge what every partition holds for each key, in two salted steps if one reducer would fetch too many."""
+    partitions = shares.getNumPartitions()
+    if partitions > FAN_IN:
+        groups = math.isqrt(partitions)
+        salted = shares.mapPartitionsWithIndex(lambda at, items: (((key, at % groups), own) for key, own in items))
+        grouped = salted.reduceByKey(merge, max(reducers, min(partitions, reducers * groups)))
+        shares = grouped.map(lambda item: (item[0][0], item[1]))
+    return shares.reduceByKey(merge, reducers)
+
+
 class RunningScores:
     """The blocks of a table together with per-event scores that grow as trees are added.
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Hashable, Iterable
 import numpy as np
 from pyspark import RDD
 
-from sigsift.trees.training_table import Block
+from sigsift.trees.training_table import Block, merge_by_key
 
 # Scores are counted on this many levels, which bounds what a task sends and moves an AUC by about 1e-6.
 LEVELS = 1 << 16
@@ -34,7 +34,7 @@ def _area(tally: Tally) -> float:
 def block_aucs(blocks: RDD, scored: Callable[[Block], Iterable[tuple[Hashable, np.ndarray, np.ndarray]]]) -> dict:
     """The AUC for each key, NaN if a class is absent. ``scored`` gives a block's (key, scores in 0 to 1, labels)."""
     tallies = blocks.flatMap(lambda block: ((key, _tally(scores, labels)) for key, scores, labels in scored(block)))
-    return tallies.reduceByKey(_add, min(blocks.getNumPartitions(), 512)).mapValues(_area).collectAsMap()
+    return merge_by_key(tallies, _add, min(blocks.getNumPartitions(), 512)).mapValues(_area).collectAsMap()
 
 
 def mean_and_spread(aucs: Iterable[float]) -> tuple[float | None, float | None]:

@@ -70,7 +70,8 @@ def test_lines_keep_their_numbers_across_pieces_splits_and_gaps(spark, out, monk
     monkeypatch.setattr(export_folder, "LINES_PER_PIECE", 100)
     setting("spark.sql.files.maxPartitionBytes", "700")
     names = ["big.csv", "_hidden/../µ *?=%41+.csv"]
-    rows = [(name, no, f"line {no} of {name}") for name in names for no in range(1, 260) if no % 50 not in (0, 1) or no == 1]
+    numbers = [1, *(number for number in range(2, 260) if number % 50 > 1)]
+    rows = [(name, number, f"line {number} of {name}") for name in names for number in numbers]
     write_exports(small_frame(spark, rows[::-1], "file_name string, line_no long, line_text string"), out)
     read = read_exports(spark, out)
     assert sorted(read.lines.where("line_text <> ''").collect()) == sorted(rows)

@@ -1,6 +1,5 @@
 """The whole jobs, from events to published results."""
 
-import json
 from dataclasses import replace
 
 import numpy as np
@@ -44,7 +43,8 @@ def test_training_publishes_a_model_whose_report_matches_its_scores(spark, event
     trained = train(events, "boosted_depthwise", out, "mine", SHORT, PLANTED)
     scores = trained.scores.toPandas()
     test = scores[scores.split_name == "test"]
-    assert scores.event_id.is_unique and len(scores) == 600 and set(scores.split_name) == {"train", "validation", "test"}
+    assert scores.event_id.is_unique and len(scores) == 600
+    assert set(scores.split_name) == {"train", "validation", "test"}
 
     summary = trained.result("summary").first()
     assert summary.auc == pytest.approx(pairwise_auc(test.is_signal, test.score)) and summary.auc > 0.85
@@ -170,16 +170,19 @@ def test_study_outlives_a_failed_selector_and_a_failed_fit(spark, events, out, m
 def test_every_selector_keeps_the_strong_feature(spark, events, out):
     scores = selection.select_features(events, out, PLANTED, booster=SHORT).collect()
     assert len(scores) == 7 * len(PLANTED)
-    assert {row.feature_method for row in scores if row.feature == "strong" and row.selected} == set(selection.SELECTORS)
+    keepers = {row.feature_method for row in scores if row.feature == "strong" and row.selected}
+    assert keepers == set(selection.SELECTORS)
     for summary in read_published(spark, f"{out}/selection", "summary").collect():
-        assert summary.num_features == sum(row.selected for row in scores if row.feature_method == summary.feature_method)
+        own = [row for row in scores if row.feature_method == summary.feature_method]
+        assert summary.num_features == sum(row.selected for row in own)
     assert sum(row.n for row in read_published(spark, f"{out}/selection", "balance").collect()) == 600
 
 
 def test_reduced_models_are_compared_with_the_full_ones(spark, events, out):
     rows = comparison.compare_full_and_reduced(events, out, PLANTED, SHORT_FITS).collect()
     assert [(row.m1_features, row.m2_features) for row in rows] == [(6, 5)] * 5
-    assert all(row.auc_diff == row.m2_auc - row.m1_auc and row.time_speedup == row.m1_time / row.m2_time for row in rows)
+    assert all(row.auc_diff == row.m2_auc - row.m1_auc for row in rows)
+    assert all(row.time_speedup == row.m1_time / row.m2_time for row in rows)
     assert "twin" not in load_model(spark, f"{out}/models", "random_forest.correlation").features
 
 
@@ -188,7 +191,8 @@ def test_pruner_and_classifier_run_and_reload_as_ml_stages(spark, out):
     stages = [CorrelationPruner(["fw_ratio", "dz"]), TreeClassifier("boosted_depthwise", SHORT, rawScores=True)]
     fitted = Pipeline(stages=stages).fit(labeled)
     fitted.save(out)
-    scores = [dict(own.transform(labeled).select("event_id", "score").collect()) for own in (fitted, PipelineModel.load(out))]
+    copies = fitted, PipelineModel.load(out)
+    scores = [dict(copy.transform(labeled).select("event_id", "score").collect()) for copy in copies]
     assert fitted.stages[1].trees.features == ("fw_ratio",) and scores[0] == scores[1] and min(scores[0].values()) < 0
 
 
@@ -196,7 +200,7 @@ def test_command_line_trains_on_a_csv_file_and_looks_up_an_event(spark, tmp_path
     path = tmp_path / "events.csv"
     pd.DataFrame(planted_columns(300)).rename(columns={"event_id": "index", "event_type": " type"}).to_csv(path)
     common = ["--events", str(path), "--out", out, "--name", "first"]
-    main(["train", *common, "--features", "auto", "--learner", "decision_tree", "--params", json.dumps({"max_depth": 2})])
+    main(["train", *common, "--features", "auto", "--learner", "decision_tree", "--params", '{"max_depth": 2}'])
     assert load_model(spark, f"{out}/models", "first").features == PLANTED
     main(["score", *common, "--ids", "3000000070"])
     assert "|3000000070|" in capsys.readouterr().out

@@ -62,7 +62,8 @@ def exhaustive_tree(values, response, weight, params):
     def quality(rows):
         if params.boosted or params.criterion == "gini":
             return shrunk(rows) ** 2 / (weight[rows].sum() + params.l2)
-        return sum(part * np.log2(part / rows.sum()) for part in (response[rows].sum(), (1 - response[rows]).sum()) if part)
+        classes = response[rows].sum(), (1 - response[rows]).sum()
+        return sum(size * np.log2(size / rows.sum()) for size in classes if size)
 
     def options(rows):
         for column in values.T:
@@ -97,7 +98,7 @@ def any_route(request, monkeypatch):
     if request.param != "collected":
         monkeypatch.setattr(growth, "MAX_COLLECTED_CELLS", 0)
     if request.param == "merged in groups":
-        monkeypatch.setattr(growth, "FAN_IN", 1)
+        monkeypatch.setattr(tables, "FAN_IN", 1)
         monkeypatch.setattr(growth, "MAX_PACKED_EVENTS", 150)
         monkeypatch.setattr(growth, "MAX_CELLS", 200)
 
@@ -107,13 +108,15 @@ def test_tree_equals_the_exhaustive_one(events, table, data, any_route, criterio
     params = settings("decision_tree", {"criterion": criterion, "max_depth": 4, "min_leaf": 40, "min_split": 120})
     values, label = data
     (model,) = fit_models(table, [Fit(params)])
-    assert scores(events, model) == pytest.approx(exhaustive_tree(values, label, np.ones(len(label)), params), abs=1e-12)
+    expected = exhaustive_tree(values, label, np.ones(len(label)), params)
+    assert scores(events, model) == pytest.approx(expected, abs=1e-12)
 
 
 def test_boosters_without_overlap_equal_the_exhaustive_ones(events, table, data, any_route):
     common = {"n_trees": 3, "overlap": 1, "patience": None, "row_share": 1, "column_share": 1, "learning_rate": 0.5}
+    penalties = {"l1": 2, "l2": 3, "min_gain": 2, "min_child_weight": 9.1}
     boosters = [
-        settings("boosted_depthwise", {**common, "max_depth": 3, "l1": 2, "l2": 3, "min_gain": 2, "min_child_weight": 9.1}),
+        settings("boosted_depthwise", {**common, **penalties, "max_depth": 3}),
         settings("boosted_leafwise", {**common, "max_depth": -1, "max_leaves": 7, "min_leaf": 40}),
     ]
     values, label = data

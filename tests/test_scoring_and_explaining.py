@@ -60,7 +60,8 @@ def test_a_broken_tree_is_refused(spark, trees):
 
 def test_a_model_without_splits_scores_and_explains(spark, rows):
     tables = archive(spark, "decision_tree", [(0.5, 4.0)])
-    model, events = read_model(*tables, "model"), as_frame(spark, rows).selectExpr("*", "int(event_id % 2) AS is_signal")
+    model = read_model(*tables, "model")
+    events = as_frame(spark, rows).selectExpr("*", "int(event_id % 2) AS is_signal")
     assert set(score_with(events, model).select("score", "prediction").collect()) == {(0.5, 0)}
     assert {(row.margin, *set(row.contributions)) for row in explain(events, model).collect()} == {(0.5, 0)}
     assert {row.importance for row in gain_importances(*tables).collect()} == {0}
@@ -116,7 +117,8 @@ def test_permutation_drops_are_near_their_expectation(spark, trees):
     values = {name: np.where(random.random(n) < 0.1, NAN, random.normal(size=n)) for name in USED} | {"dz": np.ones(n)}
 
     def sums(columns):
-        return np.array([sum(leaf_value(tree, dict(zip(columns, row))) for tree in trees) for row in zip(*columns.values())])
+        events = (dict(zip(columns, row)) for row in zip(*columns.values()))
+        return np.array([sum(leaf_value(tree, event) for tree in trees) for event in events])
 
     # Ids follow the score, so a shuffle that kept neighbouring ids together would show no drop.
     values = {name: column[sums(values).argsort()] for name, column in values.items()}

@@ -73,7 +73,8 @@ def test_a_dropped_feature_still_evicts_later_ones(spark):
     table = frame(spark, a=[1.0, 1, -1, -1], b=[2.0, 0, 0, -2], c=[1.0, -1, 1, -1], copy=[1.0, 1, -1, -1])
     assert surviving_features(correlations(table, ["a", "b", "c"]), 0.7) == ["a"]
     assert surviving_features(correlations(table, ["a", "c", "b"]), 0.7) == ["a", "c"]
-    assert sorted(strong_pairs(correlations(table, table.columns)).collect()) == [("a", "copy", 1, 1), ("copy", "a", 1, 2)]
+    pairs = strong_pairs(correlations(table, table.columns))
+    assert sorted(pairs.collect()) == [("a", "copy", 1, 1), ("copy", "a", 1, 2)]
 
 
 def test_pruning_publishes_the_reduced_events_and_their_matrix(spark, out):

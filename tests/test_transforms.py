@@ -64,7 +64,7 @@ def likeliest_by_search(values, method, low, high):
     distinct, place, counts = np.unique(values, return_inverse=True, return_counts=True)
     with localcontext(prec=120):
         weights = [Decimal(int(count)) / len(values) for count in counts]
-        logs = [Decimal(x).ln() if method == BOX_COX else (1 + abs(Decimal(x))).ln().copy_sign(Decimal(x)) for x in distinct]
+        logs = [x.ln() if method == BOX_COX else (1 + abs(x)).ln().copy_sign(x) for x in map(Decimal, distinct)]
 
         def power_of(u, p):
             if method == BOX_COX:
