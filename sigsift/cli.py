@@ -99,7 +99,8 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _study(job: Callable) -> Callable:
     def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         features = _features(spark, args)
-        options = {name: getattr(args, name) for name in ("params", "methods", "booster") if getattr(args, name, None)}
+        given = {name: getattr(args, name, None) for name in ("params", "methods", "booster", "lanes")}
+        options = {name: value for name, value in given.items() if value}
         return job(_events(spark, args, features), args.out, features, **options)
 
     run.__doc__ = job.__doc__
@@ -139,7 +140,6 @@ def _parser() -> argparse.ArgumentParser:
         return own.add_argument
 
     overrides = {"type": _json_object, "help": "JSON text or file with parameters that differ from the defaults"}
-    by_learner = {"type": _json_object, "help": "JSON text or file with parameter overrides by learner"}
     command("import", _import)
 
     option = command("train", _train)
@@ -162,13 +162,18 @@ def _parser() -> argparse.ArgumentParser:
     option("--ids", type=int, nargs="+", help="show actual and predicted class of these events only")
     option("--raw", action="store_true", help="give a booster's log-odds")
 
-    command("compare", _study(comparison.compare_learners))("--params", **by_learner)
-    command("compare-reduced", _study(comparison.compare_full_and_reduced))("--params", **by_learner)
-    for name, job in (("select", selection.select_features), ("study", selection.select_and_retrain)):
-        option = command(name, _study(job))
-        option("--methods", nargs="+", choices=selection.SELECTORS)
-        option("--booster", **overrides)
-    option("--params", **by_learner)
+    studies = {
+        "compare": command("compare", _study(comparison.compare_learners)),
+        "compare-reduced": command("compare-reduced", _study(comparison.compare_full_and_reduced)),
+        "select": command("select", _study(selection.select_features)),
+        "study": command("study", _study(selection.select_and_retrain)),
+    }
+    for name in ("select", "study"):
+        studies[name]("--methods", nargs="+", choices=selection.SELECTORS)
+        studies[name]("--booster", **overrides)
+    for name in ("compare", "compare-reduced", "study"):
+        studies[name]("--params", type=_json_object, help="JSON text or file with parameter overrides by learner")
+        studies[name]("--lanes", type=int, help="fits to run side by side; 1 times each alone")
 
     command("rank", _rank, events=False)("--ranking", default="recommendation")
     option = command("query", _query, events=False)

@@ -87,13 +87,14 @@ class _LogisticLoss:
         margins = self.finished.margins(block, matrix)
         value = self.growing.nodes["value"].copy()
 
-        def targets(trees, leaves):
+        def targets(trees, leaves, used, row):
             before = np.empty(leaves.shape)
             for at, (fit, step) in enumerate(zip(self.growing.rules["fit"][trees], value.take(leaves))):
                 before[at] = margins[fit]
                 margins[fit] += step
-            chance = logistic(before)
-            return np.rint((block.label - chance) / GRID) * GRID, np.floor(chance * (1 - chance) / GRID + 1) * GRID
+            chance = logistic(before.take(used))
+            residual, curvature = block.label.take(row) - chance, chance * (1 - chance)
+            return np.rint(residual / GRID) * GRID, np.floor(curvature / GRID + 1) * GRID
 
         return targets
 

@@ -19,8 +19,7 @@ from sigsift.trees.validation import block_aucs
 
 def _class_shares(block: Block, matrix: np.ndarray):
     """The objective whose leaves predict their share of signal."""
-    label = block.label.astype(float)
-    return lambda trees, leaves: (label, np.ones_like(label))
+    return lambda trees, leaves, used, row: (block.label.take(row), 1.0)
 
 
 def _waves(table: TrainingTable, rules: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

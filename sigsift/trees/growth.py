@@ -37,9 +37,10 @@ SUMMED, GATHERED, REFITTED = range(3)
 # A treatment and the nodes that one reducer gives it.
 Unit = tuple[int, np.ndarray]
 
-# Given a block and its routing matrix, an objective returns a function from (trees, their leaves) to each event's
-# response and weight in those trees. That function is called for successive slices of the trees, in order.
-Objective = Callable[[Block, np.ndarray], Callable[[slice, np.ndarray], tuple[np.ndarray, np.ndarray]]]
+# Given a block and its routing matrix, an objective returns a function that is called for successive slices of the
+# trees. From the slice, its leaves as trees by events, the flat indices of the visits among those and the visits'
+# events, that function gives each visit's response and weight.
+Objective = Callable[[Block, np.ndarray], Callable[..., tuple[np.ndarray, np.ndarray]]]
 
 
 @cache
@@ -116,8 +117,9 @@ class _Pass:
         for trees, leaves in router.leaves(matrix):
             times, node = _multiplicity(block, self.rules[trees]), slot.take(leaves)
             used = np.flatnonzero((node >= 0) & (times > 0))
-            packed = splitting.pack(*((target * times).take(used) for target in targets(trees, leaves)))
-            waiting.append(Visits(used - used // len(block.key) * len(block.key), node.take(used), packed))
+            row, times = used - used // len(block.key) * len(block.key), times.take(used)
+            response, weight = targets(trees, leaves, used, row)
+            waiting.append(Visits(row, node.take(used), splitting.pack(response * times, weight * times)))
             size += len(used)
             if size >= MAX_VISITS or trees.stop == len(self.rules):
                 yield _joined(waiting)
