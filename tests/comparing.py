@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's, and the brute-force AUC that several tests lean on."""
+"""Comparing Spark results with DuckDB's, and the brute-force statistics that several tests lean on."""
 
 import math
 from pathlib import Path
@@ -51,3 +51,22 @@ def pairwise_auc(labels, scores) -> float | None:
     if not signal.size or not background.size:
         return None
     return float((signal > background).mean() + (signal == background).mean() / 2)
+
+
+def digamma(whole):
+    return np.concatenate([[0], np.cumsum(1 / np.arange(1, np.max(whole) + 1))])[np.asarray(whole) - 1] - np.euler_gamma
+
+
+def neighbour_information(values, labels):
+    """The number of usable values and their five-neighbour mutual information, from the distances of all pairs."""
+    values, labels = values[np.isfinite(values)], labels[np.isfinite(values)]
+    shared = np.bincount(labels, minlength=2)[labels] > 1
+    values, labels = values[shared], labels[shared]
+    if not len(values):
+        return 0, 0.0
+    size = np.bincount(labels)[labels]
+    k = np.minimum(5, size - 1)
+    distance = np.abs(values[:, None] - values)
+    radius = np.sort(np.where(labels[:, None] == labels, distance, np.inf), axis=1)[np.arange(len(k)), k]
+    closer = (distance < radius[:, None]).sum(axis=1)
+    return len(values), max(0, digamma(len(values)) + np.mean(digamma(k) - digamma(size) - digamma(closer)))
