@@ -14,11 +14,12 @@ from sigsift.operators.importance import TOP_BY_MODEL, gain_importances, with_cu
 from sigsift.operators.metrics import CELLS, RATES, confusion_cells
 from sigsift.operators.roc import curve_points, evaluate, score_edges, summarize_folds
 from sigsift.operators.scoring import score_with
-from sigsift.operators.splits import TEST, TRAIN, VALIDATION, assign_folds, split_part
+from sigsift.operators.splits import TEST, TRAIN, VALIDATION, assign_folds, split_balance, split_part
 from sigsift.plans.preparation import labeled_events, prepared_events
-from sigsift.runtime import concurrently, materialize, small_frame
+from sigsift.runtime import materialize, small_frame, write_tables
 from sigsift.schema import EVENT_ID, FEATURES, LABEL, LEARNERS
-from sigsift.sources.models import model_tables, save_model
+from sigsift.sources import files
+from sigsift.sources.models import model_folder, model_tables
 from sigsift.trees.fitting import fit_model, fit_models, fitting_events, planned_fit
 from sigsift.trees.model import TreeModel
 from sigsift.trees.params import Fit, TreeParams
@@ -34,19 +35,20 @@ class TrainedModel:
     folder: str
 
     def result(self, name: str) -> DataFrame:
-        """A stored table: summary, confusion_matrix, roc_curve, importances or reduced_features."""
+        """A stored table: summary, metrics, confusion_matrix, roc_curve, balance, importances or reduced_features."""
         return self.scores.sparkSession.read.parquet(f"{self.folder}/{name}")
 
 
-def ranked_importances(spark: SparkSession, model: TreeModel) -> DataFrame:
+def _ranked_importances(tables: Mapping[str, DataFrame], features: Sequence[str]) -> DataFrame:
     """A model's importances with their automatic ``cutoff``, and whether each feature is ``kept``."""
-    importances = gain_importances(**model_tables(spark, model, model.learner), features=model.features)
+    importances = gain_importances(tables["saved_models"], tables["tree_nodes"], features)
     return with_cutoff(importances, ["model_name"], "importance").drop("model_name")
 
 
 def select_by_model(spark: SparkSession, model: TreeModel) -> DataFrame:
     """Every feature of a model with its ``importance``, null if the model gives it none, and ``selected``."""
-    ranked = {row.feature: row for row in ranked_importances(spark, model).collect()}
+    importances = _ranked_importances(model_tables(spark, model, model.learner), model.features)
+    ranked = {row.feature: row for row in importances.collect()}
     cutoff = max((row.cutoff for row in ranked.values()), default=0.0)
     rows = [
         (name, ranked[name].importance, cutoff, ranked[name].kept) if name in ranked else (name, None, cutoff, False)
@@ -55,13 +57,19 @@ def select_by_model(spark: SparkSession, model: TreeModel) -> DataFrame:
     return small_frame(spark, rows, "feature string, importance double, cutoff double, selected boolean")
 
 
-def _results(model: TreeModel, scores: DataFrame, facts: Mapping) -> dict[str, DataFrame]:
-    """The tables that go beside a saved model. ``facts`` are further columns of the one-row summary."""
+def _write_report(model: TreeModel, stored: Mapping[str, DataFrame], folder: str, facts: Mapping) -> None:
+    """Write a stored model's results beside it. ``facts`` are further columns of the one-row summary."""
+    scores = stored["scores"]
     spark, test = scores.sparkSession, split_part(scores, TEST)
     edges = score_edges(test)
-    fitted_on = scores.where(F.col("split_name") != TEST).groupBy().count()
-    small = (evaluate(test, edges=edges), ranked_importances(spark, model), fitted_on)
-    quality, importances, fitted_on = concurrently(spark, materialize, small, len(small))
+    measures = {
+        "metrics": evaluate(test, edges=edges),
+        "roc_curve": curve_points(test, edges=edges),
+        "importances": _ranked_importances(stored, model.features),
+        "balance": split_balance(scores),
+    }
+    metrics, _, importances, balance = write_tables(spark, folder, measures).values()
+
     leading = importances.orderBy(F.desc("importance"), "position").limit(TOP_BY_MODEL).collect()
     facts = {
         "learner": model.learner,
@@ -70,17 +78,16 @@ def _results(model: TreeModel, scores: DataFrame, facts: Mapping) -> dict[str, D
         "best_round": F.lit(model.n_trees if model.params.get("patience") else None).cast("int"),
         "features": array_literal(model.features, "string"),
         "top_features": array_literal((row.feature for row in leading), "string"),
-        "n_train": F.lit(fitted_on.first()[0]).cast("long"),
+        "n_train": F.lit(sum(row.n for row in balance.collect() if row.split_name != TEST)).cast("long"),
         **facts,
     }
-    summary = quality.select(F.col("n").alias("n_test"), *CELLS, *RATES, "auc")
-    return {
+    summary = metrics.select(F.col("n").alias("n_test"), *CELLS, *RATES, "auc")
+    digests = {
         "summary": summary.withColumns({name: F.lit(value) for name, value in facts.items()}),
-        "confusion_matrix": confusion_cells(quality),
-        "roc_curve": curve_points(test, edges=edges),
-        "importances": importances,
+        "confusion_matrix": confusion_cells(metrics),
         "reduced_features": importances.where("kept").select("position", "feature"),
     }
+    write_tables(spark, folder, digests)
 
 
 def train_on_split(
@@ -99,9 +106,13 @@ def train_on_split(
     model = fit_model(split, params, features)
     facts = {"training_time": time.perf_counter() - started, **(facts or {})}
     columns = (EVENT_ID, LABEL, "split_name", "score", "prediction")
-    scores = materialize(score_with(split, model).select(*columns))
-    folder = save_model(split.sparkSession, model, models_dir, name or params.learner, _results(model, scores, facts))
-    return TrainedModel(model, score_with(split, model, raw=True).select(*columns) if raw_scores else scores, folder)
+    spark, name = split.sparkSession, name or params.learner
+    with files.publishing(spark, model_folder(models_dir, name)) as folder:
+        tables = {**model_tables(spark, model, name), "scores": score_with(split, model).select(*columns)}
+        stored = write_tables(spark, folder, tables)
+        _write_report(model, stored, folder, facts)
+    scores = score_with(split, model, raw=True).select(*columns) if raw_scores else stored["scores"]
+    return TrainedModel(model, scores, folder)
 
 
 def train(

@@ -132,6 +132,11 @@ def concurrently(spark: SparkSession, function: Callable, items: Iterable, width
         pool.shutdown(cancel_futures=True)
 
 
-def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
-    """Write frames as Parquet tables of a new folder, side by side."""
-    concurrently(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables, len(tables))
+def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write frames side by side as new Parquet tables in a folder, and return the stored tables."""
+
+    def write(name):
+        tables[name].write.parquet(f"{folder}/{name}")
+        return name, spark.read.schema(tables[name].schema).parquet(f"{folder}/{name}")
+
+    return dict(concurrently(spark, write, tables, len(tables)))

@@ -4,7 +4,7 @@ Models fitted here are saved in the same two tables as those of an archive, so e
 """
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -198,12 +198,10 @@ def model_folder(models_dir: str, name: str) -> str:
     return f"{models_dir.rstrip('/')}/{name}"
 
 
-def save_model(
-    spark: SparkSession, model: TreeModel, models_dir: str, name: str, results: Mapping[str, DataFrame] | None = None
-) -> str:
-    """Publish a model, and any result tables beside it, in place of an earlier one of that name. Returns the path."""
+def save_model(spark: SparkSession, model: TreeModel, models_dir: str, name: str) -> str:
+    """Publish a model in place of any earlier one of that name. Returns its path."""
     with files.publishing(spark, model_folder(models_dir, name)) as version:
-        write_tables(spark, version, {**model_tables(spark, model, name), **(results or {})})
+        write_tables(spark, version, model_tables(spark, model, name))
     return version
 
 

@@ -67,17 +67,6 @@ def _joined(parts: Iterable[Visits]) -> Visits:
     return Visits(*map(np.concatenate, zip(*parts)))
 
 
-def _by_node(visits: Visits, bounds: np.ndarray) -> Iterator[Visits]:
-    """The visits to each range of nodes between two bounds, with the nodes counted from the range's start."""
-    part_of = np.arange(len(bounds) - 1, dtype=np.min_scalar_type(len(bounds))).repeat(np.diff(bounds))
-    part = part_of.take(visits.node)
-    order = part.argsort(kind="stable")
-    ends = np.cumsum(np.bincount(part, minlength=len(bounds) - 1))
-    for first, (start, end) in zip(bounds, pairwise([0, *ends])):
-        chosen = visits.take(order[start:end])
-        yield chosen._replace(node=chosen.node - first)
-
-
 @dataclass(frozen=True)
 class _Pass:
     """What the tasks of a pass need."""
@@ -98,7 +87,7 @@ class _Pass:
         sums = {}
         for block in blocks:
             for visits in self._visits(block, router, slot):
-                for unit, share in enumerate(_by_node(visits, bounds)):
+                for unit, share in enumerate(visits.by_node(bounds)):
                     if not share.row.size:
                         continue
                     if self.units[unit][0] == GATHERED:
@@ -127,11 +116,9 @@ class _Pass:
 
     def _sums(self, block: Block, visits: Visits, treatment: int, index: np.ndarray) -> np.ndarray:
         if treatment == REFITTED:
-            one_bin = np.zeros((len(visits.row), 1), np.uint8)
-            return splitting.unpack(splitting.histograms(one_bin, visits, len(index), 1))[0]
+            return splitting.node_sums(visits, len(index))
         features = splitting.candidate_features(self.nodes.take(index), self.rules)
-        candidates = splitting.candidate_bins(block.bins, visits, features)
-        return splitting.unpack(splitting.histograms(candidates, visits, len(index), self.n_bins))
+        return splitting.unpack(splitting.histograms(block.bins, visits, features, self.n_bins))
 
     def decide(self, unit: int, merged: np.ndarray | list) -> np.ndarray:
         """The unit's nodes as they now stand, followed by their new descendants. Sums for a refit pass through."""
@@ -168,9 +155,8 @@ class _Pass:
         step = max(1, _CELLS_PER_SCAN // (features.shape[1] * self.n_bins))
         bounds = np.append(np.arange(0, len(leaves), step), len(leaves))
         found = []
-        for (start, end), share in zip(pairwise(bounds), _by_node(visits, bounds)):
-            candidates = splitting.candidate_bins(bins, share, features[start:end])
-            sums = splitting.unpack(splitting.histograms(candidates, share, end - start, self.n_bins), np.float32)
+        for (start, end), share in zip(pairwise(bounds), visits.by_node(bounds)):
+            sums = splitting.unpack(splitting.histograms(bins, share, features[start:end], self.n_bins), np.float32)
             found.append(splitting.best_splits(sums, features[start:end], rules[start:end]))
         return Splits(*(np.concatenate(parts, axis=-1) for parts in zip(*found)))
 

@@ -6,6 +6,7 @@ over weight, and the Gini gain is the boosting gain without regularisation.
 """
 
 import heapq
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ _EVENT_UNIT = 2.0**17
 _TINY = 1e-12
 _NEGLIGIBLE_GAIN = 1e-6
 _CELLS_PER_STEP = 1 << 14
+_VISITS_WORTH_A_RUN = 300
 
 
 class Visits(NamedTuple):
@@ -37,6 +39,21 @@ class Visits(NamedTuple):
     def take(self, index: np.ndarray) -> "Visits":
         return Visits(*(column.take(index) for column in self))
 
+    def pieces(self, size: int) -> Iterator["Visits"]:
+        return (Visits(*(column[at : at + size] for column in self)) for at in range(0, len(self.row), size))
+
+    def by_node(self, bounds: np.ndarray) -> Iterator["Visits"]:
+        """The visits to each range of nodes between two bounds, with the nodes counted from the range's start."""
+        if len(bounds) == 2:
+            yield self
+            return
+        part = np.arange(len(bounds) - 1, dtype=np.min_scalar_type(len(bounds))).repeat(np.diff(bounds)).take(self.node)
+        order = part.argsort(kind="stable")
+        ends = part.take(order).searchsorted(np.arange(len(bounds), dtype=part.dtype))
+        for first, (start, end) in zip(bounds, pairwise(ends)):
+            chosen = self.take(order[start:end])
+            yield chosen._replace(node=chosen.node - first)
+
 
 class Splits(NamedTuple):
     """The best split of each of some nodes. ``left`` and ``total`` hold the three sums, by node.
@@ -87,30 +104,43 @@ def candidate_features(nodes: np.ndarray, rules: np.ndarray) -> np.ndarray:
     return np.where(allowed, priority, np.inf).argsort(axis=1)[:, : rules["per_split"][tree[0]]]
 
 
-def candidate_bins(bins: np.ndarray, visits: Visits, features: np.ndarray) -> np.ndarray:
-    """The bins of each visit's event in the candidate features of its node. ``visits.node`` indexes ``features``."""
-    if (features == features[0]).all():
-        rows = bins.take(visits.row, axis=0)
-        return rows if np.array_equal(features[0], range(bins.shape[1])) else np.ascontiguousarray(rows[:, features[0]])
-    cells = features.take(visits.node, axis=0).reshape(-1)
-    cells += (visits.row * bins.shape[1]).repeat(features.shape[1])
-    return bins.reshape(-1).take(cells, mode="wrap").reshape(len(visits.row), -1)
-
-
-def histograms(candidates: np.ndarray, visits: Visits, n_nodes: int, n_bins: int) -> np.ndarray:
-    """Packed sums by bin and column, where the columns go by node and then by candidate feature."""
-    width = candidates.shape[1]
-    sums = np.zeros(n_bins * n_nodes * width, complex)
-    columns = np.arange(n_nodes * width, dtype=np.min_scalar_type(len(sums))).reshape(n_nodes, width)
-    step = max(1, _CELLS_PER_STEP // width)
-    for start in range(0, len(candidates), step):
-        some = slice(start, start + step)
-        cells = columns.take(visits.node[some], axis=0)
-        cells += candidates[some] * columns.dtype.type(columns.size)
-        np.add.at(sums, cells.reshape(-1).astype(np.intp), visits.packed[some].repeat(width))
+def _candidate_bins(bins: np.ndarray, visits: Visits, features: np.ndarray) -> Iterator[tuple[np.ndarray, Visits]]:
+    """The visits in cache-sized pieces, each with its events' bins in the candidate features of their nodes."""
+    width = features.shape[1]
+    changes = np.flatnonzero((features[1:] != features[:-1]).any(axis=1)) + 1
+    if len(visits.row) < _VISITS_WORTH_A_RUN * len(changes):
+        for piece in visits.pieces(_CELLS_PER_STEP // width + 1):
+            cells = features.take(piece.node, axis=0)
+            cells += (piece.row * bins.shape[1])[:, None]
+            yield bins.take(cells, mode="wrap"), piece
+        return
+    # Where runs of nodes share their candidates, copying whole rows beats picking single cells.
+    bounds = np.array([0, *changes, len(features)])
+    for first, run in zip(bounds, visits.by_node(bounds)):
+        everything = np.array_equal(features[first], np.arange(bins.shape[1]))
+        for piece in run._replace(node=run.node + first).pieces(_CELLS_PER_STEP // width + 1):
+            rows = bins.take(piece.row, axis=0)
+            yield rows if everything else np.ascontiguousarray(rows[:, features[first]]), piece
+
+
+def histograms(bins: np.ndarray, visits: Visits, features: np.ndarray, n_bins: int) -> np.ndarray:
+    """Packed sums by bin and column. Columns go by node, as ``visits.node`` numbers them, and then by candidate."""
+    sums = np.zeros(n_bins * features.size, complex)
+    columns = np.arange(features.size, dtype=np.min_scalar_type(len(sums))).reshape(features.shape)
+    for candidates, piece in _candidate_bins(bins, visits, features):
+        cells = columns.take(piece.node, axis=0)
+        cells += candidates * columns.dtype.type(columns.size)
+        np.add.at(sums, cells.reshape(-1).astype(np.intp), piece.packed.repeat(features.shape[1]))
     return sums.reshape(n_bins, -1)
 
 
+def node_sums(visits: Visits, n_nodes: int) -> np.ndarray:
+    """The three sums, by node."""
+    sums = np.zeros(n_nodes, complex)
+    np.add.at(sums, visits.node, visits.packed)
+    return unpack(sums)
+
+
 def leaf_values(sums: np.ndarray, rules: np.ndarray) -> np.ndarray:
     shrunk = np.sign(sums[RESPONSE]) * np.maximum(np.abs(sums[RESPONSE]) - rules["l1"], 0)
     return rules["learning_rate"] * shrunk / np.maximum(sums[WEIGHT] + rules["l2"], _TINY)

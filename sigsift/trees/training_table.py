@@ -26,7 +26,7 @@ from sigsift.trees.params import TreeParams
 from sigsift.trees.splitting import MAX_PACKED_EVENTS
 
 # Bin edges are placed on about this many events, picked by id; every event is then binned and fitted.
-EDGE_EVENTS = 100_000
+EDGE_EVENTS = 20_000
 MIN_PARTITION_EVENTS = 8_192
 MAX_PARTITION_EVENTS = 1_000_000
 MAX_LANES = 8
