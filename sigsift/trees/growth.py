@@ -188,8 +188,9 @@ def _open_units(table: TrainingTable, nodes: np.ndarray, rules: np.ndarray) -> t
         return [(SUMMED, batch) for batch in _batches(index, kind, cells / _CELLS_PER_SCAN)], 0
 
     splits_below = 2.0 ** np.minimum(rules["max_depth"][tree] - depth, 30) - 1
-    cheaper_than_sums = cover * (len(table.features) + 20) <= 24 * cells * splits_below * table.partitions
-    small = (depth > 0) & (cover <= min(MAX_PACKED_EVENTS, table.n_events / table.partitions)) & cheaper_than_sums
+    event_bytes, histogram_bytes = cover * (len(table.features) + 20), 12 * cells * splits_below * table.partitions
+    most_gathered = min(MAX_PACKED_EVENTS, table.n_events / table.partitions)
+    small = (depth > 0) & (cover <= most_gathered) & (event_bytes <= histogram_bytes)
     # Leaves whose histograms do not fit beside the others stay open for the next pass.
     large = ~small & (np.cumsum(cells * ~small) - cells < MAX_CELLS)
 
