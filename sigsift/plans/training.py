@@ -2,7 +2,7 @@
 
 import time
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -165,8 +165,11 @@ def cross_validate(
     n_folds: int = 5,
     stratified: bool = False,
 ) -> DataFrame:
-    """Each event's ``score`` from the model that never saw it, with its ``fold_auc`` and the folds' mean and spread."""
-    settings = TreeParams.for_learner(learner, params)
+    """Each event's ``score`` from the model that never saw it, with its ``fold_auc`` and the folds' mean and spread.
+
+    Boosters run their full length, since stopping on the held-out fold would flatter its scores.
+    """
+    settings = replace(TreeParams.for_learner(learner, params), patience=None)
     folded = materialize(assign_folds(labeled_events(events, features), n_folds, stratified, settings.seed))
     with training_table(folded, features, settings) as table:
         models = fit_models(table, [Fit(settings, fold) for fold in range(n_folds)])

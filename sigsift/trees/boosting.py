@@ -69,9 +69,10 @@ class _Trees:
                 margins[fit[tree]] += step
                 yield tree
 
-    def margins(self, block: Block, matrix: np.ndarray) -> np.ndarray:
+    def margins(self, block: Block, matrix: np.ndarray | None = None) -> np.ndarray:
+        """A block's stored margins with all these trees added."""
         margins = block.scores.copy()
-        for _ in self.add_each(margins, matrix):
+        for _ in self.add_each(margins, routing_matrix(block.bins) if matrix is None else matrix):
             pass
         return margins
 
@@ -123,7 +124,11 @@ class _Team:
 
 
 class _Run:
-    """Teams of fits that advance in the same passes."""
+    """Teams of fits that advance in the same passes.
+
+    A tree is ``growing``, then ``finished`` until it is folded into the stored margins, and then ``kept``. The arrays
+    have one entry per fit; ``stride`` is the number of trees that a fit starts, and may finish, in one pass.
+    """
 
     def __init__(self, table: TrainingTable, teams: Sequence[Sequence[Fit]], keep_models: bool):
         self.table = table
@@ -209,7 +214,7 @@ class _Run:
         if self.kept is not None:
             self.kept.append(finished)
         if self._unfinished():
-            margins.update(lambda block: finished.margins(block, routing_matrix(block.bins)))
+            margins.update(finished.margins)
 
     def _validate(self, margins: RunningScores) -> None:
         finished, base = self.finished, self.base

@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 
@@ -91,10 +92,8 @@ def _validate_family(table: TrainingTable, family: Sequence[TreeParams], n_folds
 
     aucs = np.full((len(family), 2, n_folds), np.nan)
     with closing(RunningScores(table, np.zeros(len(family) * n_folds))) as scores:
-        for wave in _waves(table, rules):
-            shared = table.blocks.context.broadcast(wave)
-            scores.update(lambda block, shared=shared: _add_wave(block, *shared.value, sizes), durable=True)
-            shared.unpersist()
+        for nodes, wave in _waves(table, rules):
+            scores.update(partial(_add_wave, nodes=nodes, rules=wave, sizes=sizes), durable=True)
         for key, auc in block_aucs(scores.blocks, scored).items():
             aucs[key] = auc
     return aucs

@@ -212,13 +212,16 @@ class RunningScores:
         self._updates = 0
 
     def update(self, new_scores: Callable[[Block], np.ndarray], durable: bool = False) -> None:
-        """Replace the scores. After a ``durable`` update, nothing that ``new_scores`` uses is needed again."""
-        updated = self.blocks.map(lambda block: block._replace(scores=new_scores(block)))
+        """Replace the scores by a picklable function. After a ``durable`` update it is never needed again."""
+        # As a broadcast, the function's trees do not travel with every later task.
+        shared = self.blocks.context.broadcast(new_scores)
+        updated = self.blocks.map(lambda block: block._replace(scores=shared.value(block)))
         updated.persist(StorageLevel.MEMORY_AND_DISK)
         self._updates += 1
         if durable or self._updates % UPDATES_PER_CHECKPOINT == 0:
             updated.checkpoint()
         updated.count()
+        shared.unpersist()
         self.close()
         self.blocks = updated
 

@@ -7,7 +7,7 @@ from pyspark import RDD
 
 from sigsift.trees.training_table import Block, merge_by_key
 
-# Scores are counted on this many levels, which bounds what a task sends and moves an AUC by about 1e-6.
+# Scores are counted on this many levels, which bounds what a task sends. Scores on one level count as tied.
 LEVELS = 1 << 16
 
 Tally = tuple[np.ndarray, np.ndarray]
