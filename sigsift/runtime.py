@@ -71,6 +71,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """A file scan that every job cuts into the same splits, without storing it.
+
+    Left alone, Spark sizes the splits anew for each job, by the number of cores it has at that moment.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), spark)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers."""
     package = Path(__file__).parent

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sigsift.operators.ordered import sum_before
-from sigsift.runtime import broadcast_if_few, materialize
+from sigsift.runtime import broadcast_if_few, materialize, with_fixed_splits
 from sigsift.sources import files
 
 LINES_PER_PIECE = 1_000_000
@@ -66,12 +66,13 @@ def read_exports(spark: SparkSession, folder: str, only: Sequence[str] | None =
     A plain file is named by its path inside the folder.
     """
     paths = [files.literal_pattern(path) for path in only or [folder]]
-    raw = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+    scan = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
+    raw = with_fixed_splits(scan)
     path = _percent_decoded(F.col("path"))
     is_piece = path.rlike(_PIECE)
     depth = len(re.split("/+", files.qualified(spark, folder))) - files.is_file(spark, folder)

@@ -74,6 +74,8 @@ def test_lines_keep_their_numbers_across_pieces_splits_and_gaps(spark, out, monk
     rows = [(name, number, f"line {number} of {name}") for name in names for number in numbers]
     write_exports(small_frame(spark, rows[::-1], "file_name string, line_no long, line_text string"), out)
     read = read_exports(spark, out)
+    # Spark also chooses other splits when executors come or go between two scans.
+    setting("spark.sql.files.maxPartitionBytes", "900")
     assert sorted(read.lines.where("line_text <> ''").collect()) == sorted(rows)
     assert dict(read.headers.collect()) == {name: f"line 1 of {name}" for name in names}
 
