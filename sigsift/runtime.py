@@ -71,6 +71,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, **options: str) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table: compressed, of known size, and read by the column."""
+    path = output_folder(frame.sparkSession)
+    frame.write.parquet(path, **options)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def with_fixed_splits(scan: DataFrame) -> DataFrame:
     """A file scan that every job cuts into the same splits, without storing it.
 
