@@ -28,6 +28,8 @@ FRAME_BYTES = 9
 # Sizes are divided by the text's length plus this many bytes, since a few words are weak evidence either way.
 PRIOR_BYTES = 200
 RIDGE = 0.1
+# Evidence that varies by less than this, in bytes per byte, is not magnified to count as much as the rest.
+MIN_SPREAD = 0.05
 
 
 def _passages(text: bytes) -> list[bytes]:
@@ -55,16 +57,20 @@ def compression_evidence(dictionaries: tuple[bytes, bytes], texts: list[bytes])
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The dictionaries of bad and of good text, and the logistic calibration of their evidence."""
+    """The dictionaries of bad and of good text, and the logistic calibration of their evidence.
+
+    Evidence is held within the ``limits`` seen in calibration, so that an unusual length cannot outweigh the saving.
+    """
 
     dictionaries: tuple[bytes, bytes]
+    limits: tuple[np.ndarray, np.ndarray]
     slopes: np.ndarray
     intercept: float
 
     def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         contents = texts.to_pylist()
         evidence = compression_evidence(self.dictionaries, contents)
-        chance = logistic((evidence * self.slopes).sum(axis=1) + self.intercept)
+        chance = logistic((evidence.clip(*self.limits) * self.slopes).sum(axis=1) + self.intercept)
         return evidence[:, 0], np.where(list(map(bool, contents)), chance, 0.0)
 
 
@@ -77,7 +83,7 @@ def calibrate(evidence: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, flo
         return np.zeros(evidence.shape[1]), 0.0
     n_good = labels.sum()
     targets = np.where(labels == 1, (n_good + 1) / (n_good + 2), 1 / (len(labels) - n_good + 2))
-    centre, spread = evidence.mean(axis=0), np.maximum(evidence.std(axis=0), 1e-3)
+    centre, spread = evidence.mean(axis=0), np.maximum(evidence.std(axis=0), MIN_SPREAD)
     design = np.column_stack([(evidence - centre) / spread, np.ones(len(labels))])
     weights, penalty = np.zeros(design.shape[1]), np.diag([RIDGE] * evidence.shape[1] + [0])
     for _ in range(50):
@@ -137,12 +143,13 @@ def fit_quality_model(
     evidence = text_measures(docs.sparkSession, "text", partial(_evidence_column, (bad, good)), "all array<double>")
     measured = sample.where(calibrating).select("key", "label", evidence["all"].alias("evidence")).toArrow()
     measured = measured.sort_by([("key", "ascending"), ("label", "ascending")])
-    seen = column_values(measured, "label").astype(int)
-    slopes, intercept = calibrate(list_matrix(measured["evidence"].combine_chunks(), 3), seen)
+    seen = list_matrix(measured["evidence"].combine_chunks(), 3)
+    limits = seen.min(axis=0, initial=1), seen.max(axis=0, initial=-1)
+    slopes, intercept = calibrate(seen, column_values(measured, "label").astype(int))
 
     in_all, in_sample = (dict(frame.groupBy("label").count().collect()) for frame in (marks, sample))
     bad_weight, good_weight = (in_all.get(one, 1) / in_sample.get(one, 1) for one in (0, 1))
-    return QualityModel((bad, good), slopes, intercept + float(np.log(good_weight / bad_weight)))
+    return QualityModel((bad, good), limits, slopes, intercept + float(np.log(good_weight / bad_weight)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
