@@ -14,21 +14,22 @@ MAX_KNOWN_WORDS = 1 << 20
 MAX_KNOWN_WORD_BYTES = 32
 WORDS_PER_CALL = 256
 
-_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def word_starts(content: np.ndarray) -> np.ndarray:
     """Where the byte-level pattern is sure to split UTF-8 text, whatever stands before or after.
 
-    That is at a space or line feed after a character that is no white space (printable ASCII, or two bytes from
-    U+00C0 up), and at a full stop or comma after an ASCII letter or digit.
+    That is at a space or line feed after a character that is no white space (printable ASCII, U+00C0 to U+0FFF, or
+    U+4000 to U+FFFF), and at a digit, full stop or the like after an ASCII letter.
     """
     starts = np.zeros(len(content), bool)
     after_ink = (content[:-1] > 0x20) & (content[:-1] < 0x7F)
     after_ink[1:] |= (content[:-2] >= 0xC3) & (content[:-2] <= 0xDF)
+    after_ink[2:] |= (content[:-3] == 0xE0) | (content[:-3] >= 0xE4)
     starts[1:] = after_ink & ((content[1:] == ord(" ")) | (content[1:] == ord("\n")))
-    before_stop = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(",")))
-    starts[before_stop + 1] = _ALPHANUMERIC[content[before_stop]]
+    before_sign = np.flatnonzero((content[1:] >= ord(",")) & (content[1:] <= ord(";")))
+    starts[before_sign + 1] = _IS_LETTER[content[before_sign]]
     return starts
 
 
