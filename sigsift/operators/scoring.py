@@ -4,7 +4,8 @@ The trees are broadcast and the events are never shuffled. Only the features tha
 any number of models share one scan.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,80 +18,92 @@ from sigsift.functions.features import feature_array, require_columns
 from sigsift.operators.roc import evaluate
 from sigsift.operators.splits import distinct_events
 from sigsift.operators.stopping import PATIENCE, mark_stopping
-from sigsift.runtime import materialize, ship_package, small_frame
+from sigsift.runtime import MAX_BROADCAST_ROWS, materialize, ship_package, small_frame, stored
 from sigsift.schema import EVENT_ID, LABEL
 from sigsift.trees import nodes as node_tables
-from sigsift.trees.model import TreeModel, renumbered, used_features
-from sigsift.trees.nodes import Router, join_trees, require_bounded, roots_of, routing_matrix
+from sigsift.trees.model import Part, TreeModel, renumbered, used_features
+from sigsift.trees.nodes import Router, join_trees, roots_of, routing_matrix
 
-Part = tuple[TreeModel, np.ndarray]
+# Parts of models, each with its model's number, that are broadcast together.
+Load = list[tuple[int, Part]]
 
 
-def _leaf_sums(events: DataFrame, parts: Sequence[Part], after_each_tree: bool = False) -> Column:
-    """An array with each part's sum of the leaf values that an event reaches, or with all its running sums."""
-    features = list(dict.fromkeys(name for model, nodes in parts for name in used_features(nodes, model.features)))
+def _loads(models: Sequence[TreeModel]) -> Iterator[Load]:
+    load = []
+    for number, model in enumerate(models):
+        for part in model.parts:
+            if load and sum(len(held.nodes) for _, held in load) + len(part.nodes) > node_tables.MAX_NODES:
+                yield load
+                load = []
+            load.append((number, part))
+    yield load
+
+
+def joined_load(events: DataFrame, models: Sequence[TreeModel], load: Load) -> tuple[np.ndarray, list[str]]:
+    """A load's trees as one node table, and the features that they split on, which the events must have."""
+    parts = [(part.nodes, models[number].features) for number, part in load]
+    features = list(dict.fromkeys(name for part in parts for name in used_features(*part)))
     require_columns(events, features)
-    joined = join_trees([renumbered(nodes, model.features, features) for model, nodes in parts])
-    require_bounded(len(joined))
-    last_trees = set(np.cumsum([len(roots_of(nodes)) for _, nodes in parts]) - 1)
+    return join_trees([renumbered(*part, features) for part in parts]), features
+
+
+def add_up_loads(
+    events: DataFrame, models: Sequence[TreeModel], name: str, array_of: Callable[[Load], Column]
+) -> DataFrame:
+    """Add an array that is a sum over the models' leaves. Usually all are one load; a checkpoint parts two loads."""
     ship_package(events.sparkSession)
-    shared = events.sparkSession.sparkContext.broadcast((Router(joined), joined["value"].copy()))
+    for step, load in enumerate(_loads(models)):
+        if step:
+            both = materialize(events).withColumn("_load", array_of(load))
+            events = both.withColumn(name, F.zip_with(name, "_load", lambda total, own: total + own)).drop("_load")
+        else:
+            events = events.withColumn(name, array_of(load))
+    return events
+
+
+def _leaf_sums(events: DataFrame, models: Sequence[TreeModel], after_each_tree: bool, load: Load) -> Column:
+    nodes, features = joined_load(events, models, load)
+    widths = [model.n_trees if after_each_tree else 1 for model in models]
+    starts = np.cumsum([0, *widths])
+    slots = [
+        starts[number] + after_each_tree * (part.trees_before + tree)
+        for number, part in load
+        for tree in range(len(roots_of(part.nodes)))
+    ]
+    shared = events.sparkSession.sparkContext.broadcast((Router(nodes), nodes["value"].copy(), slots))
 
     @F.arrow_udf("array<double>")
     def leaf_sums(lists: pa.Array) -> pa.Array:
-        router, value = shared.value
-        sums, total = [], 0.0
+        router, value, slot_of = shared.value
+        sums = np.zeros((starts[-1], len(lists)))
         for trees, leaves in router.leaves(routing_matrix(list_matrix(lists, len(features)))):
             # Adding tree by tree makes a score independent of the batch that its event arrives in.
-            for tree, step in enumerate(value.take(leaves), trees.start):
-                total = total + step
-                if after_each_tree or tree in last_trees:
-                    sums.append(total)
-                if tree in last_trees:
-                    total = 0.0
-        return list_column(np.reshape(sums, (len(sums), len(lists))).T)
+            for slot, step in zip(slot_of[trees], value.take(leaves)):
+                sums[slot] += step
+        for own in np.split(sums, starts[1:-1]):
+            np.cumsum(own, axis=0, out=own)
+        return list_column(sums.T)
 
     # Keeps the optimizer from copying the call into filters, which would score every event twice.
     return leaf_sums.asNondeterministic()(feature_array(features))
 
 
-def with_leaf_sum(events: DataFrame, model: TreeModel) -> DataFrame:
-    """Add as ``score`` the plain sum of the leaf values reached, which orders events as the model does."""
-    return events.withColumn("score", _leaf_sums(events, [(model, model.nodes)])[0])
-
-
-def _loads(models: Sequence[TreeModel]) -> Iterator[list[tuple[int, np.ndarray]]]:
-    """The models' parts, each with its model's number, in groups that are small enough to broadcast."""
-    load = []
-    for number, model in enumerate(models):
-        for nodes in model.parts:
-            if load and sum(len(held) for _, held in load) + len(nodes) > node_tables.MAX_NODES:
-                yield load
-                load = []
-            load.append((number, nodes))
-    yield load
+def with_leaf_sums(events: DataFrame, models: Sequence[TreeModel], after_each_tree: bool = False) -> DataFrame:
+    """Add ``sums``, an array with each model's sum of the leaf values reached, or with all its running sums."""
+    return add_up_loads(events, models, "sums", partial(_leaf_sums, events, models, after_each_tree))
 
 
 def with_scores(events: DataFrame, models: Sequence[TreeModel], raw: bool = False) -> DataFrame:
-    """Add ``scores``, an array with each model's signal probability, or with a booster's log-odds if ``raw``.
+    """Add ``scores``, an array with each model's signal probability, or with a booster's log-odds if ``raw``."""
 
-    Trees that are too many for one broadcast are applied load by load, with a checkpoint between two loads.
-    """
-    totals = [F.lit(0.0)] * len(models)
-    for step, load in enumerate(_loads(models)):
-        if step:
-            events = materialize(events.withColumn("scores", F.array(*totals)).drop("_sums"))
-            totals = [F.col("scores")[number] for number in range(len(models))]
-        events = events.withColumn("_sums", _leaf_sums(events, [(models[number], nodes) for number, nodes in load]))
-        for place, (number, _) in enumerate(load):
-            totals[number] = totals[number] + F.col("_sums")[place]
-
-    def score(model, total):
+    def score(number, model):
+        total = F.col("sums")[number]
         if not model.boosted:
             return total / model.n_trees
         return model.base_margin + total if raw else 1 / (1 + F.exp(-(model.base_margin + total)))
 
-    return events.withColumn("scores", F.array(*map(score, models, totals)).cast("array<double>")).drop("_sums")
+    scores = F.array(*(score(*numbered) for numbered in enumerate(models))).cast("array<double>")
+    return with_leaf_sums(events, models).withColumn("scores", scores).drop("sums")
 
 
 def score_with(events: DataFrame, model: TreeModel, raw: bool = False) -> DataFrame:
@@ -100,26 +113,35 @@ def score_with(events: DataFrame, model: TreeModel, raw: bool = False) -> DataFr
     return scored.withColumn("prediction", prediction)
 
 
+def by_model(scored: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
+    """The array of ``scores`` as one row per event and model: ``model_name``, the ``keep`` columns and ``score``."""
+    numbered = scored.select(*keep, F.posexplode("scores").alias("number", "score"))
+    return numbered.select(array_literal(names, "string")[F.col("number")].alias("model_name"), *keep, "score")
+
+
 def score_with_each(events: DataFrame, models: Mapping[str, TreeModel], *keep: str) -> DataFrame:
     """One row per event and model: ``model_name``, the ``keep`` columns and ``score``."""
-    scored = with_scores(events, list(models.values())).select(*keep, F.posexplode("scores").alias("number", "score"))
-    return scored.select(array_literal(models, "string")[F.col("number")].alias("model_name"), *keep, "score")
+    return by_model(with_scores(events, list(models.values())), list(models), *keep)
 
 
 def predict_chosen(labeled: DataFrame, ids: DataFrame, model: TreeModel) -> DataFrame:
-    """The actual and the predicted class, by name, of each event whose id is in ``ids``."""
-    chosen = distinct_events(labeled).join(ids.select(EVENT_ID).distinct(), EVENT_ID, "left_semi")
-    return score_with(chosen, model).select(
+    """The actual and the predicted class, by name, of each event whose id is in ``ids``.
+
+    The features are never shuffled: few ids are broadcast to the scan, and many are joined to the scores.
+    """
+    wanted = stored(ids.select(EVENT_ID).distinct())
+    few = wanted.count() <= MAX_BROADCAST_ROWS
+    named = score_with(labeled.join(F.broadcast(wanted), EVENT_ID) if few else labeled, model).select(
         EVENT_ID, class_name(F.col(LABEL)).alias("actual"), class_name(F.col("prediction")).alias("predicted"), "score"
     )
+    return distinct_events(named) if few else distinct_events(named).join(wanted, EVENT_ID)
 
 
 def validation_curves(labeled: DataFrame, boosters: Mapping[str, TreeModel], patience: int = PATIENCE) -> DataFrame:
     """Each booster's exact ``auc`` after every boosting round, flagged with where early stopping ends it."""
     rounds = [(name, tree + 1) for name, model in boosters.items() for tree in range(model.n_trees)]
     stages = [(stage, *own) for stage, own in enumerate(rounds)]
-    sums = _leaf_sums(labeled, [(model, model.nodes) for model in boosters.values()], after_each_tree=True)
-    staged = materialize(labeled.select(LABEL, sums.alias("sums")))
+    staged = materialize(with_leaf_sums(labeled, list(boosters.values()), after_each_tree=True).select(LABEL, "sums"))
     areas = evaluate(staged.select(LABEL, F.posexplode("sums").alias("stage", "score")), ["stage"])
     curves = small_frame(labeled.sparkSession, stages, "stage int, model_name string, round_no int")
     curves = curves.join(areas, "stage", "left").select("model_name", "round_no", "auc")

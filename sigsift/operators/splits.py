@@ -27,10 +27,10 @@ VALIDATION_SHARE = 0.2
 _MAX_BUCKET_BITS = 17
 
 
-def label_events(events: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Keep the id and the features, and fold the event type into the label."""
+def label_events(events: DataFrame, features: Sequence[str] = FEATURES, *keep: str) -> DataFrame:
+    """Keep the id, the features and any ``keep`` columns, and fold the event type into the label."""
     require_columns(events, [EVENT_ID, EVENT_TYPE, *features])
-    return keep_columns(events.withColumn(LABEL, signal_label()), EVENT_ID, *features, LABEL)
+    return keep_columns(events.withColumn(LABEL, signal_label()), EVENT_ID, *features, LABEL, *keep)
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -96,6 +96,24 @@ def split_events(
     return labeled.withColumn("split_name", F.lit([TEST, VALIDATION, TRAIN])[part])
 
 
+def complete_split(labeled: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each event once under the ``split_name`` that it came with, which must be one name per id.
+
+    If no event is named validation, a fifth of each class of the training events is set aside for it.
+    """
+    name = F.coalesce("split_name", F.lit(""))
+    per_id = labeled.groupBy(EVENT_ID).agg(F.collect_set(name).alias("names"))
+    found = {tuple(row.names) for row in per_id.select("names").distinct().limit(4).collect()}
+    if wrong := found - {(TRAIN,), (VALIDATION,), (TEST,)}:
+        raise ValueError(f"Every event needs one split_name of {TRAIN}, {VALIDATION} or {TEST}, not {wrong.pop()}")
+    split = distinct_events(labeled)
+    if (VALIDATION,) in found:
+        return split
+    key = shuffle_key(EVENT_ID, seed, "split")
+    part = _part_number(split_part(split, TRAIN), key, F.col(LABEL), lambda count: [_share_of(count, VALIDATION_SHARE)])
+    return split.withColumn("split_name", F.when((name == TRAIN) & (part == 0), VALIDATION).otherwise(name))
+
+
 def assign_folds(events: DataFrame, n_folds: int = 5, stratified: bool = False, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``fold`` to events with distinct ids. Sizes differ by at most 1, within each class if ``stratified``."""
     if n_folds < 2:

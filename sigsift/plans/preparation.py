@@ -1,16 +1,27 @@
 """Jobs that prepare events for training: splitting, transforming and pruning."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigsift.functions.features import keep_columns
+from sigsift.operators.conflicts import conflicting_rows, describe_repeats, repeated_ids
 from sigsift.operators.correlation import correlations, prune_correlated, restrict_matrix, surviving_features
 from sigsift.operators.moments import SKEW_THRESHOLD
 from sigsift.operators.power import PowerTransformModel
-from sigsift.operators.splits import VALIDATION_SHARE, distinct_events, label_events, split_balance, split_events
+from sigsift.operators.splits import (
+    TEST_SHARE,
+    VALIDATION_SHARE,
+    complete_split,
+    distinct_events,
+    label_events,
+    split_balance,
+    split_events,
+)
 from sigsift.operators.transforms import (
     CorrelationPrunerModel,
     FeatureModel,
@@ -20,8 +31,8 @@ from sigsift.operators.transforms import (
     Standardizer,
     StandardizerModel,
 )
-from sigsift.runtime import materialize, small_frame, write_tables
-from sigsift.schema import DEFAULT_SEED, FEATURES
+from sigsift.runtime import materialize, small_frame, stored, write_tables
+from sigsift.schema import DEFAULT_SEED, EVENT_ID, EVENT_TYPE, FEATURES
 from sigsift.sources import files
 
 _STAGES = (StandardizerModel, LogTransformModel, QuantileTransformModel, PowerTransformModel, CorrelationPrunerModel)
@@ -33,9 +44,34 @@ def labeled_events(events: DataFrame, features: Sequence[str] = FEATURES) -> Dat
     return distinct_events(label_events(events, features))
 
 
-def prepared_events(events: DataFrame, features: Sequence[str] = FEATURES, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Labeled events split 56/14/30 into train, validation and test, and stored for repeated reading."""
-    return materialize(split_events(labeled_events(events, features), validation_share=VALIDATION_SHARE, seed=seed))
+def prepared_events(
+    events: DataFrame, features: Sequence[str] = FEATURES, seed: int = DEFAULT_SEED, test_share: float = TEST_SHARE
+) -> DataFrame:
+    """Labeled events split into train, validation and test, and stored by split for repeated reading.
+
+    Events with a ``split_name`` keep it; otherwise ``test_share`` of each class is test. Unless the events name a
+    validation set, a fifth of the remaining ones is set aside for it.
+    """
+    if "split_name" in events.columns:
+        split = complete_split(label_events(events, features, "split_name"), seed)
+    else:
+        split = split_events(labeled_events(events, features), test_share, VALIDATION_SHARE, seed)
+    return stored(split, partitionBy="split_name")
+
+
+def check_ids(sources: Mapping[str, DataFrame], out: str, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Pool named event tables and report every repeated id: its rows, its versions and the columns they differ in.
+
+    Publishes ``conflicts``, all rows of the ids whose versions differ, each with its ``source``.
+    """
+    named = (
+        keep_columns(events, EVENT_ID, *features, EVENT_TYPE).withColumn("source", F.lit(name))
+        for name, events in sources.items()
+    )
+    pooled = reduce(DataFrame.unionByName, named)
+    repeated = repeated_ids(pooled, features)
+    conflicting = files.publish_table(conflicting_rows(pooled, repeated), f"{out}/conflicts")
+    return describe_repeats(repeated, conflicting, features)
 
 
 def publish_splits(split: DataFrame, out: str) -> DataFrame:
@@ -43,9 +79,9 @@ def publish_splits(split: DataFrame, out: str) -> DataFrame:
     spark = split.sparkSession
     with files.publishing(spark, out) as version:
         split.write.partitionBy("split_name").parquet(f"{version}/events")
-        stored = spark.read.schema(split.schema).parquet(f"{version}/events")
-        split_balance(stored).write.parquet(f"{version}/balance")
-    return stored
+        written = spark.read.schema(split.schema).parquet(f"{version}/events")
+        split_balance(written).write.parquet(f"{version}/balance")
+    return written
 
 
 def save_transform(spark: SparkSession, fitted: FeatureModel | PipelineModel, folder: str) -> None:

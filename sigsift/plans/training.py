@@ -14,9 +14,9 @@ from sigsift.operators.importance import TOP_BY_MODEL, gain_importances, with_cu
 from sigsift.operators.metrics import CELLS, RATES, confusion_cells
 from sigsift.operators.roc import curve_points, evaluate, score_edges, summarize_folds
 from sigsift.operators.scoring import score_with
-from sigsift.operators.splits import TEST, TRAIN, VALIDATION, assign_folds, split_balance, split_part
+from sigsift.operators.splits import TEST, TEST_SHARE, TRAIN, VALIDATION, assign_folds, split_balance, split_part
 from sigsift.plans.preparation import labeled_events, prepared_events
-from sigsift.runtime import materialize, small_frame, write_tables
+from sigsift.runtime import materialize, small_frame, stored, write_tables
 from sigsift.schema import EVENT_ID, FEATURES, LABEL, LEARNERS
 from sigsift.sources import files
 from sigsift.sources.models import model_folder, model_tables
@@ -57,15 +57,15 @@ def select_by_model(spark: SparkSession, model: TreeModel) -> DataFrame:
     return small_frame(spark, rows, "feature string, importance double, cutoff double, selected boolean")
 
 
-def _write_report(model: TreeModel, stored: Mapping[str, DataFrame], folder: str, facts: Mapping) -> None:
+def _write_report(model: TreeModel, tables: Mapping[str, DataFrame], folder: str, facts: Mapping) -> None:
     """Write a stored model's results beside it. ``facts`` are further columns of the one-row summary."""
-    scores = stored["scores"]
+    scores = tables["scores"]
     spark, test = scores.sparkSession, split_part(scores, TEST)
     edges = score_edges(test)
     measures = {
         "metrics": evaluate(test, edges=edges),
         "roc_curve": curve_points(test, edges=edges),
-        "importances": _ranked_importances(stored, model.features),
+        "importances": _ranked_importances(tables, model.features),
         "balance": split_balance(scores),
     }
     metrics, _, importances, balance = write_tables(spark, folder, measures).values()
@@ -109,9 +109,9 @@ def train_on_split(
     spark, name = split.sparkSession, name or params.learner
     with files.publishing(spark, model_folder(models_dir, name)) as folder:
         tables = {**model_tables(spark, model, name), "scores": score_with(split, model).select(*columns)}
-        stored = write_tables(spark, folder, tables)
-        _write_report(model, stored, folder, facts)
-    scores = score_with(split, model, raw=True).select(*columns) if raw_scores else stored["scores"]
+        tables = write_tables(spark, folder, tables)
+        _write_report(model, tables, folder, facts)
+    scores = score_with(split, model, raw=True).select(*columns) if raw_scores else tables["scores"]
     return TrainedModel(model, scores, folder)
 
 
@@ -123,13 +123,15 @@ def train(
     params: Mapping | None = None,
     features: Sequence[str] = FEATURES,
     raw_scores: bool = False,
+    test_share: float = TEST_SHARE,
 ) -> TrainedModel:
     """Label and split events, fit a learner, and publish it under ``name`` in place of any earlier model.
 
-    ``params`` override the learner's defaults. With ``raw_scores`` a booster's returned scores are log-odds.
+    ``params`` override the learner's defaults. With ``raw_scores`` a booster's returned scores are log-odds. Events
+    with a ``split_name`` keep their split; otherwise ``test_share`` of each class is held out.
     """
     settings = TreeParams.for_learner(learner, params)
-    split = prepared_events(events, features, settings.seed)
+    split = prepared_events(events, features, settings.seed, test_share)
     return train_on_split(split, settings, models_dir, name, features, raw_scores)
 
 
@@ -141,15 +143,37 @@ def train_pruned(
     params: Mapping | None = None,
     features: Sequence[str] = FEATURES,
     threshold: float = FINAL_THRESHOLD,
+    test_share: float = TEST_SHARE,
 ) -> TrainedModel:
     """``train`` on the features that survive correlation pruning. The summary also has ``reduction_pct``."""
     settings = TreeParams.for_learner(learner, params)
-    split = prepared_events(events, features, settings.seed)
+    split = prepared_events(events, features, settings.seed, test_share)
     kept = surviving_features(correlations(split, features), threshold)
     facts = {"reduction_pct": 100 * (1 - len(kept) / len(features))}
     return train_on_split(split, settings, models_dir, name, kept, facts=facts)
 
 
+def train_each_learner(
+    events: DataFrame,
+    models_dir: str,
+    params: Mapping[str, Mapping] | None = None,
+    features: Sequence[str] = FEATURES,
+    test_share: float = TEST_SHARE,
+) -> DataFrame:
+    """``train`` all five learners on one split, with ``params`` by learner. Returns their scores by ``learner``.
+
+    Events that only served for early stopping are shown as training events.
+    """
+    split = prepared_events(events, features, test_share=test_share)
+
+    def scores(learner):
+        settings = TreeParams.for_learner(learner, (params or {}).get(learner))
+        trained = train_on_split(split, settings, models_dir, features=features)
+        return trained.scores.select(F.lit(learner).alias("learner"), "*")
+
+    return reduce(DataFrame.union, map(scores, LEARNERS)).replace(VALIDATION, TRAIN, "split_name")
+
+
 def fit_all_learners(split: DataFrame, features: Sequence[str] = FEATURES) -> list[TreeModel]:
     """The five learners with their defaults, fitted together on prepared events."""
     defaults = [TreeParams.for_learner(learner) for learner in LEARNERS]
@@ -170,7 +194,7 @@ def cross_validate(
     Boosters run their full length, since stopping on the held-out fold would flatter its scores.
     """
     settings = replace(TreeParams.for_learner(learner, params), patience=None)
-    folded = materialize(assign_folds(labeled_events(events, features), n_folds, stratified, settings.seed))
+    folded = stored(assign_folds(labeled_events(events, features), n_folds, stratified, settings.seed))
     with training_table(folded, features, settings) as table:
         models = fit_models(table, [Fit(settings, fold) for fold in range(n_folds)])
     held_out = [score_with(folded.where(F.col("fold") == fold), model) for fold, model in enumerate(models)]

@@ -1,6 +1,8 @@
 """Session set-up and the cluster services the jobs lean on: shared storage, checkpoints, concurrent jobs."""
 
+import atexit
 import io
+import shutil
 import tempfile
 import threading
 import uuid
@@ -32,6 +34,8 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
+# Over TCP, a short Python task can wait 40 ms for an acknowledgement. Not every cluster has room for the socket's path.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 _setup_lock = threading.RLock()
 _contexts_with_package = weakref.WeakSet()
@@ -39,22 +43,24 @@ _contexts_with_package = weakref.WeakSet()
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also works in any other session."""
-    builder = SparkSession.builder.appName("sigsift").config(map={**SESSION_DEFAULTS, **(settings or {})})
+    defaults = SESSION_DEFAULTS | (LOCAL_DEFAULTS if master and master.startswith("local[") else {})
+    builder = SparkSession.builder.appName("sigsift").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on one machine may leave the setting out; it then gets a temporary folder.
+    Only a session on one machine may leave the setting out; it then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     with _setup_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if context.master.partition("[")[0] not in ("local", "local-cluster"):
+            if context.master.partition("[")[0] != "local":
                 raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="sigsift-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

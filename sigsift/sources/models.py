@@ -4,22 +4,24 @@ Models fitted here are saved in the same two tables as those of an archive, so e
 """
 
 import json
-from collections.abc import Iterable, Sequence
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sigsift.functions.arrays import column_values
 from sigsift.operators.ordered import sum_before
-from sigsift.runtime import collect_bounded, output_folder, small_frame, write_tables
+from sigsift.runtime import collect_bounded, map_batches, output_folder, small_frame, write_tables
 from sigsift.schema import FEATURES
 from sigsift.sources import files
 from sigsift.trees import nodes as node_tables
-from sigsift.trees.model import TreeModel
-from sigsift.trees.nodes import NODE, join_trees, require_bounded, roots_of, splits_by_level
+from sigsift.trees.model import Part, TreeModel
+from sigsift.trees.nodes import NODE, breadth_first, keep_leaves, stack_nodes, sum_before_in_tree
 
 MAX_MODELS = 10_000
 
@@ -32,108 +34,135 @@ _NODES = (
 )
 
 
-def _from_rows(rows: pa.Table, features: Sequence[str]) -> np.ndarray:
-    """Stored nodes, in any order and numbering, as a node table."""
-    tree = np.unique(column_values(rows, "tree_no"), return_inverse=True)[1].astype(np.int64)
-    node_no, left_no, right_no = (column_values(rows, name) for name in ("node_no", "left_no", "right_no"))
-    keys = (tree << 32) + node_no
-    by_key = keys.argsort()
+def _unlinked(rows: pa.Table, features: Sequence[str]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A look-up of stored nodes by tree, counted from 0, and number.
 
-    def find(trees, numbers):
-        wanted = (trees << 32) + numbers
-        found = by_key[np.minimum(keys.searchsorted(wanted, sorter=by_key), len(keys) - 1)]
-        if (keys[found] != wanted).any() or sum(map(len, levels)) + len(found) > len(keys):
-            raise ValueError("The stored nodes do not form whole trees")
-        return found
-
-    levels = []
-    level = find(np.unique(tree), 0)
-    while level.size:
-        levels.append(level)
-        splits = level[left_no[level] != -1]
-        level = find(tree[splits].repeat(2), np.column_stack([left_no[splits], right_no[splits]]).ravel())
-    order = np.concatenate([*levels, level])
-    rows, is_split = rows.take(order), left_no[order] != -1
-
-    nodes = np.zeros(len(order), NODE)
-    nodes["tree"], nodes["depth"] = tree[order], np.arange(len(levels)).repeat([len(level) for level in levels])
-    nodes["left"] = np.where(is_split, len(roots_of(nodes)) + 2 * (np.cumsum(is_split) - 1), -1)
+    A split comes as an open leaf whose key holds the numbers of its two children.
+    """
+    nodes = np.zeros(len(rows), NODE)
+    nodes["tree"], nodes["left"] = np.unique(column_values(rows, "tree_no"), return_inverse=True)[1], -1
+    children = np.column_stack([column_values(rows, "left_no"), column_values(rows, "right_no")]).astype(np.int32)
+    nodes["key"], nodes["open"] = children.view(np.uint64).ravel(), children[:, 0] != -1
     nodes["feature"] = pc.index_in(rows["feature"], pa.array(features, pa.string())).fill_null(0).to_numpy()
     nodes["value"] = column_values(rows, "leaf_value")
     for name in ("threshold", "missing_left", "cover", "gain"):
         nodes[name] = column_values(rows, name)
+    keys = (nodes["tree"].astype(np.int64) << 32) + column_values(rows, "node_no")
+    by_key, taken = keys.argsort(), np.zeros(len(keys), bool)
+
+    def find(trees, numbers):
+        wanted = (trees.astype(np.int64) << 32) + numbers
+        place = keys.searchsorted(wanted, sorter=by_key)
+        if (place == len(keys)).any() or (keys[by_key[place]] != wanted).any() or taken[place].any():
+            raise ValueError("The stored nodes do not form whole trees")
+        taken[place] = True
+        return nodes.take(by_key[place])
+
+    return find
+
+
+def _with_children(nodes: np.ndarray, find: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Look up the children of all open leaves and link them in."""
+    parents = np.flatnonzero(nodes["open"])
+    children = find(nodes["tree"][parents].repeat(2), nodes["key"][parents].view(np.int32))
+    children["depth"] = nodes["depth"][parents].repeat(2) + 1
+    nodes["left"][parents], nodes["open"][parents] = len(nodes) + 2 * np.arange(len(parents)), False
+    return stack_nodes([nodes, children])
+
+
+def _from_rows(rows: pa.Table, features: Sequence[str]) -> np.ndarray:
+    """The stored nodes of whole trees, in any order and numbering, as a node table."""
+    find = _unlinked(rows, features)
+    nodes = find(np.arange(len(pc.unique(rows["tree_no"]))), 0)
+    while nodes["open"].any():
+        nodes = _with_children(nodes, find)
     return nodes
 
 
-def _to_rows(nodes: np.ndarray, features: Sequence[str], trees_before: int = 0) -> pa.Table:
-    """A node table as stored rows, numbered breadth first, with '', 0 or false in the fields that do not apply."""
-    children = (np.column_stack([left, left + 1]).ravel() for _, left in splits_by_level(nodes))
-    order = np.concatenate([roots_of(nodes), *children])
-    order = order[nodes["tree"][order].argsort(kind="stable")]
-    ordered = nodes.take(order)
-    number = np.empty(len(nodes), np.int32)
-    number[order] = np.arange(len(order)) - ordered["tree"].searchsorted(ordered["tree"])
-    is_split = ordered["left"] >= 0
+def node_rows(nodes: np.ndarray, numbers: np.ndarray, features: Sequence[str], trees_before: int = 0) -> pa.Table:
+    """Nodes with their numbers as stored rows, with '', 0 or false in the fields that do not apply."""
+    is_split = nodes["left"] >= 0
+    left_no, right_no = (np.where(is_split, numbers[nodes["left"] + side], -1) for side in (0, 1))
     return pa.table(
         {
-            "model_id": np.ones(len(order), np.int64),
-            "tree_no": ordered["tree"] + np.int32(trees_before + 1),
-            "node_no": number[order],
-            "left_no": np.where(is_split, number[ordered["left"]], -1),
-            "right_no": np.where(is_split, number[ordered["left"]] + 1, -1),
-            "feature": pa.array([*features, ""]).take(np.where(is_split, ordered["feature"], len(features))),
-            "threshold": np.where(is_split, ordered["threshold"], 0.0),
-            "missing_left": is_split & ordered["missing_left"],
-            "leaf_value": np.where(is_split, 0.0, ordered["value"]),
-            "cover": ordered["cover"].copy(),
-            "gain": np.where(is_split, ordered["gain"], 0.0),
+            "model_id": np.ones(len(nodes), np.int64),
+            "tree_no": nodes["tree"] + np.int32(trees_before + 1),
+            "node_no": pa.array(numbers, pa.int32()),
+            "left_no": pa.array(left_no, pa.int32()),
+            "right_no": pa.array(right_no, pa.int32()),
+            "feature": pa.array([*features, ""]).take(np.where(is_split, nodes["feature"], len(features))),
+            "threshold": np.where(is_split, nodes["threshold"], 0.0),
+            "missing_left": is_split & nodes["missing_left"],
+            "leaf_value": np.where(is_split, 0.0, nodes["value"]),
+            "cover": nodes["cover"].copy(),
+            "gain": np.where(is_split, nodes["gain"], 0.0),
         }
     )
 
 
-class StoredParts(Sequence):
+def store_node_rows(spark: SparkSession, waves: Iterable[RDD]) -> DataFrame:
+    """Write tables of ``node_rows`` from the executors to the shared folder, one wave after another."""
+
+    def unpack(batches):
+        for batch in batches:
+            for packed in batch["rows"].to_pylist():
+                yield from pickle.loads(packed).to_batches()
+
+    paths = []
+    for wave in waves:
+        paths.append(output_folder(spark))
+        packed = spark.createDataFrame(wave.map(lambda rows: (pickle.dumps(rows),)), "rows binary")
+        map_batches(packed, unpack, _NODES).write.parquet(paths[-1])
+        wave.cleanShuffleDependencies()
+    return spark.read.schema(_NODES).parquet(*paths)
+
+
+class StoredParts:
     """The parts of one model, each fetched from its stored nodes when it is needed."""
 
     def __init__(self, stored: DataFrame, features: Sequence[str]):
         self.stored, self._features = stored, features
+        half = node_tables.MAX_NODES // 2
         nodes_before = sum_before("count", Window.partitionBy("model_id").orderBy("tree_no"))
         spans = (
             stored.groupBy("model_id", "tree_no")
             .count()
-            .withColumn("part", F.floor(nodes_before / (node_tables.MAX_NODES // 2)))
-            .groupBy("part")
-            .agg(F.min("tree_no"), F.max("tree_no"), F.sum("count"))
+            .withColumns({"part": F.floor(nodes_before / half), "alone": F.col("count") > half})
+            .groupBy("part", "alone")
+            .agg(F.min("tree_no"), F.max("tree_no"), F.count("*"), F.sum("count"))
         )
-        self._spans = sorted(spans.collect())
-
-    def __len__(self) -> int:
-        return len(self._spans)
-
-    def __getitem__(self, number: int) -> np.ndarray:
-        _, first, last, size = self._spans[number]
-        require_bounded(size)
-        return _from_rows(self.stored.where(F.col("tree_no").between(first, last)).toArrow(), self._features)
-
-
-def assemble_parts(spark: SparkSession, waves: Iterable[np.ndarray], features: Sequence[str]) -> tuple[Sequence, int]:
-    """The parts and the tree count of a model that arrives in waves. Past one part, it is written out as it comes."""
-    held, written, n_trees = [], [], 0
-
-    def write_held():
-        nodes, path = join_trees(held), output_folder(spark)
-        spark.createDataFrame(_to_rows(nodes, features, n_trees - len(roots_of(nodes)))).write.parquet(path)
-        written.append(path)
-        held.clear()
-
-    for wave in waves:
-        if held and sum(map(len, held)) + len(wave) > node_tables.MAX_NODES:
-            write_held()
-        held.append(wave)
-        n_trees += len(roots_of(wave))
-    if not written:
-        return [join_trees(held)], n_trees
-    write_held()
-    return StoredParts(spark.read.schema(_NODES).parquet(*written), features), n_trees
+        self._spans = sorted(span[2:] for span in spans.collect())
+
+    def __iter__(self) -> Iterator[Part]:
+        trees_before = 0
+        for first, last, n_trees, size in self._spans:
+            rows = self.stored.where(F.col("tree_no").between(first, last))
+            if size <= node_tables.MAX_NODES:
+                yield Part(_from_rows(rows.toArrow(), self._features), trees_before)
+            else:
+                yield from (Part(nodes, trees_before) for nodes in self._pieces(rows))
+            trees_before += n_trees
+
+    def _pieces(self, tree: DataFrame) -> Iterator[np.ndarray]:
+        """Fetch one tree level by level. Whenever it outgrows a node table, its open leaves go separate ways."""
+
+        def fetch(trees, numbers):
+            wanted = tree.sparkSession.createDataFrame(pa.table({"node_no": numbers}))
+            return _unlinked(tree.join(wanted, "node_no", "left_semi").toArrow(), self._features)(trees, numbers)
+
+        waiting = [fetch(*np.zeros((2, 1), np.int32))]
+        while waiting:
+            nodes = _with_children(waiting.pop(), fetch)
+            unread = np.flatnonzero(nodes["open"])
+            if not len(unread):
+                yield nodes
+            elif len(nodes) + 2 * len(unread) <= node_tables.MAX_NODES:
+                waiting.append(nodes)
+            else:
+                if (read := (nodes["left"] < 0) & ~nodes["open"] & (nodes["value"] != 0)).any():
+                    yield keep_leaves(nodes, read)
+                halves = filter(len, np.array_split(unread, 2))
+                waiting += [keep_leaves(nodes, np.isin(np.arange(len(nodes)), half)) for half in halves]
 
 
 def _parsed_params(text: str | None) -> dict:
@@ -168,7 +197,7 @@ def read_models(
         if fetched is None:
             parts = StoredParts(stored.where(F.col("model_id") == entry.model_id), names)
         else:
-            parts = [_from_rows(fetched.filter(pc.field("model_id") == entry.model_id), names)]
+            parts = [Part(_from_rows(fetched.filter(pc.field("model_id") == entry.model_id), names))]
         params = _parsed_params(entry.params)
         models[entry.model_name] = TreeModel(entry.learner, names, shape.n_trees, parts, entry.base_margin, params)
     return models
@@ -187,7 +216,8 @@ def model_tables(spark: SparkSession, model: TreeModel, name: str) -> dict[str,
     if isinstance(model.parts, StoredParts):
         stored = model.parts.stored.withColumn("model_id", F.lit(1).cast("long"))
     else:
-        stored = spark.createDataFrame(_to_rows(model.nodes, model.features))
+        nodes = breadth_first(model.nodes)
+        stored = spark.createDataFrame(node_rows(nodes, sum_before_in_tree(nodes["tree"]), model.features))
     node_id = F.shiftleft(F.col("tree_no").cast("long"), 32) + F.col("node_no")
     return {"saved_models": small_frame(spark, [entry], _CATALOG), "tree_nodes": stored.withColumn("node_id", node_id)}
 

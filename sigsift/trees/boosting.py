@@ -1,36 +1,31 @@
-"""Gradient boosting on logistic loss, for many fits in the same passes over the events.
+"""Gradient boosting on logistic loss. Every tree grows on the residuals that all earlier trees of its fit leave.
 
-Growing one tree after another would cost a pass per level per tree. Here successive trees overlap: each pass
-starts a tree and extends those already under way, so a boosting round costs one pass whatever the depth. A split
-is chosen on the residuals of all earlier trees as far as they have grown. Leaf values are set last, as exact Newton
-steps, once every earlier tree is final. ``overlap=1`` grows strictly one tree at a time.
-
-A warm start keeps the trees of an earlier fit, regrows the branches that split on features since removed, and sets
-all leaf values anew. Those trees are nearly right already, so as many of them as add up to one full Newton step start
-and finish in each pass.
+Fits advance in passes over the partitioned events, and share those passes. A search or an elimination is thousands of
+rounds of many fits; if its table is no larger than a leaf that a task may gather, the table is broadcast and the fits
+are partitioned instead. Both ways give the same trees and the same AUCs.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 
 from sigsift.functions.arrays import logistic
 from sigsift.runtime import concurrently
-from sigsift.trees.growth import grow
-from sigsift.trees.nodes import Router, join_trees, keep_trees, require_bounded, routing_matrix
+from sigsift.trees.growth import Growth, grow, grow_crowns
+from sigsift.trees.nodes import Router, breadth_first, join_trees, keep_trees, require_bounded, routing_matrix
 from sigsift.trees.params import NO_FOLD, Fit, fit_rules, tree_rules
-from sigsift.trees.splitting import GRID, plant, reopen_barred, trim_to_budget
+from sigsift.trees.splitting import GRID, MAX_PACKED_EVENTS, plant, trim_to_budget
 from sigsift.trees.training_table import Block, RunningScores, TrainingTable
-from sigsift.trees.validation import block_aucs, mean_and_spread
+from sigsift.trees.validation import area, block_aucs, count_pairs, mean_and_spread, tallies
 
-# Finished trees are validated and folded into the stored margins after this many passes.
-PASSES_PER_UPDATE = 20
 # How many fits share their passes: enough to outweigh the cost of starting a job, yet each stores a margin per event.
-MIN_FITS_PER_RUN = 3
 MAX_FITS_PER_RUN = 32
+# With fewer fits than this, partitioning them would leave the work to a task or two.
+MIN_PARTITIONED_FITS = 4
+MAX_PARTITIONED_FITS = 128
 
 
 @dataclass
@@ -55,11 +50,13 @@ class _Trees:
     nodes: np.ndarray
     rules: np.ndarray
 
-    def __add__(self, other: "_Trees") -> "_Trees":
-        return _Trees(join_trees([self.nodes, other.nodes]), np.concatenate([self.rules, other.rules]))
+    @classmethod
+    def joined(cls, parts: Sequence["_Trees"]) -> "_Trees":
+        return cls(join_trees([part.nodes for part in parts]), np.concatenate([part.rules for part in parts]))
 
-    def where(self, keep: np.ndarray) -> "_Trees":
-        return _Trees(keep_trees(self.nodes, keep), self.rules.compress(keep))
+    @classmethod
+    def grown(cls, nodes: np.ndarray, rules: np.ndarray) -> "_Trees":
+        return cls(breadth_first(trim_to_budget(nodes, rules)), rules)
 
     def add_each(self, margins: np.ndarray, matrix: np.ndarray) -> Iterator[int]:
         """Add the trees to their fits' margins one by one, giving each tree's number once it is added."""
@@ -76,28 +73,86 @@ class _Trees:
             pass
         return margins
 
+    def held_out(self, block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """After each tree that is to be validated, the margins and labels of the block's held-out events."""
+        margins = block.scores.copy()
+        for tree in self.add_each(margins, routing_matrix(block.bins)):
+            if self.rules["validated"][tree]:
+                rows = block.fold == self.rules["held_out"][tree]
+                yield tree, margins[self.rules["fit"][tree], rows], block.label[rows]
 
-@dataclass(frozen=True)
-class _LogisticLoss:
-    """Residual and curvature of each event for each growing tree, given all the trees before it."""
 
-    finished: _Trees
-    growing: _Trees
+def _logistic_loss(unstored: Sequence[_Trees], block: Block, matrix: np.ndarray) -> Callable:
+    """The objective of residuals and curvatures, at a block's stored margins plus some later trees."""
+    margins = _Trees.joined(unstored).margins(block, matrix) if unstored else block.scores
+
+    def targets(fit, row):
+        chance = logistic(margins[fit, row])
+        residual, curvature = block.label.take(row) - chance, chance * (1 - chance)
+        return np.rint(residual / GRID) * GRID, np.floor(curvature / GRID + 1) * GRID
+
+    return targets
+
+
+class _ByEvents:
+    """Boosts in passes over the partitioned events. After each stretch of rounds, the margins are stored anew."""
+
+    rounds_per_stretch = 8
+
+    def __init__(self, table: TrainingTable, base_margins: np.ndarray):
+        self._table, self._margins, self._unstored = table, RunningScores(table, base_margins), None
+
+    def advance(self, rules: np.ndarray) -> tuple[_Trees, dict[int, float]]:
+        """Grow the trees that the rules describe, and give them with the AUCs of those to be validated."""
+        if self._unstored:
+            self._margins.update(self._unstored.margins)
+        table, blocks, rounds = self._table, self._margins.blocks, []
+        for tree_no in np.unique(rules["tree_no"]):
+            own = rules[rules["tree_no"] == tree_no]
+            loss = partial(_logistic_loss, [_Trees.joined(rounds)] if rounds else [])
+            rounds.append(_Trees.grown(grow(table, blocks, grow_crowns(table, blocks, own, loss)), own))
+        trees = self._unstored = _Trees.joined(rounds)
+        return trees, block_aucs(blocks, trees.held_out, table.n_events) if rules["validated"].any() else {}
 
-    def __call__(self, block: Block, matrix: np.ndarray):
-        margins = self.finished.margins(block, matrix)
-        value = self.growing.nodes["value"].copy()
+    def close(self) -> None:
+        self._margins.close()
 
-        def targets(trees, leaves, used, row):
-            before = np.empty(leaves.shape)
-            for at, (fit, step) in enumerate(zip(self.growing.rules["fit"][trees], value.take(leaves))):
-                before[at] = margins[fit]
-                margins[fit] += step
-            chance = logistic(before.take(used))
-            residual, curvature = block.label.take(row) - chance, chance * (1 - chance)
-            return np.rint(residual / GRID) * GRID, np.floor(curvature / GRID + 1) * GRID
 
-        return targets
+def _boost_alone(block: Block, n_bins: int, rules: np.ndarray, margin: np.ndarray) -> tuple[_Trees, list, np.ndarray]:
+    """A stretch of one fit on all events: its trees, their AUCs or None, and the new margins."""
+    own, grown, aucs = rules.copy(), [], [None] * len(rules)
+    own["fit"] = 0
+    first = block = block._replace(scores=np.broadcast_to(margin, (1, len(block.key))))
+    matrix = routing_matrix(block.bins)
+    for rule in own[:, None]:
+        growth = Growth(plant(rule), rule, partial(_logistic_loss, []), n_bins)
+        grown.append(_Trees.grown(growth.finish_on(block, matrix), rule))
+        block = block._replace(scores=grown[-1].margins(block, matrix))
+    trees = _Trees.joined(grown)
+    for tree, scores, labels in trees.held_out(first):
+        aucs[tree] = area(count_pairs(part for _, part in tallies(scores, labels)))
+    return _Trees(trees.nodes, rules), aucs, block.scores
+
+
+class _ByFits:
+    """Boosts each fit in a task of its own, on a broadcast table of at most ``MAX_PACKED_EVENTS`` events."""
+
+    rounds_per_stretch = 25
+
+    def __init__(self, table: TrainingTable, base_margins: np.ndarray):
+        self._context, self._n_bins, self._margins = table.blocks.context, table.n_bins, list(base_margins)
+        self._events = self._context.broadcast(Block.joined(table.blocks.collect()))
+
+    def advance(self, rules: np.ndarray) -> tuple[_Trees, list[float | None]]:
+        events, n_bins, fits = self._events, self._n_bins, np.unique(rules["fit"])
+        tasks = self._context.parallelize([(rules[rules["fit"] == fit], self._margins[fit]) for fit in fits], len(fits))
+        trees, aucs, margins = zip(*tasks.map(lambda task: _boost_alone(events.value, n_bins, *task)).collect())
+        for fit, margin in zip(fits, margins):
+            self._margins[fit] = margin
+        return _Trees.joined(trees), sum(aucs, [])
+
+    def close(self) -> None:
+        self._events.destroy()
 
 
 class _Team:
@@ -123,121 +178,37 @@ class _Team:
             self.stopped = self._reviewed - self._best_round >= self._patience
 
 
-class _Run:
-    """Teams of fits that advance in the same passes.
-
-    A tree is ``growing``, then ``finished`` until it is folded into the stored margins, and then ``kept``. The arrays
-    have one entry per fit; ``stride`` is the number of trees that a fit starts, and may finish, in one pass.
-    """
-
-    def __init__(self, table: TrainingTable, teams: Sequence[Sequence[Fit]], keep_models: bool):
-        self.table = table
-        self.teams = [
-            _Team([Boosted(fit, table.log_odds(fit.held_out), fit.params.n_trees) for fit in team]) for team in teams
-        ]
-        self.results = [member for team in self.teams for member in team.members]
-        fits = [result.fit for result in self.results]
-        self.rules = fit_rules(fits, len(table.features))
-        self.n_trees = np.array([fit.params.n_trees for fit in fits])
-        self.stride = np.array([1 if fit.start is None else max(1, int(1 / fit.params.learning_rate)) for fit in fits])
-        self.overlap = np.array([fit.params.overlap for fit in fits]) * self.stride
-        self.starts = {
-            number: reopen_barred(fit.start, self.rules["allowed"][number])
-            for number, fit in enumerate(fits)
-            if fit.start is not None
-        }
-        self.stops_early = np.array([fit.params.patience is not None for fit in fits])
-        self.base = np.array([result.base_margin for result in self.results])
-        self.started = np.zeros(len(fits), int)
-        self.stopped = np.zeros(len(fits), bool)
-        self.swing = np.zeros(len(fits))
-        self.growing = self.finished = _Trees(plant(self.rules[:0]), self.rules[:0])
-        self.kept: list[_Trees] | None = [] if keep_models else None
-
-    def complete(self) -> list[list[Boosted]]:
-        with closing(RunningScores(self.table, self.base)) as margins:
-            while self._unfinished():
-                for _ in range(PASSES_PER_UPDATE):
-                    if self._unfinished():
-                        self._advance(margins)
-                self._settle(margins)
-        if self.kept is not None:
-            for number, result in enumerate(self.results):
-                own = ((part, part.rules["fit"] == number) for part in self.kept)
-                parts = [part.where(mine & (part.rules["tree_no"] <= result.n_rounds)) for part, mine in own]
-                result.nodes = join_trees([part.nodes for part in parts])
-        return [team.members for team in self.teams]
-
-    def _unfinished(self) -> bool:
-        return len(self.growing.rules) > 0 or bool((~self.stopped & (self.started < self.n_trees)).any())
-
-    def _next_trees(self) -> _Trees:
-        """The trees that the fits start in this pass: bare roots, or the next trees of a warm start."""
-        under_way = np.bincount(self.growing.rules["fit"], minlength=len(self.rules))
-        starting = np.flatnonzero(~self.stopped & (self.started < self.n_trees) & (under_way < self.overlap))
-        cold = np.setdiff1d(starting, list(self.starts))
-        self.started[cold] += 1
-        rules = tree_rules(self.rules, cold, self.started[cold])
-        trees = _Trees(plant(rules), rules)
-        for fit in np.setdiff1d(starting, cold):
-            numbers = np.arange(self.n_trees[fit])
-            due = (numbers >= self.started[fit]) & (numbers < self.started[fit] + self.stride[fit])
-            self.started[fit] += due.sum()
-            rules = tree_rules(self.rules, np.full(due.sum(), fit), numbers[due] + 1)
-            trees += _Trees(keep_trees(self.starts[fit], due), rules)
-        return trees
-
-    def _advance(self, margins: RunningScores) -> None:
-        """Start the next trees, extend all growing ones, and finish each fit's oldest if it is complete."""
-        growing = self.growing + self._next_trees()
-        nodes, rules = growing.nodes, growing.rules
-        complete = np.bincount(nodes["tree"][nodes["open"]], minlength=len(rules)) == 0
-        finishing = np.zeros(len(rules), bool)
-        for fit in np.unique(rules["fit"]):
-            oldest = np.flatnonzero(rules["fit"] == fit)[: self.stride[fit]]
-            finishing[oldest] = np.logical_and.accumulate(complete[oldest])
-        nodes = trim_to_budget(nodes, rules, complete)
-        require_bounded(len(nodes) + len(self.finished.nodes))
-        loss = _LogisticLoss(self.finished, _Trees(nodes, rules))
-        grown = _Trees(grow(self.table, margins.blocks, nodes, rules, loss, refit=finishing), rules)
-        self.finished, self.growing = self.finished + grown.where(finishing), grown.where(~finishing)
-
-    def _settle(self, margins: RunningScores) -> None:
-        """Validate the finished trees, stop the teams that ran out of patience, and store the new margins."""
-        finished = self.finished
-        self._validate(margins)
-        for team in self.teams:
-            team.review()
-        self.stopped = np.array([team.stopped for team in self.teams for _ in team.members])
-        self.growing = self.growing.where(~self.stopped[self.growing.rules["fit"]])
-        self.finished = finished.where(np.zeros(len(finished.rules), bool))
-        if self.kept is not None:
-            self.kept.append(finished)
-        if self._unfinished():
-            margins.update(finished.margins)
-
-    def _validate(self, margins: RunningScores) -> None:
-        finished, base = self.finished, self.base
-        fit, tree_no, held_out = (finished.rules[name] for name in ("fit", "tree_no", "held_out"))
-        # How far a margin can lie from the base after each tree, so that the AUC's levels cover just that range.
-        swing = np.zeros(len(fit))
-        np.maximum.at(swing, finished.nodes["tree"], np.abs(finished.nodes["value"]))
-        for tree, owner in enumerate(fit):
-            swing[tree] = self.swing[owner] = self.swing[owner] + swing[tree]
-        span = 2 * np.arcsinh(np.maximum(swing, 1e-9))
-        wanted = (held_out != NO_FOLD) & (self.stops_early[fit] | (tree_no == self.n_trees[fit]))
-
-        def scored(block):
-            running = block.scores.copy()
-            for tree in finished.add_each(running, routing_matrix(block.bins)):
-                if wanted[tree]:
-                    rows = block.fold == held_out[tree]
-                    moved = running[fit[tree], rows] - base[fit[tree]]
-                    yield tree, 0.5 + np.arcsinh(moved) / span[tree], block.label[rows]
-
-        if wanted.any():
-            for tree, auc in block_aucs(margins.blocks, scored).items():
-                self.results[fit[tree]].aucs[int(tree_no[tree])] = auc
+def _run(table: TrainingTable, fits: Sequence[Sequence[Fit]], way: type, keep_models: bool) -> list[list[Boosted]]:
+    """Advance teams of fits together, a stretch of rounds at a time, until each is complete or out of patience."""
+    teams = [_Team([Boosted(fit, table.log_odds(fit.held_out), fit.params.n_trees) for fit in own]) for own in fits]
+    results = [member for team in teams for member in team.members]
+    rules = fit_rules([result.fit for result in results], len(table.features))
+    n_trees = np.array([result.n_rounds for result in results])
+    stops_early = np.array([result.fit.params.patience is not None for result in results])
+    stretches, sizes = [], 0
+    with closing(way(table, np.array([result.base_margin for result in results]))) as engine:
+        for done in range(0, n_trees.max(), engine.rounds_per_stretch):
+            stopped = np.array([team.stopped for team in teams for _ in team.members])
+            fit, step = np.nonzero(done + np.arange(engine.rounds_per_stretch) < (n_trees * ~stopped)[:, None])
+            if not len(fit):
+                break
+            due = tree_rules(rules, fit, done + step + 1)
+            due["validated"] = (due["held_out"] != NO_FOLD) & (stops_early[fit] | (due["tree_no"] == n_trees[fit]))
+            trees, aucs = engine.advance(due)
+            for tree in np.flatnonzero(trees.rules["validated"]):
+                results[trees.rules["fit"][tree]].aucs[int(trees.rules["tree_no"][tree])] = aucs[tree]
+            for team in teams:
+                team.review()
+            if keep_models:
+                stretches.append(trees)
+                sizes += np.bincount(trees.rules["fit"][trees.nodes["tree"]], minlength=len(rules))
+                require_bounded(sizes.max())
+    if keep_models:
+        trees = _Trees.joined(stretches)
+        for number, result in enumerate(results):
+            own = (trees.rules["fit"] == number) & (trees.rules["tree_no"] <= result.n_rounds)
+            result.nodes = breadth_first(keep_trees(trees.nodes, own))
+    return [team.members for team in teams]
 
 
 def boost(table: TrainingTable, teams: Sequence[Sequence[Fit]], keep_models: bool = True) -> list[list[Boosted]]:
@@ -246,10 +217,12 @@ def boost(table: TrainingTable, teams: Sequence[Sequence[Fit]], keep_models: boo
     Returns the results in the shape of ``teams``; their trees, on bin numbers, only with ``keep_models``.
     """
     n_fits = sum(map(len, teams))
-    n_runs = min(len(teams), max(math.ceil(n_fits / MAX_FITS_PER_RUN), min(table.lanes, n_fits // MIN_FITS_PER_RUN)))
+    by_fits = n_fits >= MIN_PARTITIONED_FITS and 0 < table.n_events <= MAX_PACKED_EVENTS
+    way, fits_per_run = (_ByFits, MAX_PARTITIONED_FITS) if by_fits else (_ByEvents, MAX_FITS_PER_RUN)
+    n_runs = min(len(teams), -(-n_fits // fits_per_run))
 
     def complete(run):
-        return _Run(table.shared_by(n_runs), teams[run::n_runs], keep_models).complete()
+        return _run(table, teams[run::n_runs], way, keep_models)
 
     outcomes = concurrently(table.spark, complete, range(n_runs), table.lanes)
     return [outcomes[number % n_runs][number // n_runs] for number in range(len(teams))]

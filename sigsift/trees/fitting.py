@@ -1,18 +1,24 @@
 """From labeled events to a fitted model, for any of the five learners."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from functools import partial
 
+import numpy as np
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigsift.operators.splits import TRAIN, VALIDATION, VALIDATION_SHARE, split_events, split_part
 from sigsift.schema import FEATURES
-from sigsift.sources.models import assemble_parts
-from sigsift.trees.boosting import boost
-from sigsift.trees.forest import grow_forest
-from sigsift.trees.model import TreeModel, renumbered
-from sigsift.trees.params import NO_FOLD, Fit, TreeParams
+from sigsift.sources.models import StoredParts, node_rows, store_node_rows
+from sigsift.trees import nodes as node_tables
+from sigsift.trees.boosting import Boosted, boost
+from sigsift.trees.forest import distinct_trees, forest_crowns
+from sigsift.trees.growth import Growth, grow, grow_branches
+from sigsift.trees.model import Part, TreeModel, renumbered
+from sigsift.trees.nodes import breadth_first, join_trees, sum_before_in_tree
+from sigsift.trees.params import NO_FOLD, Fit, TreeParams, limit
 from sigsift.trees.training_table import TrainingTable, training_table
 
 VALIDATION_FOLD = 1
@@ -24,24 +30,55 @@ def fitting_events(split: DataFrame) -> DataFrame:
     return split_part(split, TRAIN, VALIDATION).withColumn("fold", F.when(is_validation, VALIDATION_FOLD).otherwise(0))
 
 
-def _model(table: TrainingTable, fit: Fit, waves, base_margin: float = 0.0) -> TreeModel:
+def _on_values(thresholds: np.ndarray, binned: Sequence[str], features: Sequence[str], nodes: np.ndarray) -> np.ndarray:
+    """Fitted trees on a model's own features, with their bin numbers replaced by feature values."""
+    converted = renumbered(nodes, binned, features)
+    converted["threshold"] = thresholds[nodes["feature"], nodes["threshold"].astype(int)]
+    return converted
+
+
+def _wave_rows(table: TrainingTable, crowns: Growth, convert: Callable, features: Sequence[str]) -> RDD:
+    """The stored form of a wave's nodes, made where they grow. Each open leaf reserves numbers for its descendants."""
+    tree, is_open, trees_before = crowns.nodes["tree"], crowns.nodes["open"], crowns.rules["tree_no"][0] - 1
+    number = sum_before_in_tree(tree)
+    reserved = is_open * crowns.most_descendants(np.arange(len(tree)))
+    first_free = np.bincount(tree)[tree] + sum_before_in_tree(tree, reserved)
+
+    def branch_rows(branches):
+        below, start = branches.nodes["tree"][len(branches.index) :], np.full(len(crowns.rules), first_free.max())
+        np.minimum.at(start, tree[branches.index], first_free[branches.index])
+        numbers = np.append(number[branches.index], start[below] + sum_before_in_tree(below))
+        return node_rows(convert(branches.nodes), numbers, features, trees_before)
+
+    crown_rows = node_rows(convert(crowns.nodes), number, features, trees_before).filter(~is_open)
+    rows = table.blocks.context.parallelize([crown_rows], 1)
+    if not is_open.any():
+        return rows
+    return rows.union(grow_branches(table, table.blocks, crowns, np.flatnonzero(is_open)).map(branch_rows))
+
+
+def _model(table: TrainingTable, fit: Fit, booster: Boosted | None) -> TreeModel:
+    """A fitted booster as a model, or else a tree or forest. One that might outgrow a node table is never collected."""
+    params = fit.params
     features = table.features if fit.columns is None else tuple(table.features[column] for column in fit.columns)
-    waves = (renumbered(table.with_thresholds(nodes), table.features, features) for nodes in waves)
-    parts, n_trees = assemble_parts(table.spark, waves, features)
-    return TreeModel(fit.params.learner, features, n_trees, parts, base_margin, asdict(fit.params))
+    convert = partial(_on_values, table.thresholds(), table.features, features)
+    if booster:
+        parts = [Part(convert(booster.nodes))]
+        return TreeModel(params.learner, features, booster.n_rounds, parts, booster.base_margin, asdict(params))
+    n_trees, waves = distinct_trees(params), forest_crowns(table, fit)
+    most_leaves = min(2 ** min(limit(params.max_depth), 60), table.n_events // params.min_leaf + 1)
+    if 2 * most_leaves * n_trees <= node_tables.MAX_NODES:
+        parts = [Part(convert(breadth_first(join_trees([grow(table, table.blocks, crowns) for crowns in waves]))))]
+    else:
+        rows = (_wave_rows(table, crowns, convert, features) for crowns in waves)
+        parts = StoredParts(store_node_rows(table.spark, rows), features)
+    return TreeModel(params.learner, features, n_trees, parts, params=asdict(params))
 
 
 def fit_models(table: TrainingTable, fits: Sequence[Fit]) -> list[TreeModel]:
-    """Fit models on one table. The boosters among them share their passes."""
-    boosted = iter(boost(table, [[fit] for fit in fits if fit.params.boosted]))
-    models = []
-    for fit in fits:
-        if fit.params.boosted:
-            (result,) = next(boosted)
-            models.append(_model(table, fit, [result.nodes], result.base_margin))
-        else:
-            models.append(_model(table, fit, grow_forest(table, fit)))
-    return models
+    """Fit models on one table. The boosters among them advance together."""
+    boosted = (result for (result,) in boost(table, [[fit] for fit in fits if fit.params.boosted]))
+    return [_model(table, fit, next(boosted) if fit.params.boosted else None) for fit in fits]
 
 
 def planned_fit(table: TrainingTable, params: TreeParams, features: Sequence[str] | None = None) -> Fit:
@@ -54,7 +91,7 @@ def fit_model(events: DataFrame, params: TreeParams, features: Sequence[str] = F
     """Fit one model on labeled events with distinct ids.
 
     A ``split_name`` column is honoured. Without one, a learner that stops early sets a fifth of each class aside.
-    The events are read three times, so materialize them first if they are costly.
+    The events are read several times, so store them first if they are costly.
     """
     if "split_name" not in events.columns:
         if params.patience is None:

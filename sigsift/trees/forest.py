@@ -1,58 +1,63 @@
-"""Decision trees and random forests: independent trees, grown in waves that share their passes."""
+"""Decision trees and random forests: independent trees, grown in waves that share their passes.
 
+Cross-validation never assembles a tree. Only the crowns are held in one place; the task that finishes a branch also
+scores the events that reach it, and sends their votes on to be added up by event.
+"""
+
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from contextlib import closing
-from dataclasses import replace
-from functools import partial
+from dataclasses import dataclass, replace
 
 import numpy as np
+from pyspark import RDD
 
+from sigsift.functions.arrays import mixed
 from sigsift.runtime import concurrently
 from sigsift.trees import nodes as node_tables
-from sigsift.trees.growth import MAX_CELLS, grow
-from sigsift.trees.nodes import Router, require_bounded, routing_matrix, splits_by_level
+from sigsift.trees.growth import LEVELS_WORTH_GATHERING, Branches, Growth, grow_branches, grow_crowns
+from sigsift.trees.nodes import Router, routing_matrix, splits_by_level
 from sigsift.trees.params import UNLIMITED, Fit, TreeParams, fit_rules, limit, tree_rules
-from sigsift.trees.splitting import MAX_PACKED_EVENTS, plant
-from sigsift.trees.training_table import Block, RunningScores, TrainingTable
+from sigsift.trees.splitting import MAX_PACKED_EVENTS
+from sigsift.trees.training_table import Block, TrainingTable
 from sigsift.trees.validation import block_aucs
 
+# The events of a wave are shuffled once per tree, and its votes are checkpointed.
+TREES_PER_WAVE = 500
+
+# Events by their keys, and for each the votes of every candidate, then its kind and the number of ballots added up.
+Ballot = tuple[np.ndarray, np.ndarray]
+
 
 def _class_shares(block: Block, matrix: np.ndarray):
     """The objective whose leaves predict their share of signal."""
-    return lambda trees, leaves, used, row: (block.label.take(row), 1.0)
+    return lambda fit, row: (block.label.take(row), 1.0)
 
 
-def _waves(table: TrainingTable, rules: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Grow the trees to the end, as many at a time as surely fit into one node table and one pass's histograms."""
-    most_leaves = min(2.0 ** min(rules["max_depth"].max(), 60), max(1, table.n_events / rules["min_leaf"].min()))
-    large_leaves = max(1, min(most_leaves / 2, table.n_events / MAX_PACKED_EVENTS))
-    cells = large_leaves * rules["per_split"].max() * table.n_bins
-    size = max(1, int(min(node_tables.MAX_NODES / (2 * most_leaves), MAX_CELLS / cells)))
-    for wave in np.array_split(rules, -(-len(rules) // size)):
-        nodes = plant(wave)
-        while nodes["open"].any():
-            nodes = grow(table, table.blocks, nodes, wave, _class_shares)
-        require_bounded(len(nodes))
-        yield nodes, wave
+def _waves(table: TrainingTable, rules: np.ndarray) -> Iterator[Growth]:
+    """The crowns of the trees, as many at a time as fit into one node table."""
+    by_events = 2 ** (LEVELS_WORTH_GATHERING + 1) * math.ceil(table.n_events / MAX_PACKED_EVENTS)
+    crown_size = max(1, min(by_events, 2 ** min(int(rules["max_depth"].max()) + 1, 60)))
+    size = min(TREES_PER_WAVE, max(1, node_tables.MAX_NODES // crown_size))
+    waves = np.array_split(rules, math.ceil(len(rules) / size))
+    return (grow_crowns(table, table.blocks, wave, _class_shares) for wave in waves)
 
 
-def _distinct_trees(params: TreeParams) -> int:
+def distinct_trees(params: TreeParams) -> int:
     """Without any random draw all trees of a forest are the same, and one of them scores as all do."""
     random = params.bootstrap or params.max_features != "all" or params.row_share < 1 or params.column_share < 1
     return params.n_trees if random else 1
 
 
-def grow_forest(table: TrainingTable, fit: Fit) -> Iterator[np.ndarray]:
-    """The trees of one tree or forest fit, on bin numbers, as node tables of bounded size."""
-    numbers = np.arange(_distinct_trees(fit.params))
-    rules = tree_rules(fit_rules([fit], len(table.features)), np.zeros_like(numbers), numbers + 1)
-    return (nodes for nodes, _ in _waves(table, rules))
+def forest_crowns(table: TrainingTable, fit: Fit) -> Iterator[Growth]:
+    """The crowns of one tree or forest fit, wave by wave."""
+    numbers = np.arange(distinct_trees(fit.params))
+    return _waves(table, tree_rules(fit_rules([fit], len(table.features)), np.zeros_like(numbers), numbers + 1))
 
 
-def _values_when_cut(nodes: np.ndarray, max_depth: int, min_split: int) -> np.ndarray:
-    """What each leaf would predict had its tree been grown under tighter limits."""
-    value = nodes["value"].copy()
+def _values_when_cut(nodes: np.ndarray, value: np.ndarray, max_depth: int, min_split: int) -> np.ndarray:
+    """What each leaf would predict, given every node's ``value``, had its tree been grown under tighter limits."""
+    value = value.copy()
     ends = (nodes["depth"] >= max_depth) | (nodes["cover"] < min_split)
     for parents, left in splits_by_level(nodes):
         cut = ends[parents]
@@ -60,22 +65,62 @@ def _values_when_cut(nodes: np.ndarray, max_depth: int, min_split: int) -> np.nd
     return value
 
 
-def _add_wave(block: Block, nodes: np.ndarray, rules: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Add a wave's votes to the scores of each candidate and fold. ``sizes`` lists depth, split size and trees."""
-    scores = block.scores.reshape(len(sizes), -1, len(block.key)).copy()
-    shapes, shape_of = np.unique(sizes[:, :2], axis=0, return_inverse=True)
-    values = [_values_when_cut(nodes, *shape).astype(np.float32) for shape in shapes]
-    for trees, leaves in Router(nodes, binned=True).leaves(routing_matrix(block.bins)):
-        in_fold = rules["held_out"][trees] == np.arange(scores.shape[1])[:, None]
-        for shape, value in enumerate(values):
-            votes = value.take(leaves).astype(float)
-            for candidate in np.flatnonzero(shape_of == shape):
-                scores[candidate] += (in_fold & (rules["tree_no"][trees] <= sizes[candidate, 2])) @ votes
-    return scores.reshape(block.scores.shape)
+def _added(ballots: Sequence[Ballot]) -> Ballot:
+    keys, slot = np.unique(np.concatenate([keys for keys, _ in ballots]), return_inverse=True)
+    return keys, np.stack([np.bincount(slot, own) for own in np.hstack([votes for _, votes in ballots])])
+
+
+def _merge(first: list[Ballot], second: list[Ballot]) -> list[Ballot]:
+    """Small ballots wait in a list until they are worth adding to a large one."""
+    first += second
+    return first if len(first) * len(second[0][0]) < len(first[0][0]) else [_added(first)]
+
+
+@dataclass(frozen=True)
+class _Election:
+    """The votes of one wave for a family of candidates, whose ``sizes`` are depth, split size and number of trees."""
+
+    crowns: Growth
+    sizes: np.ndarray
+    n_buckets: int
+
+    def votes(self, table: TrainingTable) -> RDD:
+        """Ballots by bucket of events and fold: from the crowns' own leaves, and from the branches below the others."""
+        nodes = self.crowns.nodes
+        closed, still_open = np.flatnonzero((nodes["left"] < 0) & ~nodes["open"]), np.flatnonzero(nodes["open"])
+
+        def at_closed_leaves(blocks):
+            for _, block, visits in self.crowns.visits(blocks, [closed], everyone=True):
+                yield Branches(closed, nodes.take(closed), block, visits)
+
+        parts = [table.blocks.mapPartitions(at_closed_leaves)] if len(closed) else []
+        parts += [grow_branches(table, table.blocks, self.crowns, still_open, everyone=True)] if len(still_open) else []
+        return table.blocks.context.union([part.flatMap(self._ballots) for part in parts])
+
+    def _ballots(self, branches: Branches) -> Iterator[tuple[tuple[int, int], list[Ballot]]]:
+        index, nodes, events, (row, root, _) = branches
+        leaf = Router(nodes, binned=True).descend(routing_matrix(events.bins), row, root)
+        fold, tree_no = (self.crowns.rules[name][nodes["tree"]] for name in ("held_out", "tree_no"))
+        values = {}
+        for shape in set(map(tuple, self.sizes[:, :2])):
+            at_roots = _values_when_cut(self.crowns.nodes, self.crowns.nodes["value"], *shape)[index]
+            values[shape] = _values_when_cut(nodes, np.append(at_roots, nodes["value"][len(index) :]), *shape)
+        worth = [values[max_depth, min_split] * (tree_no <= n_trees) for max_depth, min_split, n_trees in self.sizes]
+
+        for held_out in np.unique(fold[leaf]).tolist():
+            own = fold[leaf] == held_out
+            keys, first, slot = np.unique(events.key[row[own]], return_index=True, return_inverse=True)
+            voters, reached = row[own][first], leaf[own]
+            kind = 2 * (events.fold[voters] != held_out) + events.label[voters]
+            votes = np.stack([*(np.bincount(slot, value.take(reached)) for value in worth), kind, np.ones(len(keys))])
+            bucket = (mixed(keys, 0) % self.n_buckets).astype(int)
+            order = bucket.argsort()
+            for some in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+                yield (int(bucket[some[0]]), held_out), [(keys[some], votes[:, some])]
 
 
 def _validate_family(table: TrainingTable, family: Sequence[TreeParams], n_folds: int) -> np.ndarray:
-    sizes = np.array([(limit(params.max_depth), params.min_split, _distinct_trees(params)) for params in family])
+    sizes = np.array([(limit(params.max_depth), params.min_split, distinct_trees(params)) for params in family])
     depths, splits, n_trees = sizes.T
     fold, number = np.divmod(np.arange(n_folds * n_trees.max()), n_trees.max())
     folds = fit_rules([Fit(family[0], held_out) for held_out in range(n_folds)], len(table.features))
@@ -84,18 +129,24 @@ def _validate_family(table: TrainingTable, family: Sequence[TreeParams], n_folds
     rules["max_depth"] = np.where(users, depths, 0).max(axis=1)
     rules["min_split"] = np.where(users, splits, np.inf).min(axis=1)
 
-    def scored(block):
-        for row, votes in enumerate(block.scores):
-            candidate, held_out = divmod(row, n_folds)
-            for side, rows in enumerate((block.fold == held_out, block.fold != held_out)):
-                yield (candidate, side, held_out), votes[rows] / n_trees[candidate], block.label[rows]
-
+    def scored(item):
+        (_, held_out), ballots = item
+        *totals, kinds, count = _added(ballots)[1]
+        side, label = np.divmod(kinds // count, 2)
+        for candidate, total in enumerate(totals):
+            for own in (0, 1):
+                yield (candidate, own, held_out), total[side == own] / n_trees[candidate], label[side == own]
+
+    n_buckets, totals = max(1, math.ceil(table.n_events / MAX_PACKED_EVENTS)), None
+    for crowns in _waves(table, rules):
+        votes = _Election(crowns, sizes, n_buckets).votes(table)
+        totals = (votes.union(totals) if totals else votes).reduceByKey(_merge, max(n_folds, n_buckets))
+        totals.checkpoint()
+        totals.count()
+        votes.cleanShuffleDependencies()
     aucs = np.full((len(family), 2, n_folds), np.nan)
-    with closing(RunningScores(table, np.zeros(len(family) * n_folds))) as scores:
-        for nodes, wave in _waves(table, rules):
-            scores.update(partial(_add_wave, nodes=nodes, rules=wave, sizes=sizes), durable=True)
-        for key, auc in block_aucs(scores.blocks, scored).items():
-            aucs[key] = auc
+    for key, auc in block_aucs(totals, scored, table.n_events).items():
+        aucs[key] = auc
     return aucs
 
 

@@ -1,46 +1,53 @@
-"""One growth pass: a Spark job that extends the open leaves of many trees at once.
+"""Growing many trees at once in passes over the events (Panda et al. 2009, PLANET).
 
-Every partition routes its events to their leaves. For a large leaf it sums them into histograms, which the shuffle
-adds up, and a reducer picks the split. The events of a small leaf are shuffled instead, and the reducer finishes the
-whole branch, which spares deep trees a pass per level (Panda et al. 2009, PLANET). Small means at most one
-partition's share of the events and never more than ``MAX_PACKED_EVENTS``; a root is always split from histograms.
-When all partitions' histograms together are only a few megabytes, they are collected and the shuffle is saved.
+The crown of a tree grows by one level per pass: every partition routes its events to their leaves and sums them into
+histograms, which are added up to pick the splits. Of two siblings only the smaller is summed. Once the open leaves are
+small, one shuffle gathers the events of each, and a task finishes its whole branch, which spares deep trees a pass per
+level. Both ways choose the same splits.
 """
 
 import gc
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 from itertools import pairwise
+from operator import add
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD
 
 from sigsift.functions.arrays import mixed, uniform
+from sigsift.trees import nodes as node_tables
 from sigsift.trees import splitting
 from sigsift.trees.nodes import Router, require_bounded, routing_matrix, stack_nodes
-from sigsift.trees.splitting import MAX_PACKED_EVENTS, Splits, Visits
-from sigsift.trees.training_table import FAN_IN, Block, TrainingTable, merge_by_key
+from sigsift.trees.splitting import MAX_PACKED_EVENTS, Parents, Scan, Visits
+from sigsift.trees.training_table import Block, TrainingTable, merge_by_key
 
 # What one task holds at a time: event visits, and histogram cells of 24 bytes.
 MAX_VISITS = 1 << 18
 MAX_CELLS = 1 << 22
+# Up to this many cells from all partitions together are collected, which saves the shuffle.
 MAX_COLLECTED_CELLS = 1 << 19
+# Gathering costs about as much as three passes.
+LEVELS_WORTH_GATHERING = 4
 
-_CELLS_PER_SCAN = 50_000
-_WORK_PER_TASK = 200_000
+_CELLS_PER_SCAN = 30_000
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(10)]).astype(np.float32)
 
-SUMMED, GATHERED, REFITTED = range(3)
+# Given a block and its routing matrix, an objective returns a function from the fit and the event of each visit to its
+# response and weight.
+Objective = Callable[[Block, np.ndarray], Callable[[np.ndarray, np.ndarray], tuple]]
 
-# A treatment and the nodes that one reducer gives it.
-Unit = tuple[int, np.ndarray]
 
-# Given a block and its routing matrix, an objective returns a function that is called for successive slices of the
-# trees. From the slice, its leaves as trees by events, the flat indices of the visits among those and the visits'
-# events, that function gives each visit's response and weight.
-Objective = Callable[[Block, np.ndarray], Callable[..., tuple[np.ndarray, np.ndarray]]]
+class Branches(NamedTuple):
+    """The finished branches under the leaves at ``index``, which come first in ``nodes``, and the events in them."""
+
+    index: np.ndarray
+    nodes: np.ndarray
+    events: Block
+    visits: Visits
 
 
 @cache
@@ -67,205 +74,197 @@ def _joined(parts: Iterable[Visits]) -> Visits:
     return Visits(*map(np.concatenate, zip(*parts)))
 
 
+def _runs(index: np.ndarray, load: np.ndarray) -> list[np.ndarray]:
+    """Cut nodes into runs whose loads add up to about 1."""
+    return np.split(index, np.flatnonzero(np.diff(np.floor(np.cumsum(load) - load / 2))) + 1)
+
+
 @dataclass(frozen=True)
-class _Pass:
-    """What the tasks of a pass need."""
+class Growth:
+    """Trees under way, with all that tasks need to extend them. A unit is some leaves that one task deals with."""
 
     nodes: np.ndarray
     rules: np.ndarray
     objective: Objective
-    units: list[Unit]
     n_bins: int
 
-    def scan(self, blocks: Iterable[Block]) -> Iterator[tuple[int, np.ndarray | list]]:
-        """A partition's share of each unit: sums as an array, gathered events as a list."""
+    def visits(
+        self, blocks: Iterable[Block], units: list[np.ndarray], everyone: bool = False
+    ) -> Iterator[tuple[int, Block, Visits]]:
+        """The visits to each unit by the events that the trees draw; with ``everyone`` the rest too, adding 0."""
         _settle_worker()
         router = Router(self.nodes, binned=True)
-        bounds = np.cumsum([0, *(len(index) for _, index in self.units)])
+        bounds = np.cumsum([0, *map(len, units)])
         slot = np.full(len(self.nodes), -1)
-        slot[np.concatenate([index for _, index in self.units])] = np.arange(bounds[-1])
-        sums = {}
+        slot[np.concatenate(units)] = np.arange(bounds[-1])
         for block in blocks:
-            for visits in self._visits(block, router, slot):
-                for unit, share in enumerate(visits.by_node(bounds)):
-                    if not share.row.size:
-                        continue
-                    if self.units[unit][0] == GATHERED:
-                        yield unit, [_parcel(block, share)]
-                    else:
-                        own = self._sums(block, share, *self.units[unit])
-                        sums[unit] = sums[unit] + own if unit in sums else own
-        # Single precision halves what is sent and is exact for one partition's counts. Leaf values get all digits.
-        for unit, own in sums.items():
-            yield unit, own.astype(np.float32) if self.units[unit][0] == SUMMED else own
-
-    def _visits(self, block: Block, router: Router, slot: np.ndarray) -> Iterator[Visits]:
-        matrix = routing_matrix(block.bins)
-        targets = self.objective(block, matrix)
-        waiting, size = [], 0
-        for trees, leaves in router.leaves(matrix):
-            times, node = _multiplicity(block, self.rules[trees]), slot.take(leaves)
-            used = np.flatnonzero((node >= 0) & (times > 0))
-            row, times = used - used // len(block.key) * len(block.key), times.take(used)
-            response, weight = targets(trees, leaves, used, row)
-            waiting.append(Visits(row, node.take(used), splitting.pack(response * times, weight * times)))
-            size += len(used)
-            if size >= MAX_VISITS or trees.stop == len(self.rules):
-                yield _joined(waiting)
-                waiting, size = [], 0
-
-    def _sums(self, block: Block, visits: Visits, treatment: int, index: np.ndarray) -> np.ndarray:
-        if treatment == REFITTED:
-            return splitting.node_sums(visits, len(index))
-        features = splitting.candidate_features(self.nodes.take(index), self.rules)
-        return splitting.unpack(splitting.histograms(block.bins, visits, features, self.n_bins))
-
-    def decide(self, unit: int, merged: np.ndarray | list) -> np.ndarray:
-        """The unit's nodes as they now stand, followed by their new descendants. Sums for a refit pass through."""
-        treatment, index = self.units[unit]
-        if treatment == REFITTED:
-            return merged
-        nodes = self.nodes.take(index)
-        if treatment == SUMMED:
-            features = splitting.candidate_features(nodes, self.rules)
-            splits = splitting.best_splits(merged.astype(float), features, self.rules.take(nodes["tree"]))
-            return splitting.apply_splits(nodes, np.arange(len(nodes)), splits, self.rules)
-        starts = np.cumsum([0, *(len(bins) for bins, _ in merged)])
-        visits = _joined(part._replace(row=part.row + start) for (_, part), start in zip(merged, starts))
-        bins = np.concatenate([bins for bins, _ in merged])
-        return self._finish(nodes, bins, visits._replace(node=visits.node.astype(np.intp)))
-
-    def _finish(self, nodes: np.ndarray, bins: np.ndarray, visits: Visits) -> np.ndarray:
-        while (index := np.flatnonzero(nodes["open"])).size:
-            splits = self._best_splits(nodes.take(index), bins, visits)
-            nodes = splitting.apply_splits(nodes, index, splits, self.rules)
+            matrix = routing_matrix(block.bins)
+            targets, waiting, size = self.objective(block, matrix), [], 0
+            for trees, leaves in router.leaves(matrix):
+                waiting.append(self._visits(block, targets, self.rules[trees], slot.take(leaves), everyone))
+                size += len(waiting[-1].row)
+                if size >= MAX_VISITS or trees.stop == len(self.rules):
+                    shares = enumerate(_joined(waiting).by_node(bounds))
+                    yield from ((unit, block, share) for unit, share in shares if share.row.size)
+                    waiting, size = [], 0
+
+    @staticmethod
+    def _visits(block: Block, targets: Callable, rules: np.ndarray, node: np.ndarray, everyone: bool) -> Visits:
+        times = _multiplicity(block, rules)
+        used = np.flatnonzero((node >= 0) & ((times > 0) | everyone))
+        tree = used // len(block.key)
+        row, times = used - tree * len(block.key), times.take(used)
+        response, weight = targets(rules["fit"].take(tree), row)
+        packed = splitting.pack(response * times, weight * times)
+        return Visits(row, node.take(used), packed * (times > 0) if everyone else packed)
+
+    def sum_up(self, blocks: Iterable[Block], units: list[np.ndarray]) -> Iterable[tuple[int, np.ndarray]]:
+        """A partition's histograms, by unit."""
+        sums = {}
+        for unit, block, visits in self.visits(blocks, units):
+            features = splitting.candidate_features(self.nodes.take(units[unit]), self.rules)
+            sums[unit] = sums.get(unit, 0) + splitting.histograms(block.bins, visits, features, self.n_bins)
+        return sums.items()
+
+    def finish(self, index: np.ndarray, bins: np.ndarray, visits: Visits) -> np.ndarray:
+        """The leaves at ``index`` followed by all their descendants, from all the visits to them."""
+        nodes, parents = self.nodes.take(index), {}
+        while nodes["open"].any():
+            found = splitting.joined_scans(self._scan_level(nodes, bins, visits, parents))
+            nodes = splitting.apply_splits(nodes, found.index, found.splits, self.rules)
             splitting.close_outranked(nodes, self.rules)
-
-            slot = np.where(nodes["open"], np.cumsum(nodes["open"]) - 1, -1)
-            left = nodes["left"][index, None]
-            child_slots = np.where(left < 0, -1, slot[left + (0, 1)])
-            value = bins.reshape(-1).take(visits.row * bins.shape[1] + splits.feature.take(visits.node))
-            right = (value > splits.cut.take(visits.node)) | ((value == 0) & ~splits.missing_left.take(visits.node))
-            moved = child_slots.take(2 * visits.node + right)
-            visits = visits._replace(node=moved).take(np.flatnonzero(moved >= 0))
+            parents = splitting.open_siblings(nodes, found)
+
+            left, feature, cut, missing_left = (
+                nodes[name].take(visits.node) for name in ("left", "feature", "threshold", "missing_left")
+            )
+            value = bins.take(visits.row * bins.shape[1] + feature)
+            child = left.astype(np.intp) + ((value > cut) | ((value == 0) & ~missing_left))
+            visits = visits._replace(node=child).take(np.flatnonzero((left >= 0) & nodes["open"].take(child)))
         return nodes
 
-    def _best_splits(self, leaves: np.ndarray, bins: np.ndarray, visits: Visits) -> Splits:
-        features, rules = splitting.candidate_features(leaves, self.rules), self.rules.take(leaves["tree"])
+    def _scan_level(self, nodes: np.ndarray, bins: np.ndarray, visits: Visits, parents: Parents) -> Iterator[Scan]:
+        summed = nodes["open"].copy()
+        summed[[larger for larger, _ in parents.values()]] = False
+        index = np.flatnonzero(summed)
+        visits = visits.take(np.flatnonzero(summed.take(visits.node))) if parents else visits
+        visits = visits._replace(node=(np.cumsum(summed) - 1).take(visits.node))
+        features = splitting.candidate_features(nodes.take(index), self.rules)
         step = max(1, _CELLS_PER_SCAN // (features.shape[1] * self.n_bins))
-        bounds = np.append(np.arange(0, len(leaves), step), len(leaves))
-        found = []
+        bounds = np.append(np.arange(0, len(index), step), len(index))
         for (start, end), share in zip(pairwise(bounds), visits.by_node(bounds)):
-            sums = splitting.unpack(splitting.histograms(bins, share, features[start:end], self.n_bins), np.float32)
-            found.append(splitting.best_splits(sums, features[start:end], rules[start:end]))
-        return Splits(*(np.concatenate(parts, axis=-1) for parts in zip(*found)))
-
-
-def _parcel(block: Block, visits: Visits) -> tuple[np.ndarray, Visits]:
-    """Visits with their events' bins, ready to shuffle. An event that visits several nodes travels once."""
-    needed = np.zeros(len(block.bins), bool)
+            sums = splitting.histograms(bins, share, features[start:end], self.n_bins)
+            yield splitting.scan(nodes, index[start:end], sums, self.rules, parents)
+
+    def finish_on(self, block: Block, matrix: np.ndarray) -> np.ndarray:
+        """Grow bare roots to the end on one block that holds all the events."""
+        roots = np.arange(len(self.rules))
+        targets, at_roots = self.objective(block, matrix), roots[:, None].repeat(len(block.key), 1)
+        return self.finish(roots, block.bins, self._visits(block, targets, self.rules, at_roots, everyone=False))
+
+    def units(self, index: np.ndarray, load: np.ndarray) -> list[np.ndarray]:
+        """Sort leaves into units of a load of about 1, in which all are scanned alike."""
+        own = self.rules.take(self.nodes["tree"][index])
+        order = np.lexsort((own["tree_no"], own["fit"]))
+        kind, index, load = (2 * own["per_split"] + own["entropy"])[order], index[order], load[order]
+        return [run for value in np.unique(kind) for run in _runs(index[kind == value], load[kind == value])]
+
+    def most_descendants(self, index: np.ndarray) -> np.ndarray:
+        leaves = self.nodes.take(index)
+        by_depth = 2.0 ** np.minimum(splitting.levels_left(leaves, self.rules), 60)
+        return 2 * np.minimum(by_depth, leaves["cover"] // self.rules["min_leaf"][leaves["tree"]]).astype(np.int64)
+
+
+def _is_small(nodes: np.ndarray, rules: np.ndarray) -> np.ndarray:
+    deep = splitting.levels_left(nodes, rules) >= LEVELS_WORTH_GATHERING
+    return deep & (nodes["depth"] > 0) & (nodes["cover"] <= MAX_PACKED_EVENTS)
+
+
+def _scan_pass(table: TrainingTable, blocks: RDD, growth: Growth, index: np.ndarray, parents: Parents) -> Scan:
+    """One job that finds the splits of as many of the leaves as there is room for."""
+    cells = growth.rules["per_split"][growth.nodes["tree"][index]].astype(int) * growth.n_bins
+    fitting = np.cumsum(cells) - cells < MAX_CELLS
+    units = growth.units(index[fitting], cells[fitting] / _CELLS_PER_SCAN)
+    shares = blocks.mapPartitions(lambda part: growth.sum_up(part, units))
+
+    def scan(unit, sums):
+        found = splitting.scan(growth.nodes, units[unit], sums, growth.rules, parents)
+        below = growth.nodes.take(found.index)
+        below["depth"], below["cover"] = below["depth"] + 1, found.splits.total[splitting.COUNT]
+        needed = found.histograms.keys() - set(found.index[_is_small(below, growth.rules)])
+        return found._replace(histograms={node: found.histograms[node] for node in needed})
+
+    if cells[fitting].sum() * table.partitions <= MAX_COLLECTED_CELLS:
+        merged = {}
+        for unit, sums in shares.collect():
+            merged[unit] = merged.get(unit, 0) + sums
+        scans = {unit: scan(unit, sums) for unit, sums in merged.items()}
+    else:
+        scanned = merge_by_key(shares, add, min(len(units), table.cores)).map(lambda own: (own[0], scan(*own)))
+        scans = scanned.collectAsMap()
+        scanned.cleanShuffleDependencies()
+
+    def unreached(unit):
+        columns = len(units[unit]) * growth.rules["per_split"][growth.nodes["tree"][units[unit][0]]]
+        return scan(unit, np.zeros((growth.n_bins, 3, columns)))
+
+    return splitting.joined_scans(scans.get(unit) or unreached(unit) for unit in range(len(units)))
+
+
+def grow_crowns(table: TrainingTable, blocks: RDD, rules: np.ndarray, objective: Objective) -> Growth:
+    """Grow trees by histograms until every leaf that is still open is small enough to gather."""
+    growth, parents = Growth(splitting.plant(rules), rules, objective, table.n_bins), {}
+    while (summed := growth.nodes["open"] & ~_is_small(growth.nodes, rules)).any():
+        usable = [(smaller, known) for smaller, known in parents.items() if summed[smaller]]
+        parents = dict(usable[: MAX_CELLS // (len(table.features) * table.n_bins)])
+        summed[[larger for larger, _ in parents.values()]] = False
+        found = _scan_pass(table, blocks, growth, np.flatnonzero(summed), parents)
+        growth = replace(growth, nodes=splitting.apply_splits(growth.nodes, found.index, found.splits, rules))
+        splitting.close_outranked(growth.nodes, rules)
+        parents |= splitting.open_siblings(growth.nodes, found)
+    return growth
+
+
+def _parcel(block: Block, visits: Visits) -> tuple[Block, Visits]:
+    """Visits with their events, ready to shuffle. An event that visits several leaves travels once."""
+    needed = np.zeros(len(block.key), bool)
     needed[visits.row] = True
     row = (np.cumsum(needed) - 1).astype(np.min_scalar_type(len(needed))).take(visits.row)
-    return block.bins[needed], visits._replace(row=row, node=visits.node.astype(np.min_scalar_type(visits.node.max())))
-
-
-def _batches(index: np.ndarray, kind: np.ndarray, load: np.ndarray) -> Iterator[np.ndarray]:
-    """Cut nodes into runs of one kind whose loads add up to about 1."""
-    for value in np.unique(kind):
-        alike = kind == value
-        batch = np.floor(np.cumsum(load[alike]) - load[alike] / 2)
-        yield from np.split(index[alike], np.flatnonzero(np.diff(batch)) + 1)
-
-
-def _open_units(table: TrainingTable, nodes: np.ndarray, rules: np.ndarray) -> tuple[list[Unit], int]:
-    """Sort the open leaves into units, and say how many reducers their work is worth: 0 if it needs no shuffle."""
-    index = np.flatnonzero(nodes["open"])
-    index = index[rules["fit"][nodes["tree"][index]].argsort(kind="stable")]
-    tree, cover, depth = (nodes[name][index] for name in ("tree", "cover", "depth"))
-    width = rules["per_split"][tree].astype(int)
-    kind, cells = 2 * width + rules["entropy"][tree], width * table.n_bins
-    if (cells.sum() + len(nodes)) * table.partitions <= MAX_COLLECTED_CELLS:
-        return [(SUMMED, batch) for batch in _batches(index, kind, cells / _CELLS_PER_SCAN)], 0
-
-    splits_below = 2.0 ** np.minimum(rules["max_depth"][tree] - depth, 30) - 1
-    event_bytes, histogram_bytes = cover * (len(table.features) + 20), 12 * cells * splits_below * table.partitions
-    most_gathered = min(MAX_PACKED_EVENTS, table.n_events / table.partitions)
-    small = (depth > 0) & (cover <= most_gathered) & (event_bytes <= histogram_bytes)
-    # Leaves whose histograms do not fit beside the others stay open for the next pass.
-    large = ~small & (np.cumsum(cells * ~small) - cells < MAX_CELLS)
-
-    work = np.where(small, cover * width, cells * large * min(table.partitions, FAN_IN) / 8)
-    tasks = max(1, min(table.cores, math.ceil(work.sum() / _WORK_PER_TASK)))
-    load = np.maximum(work * tasks / max(1, work.sum()), np.where(small, cover / MAX_VISITS, cells / _CELLS_PER_SCAN))
-    units = [
-        (treatment, batch)
-        for treatment, chosen in ((GATHERED, small), (SUMMED, large))
-        for batch in _batches(index[chosen], kind[chosen], load[chosen])
-    ]
-    return units, max(tasks, math.ceil(cover[small].sum() / (8 * MAX_VISITS)))
-
-
-def _merge(first: np.ndarray | list, second: np.ndarray | list) -> np.ndarray | list:
-    return first + second if isinstance(first, list) else np.add(first, second, dtype=float)
-
-
-def _decide_collected(blocks: RDD, plan: _Pass) -> dict[int, np.ndarray]:
-    merged = {}
-    for unit, sums in blocks.mapPartitions(plan.scan).collect():
-        merged[unit] = _merge(merged[unit], sums) if unit in merged else sums
-    return {unit: plan.decide(unit, sums) for unit, sums in merged.items()}
-
-
-def _decide_shuffled(blocks: RDD, plan: _Pass, reducers: int) -> dict[int, np.ndarray]:
-    shared = blocks.context.broadcast(plan)
-
-    def decide(item):
-        _settle_worker()
-        return item[0], shared.value.decide(*item)
-
-    try:
-        shares = blocks.mapPartitions(lambda part: shared.value.scan(part))
-        decided = merge_by_key(shares, _merge, reducers).map(decide)
-        outcomes = dict(decided.collect())
-        decided.cleanShuffleDependencies()
-        return outcomes
-    finally:
-        shared.destroy()
-
-
-def _grafted(nodes: np.ndarray, units: list[Unit], branches: dict[int, np.ndarray]) -> np.ndarray:
-    """The node table with each unit's nodes replaced by its branches. Nodes that no event reached are closed."""
-    tables, size = [nodes.copy()], len(nodes)
-    for unit, (_, index) in enumerate(units):
-        tables[0]["open"][index] = False
-        if (branch := branches.get(unit)) is not None:
-            branch["left"][branch["left"] >= 0] += size - len(index)
-            tables[0][index] = branch[: len(index)]
-            tables.append(branch[len(index) :])
+    node = visits.node.astype(np.min_scalar_type(visits.node.max()))
+    return Block(*(column[needed] for column in block[:-1])), visits._replace(row=row, node=node)
+
+
+def grow_branches(table: TrainingTable, blocks: RDD, growth: Growth, index: np.ndarray, everyone: bool = False) -> RDD:
+    """Gather the events of some small leaves and finish their ``Branches``, which stay on the executors."""
+    cover = growth.nodes["cover"][index]
+    units = growth.units(index, cover / min(MAX_VISITS, cover.sum() / table.cores))
+
+    def pack(part):
+        return ((unit, _parcel(block, visits)) for unit, block, visits in growth.visits(part, units, everyone))
+
+    def finish(unit, parcels):
+        events, shares = zip(*parcels)
+        starts = np.cumsum([0, *(len(own.key) for own in events)])
+        visits = _joined(share._replace(row=share.row + start) for share, start in zip(shares, starts))
+        events, visits = Block.joined(events), visits._replace(node=visits.node.astype(np.intp))
+        drawn = visits.take(np.flatnonzero(visits.packed.imag))
+        return Branches(units[unit], growth.finish(units[unit], events.bins, drawn), events, visits)
+
+    tasks = max(min(len(units), table.cores), len(units) // 4)
+    return blocks.mapPartitions(pack).groupByKey(tasks).map(lambda item: finish(*item))
+
+
+def grow(table: TrainingTable, blocks: RDD, growth: Growth) -> np.ndarray:
+    """The whole trees under some crowns. Branches are collected in portions that surely fit into a node table."""
+    nodes, index = growth.nodes.copy(), np.flatnonzero(growth.nodes["open"])
+    tables, size = [nodes], len(nodes)
+    for portion in filter(len, _runs(index, growth.most_descendants(index) / node_tables.MAX_NODES)):
+        finished = grow_branches(table, blocks, growth, portion).map(lambda own: (own.index, own.nodes))
+        for leaves, branch in finished.collect():
+            branch["left"][branch["left"] >= 0] += size - len(leaves)
+            nodes[leaves] = branch[: len(leaves)]
+            tables.append(branch[len(leaves) :])
             size += len(tables[-1])
+        finished.cleanShuffleDependencies()
+        require_bounded(size)
     return stack_nodes(tables)
-
-
-def grow(
-    table: TrainingTable,
-    blocks: RDD,
-    nodes: np.ndarray,
-    rules: np.ndarray,
-    objective: Objective,
-    refit: np.ndarray | None = None,
-) -> np.ndarray:
-    """Extend the open leaves by one pass over ``blocks``, and recompute the values of the complete ``refit`` trees."""
-    require_bounded(len(nodes))
-    units, reducers = _open_units(table, nodes, rules)
-    leaves = np.flatnonzero(False if refit is None else refit[nodes["tree"]] & (nodes["left"] < 0))
-    plan = _Pass(nodes, rules, objective, [*units, (REFITTED, leaves)], table.n_bins)
-    if reducers:
-        outcomes = _decide_shuffled(blocks, plan, min(reducers, len(plan.units)))
-    else:
-        outcomes = _decide_collected(blocks, plan)
-
-    nodes = _grafted(nodes, units, outcomes)
-    if len(units) in outcomes:
-        splitting.refit_trees(nodes, leaves, outcomes[len(units)], rules)
-    splitting.close_outranked(nodes, rules)
-    return nodes

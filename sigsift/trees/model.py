@@ -1,26 +1,34 @@
 """A fitted tree, forest or booster."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 
 from sigsift.schema import BOOSTED_LEARNERS
 
 
+class Part(NamedTuple):
+    """Consecutive trees of a model, or some of the leaves of one large tree, few enough to broadcast."""
+
+    nodes: np.ndarray
+    trees_before: int = 0
+
+
 @dataclass(frozen=True, eq=False)
 class TreeModel:
     """Trees over an ordered list of features.
 
     A booster's score is the logistic of ``base_margin`` plus the leaf values an event reaches; any other model's is
-    their mean. ``parts`` are node tables, each small enough to broadcast. Nearly every model is a single part; a
+    their mean. The leaf values of the ``parts`` add up to the model's. Nearly every model is a single part; a
     larger one stays in its stored table and is read a part at a time.
     """
 
     learner: str
     features: tuple[str, ...]
     n_trees: int
-    parts: Sequence[np.ndarray]
+    parts: Iterable[Part]
     base_margin: float = 0.0
     params: Mapping = field(default_factory=dict)
 
@@ -30,10 +38,9 @@ class TreeModel:
 
     @property
     def nodes(self) -> np.ndarray:
-        """All the trees at once, for the operators that cannot work part by part."""
-        if len(self.parts) != 1:
-            raise ValueError("The model is too large to broadcast whole; it can be scored, ranked and saved only")
-        return self.parts[0]
+        """The node table of a model that is a single part."""
+        (part,) = self.parts
+        return part.nodes
 
 
 def used_features(nodes: np.ndarray, features: Sequence[str]) -> list[str]:

@@ -1,7 +1,7 @@
 """The node table that holds any number of trees, and the routing of events through it.
 
 Trees are numbered from 0 and their roots appear in that order. A split's children are neighbours: the right one
-follows the one that ``left`` points to.
+follows the one that ``left`` points to. A table may also hold branches, whose roots lie below those of their trees.
 """
 
 from collections.abc import Iterator, Sequence
@@ -37,7 +37,10 @@ def require_bounded(n_nodes: int) -> None:
 
 
 def roots_of(nodes: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(nodes["depth"] == 0)
+    left = nodes["left"][nodes["left"] >= 0]
+    is_root = np.ones(len(nodes), bool)
+    is_root[left] = is_root[left + 1] = False
+    return np.flatnonzero(is_root)
 
 
 def splits_by_level(nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -46,7 +49,22 @@ def splits_by_level(nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]
     level = roots_of(nodes)
     while (level := level[left[level] >= 0]).size:
         yield level, left[level]
-        level = np.concatenate([left[level], left[level] + 1])
+        level = (left[level, None] + (0, 1)).ravel()
+
+
+def breadth_first(nodes: np.ndarray) -> np.ndarray:
+    """The same trees level by level, an order that does not depend on how they were grown."""
+    order = np.concatenate([roots_of(nodes), *((left[:, None] + (0, 1)).ravel() for _, left in splits_by_level(nodes))])
+    ordered = nodes.take(order)
+    ordered["left"] = np.where(ordered["left"] < 0, -1, order.argsort()[ordered["left"]])
+    return ordered
+
+
+def sum_before_in_tree(tree: np.ndarray, amounts: np.ndarray | int = 1) -> np.ndarray:
+    """For each entry, the amounts of the earlier entries of its tree: by default, its number within the tree."""
+    order = tree.argsort(kind="stable")
+    before = np.append(0, np.broadcast_to(amounts, tree.shape)[order].cumsum())
+    return (before[:-1] - before[tree[order].searchsorted(tree[order])])[order.argsort()]
 
 
 def stack_nodes(tables: Sequence[np.ndarray]) -> np.ndarray:
@@ -61,6 +79,16 @@ def keep_nodes(nodes: np.ndarray, keep: np.ndarray) -> np.ndarray:
     return kept
 
 
+def keep_leaves(nodes: np.ndarray, keep: np.ndarray) -> np.ndarray:
+    """The paths to the leaves under a mask. What branches off them becomes a leaf of value 0, so such parts add up."""
+    on_path, shown = keep.copy(), np.ones(len(nodes), bool)
+    for parents, left in reversed(list(splits_by_level(nodes))):
+        on_path[parents] = shown[left] = shown[left + 1] = on_path[left] | on_path[left + 1]
+    nodes = nodes.copy()
+    nodes["left"][~on_path], nodes["value"][~on_path], nodes["open"][~on_path] = -1, 0, False
+    return keep_nodes(nodes, shown)
+
+
 def keep_trees(nodes: np.ndarray, keep: np.ndarray) -> np.ndarray:
     """The trees under a mask, numbered from 0 again."""
     kept = keep_nodes(nodes, keep[nodes["tree"]])
@@ -110,11 +138,11 @@ class Router:
             self._threshold = np.where(leaf, 255, nodes["threshold"]).astype(np.uint8)
         else:
             self._threshold = np.where(leaf, np.inf, np.minimum(nodes["threshold"], np.finfo(float).max))
-        self._depths = np.zeros(len(self.roots), nodes["depth"].dtype)
+        self._depths = np.zeros(nodes["tree"].max(initial=0) + 1, nodes["depth"].dtype)
         np.maximum.at(self._depths, nodes["tree"], nodes["depth"])
 
     def descend(self, matrix: np.ndarray, events: np.ndarray, trees: np.ndarray) -> np.ndarray:
-        """The leaf that each of the events reaches in the tree beside it."""
+        """The leaf that each of the events reaches from the root whose number stands beside it."""
         return self._descend(matrix, events, self.roots.take(trees), self._depths.max())
 
     def _descend(self, matrix: np.ndarray, events: np.ndarray, at: np.ndarray, levels: int) -> np.ndarray:

@@ -15,18 +15,23 @@ UNLIMITED = -1
 NO_LIMIT = np.iinfo(np.int32).max
 NO_FOLD = -1
 
-_BOOSTING_ONLY = {"learning_rate", "patience", "overlap", "max_leaves", "min_child_weight", "l1", "l2"}
+_BOOSTING_ONLY = {"learning_rate", "patience", "max_leaves", "min_child_weight", "l1", "l2"}
 _AVERAGING_ONLY = {"criterion", "bootstrap"}
 
 
+def default_parameters() -> dict[str, dict]:
+    """Every learner's defaults, as ``defaults.json`` holds them."""
+    return json.loads(resources.files(__package__).joinpath("defaults.json").read_text())
+
+
 @dataclass(frozen=True)
 class TreeParams:
     """Settings of one fit. ``for_learner`` fills them from ``defaults.json``.
 
     ``max_depth`` and ``max_leaves`` take -1 for no limit. ``max_features`` (sqrt, log2 or all) is drawn per split,
     ``row_share`` and ``column_share`` per tree. ``patience`` is the number of boosting rounds without a better
-    held-out AUC that ends a fit; None never stops early. ``overlap`` is how many successive trees of a booster may
-    grow at once. ``max_bins`` is the number of value ranges per feature, and ``feature_bins`` overrides it by name.
+    held-out AUC that ends a fit; None never stops early. ``max_bins`` is the number of value ranges per feature, and
+    ``feature_bins`` overrides it by name.
     """
 
     learner: str
@@ -46,7 +51,6 @@ class TreeParams:
     column_share: float = 1.0
     learning_rate: float = 1.0
     patience: int | None = None
-    overlap: int = 12
     max_bins: int = 63
     feature_bins: Mapping[str, int] = field(default_factory=dict, hash=False)
     seed: int = DEFAULT_SEED
@@ -64,7 +68,6 @@ class TreeParams:
             "column_share": 0 < self.column_share <= 1,
             "learning_rate": self.learning_rate > 0,
             "patience": self.patience is None or self.patience >= 1,
-            "overlap": self.overlap >= 1,
             "max_bins": 2 <= self.max_bins <= 254,
             "feature_bins": all(2 <= bins <= 254 for bins in self.feature_bins.values()),
             **{name: getattr(self, name) >= 0 for name in ("min_child_weight", "min_gain", "l1", "l2")},
@@ -78,10 +81,9 @@ class TreeParams:
         """The learner's defaults with ``overrides`` on top. ``shrinkage`` is another name for ``learning_rate``."""
         if learner not in LEARNERS:
             raise ValueError(f"Unknown learner {learner!r}; choose from {', '.join(LEARNERS)}")
-        defaults = json.loads(resources.files(__package__).joinpath("defaults.json").read_text())[learner]
         settings = {
             "learning_rate" if name == "shrinkage" else name: value
-            for name, value in [*defaults.items(), *(overrides or {}).items()]
+            for name, value in [*default_parameters()[learner].items(), *(overrides or {}).items()]
         }
         foreign = _AVERAGING_ONLY if learner in BOOSTED_LEARNERS else _BOOSTING_ONLY
         unsupported = set(settings) - ({item.name for item in fields(cls)} - foreign - {"learner"})
@@ -96,15 +98,11 @@ class TreeParams:
 
 @dataclass(frozen=True)
 class Fit:
-    """One model to fit: its settings, the fold it must not see, and its features' positions (None for all).
-
-    ``start`` warm-starts a booster from the trees of the same fit on more features.
-    """
+    """One model to fit: its settings, the fold it must not see, and its features' positions (None for all)."""
 
     params: TreeParams
     held_out: int = NO_FOLD
     columns: tuple[int, ...] | None = None
-    start: np.ndarray | None = field(default=None, compare=False, repr=False)
 
 
 def limit(value: int) -> int:
@@ -121,7 +119,7 @@ def fit_rules(fits: Sequence[Fit], n_features: int) -> np.ndarray:
         [("seed", "u8")]
         + [(name, "f8") for name in _COPIED]
         + [(name, "i4") for name in ("fit", "tree_no", "held_out", "max_depth", "max_leaves", "per_tree", "per_split")]
-        + [(name, "?") for name in ("boosted", "entropy", "bootstrap")]
+        + [(name, "?") for name in ("boosted", "averaged", "entropy", "bootstrap", "validated")]
         + [("allowed", "?", (n_features,))],
         align=True,
     )
@@ -138,7 +136,7 @@ def fit_rules(fits: Sequence[Fit], n_features: int) -> np.ndarray:
         rule["fit"], rule["held_out"], rule["seed"] = number, fit.held_out, mixed(params.seed, 0)
         rule["max_depth"], rule["max_leaves"] = limit(params.max_depth), limit(params.max_leaves)
         rule["per_tree"], rule["per_split"] = per_tree, max(1, per_split[params.max_features])
-        rule["entropy"] = params.criterion == "entropy"
+        rule["entropy"], rule["averaged"] = params.criterion == "entropy", params.learner == "random_forest"
         rule["allowed"][columns] = True
     return rules
 

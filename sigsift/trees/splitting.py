@@ -2,31 +2,35 @@
 
 All learners share three sums per bin: events, response and weight. For a booster these are the residuals and
 their curvature; for a tree or forest, the signal weight and the total weight. Either way a leaf predicts response
-over weight, and the Gini gain is the boosting gain without regularisation.
+over weight, and the Gini gain is the boosting gain without regularisation. The sums are exact, so a split is the
+same wherever and in whatever order they were added up.
 """
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from sigsift.functions.arrays import mixed, uniform
-from sigsift.trees.nodes import NODE, keep_nodes, roots_of, splits_by_level, stack_nodes
+from sigsift.trees.nodes import NODE, keep_nodes, roots_of, stack_nodes
 
 COUNT, RESPONSE, WEIGHT = range(3)
 
 # A node's three sums travel in one complex number: the response, and the weight plus a large unit per event. They
 # stay exact, and so independent of row order, for up to this many events with values on this grid.
-MAX_PACKED_EVENTS = 1 << 15
+MAX_PACKED_EVENTS = 60_000
 GRID = 2.0**-20
 _EVENT_UNIT = 2.0**17
+# On this grid the votes of a forest's trees add up exactly, in any order.
+_VOTE_GRID = 2.0**-40
 
 _TINY = 1e-12
 _NEGLIGIBLE_GAIN = 1e-6
 _CELLS_PER_STEP = 1 << 14
 _VISITS_WORTH_A_RUN = 300
+_EVENTS_WORTH_SUBTRACTING = 256
 
 
 class Visits(NamedTuple):
@@ -68,20 +72,30 @@ class Splits(NamedTuple):
     total: np.ndarray
 
 
+class Scan(NamedTuple):
+    """The splits of the nodes at ``index``, and by node the histograms that its children can make use of."""
+
+    index: np.ndarray
+    splits: Splits
+    histograms: dict[int, np.ndarray]
+
+
+# By the smaller of two open siblings: the larger one, and their parent's histogram.
+Parents = dict[int, tuple[int, np.ndarray]]
+
+
 def pack(response: np.ndarray, weight: np.ndarray) -> np.ndarray:
     packed = np.empty(len(response), complex)
     packed.real, packed.imag = response, weight + _EVENT_UNIT
     return packed
 
 
-def unpack(packed: np.ndarray, dtype: type = np.float64) -> np.ndarray:
+def unpack(packed: np.ndarray) -> np.ndarray:
     """The three sums, along a new axis before the last."""
-    sums = np.empty((*packed.shape[:-1], 3, packed.shape[-1]), dtype)
-    scaled = packed.imag * (1 / _EVENT_UNIT)
-    count = np.floor(scaled)
-    scaled -= count
-    sums[..., COUNT, :], sums[..., RESPONSE, :], sums[..., WEIGHT, :] = count, packed.real, scaled
-    sums[..., WEIGHT, :] *= _EVENT_UNIT
+    sums = np.empty((*packed.shape[:-1], 3, packed.shape[-1]))
+    count = np.floor(packed.imag * (1 / _EVENT_UNIT), out=sums[..., COUNT, :])
+    np.subtract(packed.imag, count * _EVENT_UNIT, out=sums[..., WEIGHT, :])
+    sums[..., RESPONSE, :] = packed.real
     return sums
 
 
@@ -93,6 +107,11 @@ def plant(rules: np.ndarray) -> np.ndarray:
     return roots
 
 
+def levels_left(nodes: np.ndarray, rules: np.ndarray) -> np.ndarray:
+    """How many more levels of splits the rules allow below each node."""
+    return np.minimum(rules["max_depth"], rules["max_leaves"] - 1)[nodes["tree"]] - nodes["depth"]
+
+
 def candidate_features(nodes: np.ndarray, rules: np.ndarray) -> np.ndarray:
     """The features each node may split on, as nodes by candidates. The nodes must agree in their number."""
     tree = nodes["tree"]
@@ -124,26 +143,23 @@ def _candidate_bins(bins: np.ndarray, visits: Visits, features: np.ndarray) -> I
 
 
 def histograms(bins: np.ndarray, visits: Visits, features: np.ndarray, n_bins: int) -> np.ndarray:
-    """Packed sums by bin and column. Columns go by node, as ``visits.node`` numbers them, and then by candidate."""
+    """The three sums up to each bin, by column. Columns go by ``visits.node`` and then by candidate."""
     sums = np.zeros(n_bins * features.size, complex)
     columns = np.arange(features.size, dtype=np.min_scalar_type(len(sums))).reshape(features.shape)
     for candidates, piece in _candidate_bins(bins, visits, features):
         cells = columns.take(piece.node, axis=0)
         cells += candidates * columns.dtype.type(columns.size)
         np.add.at(sums, cells.reshape(-1).astype(np.intp), piece.packed.repeat(features.shape[1]))
-    return sums.reshape(n_bins, -1)
-
-
-def node_sums(visits: Visits, n_nodes: int) -> np.ndarray:
-    """The three sums, by node."""
-    sums = np.zeros(n_nodes, complex)
-    np.add.at(sums, visits.node, visits.packed)
+    sums = sums.reshape(n_bins, -1)
+    for below, current in pairwise(sums):
+        current += below
     return unpack(sums)
 
 
 def leaf_values(sums: np.ndarray, rules: np.ndarray) -> np.ndarray:
     shrunk = np.sign(sums[RESPONSE]) * np.maximum(np.abs(sums[RESPONSE]) - rules["l1"], 0)
-    return rules["learning_rate"] * shrunk / np.maximum(sums[WEIGHT] + rules["l2"], _TINY)
+    values = rules["learning_rate"] * shrunk / np.maximum(sums[WEIGHT] + rules["l2"], _TINY)
+    return np.where(rules["averaged"], np.rint(values / _VOTE_GRID) * _VOTE_GRID, values)
 
 
 def merit(sums: np.ndarray, rules: np.ndarray | dict) -> np.ndarray:
@@ -158,7 +174,7 @@ def merit(sums: np.ndarray, rules: np.ndarray | dict) -> np.ndarray:
 
 def _cut_merits(left: np.ndarray, total: np.ndarray, rules: dict) -> np.ndarray:
     """The children's merit for every cut of every column, in single precision; 0 where a child would be too small."""
-    left, right = (side.astype(np.float32, copy=False) for side in (left, total - left))
+    left, right = left.astype(np.float32), np.subtract(total, left, out=np.empty(left.shape, np.float32))
     allowed = np.minimum(left[:, COUNT], right[:, COUNT]) >= rules["min_leaf"]
     if rules["min_child_weight"].any():
         allowed &= np.minimum(left[:, WEIGHT], right[:, WEIGHT]) >= rules["min_child_weight"]
@@ -172,15 +188,13 @@ def _column_rules(rules: np.ndarray, node: np.ndarray) -> dict:
     return {name: own[0] if (own == own[0]).all() else own[node] for name, own in settings.items()}
 
 
-def best_splits(sums: np.ndarray, features: np.ndarray, rules: np.ndarray) -> Splits:
-    """Scan unpacked histograms, which it overwrites, for each node's best cut. ``rules`` has one entry per node.
+def _best_splits(left: np.ndarray, features: np.ndarray, rules: np.ndarray) -> Splits:
+    """Scan histograms for each node's best cut. ``rules`` has one entry per node.
 
     Bin 0 holds the missing values. They are tried on both sides, and follow the larger child if the node has none.
     """
     n_nodes, width = features.shape
-    for below, current in pairwise(sums.reshape(len(sums), -1)):
-        current += below
-    left, missing, total = sums, sums[0], sums[-1]
+    missing, total = left[0], left[-1]
     merits = _cut_merits(left, total, _column_rules(rules, np.arange(features.size) // width))
     best = merits.max(axis=0)
     missing_right = np.zeros(features.size, bool)
@@ -199,12 +213,42 @@ def best_splits(sums: np.ndarray, features: np.ndarray, rules: np.ndarray) -> Sp
     counts = left[:, COUNT, column]
     last_alike = (counts <= counts[cut, node]).sum(axis=0) - 1
     cut = np.where(cut == 0, 0, (cut + last_alike) // 2)
-    chosen = left[cut, :, column].T.astype(float) - missing[:, column] * missing_right[column]
-    total = total[:, column].astype(float)
+    chosen = left[cut, :, column].T - missing[:, column] * missing_right[column]
+    total = total[:, column]
     missing_left = np.where(missing[COUNT, column] > 0, ~missing_right[column], 2 * chosen[COUNT] >= total[COUNT])
     return Splits(features.reshape(-1)[column], cut, missing_left, chosen * (best[column] > 0), total)
 
 
+def scan(nodes: np.ndarray, index: np.ndarray, sums: np.ndarray, rules: np.ndarray, parents: Parents) -> Scan:
+    """Find the splits of some nodes from their histograms, and those of their larger siblings by subtraction."""
+    sums = sums.reshape(len(sums), 3, len(index), -1)
+    if known := [(at, *parents[node]) for at, node in enumerate(index.tolist()) if node in parents]:
+        smaller, larger, whole = zip(*known)
+        index, sums = np.append(index, larger), np.concatenate([sums, np.stack(whole, 2) - sums.take(smaller, 2)], 2)
+    leaves = nodes.take(index)
+    own = rules.take(leaves["tree"])
+    splits = _best_splits(sums.reshape(len(sums), 3, -1), candidate_features(leaves, rules), own)
+    large = (splits.total[COUNT] >= _EVENTS_WORTH_SUBTRACTING) & (levels_left(leaves, rules) > 1)
+    useful = np.flatnonzero(large & (own["per_split"] == own["per_tree"]))
+    return Scan(index, splits, {index[at]: sums[:, :, at].copy() for at in useful})
+
+
+def joined_scans(scans: Iterable[Scan]) -> Scan:
+    index, splits, kept = zip(*scans)
+    splits = Splits(*(np.concatenate(parts, axis=-1) for parts in zip(*splits)))
+    return Scan(np.concatenate(index), splits, {node: sums for own in kept for node, sums in own.items()})
+
+
+def open_siblings(nodes: np.ndarray, found: Scan) -> Parents:
+    """The scanned nodes that now have two open children."""
+    parents, cover, is_open = {}, nodes["cover"], nodes["open"]
+    for left, whole in zip(nodes["left"][list(found.histograms)].tolist(), found.histograms.values()):
+        if left >= 0 and is_open[left] and is_open[left + 1]:
+            smaller, larger = sorted((left, left + 1), key=cover.__getitem__)
+            parents[smaller] = larger, whole
+    return parents
+
+
 def apply_splits(nodes: np.ndarray, index: np.ndarray, splits: Splits, rules: np.ndarray) -> np.ndarray:
     """Close the nodes at ``index``, and append children for those whose split gains enough."""
     own = rules.take(nodes["tree"][index])
@@ -227,37 +271,13 @@ def apply_splits(nodes: np.ndarray, index: np.ndarray, splits: Splits, rules: np
     children["cover"], children["value"] = sums[COUNT], leaf_values(sums, own)
     children["open"] = (
         ~pure
-        & (children["depth"] < np.minimum(own["max_depth"], own["max_leaves"] - 1))
+        & (levels_left(children, rules) > 0)
         & (sums[COUNT] >= np.maximum(own["min_split"], 2 * own["min_leaf"]))
         & (sums[WEIGHT] >= 2 * own["min_child_weight"])
     )
     return stack_nodes([nodes, children])
 
 
-def refit_trees(nodes: np.ndarray, leaves: np.ndarray, leaf_sums: np.ndarray, rules: np.ndarray) -> None:
-    """Recompute the values, covers and gains of whole trees from fresh sums of all their leaves."""
-    sums = np.zeros((3, len(nodes)))
-    sums[:, leaves] = leaf_sums
-    for parents, left in reversed(list(splits_by_level(nodes))):
-        sums[:, parents] = sums[:, left] + sums[:, left + 1]
-    index = np.flatnonzero(np.isin(nodes["tree"], nodes["tree"][leaves]))
-    own, left = rules.take(nodes["tree"][index]), nodes["left"][index]
-    gain = merit(sums[:, left], own) + merit(sums[:, left + 1], own) - merit(sums[:, index], own)
-    nodes["gain"][index] = np.where(left < 0, 0, np.maximum(gain, _NEGLIGIBLE_GAIN))
-    nodes["cover"][index], nodes["value"][index] = sums[COUNT, index], leaf_values(sums[:, index], own)
-
-
-def reopen_barred(nodes: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-    """The same trees with every split on a feature that is no longer allowed turned back into an open leaf."""
-    nodes = nodes.copy()
-    barred = (nodes["left"] >= 0) & ~allowed[nodes["feature"]]
-    keep = np.ones(len(nodes), bool)
-    for parents, left in splits_by_level(nodes):
-        keep[left] = keep[left + 1] = keep[parents] & ~barred[parents]
-    nodes["left"][barred], nodes["gain"][barred], nodes["open"][barred] = -1, 0, True
-    return keep_nodes(nodes, keep)
-
-
 def close_outranked(nodes: np.ndarray, rules: np.ndarray) -> None:
     """Close the leaves that best-first growth cannot reach, because better splits already fill the leaf budget."""
     splits = np.flatnonzero(nodes["left"] >= 0)
@@ -272,23 +292,23 @@ def close_outranked(nodes: np.ndarray, rules: np.ndarray) -> None:
         nodes["open"] &= nodes["path_gain"] >= bar[nodes["tree"]]
 
 
-def trim_to_budget(nodes: np.ndarray, rules: np.ndarray, complete: np.ndarray) -> np.ndarray:
+def trim_to_budget(nodes: np.ndarray, rules: np.ndarray) -> np.ndarray:
     """Cut complete trees back to the splits that best-first growth makes within their leaf budget."""
     n_splits = np.bincount(nodes["tree"][nodes["left"] >= 0], minlength=len(rules))
-    oversized = complete & (n_splits >= rules["max_leaves"])
+    oversized = n_splits >= rules["max_leaves"]
     if not oversized.any():
         return nodes
     keep = ~oversized[nodes["tree"]]
-    left, gain = nodes["left"].tolist(), nodes["gain"].tolist()
+    left, gain, key = (nodes[name].tolist() for name in ("left", "gain", "key"))
     for root, max_leaves in zip(roots_of(nodes)[oversized], rules["max_leaves"][oversized]):
         keep[root] = True
-        waiting = [(-gain[root], root)]
+        waiting = [(-gain[root], key[root], root)]
         for _ in range(max_leaves - 1):
-            first = left[heapq.heappop(waiting)[1]]
+            first = left[heapq.heappop(waiting)[-1]]
             for child in (first, first + 1):
                 keep[child] = True
                 if left[child] >= 0:
-                    heapq.heappush(waiting, (-gain[child], child))
+                    heapq.heappush(waiting, (-gain[child], key[child], child))
     undone = (nodes["left"] >= 0) & ~keep[nodes["left"]]
     nodes["left"][undone], nodes["gain"][undone] = -1, 0
     return keep_nodes(nodes, keep)

@@ -7,7 +7,7 @@ cached RDD: a pass over it costs half of what planning the same pass as a DataFr
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import batched
 from typing import NamedTuple
 
@@ -18,15 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigsift.functions.arrays import column_values, feature_matrix
-from sigsift.functions.columns import LARGEST, shuffle_key
-from sigsift.functions.features import finite_values, keep_columns, require_columns
+from sigsift.functions.columns import LARGEST
+from sigsift.functions.features import keep_columns, require_columns
 from sigsift.runtime import map_batches, shared_folder
 from sigsift.schema import EVENT_ID, LABEL
+from sigsift.trees.binning import bin_edges
 from sigsift.trees.params import TreeParams
 from sigsift.trees.splitting import MAX_PACKED_EVENTS
 
-# Bin edges are placed on about this many events, picked by id; every event is then binned and fitted.
-EDGE_EVENTS = 20_000
 MIN_PARTITION_EVENTS = 8_192
 MAX_PARTITION_EVENTS = 1_000_000
 MAX_LANES = 8
@@ -40,11 +39,6 @@ def partitions_for(spark: SparkSession, n_events: int) -> int:
     return max(2, filled, math.ceil(n_events / MAX_PARTITION_EVENTS))
 
 
-def lanes_for(spark: SparkSession, n_events: int) -> int:
-    """How many independent fits to run side by side: several while one alone would leave cores idle."""
-    return min(MAX_LANES, max(1, 2 * spark.sparkContext.defaultParallelism // partitions_for(spark, n_events)))
-
-
 class Block(NamedTuple):
     """Some thousands of events. ``bins`` is events by features, with 0 for missing; ``scores`` is fits by events."""
 
@@ -54,6 +48,11 @@ class Block(NamedTuple):
     bins: np.ndarray
     scores: np.ndarray | None = None
 
+    @classmethod
+    def joined(cls, blocks: Sequence["Block"]) -> "Block":
+        """The events of several blocks, without scores."""
+        return cls(*map(np.concatenate, zip(*(block[:-1] for block in blocks))))
+
 
 @dataclass(frozen=True)
 class TrainingTable:
@@ -77,11 +76,8 @@ class TrainingTable:
 
     @property
     def lanes(self) -> int:
-        return lanes_for(self.spark, self.n_events)
-
-    def shared_by(self, jobs: int) -> "TrainingTable":
-        """The table as one of several concurrent jobs should see it: with a share of the cores to plan for."""
-        return replace(self, cores=min(self.cores, math.ceil(2 * self.cores / min(jobs, self.lanes))))
+        """How many untimed jobs to run side by side: several while one alone would leave cores idle."""
+        return min(MAX_LANES, max(1, 2 * self.cores // self.partitions))
 
     def log_odds(self, held_out: int) -> float:
         """The smoothed log-odds of signal among the events outside a fold."""
@@ -91,39 +87,13 @@ class TrainingTable:
         )
         return math.log(signal / background)
 
-    def with_thresholds(self, nodes: np.ndarray) -> np.ndarray:
-        """Fitted trees with their bin numbers replaced by feature values."""
+    def thresholds(self) -> np.ndarray:
+        """The feature value at which each bin ends, as features by bins."""
         values = np.full((len(self.features), self.n_bins), LARGEST)
         values[:, 0] = -LARGEST
         for position, edges in enumerate(self.edges):
             values[position, 1 : len(edges) + 1] = edges
-        nodes = nodes.copy()
-        nodes["threshold"] = values[nodes["feature"], nodes["threshold"].astype(int)]
-        return nodes
-
-
-def bin_edges(events: DataFrame, features: Sequence[str], n_events: int, params: TreeParams) -> list[np.ndarray]:
-    """Each feature's upper bin edges: its distinct values if they are few, else evenly spaced quantiles.
-
-    Unlike a sketch, this gives the same edges in any row order, which makes fits repeatable.
-    """
-    if n_events > EDGE_EVENTS:
-        events = events.where(shuffle_key(EVENT_ID, params.seed, "edges") < 2**64 * EDGE_EVENTS // n_events - 2**63)
-    wanted = ", ".join(str(int(params.feature_bins.get(name, params.max_bins))) for name in features)
-    found = (
-        finite_values(events, features)
-        .groupBy("position")
-        .agg(F.sort_array(F.collect_list(F.col("value") + 0.0)).alias("ordered"))
-        .selectExpr("*", "array_distinct(ordered) AS levels", f"array({wanted})[position] AS bins")
-        .selectExpr(
-            "position",
-            """IF(size(levels) <= bins,
-                  slice(levels, 1, size(levels) - 1),
-                  transform(sequence(1, bins - 1), i -> ordered[int((i * size(ordered) - 1) DIV bins)]))""",
-        )
-    )
-    edges = dict(found.collect())
-    return [np.unique(np.array(edges.get(position, []), float)) for position in range(len(features))]
+        return values
 
 
 def _binned(events: DataFrame, features: Sequence[str], edges: Sequence[np.ndarray]) -> DataFrame:
@@ -176,10 +146,9 @@ def training_table(events: DataFrame, features: Sequence[str], params: TreeParam
     counts = {(fold, label): n for fold, label, n in events.groupBy("fold", LABEL).count().collect()}
     if any(fold is None or fold < 0 or label not in (0, 1) for fold, label in counts):
         raise ValueError(f"{LABEL} must be 0 or 1 and fold must be 0 or more")
-    n_events = sum(counts.values())
-    edges = bin_edges(events, features, n_events, params)
+    edges = bin_edges(events, {name: params.feature_bins.get(name, params.max_bins) for name in features})
 
-    cores, partitions = spark.sparkContext.defaultParallelism, partitions_for(spark, n_events)
+    cores, partitions = spark.sparkContext.defaultParallelism, partitions_for(spark, sum(counts.values()))
     blocks = _blocks(_binned(events, features, edges).repartition(partitions, EVENT_ID), len(features))
     shared_folder(spark)
     blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
@@ -211,14 +180,14 @@ class RunningScores:
         self.blocks = table.blocks.map(lambda block: block._replace(scores=start[:, None].repeat(len(block.key), 1)))
         self._updates = 0
 
-    def update(self, new_scores: Callable[[Block], np.ndarray], durable: bool = False) -> None:
-        """Replace the scores by a picklable function. After a ``durable`` update it is never needed again."""
+    def update(self, new_scores: Callable[[Block], np.ndarray]) -> None:
+        """Replace the scores by a picklable function."""
         # As a broadcast, the function's trees do not travel with every later task.
         shared = self.blocks.context.broadcast(new_scores)
         updated = self.blocks.map(lambda block: block._replace(scores=shared.value(block)))
         updated.persist(StorageLevel.MEMORY_AND_DISK)
         self._updates += 1
-        if durable or self._updates % UPDATES_PER_CHECKPOINT == 0:
+        if self._updates % UPDATES_PER_CHECKPOINT == 0:
             updated.checkpoint()
         updated.count()
         shared.unpersist()

@@ -1,40 +1,70 @@
-"""The AUC of many candidate models at once, while their scores still sit beside the training blocks."""
+"""The exact AUC of many candidate models at once, from scores that stay packed in arrays.
 
-from collections.abc import Callable, Hashable, Iterable
+Each task tallies its scores, ties collapsed. The tallies meet by candidate and range of scores, where the pairs within
+a range are counted; the pairs across ranges follow from the ranges' class sizes.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 
 import numpy as np
 from pyspark import RDD
 
-from sigsift.trees.training_table import Block, merge_by_key
+EVENTS_PER_RANGE = 1_000_000
+
+TALLY = np.dtype([("score", "f8"), ("background", "i4"), ("signal", "i4")])
 
-# Scores are counted on this many levels, which bounds what a task sends. Scores on one level count as tied.
-LEVELS = 1 << 16
 
-Tally = tuple[np.ndarray, np.ndarray]
+def range_levels(n_events: int) -> np.ndarray:
+    """The quantile levels at which so many scores are cut into ranges. Any cuts give the same AUC."""
+    return np.linspace(0, 1, math.ceil(n_events / EVENTS_PER_RANGE) + 1)[1:-1]
 
 
-def _tally(scores: np.ndarray, labels: np.ndarray) -> Tally:
-    level = np.rint(np.clip(scores, 0, 1) * LEVELS).astype(np.int32)
-    return np.unique(2 * level + labels, return_counts=True)
+def tallies(scores: np.ndarray, labels: np.ndarray, edges: Sequence[float] = ()) -> Iterator[tuple[int, np.ndarray]]:
+    """The class counts of each distinct score, by range."""
+    distinct, counts = np.unique(scores, return_counts=True)
+    signal = np.diff(np.sort(scores[labels == 1]).searchsorted(distinct, "right"), prepend=0)
+    tally = np.empty(len(distinct), TALLY)
+    tally["score"], tally["background"], tally["signal"] = distinct, counts - signal, signal
+    return ((number, part) for number, part in enumerate(np.split(tally, distinct.searchsorted(edges))) if len(part))
 
 
-def _add(first: Tally, second: Tally) -> Tally:
-    cells, place = np.unique(np.concatenate([first[0], second[0]]), return_inverse=True)
-    return cells, np.bincount(place, np.concatenate([first[1], second[1]]))
+def count_pairs(parts: Iterable[np.ndarray]) -> tuple[float, float, float]:
+    """Of tallies: the background events, the signal events, and the pairs in which signal is higher, ties as half."""
+    tally = np.concatenate([np.zeros(0, TALLY), *parts])
+    place = np.unique(tally["score"], return_inverse=True)[1]
+    background, signal = (np.bincount(place, tally[name]) for name in ("background", "signal"))
+    return float(background.sum()), float(signal.sum()), float(signal @ (np.cumsum(background) - background / 2))
 
 
-def _area(tally: Tally) -> float:
-    cells, counts = tally
-    place = np.unique(cells // 2, return_inverse=True)[1]
-    background, signal = (np.bincount(place, counts * (cells % 2 == label)) for label in (0, 1))
+def area(ranges: Sequence[tuple[float, float, float]]) -> float:
+    """The AUC from the ``count_pairs`` of rising ranges; NaN if a class is absent."""
+    background, signal, won = np.reshape(ranges, (-1, 3)).T
     pairs = signal.sum() * background.sum()
-    return float(signal @ (np.cumsum(background) - background / 2) / pairs) if pairs else np.nan
+    return float((won.sum() + signal @ (np.cumsum(background) - background)) / pairs) if pairs else np.nan
+
+
+def block_aucs(
+    blocks: RDD, scored: Callable[..., Iterable[tuple[Hashable, np.ndarray, np.ndarray]]], n_events: int
+) -> dict:
+    """The AUC for each key, NaN if it is undefined. ``scored`` gives a block's keys with their scores and labels."""
+    items, levels, edges = blocks.flatMap(scored), range_levels(n_events), {}
+    if len(levels):
+        # Blocks are random draws of the events, so the quantiles of a key's largest block spread all its scores.
+        sized = items.filter(lambda own: len(own[1]))
+        cuts = sized.map(lambda own: (own[0], (len(own[1]), *np.quantile(own[1], levels)))).reduceByKey(max)
+        edges = {key: np.array(found[1:]) for key, found in cuts.collect()}
 
+    def by_range(key, scores, labels):
+        return (((key, number), part) for number, part in tallies(scores, labels, edges.get(key, ())))
 
-def block_aucs(blocks: RDD, scored: Callable[[Block], Iterable[tuple[Hashable, np.ndarray, np.ndarray]]]) -> dict:
-    """The AUC for each key, NaN if a class is absent. ``scored`` gives a block's (key, scores in 0 to 1, labels)."""
-    tallies = blocks.flatMap(lambda block: ((key, _tally(scores, labels)) for key, scores, labels in scored(block)))
-    return merge_by_key(tallies, _add, min(blocks.getNumPartitions(), 512)).mapValues(_area).collectAsMap()
+    counted = items.flatMap(lambda own: by_range(*own)).groupByKey(blocks.getNumPartitions()).mapValues(count_pairs)
+    ranges = defaultdict(list)
+    for (key, _), pairs in sorted(counted.collect()):
+        ranges[key].append(pairs)
+    counted.cleanShuffleDependencies()
+    return defaultdict(lambda: np.nan, {key: area(own) for key, own in ranges.items()})
 
 
 def mean_and_spread(aucs: Iterable[float]) -> tuple[float | None, float | None]:

@@ -1,22 +1,25 @@
 """The learners against exhaustive single-machine versions, and their independence from how the work is spread."""
 
 import heapq
-from dataclasses import replace
 from itertools import count
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from sigsift.operators.scoring import score_with
 from sigsift.operators.splits import label_events
+from sigsift.schema import BOOSTED_LEARNERS
 from sigsift.sources.models import StoredParts, load_model, save_model
-from sigsift.trees import boosting, growth, nodes
+from sigsift.trees import boosting, forest, growth, nodes, validation
 from sigsift.trees import training_table as tables
+from sigsift.trees.binning import bin_edges
 from sigsift.trees.boosting import boost
 from sigsift.trees.fitting import fit_model, fit_models
 from sigsift.trees.forest import cross_validate_forests
-from sigsift.trees.params import Fit, TreeParams
-from sigsift.trees.training_table import training_table
+from sigsift.trees.params import Fit, TreeParams, fit_rules, tree_rules
+from sigsift.trees.training_table import Block, training_table
 from tests.builders import NAN, PLANTED, frame, planted_events
 from tests.comparing import pairwise_auc
 
@@ -52,20 +55,24 @@ def scores(events, model, raw=False):
     return np.array([row.score for row in sorted(score_with(events, model, raw).select("event_id", "score").collect())])
 
 
-def exhaustive_tree(values, response, weight, params):
-    """Each event's leaf value in the tree that best-first growth over every possible split gives."""
+def shrunk(total, params):
+    return np.sign(total) * max(abs(total) - params.l1, 0)
+
+
+def leaf_value(response, weight, params, rows):
+    return params.learning_rate * shrunk(response[rows].sum(), params) / (weight[rows].sum() + params.l2)
 
-    def shrunk(rows):
-        total = response[rows].sum()
-        return np.sign(total) * max(abs(total) - params.l1, 0)
+
+def best_split(values, response, weight, params, rows):
+    """The gain and the two sides of the best of all possible splits of some events."""
 
     def quality(rows):
         if params.boosted or params.criterion == "gini":
-            return shrunk(rows) ** 2 / (weight[rows].sum() + params.l2)
+            return shrunk(response[rows].sum(), params) ** 2 / (weight[rows].sum() + params.l2)
         classes = response[rows].sum(), (1 - response[rows]).sum()
         return sum(size * np.log2(size / rows.sum()) for size in classes if size)
 
-    def options(rows):
+    def options():
         for column in values.T:
             for threshold in [-np.inf, *np.unique(column[rows & ~np.isnan(column)])]:
                 for goes_left in (~(column > threshold), column <= threshold):
@@ -73,12 +80,17 @@ def exhaustive_tree(values, response, weight, params):
                     if all(s.sum() >= params.min_leaf and weight[s].sum() >= params.min_child_weight for s in sides):
                         yield sum(map(quality, sides)) - quality(rows), sides
 
+    return max(options(), key=lambda option: option[0], default=(0, None))
+
+
+def exhaustive_tree(values, response, weight, params):
+    """Each event's leaf value in the tree that best-first growth over every possible split gives."""
     result, waiting, order = np.zeros(len(values)), [], count()
 
     def settle(rows, depth):
-        result[rows] = params.learning_rate * shrunk(rows) / (weight[rows].sum() + params.l2)
+        result[rows] = leaf_value(response, weight, params, rows)
         if depth != params.max_depth and rows.sum() >= params.min_split:
-            gain, sides = max(options(rows), key=lambda option: option[0], default=(0, None))
+            gain, sides = best_split(values, response, weight, params, rows)
             if gain > max(params.min_gain, 1e-6):
                 heapq.heappush(waiting, (-gain, next(order), sides, depth + 1))
 
@@ -92,17 +104,26 @@ def exhaustive_tree(values, response, weight, params):
     return result
 
 
-@pytest.fixture(params=["collected", "shuffled", "merged in groups"])
-def any_route(request, monkeypatch):
-    """Force each way in which a pass can move its sums and events."""
-    if request.param != "collected":
+ROUTES = ["collected", "shuffled", "gathered", "merged in groups"]
+
+
+def take_route(monkeypatch, route):
+    """Force one of the ways in which passes can move their sums and events."""
+    if route in ("shuffled", "merged in groups"):
         monkeypatch.setattr(growth, "MAX_COLLECTED_CELLS", 0)
-    if request.param == "merged in groups":
+    if route in ("gathered", "merged in groups"):
+        monkeypatch.setattr(growth, "LEVELS_WORTH_GATHERING", 1)
+    if route == "merged in groups":
         monkeypatch.setattr(tables, "FAN_IN", 1)
-        monkeypatch.setattr(growth, "MAX_PACKED_EVENTS", 150)
+        monkeypatch.setattr(growth, "MAX_PACKED_EVENTS", 300)
         monkeypatch.setattr(growth, "MAX_CELLS", 200)
 
 
+@pytest.fixture(params=ROUTES)
+def any_route(request, monkeypatch):
+    take_route(monkeypatch, request.param)
+
+
 @pytest.mark.parametrize("criterion", ["gini", "entropy"])
 def test_tree_equals_the_exhaustive_one(events, table, data, any_route, criterion):
     params = settings("decision_tree", {"criterion": criterion, "max_depth": 4, "min_leaf": 40, "min_split": 120})
@@ -112,8 +133,8 @@ def test_tree_equals_the_exhaustive_one(events, table, data, any_route, criterio
     assert scores(events, model) == pytest.approx(expected, abs=1e-12)
 
 
-def test_boosters_without_overlap_equal_the_exhaustive_ones(events, table, data, any_route):
-    common = {"n_trees": 3, "overlap": 1, "patience": None, "row_share": 1, "column_share": 1, "learning_rate": 0.5}
+def test_boosters_equal_the_exhaustive_ones(events, table, data, any_route):
+    common = {"n_trees": 3, "patience": None, "row_share": 1, "column_share": 1, "learning_rate": 0.5}
     penalties = {"l1": 2, "l2": 3, "min_gain": 2, "min_child_weight": 9.1}
     boosters = [
         settings("boosted_depthwise", {**common, **penalties, "max_depth": 3}),
@@ -128,8 +149,49 @@ def test_boosters_without_overlap_equal_the_exhaustive_ones(events, table, data,
         assert scores(events, model, raw=True) == pytest.approx(margin, abs=1e-4)
 
 
-def test_overlapping_trees_still_take_exact_newton_steps(table, data, monkeypatch):
-    monkeypatch.setattr(boosting, "PASSES_PER_UPDATE", 2)
+@pytest.mark.parametrize("learner", BOOSTED_LEARNERS)
+def test_every_node_of_a_default_booster_is_as_good_as_the_exhaustive_one(table, data, learner):
+    """Node by node, on the rows and columns that each tree drew, because splits can tie and then either is right."""
+    params, (values, label) = settings(learner, {"n_trees": 4}), data
+    (model,) = fit_models(table, [Fit(params)])
+    margin, everyone = np.full(900, model.base_margin), Block(np.arange(900), label, np.zeros(900), None)
+    rules = tree_rules(fit_rules([Fit(params)], 4), np.zeros(4, int), np.arange(1, 5))
+    for tree, drawn in enumerate(growth._multiplicity(everyone, rules)):
+        chance = 1 / (1 + np.exp(-margin))
+        targets = label - chance, chance * (1 - chance), params
+        has_room = ((model.nodes["tree"] == tree) & (model.nodes["left"] < 0)).sum() != params.max_leaves
+        waiting = [(model.nodes[tree], np.ones(900, bool))]
+        for node, rows in waiting:
+            gain, _ = best_split(values[:, rules["allowed"][tree]], *targets, rows & drawn)
+            if node["left"] < 0:
+                assert gain <= max(params.min_gain, 1e-6) or node["depth"] == params.max_depth or not has_room
+                assert node["value"] == pytest.approx(leaf_value(*targets, rows & drawn), abs=1e-5)
+                margin[rows] += node["value"]
+            else:
+                assert node["gain"] == pytest.approx(gain, rel=1e-4, abs=1e-4)
+                column = values[:, node["feature"]]
+                left = np.where(np.isnan(column), node["missing_left"], column <= node["threshold"])
+                waiting += [(model.nodes[node["left"]], rows & left), (model.nodes[node["left"] + 1], rows & ~left)]
+
+
+@pytest.mark.parametrize(("route", "partition_events"), list(zip(ROUTES, [450, 130, 300, 200])))
+def test_boosters_are_the_same_on_every_route_and_partitioning(events, table, monkeypatch, route, partition_events):
+    changes = {"n_trees": 3, "row_share": 0.8, "max_depth": 5}
+    teams = [[Fit(settings(learner, changes), fold) for fold in (0, 1)] for learner in BOOSTED_LEARNERS[1:]]
+    by_fits = boost(table, teams)
+    take_route(monkeypatch, route)
+    monkeypatch.setattr(growth, "MAX_CELLS", 1000)
+    monkeypatch.setattr(boosting, "MAX_PACKED_EVENTS", 0)
+    monkeypatch.setattr(validation, "EVENTS_PER_RANGE", 200)
+    monkeypatch.setattr(tables, "MAX_PARTITION_EVENTS", partition_events)
+    with training_table(events.repartition(3), NAMES, teams[0][0].params) as other:
+        by_events = boost(other, teams)
+    for first, second in zip(sum(by_fits, []), sum(by_events, []), strict=True):
+        assert first.aucs == second.aucs != {} and np.array_equal(first.nodes, second.nodes)
+
+
+def test_leaves_take_exact_newton_steps(table, data, monkeypatch):
+    monkeypatch.setattr(boosting._ByEvents, "rounds_per_stretch", 2)
     params = settings("boosted_stochastic", {"n_trees": 9, "max_depth": 4, "row_share": 1, "shrinkage": 0.3})
     (model,) = fit_models(table, [Fit(params)])
     values, label = data
@@ -150,7 +212,7 @@ def test_early_stopping_keeps_the_best_of_the_held_out_curve(events, table, data
     assert np.argmax(curve) + 1 == result.n_rounds and len(result.aucs) < 60
     (model,) = fit_models(table, [fit])
     assert model.n_trees == result.n_rounds
-    assert pairwise_auc(data[1][::3], scores(events, model)[::3]) == pytest.approx(result.auc, abs=1e-4)
+    assert pairwise_auc(data[1][::3], scores(events, model)[::3]) == pytest.approx(result.auc, abs=1e-12)
 
 
 def test_trees_draw_their_own_rows_and_columns(table):
@@ -179,11 +241,25 @@ def test_shared_trees_score_as_separate_fits_do(events, table, data, monkeypatch
         for n_trees, max_depth, min_split in [(2, -1, 2), (5, 2, 2), (4, 5, 90)]
     ]
     separate = [scores(events, model) for model in fit_models(table, [Fit(params, 1) for params in candidates])]
-    monkeypatch.setattr(nodes, "MAX_NODES", 3000)
+    monkeypatch.setattr(nodes, "MAX_NODES", 100)
+    monkeypatch.setattr(forest, "MAX_PACKED_EVENTS", 899)
+    monkeypatch.setattr(validation, "EVENTS_PER_RANGE", 200)
     held_out = np.arange(900) % 3 == 1
     for aucs, own in zip(cross_validate_forests(table, candidates, 3), separate):
         expected = [pairwise_auc(data[1][rows], own[rows]) for rows in (held_out, ~held_out)]
-        assert aucs[:, 1] == pytest.approx(expected, abs=1e-4)
+        assert aucs[:, 1] == pytest.approx(expected, abs=1e-12)
+
+
+def test_a_search_over_more_events_takes_no_more_checkpoints(spark, monkeypatch):
+    monkeypatch.setattr(nodes, "MAX_NODES", 200)
+    candidates, counts = [settings("random_forest", {"n_trees": 6, "max_depth": -1, "min_leaf": 1})], []
+    for n_events in (300, 6000):
+        folded = label_events(planted_events(spark, n_events), PLANTED).selectExpr("*", "event_id % 2 AS fold")
+        with training_table(folded, PLANTED, candidates[0]) as binned:
+            with mock.patch.object(RDD, "checkpoint", autospec=True, side_effect=RDD.checkpoint) as checkpoint:
+                assert cross_validate_forests(binned, candidates, 2).min() > 0.8
+            counts.append(checkpoint.call_count)
+    assert counts == [2, 2]
 
 
 def test_a_forest_too_large_to_broadcast_is_stored_and_scored_in_parts(spark, events, table, monkeypatch, out):
@@ -191,13 +267,22 @@ def test_a_forest_too_large_to_broadcast_is_stored_and_scored_in_parts(spark, ev
     expected = scores(events, fit_models(table, [fit])[0])
     monkeypatch.setattr(nodes, "MAX_NODES", 100)
     (model,) = fit_models(table, [fit])
-    assert isinstance(model.parts, StoredParts) and len(model.parts) > 1
+    assert isinstance(model.parts, StoredParts) and len(list(model.parts)) > 1
     save_model(spark, model, out, "large")
     assert scores(events, load_model(spark, out, "large")) == pytest.approx(expected, abs=1e-12)
 
 
+def test_a_tree_too_large_to_broadcast_is_written_by_the_tasks_and_scored_in_pieces(events, table, monkeypatch):
+    fit = Fit(settings("decision_tree", {"max_depth": 8, "min_leaf": 2}))
+    (whole,) = fit_models(table, [fit])
+    monkeypatch.setattr(nodes, "MAX_NODES", 100)
+    (model,) = fit_models(table, [fit])
+    assert model.parts.stored.select("node_no").distinct().count() == len(whole.nodes) > 100
+    assert (scores(events, model) == scores(events, whole)).all()
+
+
 def test_losing_every_cached_block_changes_nothing(spark, events, monkeypatch):
-    monkeypatch.setattr(boosting, "PASSES_PER_UPDATE", 2)
+    monkeypatch.setattr(boosting._ByEvents, "rounds_per_stretch", 2)
     monkeypatch.setattr(tables, "UPDATES_PER_CHECKPOINT", 2)
     params = settings("boosted_stochastic", {"n_trees": 7, "max_depth": 2})
     expected = fit_model(events, params, NAMES)
@@ -211,8 +296,31 @@ def test_losing_every_cached_block_changes_nothing(spark, events, monkeypatch):
     assert (fit_model(events, params, NAMES).nodes == expected.nodes).all()
 
 
-def test_bin_counts_can_be_set_per_feature(spark, monkeypatch):
-    monkeypatch.setattr(tables, "EDGE_EVENTS", 300)
+def test_bin_edges_come_from_all_values_in_any_layout(spark):
+    random, n = np.random.default_rng(0), 30_000
+    columns = {
+        "narrow": 5.279 + 1e-6 * random.normal(size=n),
+        "wide": random.standard_cauchy(n),
+        "few": 1e6 + random.integers(20, size=n),
+        "mostly_zero": -random.random(n) * (random.random(n) < 0.02),
+        "absent": np.full(n, NAN),
+    }
+    values, bins = frame(spark, **columns), dict.fromkeys(columns, 30)
+    edges = dict(zip(columns, bin_edges(values, bins)))
+    assert all(map(np.array_equal, edges.values(), bin_edges(values.repartition(7), bins)))
+    for name in ("narrow", "wide"):
+        assert np.bincount(edges[name].searchsorted(columns[name])) == pytest.approx([1000] * 30, abs=260)
+    assert list(edges["few"]) == list(1e6 + np.arange(19)) and len(edges["absent"]) == 0
+    assert len(edges["mostly_zero"]) > 25 and edges["mostly_zero"][-1] == np.unique(columns["mostly_zero"])[-2]
+
+
+def test_a_flag_set_in_a_hundred_of_two_million_events_can_be_split_on(spark):
+    labeled = spark.range(2_000_000).selectExpr("id AS event_id", "int(id % 20000 = 7) AS is_signal")
+    model = fit_model(labeled.selectExpr("*", "is_signal AS flag"), settings("decision_tree"), ["flag"])
+    assert model.nodes["cover"].tolist() == [2_000_000, 1_999_900, 100]
+
+
+def test_bin_counts_can_be_set_per_feature(spark):
     params = settings("boosted_stochastic", {"n_trees": 3, "feature_bins": {"strong": 2}})
     fitted = fit_model(label_events(planted_events(spark), PLANTED), params, ["strong", "noise"]).nodes
     splits = fitted[(fitted["left"] >= 0) & (np.abs(fitted["threshold"]) < 1e300)]
@@ -239,12 +347,3 @@ def test_one_class_or_no_events_give_a_constant_model(events, learner, rows):
 def test_parameters_that_would_be_ignored_are_refused(learner, overrides, message):
     with pytest.raises(ValueError, match=message):
         settings(learner, overrides)
-
-
-def test_a_warm_start_drops_the_feature_and_keeps_the_quality(table):
-    params = settings("boosted_stochastic", {"n_trees": 20, "max_depth": 3, "row_share": 1})
-    fewer = Fit(params, held_out=0, columns=(0, 1, 2))
-    (full,), (cold,) = boost(table, [[Fit(params, held_out=0)], [fewer]])
-    ((warm,),) = boost(table, [[replace(fewer, start=full.nodes)]])
-    assert 3 in full.nodes["feature"] and 3 not in warm.nodes["feature"][warm.nodes["left"] >= 0]
-    assert len(nodes.roots_of(warm.nodes)) == 20 and warm.auc == pytest.approx(cold.auc, abs=0.02)

@@ -1,18 +1,22 @@
 """Scores, Shapley values and permutation importance of hand-built models against brute force."""
 
+from dataclasses import replace
 from itertools import combinations
 from math import comb
 
 import numpy as np
 import pytest
 
+from sigsift.functions.columns import shuffle_key
+from sigsift.operators import permutation
 from sigsift.operators.attribution import explain, select_by_attribution
 from sigsift.operators.importance import gain_importances
 from sigsift.operators.permutation import select_by_permutation
-from sigsift.operators.scoring import score_with
+from sigsift.operators.scoring import score_with, validation_curves
 from sigsift.sources.models import load_model, read_model, save_model
+from sigsift.trees import nodes, validation
 from tests.builders import INF, NAN, archive, frame, goes_left, leaf_value, random_tree
-from tests.comparing import pairwise_auc
+from tests.comparing import assert_same_rows, pairwise_auc
 
 USED = ["fw_ratio", "cos_thrust", "delta_e", "dz"]
 
@@ -65,7 +69,7 @@ def test_a_model_without_splits_scores_and_explains(spark, rows):
     assert set(score_with(events, model).select("score", "prediction").collect()) == {(0.5, 0)}
     assert {(row.margin, *set(row.contributions)) for row in explain(events, model).collect()} == {(0.5, 0)}
     assert {row.importance for row in gain_importances(*tables).collect()} == {0}
-    assert {row[1:] for row in select_by_permutation(events, model).collect()} == {(0.5, 0, 0, False)}
+    assert {row[1:-1] for row in select_by_permutation(events, model).collect()} == {(0.5, 0, 0, False)}
 
 
 def worth(tree, row, present):
@@ -136,3 +140,41 @@ def test_permutation_drops_are_near_their_expectation(spark, trees):
             assert 0.3 < row.importance_std / np.std(drops) < 3
         else:
             assert (row.importance_mean, row.importance_std) == (0, 0)
+
+
+def test_every_drop_is_the_exact_loss_of_a_shuffle_for_any_batch_size(spark, trees, rows, monkeypatch, setting):
+    monkeypatch.setattr(permutation, "EVENTS_PER_CIRCLE", 30)
+    monkeypatch.setattr(validation, "EVENTS_PER_RANGE", 20)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    events = as_frame(spark, rows).selectExpr("*", "int(event_id % 3 = 0) AS is_signal").coalesce(2)
+    model, labels = read_model(*archive(spark, "random_forest", trees), "model"), np.arange(len(rows)) % 3 == 0
+    drops = {row.feature: row.drops for row in select_by_permutation(events, model, repeats=2).collect()}
+
+    def auc(events):
+        return pairwise_auc(labels, [sum(leaf_value(tree, event) for tree in trees) for event in events])
+
+    for repeat in range(2):
+        order = sorted(events.select(shuffle_key("event_id", 42, f"permutation {repeat}"), "event_id").collect())
+        circles = [[event_id for draw, event_id in order if draw % 2 == circle] for circle in range(2)]
+        donors = {event_id: rows[circle[place - 1]] for circle in circles for place, event_id in enumerate(circle)}
+        for name in USED:
+            shuffled = [row | {name: donors[row["event_id"]][name]} for row in rows]
+            assert drops[name][repeat] == pytest.approx(auc(rows) - auc(shuffled), abs=1e-12)
+
+
+def test_a_model_in_parts_with_a_tree_in_pieces_is_explained_as_the_whole_one(spark, trees, rows, monkeypatch):
+    tables = archive(spark, "boosted_depthwise", trees, -0.5)
+    events = as_frame(spark, rows).selectExpr("*", "int(event_id % 2) AS is_signal")
+    whole = read_model(*tables, "model")
+    monkeypatch.setattr(nodes, "MAX_NODES", int(np.bincount(whole.nodes["tree"]).max()) - 1)
+    parted = replace(whole, parts=list(read_model(*tables, "model").parts))
+    assert sum(part.trees_before == 2 for part in parted.parts) > 1
+    assert max(len(part.nodes) for part in parted.parts) <= nodes.MAX_NODES
+
+    def results(model):
+        yield explain(events, model).select("event_id", "base_value", "contributions")
+        yield select_by_permutation(events, model, repeats=2)
+        yield validation_curves(events, {"model": model})
+
+    for expected, found in zip(results(whole), results(parted)):
+        assert_same_rows(found.collect(), expected.collect())
