@@ -26,6 +26,11 @@ def line_content(line: Column | str) -> Column:
     return _unpadded(F.rtrim(F.replace(line, F.lit(_BYTE_ORDER_MARK)), F.lit("\r")))
 
 
+def without_line_marks(line: Column | str) -> Column:
+    """A line as it was written, less a leading byte order mark and a closing carriage return."""
+    return F.regexp_replace(line, rf"\A{_BYTE_ORDER_MARK}|\r\z", "")
+
+
 def leaves_quote_open(content: Column) -> Column:
     return (F.octet_length(content) - F.octet_length(F.replace(content, F.lit('"')))) % 2 == 1
 

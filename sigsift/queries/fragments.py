@@ -38,6 +38,27 @@ def with_mid_rank(rows: str, by: str) -> str:
     )"""
 
 
+def roc_points(scored: str) -> str:
+    """The ROC curve of each model_name, from rows with is_signal and a finite score."""
+    return f"""
+        WITH corners AS (
+            SELECT *, sum(pos) OVER down AS tp, sum(neg) OVER down AS fp,
+                sum(pos) OVER model AS n_signal, sum(neg) OVER model AS n_background
+            FROM (SELECT model_name, score, sum(is_signal) AS pos, sum(1 - is_signal) AS neg FROM {scored} GROUP BY ALL)
+            WINDOW model AS (PARTITION BY model_name), down AS (PARTITION BY model_name ORDER BY score DESC)
+            QUALIFY row_number() OVER down = 1 OR lead(pos) OVER down IS DISTINCT FROM pos OR lead(neg) OVER down <> neg
+        ), points AS (
+            SELECT model_name, row_number() OVER (PARTITION BY model_name ORDER BY score DESC) AS point_no, score,
+                tp, fp, n_signal, n_background
+            FROM corners
+            UNION ALL SELECT DISTINCT model_name, 0, NULL, 0, 0, n_signal, n_background FROM corners
+        )
+        SELECT model_name, point_no, score AS threshold, tp::BIGINT AS tp, fp::BIGINT AS fp,
+            tp / nullif(n_signal, 0) AS tpr, fp / nullif(n_background, 0) AS fpr
+        FROM points
+    """
+
+
 def finite_cells(table: str) -> str:
     """One row per finite feature value of an event table: event_type, feature, x."""
     return f"""
@@ -126,16 +147,22 @@ CSV_MISSING = "('', 'NA', 'N/A', '#N/A', 'NaN', 'nan', 'null', 'NULL')"
 CSV_INTEGER = "'[+-]?[0-9]+'"
 CSV_NUMBER = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|-?inf'"
 
-# Those lines with the event that each holds and whether it is accepted.
+# Those lines with the event that each holds, and whether it is accepted or else the reason why not.
 CSV_EVENTS = f"""
     SELECT file_name, line_no, header_ok, try_cast(id_text AS BIGINT) AS event_id,
         [CASE WHEN t NOT IN {CSV_MISSING} THEN try_cast(t AS DOUBLE) END FOR t IN texts] AS feature_values,
         try_cast(type_text AS INT) AS event_type,
-        line_no > 1 AND header_ok AND closed AND len(fields) = len(names)
-            AND regexp_full_match(id_text, {CSV_INTEGER}) AND event_id IS NOT NULL
-            AND (type_text IN {CSV_MISSING} OR regexp_full_match(type_text, {CSV_INTEGER}) AND event_type IS NOT NULL)
-            AND len([t FOR t IN texts IF t NOT IN {CSV_MISSING} AND NOT regexp_full_match(t, {CSV_NUMBER})]) = 0
-            AS accepted
+        CASE WHEN NOT header_ok THEN if(line_no = 1, 'bad_header', 'rejected_file')
+            WHEN line_no = 1 THEN NULL
+            WHEN NOT closed THEN 'open_quote'
+            WHEN len(fields) <> len(names) THEN 'field_count'
+            WHEN NOT regexp_full_match(id_text, {CSV_INTEGER}) OR event_id IS NULL THEN 'bad_index'
+            WHEN type_text NOT IN {CSV_MISSING}
+                AND (NOT regexp_full_match(type_text, {CSV_INTEGER}) OR event_type IS NULL) THEN 'bad_type'
+            WHEN len([t FOR t IN texts IF t NOT IN {CSV_MISSING} AND NOT regexp_full_match(t, {CSV_NUMBER})]) > 0
+                THEN 'bad_feature'
+        END AS reason,
+        line_no > 1 AND reason IS NULL AS accepted
     FROM (
         SELECT *, list_has_all(names, ['index', 'type']) AS header_ok,
             fields[list_position(names, 'index')] AS id_text, fields[list_position(names, 'type')] AS type_text,

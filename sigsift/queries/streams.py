@@ -21,24 +21,29 @@ from sigsift.schema import EVENT_ID, EVENT_TYPE, FEATURES
 from sigsift.sources import files
 from sigsift.sources.export_folder import write_exports
 from sigsift.sources.tables import read_table, stream_table, table_path
-from sigsift.streaming.imports import import_arrivals, read_imported
+from sigsift.streaming.imports import FILES_PER_BATCH, import_arrivals, read_imported
 from sigsift.streaming.monitors import watch_feed, watch_moments, watch_scores
 from sigsift.streaming.running import read_report
 from sigsift.streaming.scoring import read_scores, score_arrivals
 from sigsift.streaming.upserts import read_events, upsert_arrivals
 
+IMPORT_BATCHES = 3
+
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, table_path(data_dir, "collision_feed"))
 
 
 def stream_import_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Restore the exports into a landing folder once, import it as a stream, and report on every file."""
+    """Restore the exports into a landing folder once, stream them in several batches, and report on every file."""
     folder = output_folder(spark, out)
     if not files.find_published(spark, f"{folder}/landing"):
         with files.publishing(spark, f"{folder}/landing") as landing:
             write_exports(read_table(spark, data_dir, "collision_lines"), landing)
-    import_arrivals(spark, files.published(spark, f"{folder}/landing"), folder).awaitTermination()
+    landing = files.published(spark, f"{folder}/landing")
+    n_exports = sum(name[0] not in "._" for name in files.list_names(spark, landing))
+    files_per_batch = min(FILES_PER_BATCH, max(1, n_exports // IMPORT_BATCHES))
+    import_arrivals(spark, landing, folder, files_per_batch=files_per_batch).awaitTermination()
     return read_imported(spark, folder).files.drop("reason")
 
 

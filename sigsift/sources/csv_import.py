@@ -17,13 +17,13 @@ from sigsift.sources.export_folder import Exports, read_exports
 ID_HEADER = "index"
 TYPE_HEADER = "type"
 
-_BAD_HEADER = f"header lacks '{ID_HEADER}' or '{TYPE_HEADER}'"
+_BAD_HEADER = "bad_header"
 _FILE_REPORT = "file_name string, header_ok boolean, n_accepted long, n_rejected long, n_signal long, reason string"
 
 
 def _header_names(exports: Exports) -> DataFrame:
     headers = exports.headers.withColumn("content", csv_fields.line_content("line_text"))
-    return headers.select("file_name", csv_fields.split_fields(F.col("content")).alias("names"))
+    return headers.select("file_name", "line_text", csv_fields.split_fields(F.col("content")).alias("names"))
 
 
 def _data_lines(exports: Exports, layouts: DataFrame) -> DataFrame:
@@ -49,6 +49,7 @@ def check_headers(exports: Exports, features: Sequence[str] = FEATURES) -> DataF
         _header_names(exports)
         .select(
             "file_name",
+            "line_text",
             F.size("names").alias("n_fields"),
             place(ID_HEADER).alias("id_place"),
             place(TYPE_HEADER).alias("type_place"),
@@ -62,16 +63,16 @@ def parse_lines(exports: Exports, features: Sequence[str] = FEATURES) -> DataFra
     """One row per data line. A rejected line has a ``reason`` and its text; an accepted one has the event's columns."""
     type_text = F.get("fields", "type_place")
     reason = (
-        F.when(~F.col("header_ok"), _BAD_HEADER)
-        .when(F.col("fields").isNull(), "open quote")
-        .when(F.size("fields") != F.col("n_fields"), "wrong field count")
-        .when(F.col(EVENT_ID).isNull(), f"unreadable {ID_HEADER}")
-        .when(F.col(EVENT_TYPE).isNull() & ~csv_fields.is_missing(type_text), f"unreadable {TYPE_HEADER}")
-        .when(~csv_fields.all_numbers_or_missing(F.col("texts")), "unreadable feature")
+        F.when(~F.col("header_ok"), "rejected_file")
+        .when(F.col("fields").isNull(), "open_quote")
+        .when(F.size("fields") != F.col("n_fields"), "field_count")
+        .when(F.col(EVENT_ID).isNull(), "bad_index")
+        .when(F.col(EVENT_TYPE).isNull() & ~csv_fields.is_missing(type_text), "bad_type")
+        .when(~csv_fields.all_numbers_or_missing(F.col("texts")), "bad_feature")
     )
     values = F.transform("texts", lambda text: F.when(~csv_fields.is_missing(text), text.try_cast("double")))
     return (
-        _data_lines(exports, check_headers(exports, features))
+        _data_lines(exports, check_headers(exports, features).drop("line_text"))
         .withColumns(
             {
                 EVENT_ID: csv_fields.as_integer(F.get("fields", "id_place"), "bigint"),
@@ -94,7 +95,7 @@ def parse_lines(exports: Exports, features: Sequence[str] = FEATURES) -> DataFra
 
 
 class Imported(NamedTuple):
-    """An import's typed ``events``, the ``quarantine`` of rejected lines, and a report on the ``files``."""
+    """An import's ``events``, the ``quarantine`` of rejected headers and lines, and a report on the ``files``."""
 
     events: DataFrame
     quarantine: DataFrame
@@ -122,20 +123,26 @@ def _stored_lines(spark: SparkSession, folders: Sequence[str], features: Sequenc
 def write_import(exports: Exports, folder: str, features: Sequence[str] = FEATURES) -> None:
     """Parse exports once into a new folder: ``lines/status=accepted``, ``lines/status=rejected`` and ``files``."""
     accepted = F.col("reason").isNull()
-    parsed = parse_lines(exports, features).withColumn("status", F.when(accepted, "accepted").otherwise("rejected"))
+    headers = check_headers(exports, features).withColumn("reason", F.when(~F.col("header_ok"), _BAD_HEADER))
+    bad_headers = headers.where(~accepted).selectExpr("file_name", "1L AS line_no", "reason", "line_text")
+    parsed = (
+        parse_lines(exports, features)
+        .unionByName(bad_headers, allowMissingColumns=True)
+        .withColumn("line_text", csv_fields.without_line_marks("line_text"))
+        .withColumn("status", F.when(accepted, "accepted").otherwise("rejected"))
+    )
     parsed.write.partitionBy("status").parquet(f"{folder}/lines")
     counts = (
         _stored_lines(parsed.sparkSession, [folder], features)
         .groupBy("file_name")
         .agg(
             F.count_if(accepted).alias("n_accepted"),
-            F.count_if(~accepted).alias("n_rejected"),
+            F.count_if(F.col("reason") != _BAD_HEADER).alias("n_rejected"),
             F.count_if(accepted & (signal_label() == 1)).alias("n_signal"),
         )
     )
-    report = check_headers(exports, features).select("file_name", "header_ok").join(counts, "file_name", "left")
-    reason = F.when(~F.col("header_ok"), _BAD_HEADER)
-    report.fillna(0).withColumn("reason", reason).write.parquet(f"{folder}/files")
+    report = headers.join(counts, "file_name", "left").fillna(0)
+    report.select("file_name", "header_ok", *counts.columns[1:], "reason").write.parquet(f"{folder}/files")
 
 
 def import_csv(spark: SparkSession, source: str, out: str, features: Sequence[str] = FEATURES) -> Imported:

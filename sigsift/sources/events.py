@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from sigsift.operators.conflicts import conflicting_rows, repeated_ids
 from sigsift.runtime import collect_bounded, output_folder
 from sigsift.schema import EVENT_ID, EVENT_TYPE, FEATURES, LABEL
 from sigsift.sources import files
@@ -27,7 +28,7 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
     return path.endswith(".parquet")
 
 
-def load_events(
+def read_events(
     spark: SparkSession, path: str, features: Sequence[str] = FEATURES, out: str | None = None
 ) -> DataFrame:
     """The events in a Parquet table, a CSV file or a folder of CSV exports.
@@ -39,6 +40,22 @@ def load_events(
     return import_csv(spark, path, output_folder(spark, out), features).events
 
 
+def load_events(
+    spark: SparkSession, path: str, features: Sequence[str] = FEATURES, out: str | None = None
+) -> DataFrame:
+    """``read_events`` for the jobs that keep one row per id, and so would lose events that differ under one id.
+
+    If there are such events, their rows are published under ``out`` as ``conflicts`` and a ``ValueError`` is raised.
+    """
+    folder = output_folder(spark, out)
+    events = read_events(spark, path, features, folder)
+    repeated = repeated_ids(events, features)
+    if n_conflicts := repeated.where("is_conflict").count():
+        files.publish_table(conflicting_rows(events, repeated), f"{folder}/conflicts")
+        raise ValueError(f"{n_conflicts:,} ids in {path} stand for differing events; see {folder}/conflicts")
+    return events
+
+
 def discover_features(spark: SparkSession, path: str) -> list[str]:
     """The numeric columns of an unfamiliar table or export, other than its ids and labels, in column order."""
     if _is_parquet(spark, path):

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sigsift.operators.ordered import sum_before
-from sigsift.runtime import broadcast_if_few, materialize, with_fixed_splits
+from sigsift.runtime import broadcast_if_few, small_frame, stored, with_fixed_splits
 from sigsift.sources import files
 
 LINES_PER_PIECE = 1_000_000
@@ -63,10 +63,12 @@ def _percent_decoded(text: Column) -> Column:
 def read_exports(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> Exports:
     """Read one CSV file, all exports in a folder, or ``only`` those at the given paths within it.
 
-    A plain file is named by its path inside the folder.
+    A plain file is named by its path inside the folder, and an empty one has an empty header. One scan counts the
+    lines and picks up the headers; the next is the caller's.
     """
     paths = [files.literal_pattern(path) for path in only or [folder]]
-    scan = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+    texts = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    scan = texts.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
@@ -80,12 +82,25 @@ def read_exports(spark: SparkSession, folder: str, only: Sequence[str] | None =
         F.regexp_replace(path, f"^([^/]*/+){{{depth}}}", "")
     )
     first_line = F.when(is_piece, F.regexp_extract(path, _PIECE, 3).cast("long")).otherwise(1)
-    splits = materialize(
-        raw.groupBy("path", "split")
-        .agg(F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"))
-        .withColumn("start", first_line + sum_before("n_lines", Window.partitionBy("path").orderBy("split")))
-        .select("path", "split", file_name.alias("file_name"), (F.col("start") - F.col("first_serial")).alias("offset"))
+    # Beside a collecting aggregate, Spark keeps a split's first line in a hash table instead of sorting the lines.
+    counted = raw.groupBy("path", F.col("split").alias("key")).agg(
+        F.collect_set("split")[0].alias("split"),
+        F.count("*").alias("n_lines"),
+        F.min("serial").alias("first_serial"),
+        F.min_by("line_text", "serial").alias("first_text"),
+    )
+    # Spark scans no empty file, so every listed file also gets a split without lines, which sorts last.
+    listed = small_frame(spark, zip(texts.inputFiles()), "path string").withColumn("first_text", F.lit(""))
+    in_order = Window.partitionBy("file_name", "first_line").orderBy(F.asc_nulls_last("split"))
+    splits = stored(
+        counted.unionByName(listed, allowMissingColumns=True)
+        .withColumns({"file_name": file_name, "first_line": first_line})
+        .withColumn("start", F.col("first_line") + sum_before("n_lines", in_order))
+        .withColumns({"offset": F.expr("start - first_serial"), "header": F.expr("IF(start = 1, first_text, NULL)")})
+        .select("path", "split", "file_name", "offset", "header")
+    )
+    lines = raw.join(broadcast_if_few(splits.where("split IS NOT NULL").drop("header")), ["path", "split"])
+    return Exports(
+        lines.selectExpr("file_name", "serial + offset AS line_no", "line_text"),
+        splits.where("header IS NOT NULL").selectExpr("file_name", "header AS line_text"),
     )
-    lines = raw.join(broadcast_if_few(splits), ["path", "split"])
-    exports = Exports.from_lines(lines.selectExpr("file_name", "serial + offset AS line_no", "line_text"))
-    return exports._replace(headers=materialize(exports.headers))

@@ -48,6 +48,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a folder a name that nothing has yet."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, path)[1], location):
+        raise OSError(f"Could not rename {path} to {target}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. Fails if the path is taken."""
     system, location = _locate(spark, path)

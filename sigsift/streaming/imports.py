@@ -1,5 +1,6 @@
 """Importing CSV exports as they land in a folder, each one once."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,8 @@ def import_arrivals(
     """Import the exports that appear in ``landing``. Each must appear whole, as by a rename.
 
     The stream tracks which files are new and never loads one whole: a batch hands their paths to the same split-wise
-    reader as a one-off import. Each batch is published under its number, so a replay finds its work done.
+    reader as a one-off import. A batch's folder gets its number only once it is complete, so a replay finds its work
+    done, and readers take all numbered folders without looking into them first.
     """
     arrivals = spark.readStream.load(
         files.literal_pattern(landing),
@@ -40,14 +42,15 @@ def import_arrivals(
     def import_batch(batch: DataFrame, batch_id: int) -> None:
         target = f"{folder}/batches/{batch_id}"
         exports = [export for row in batch.collect() if (export := export_started_by(row.path))]
-        if exports and not files.find_published(spark, target):
-            with files.publishing(spark, target) as version:
-                write_import(read_exports(spark, landing, exports), version, features)
+        if exports and not files.exists(spark, target):
+            staged = f"{folder}/staging/{uuid.uuid4().hex}"
+            write_import(read_exports(spark, landing, exports), staged, features)
+            files.rename(spark, staged, target)
 
     return start(arrivals.select("path").writeStream.foreachBatch(import_batch), folder, every)
 
 
 def read_imported(spark: SparkSession, folder: str, features: Sequence[str] = FEATURES) -> Imported:
     """Everything that the stream has imported so far."""
-    batches = (f"{folder}/batches/{name}" for name in files.list_names(spark, f"{folder}/batches"))
-    return Imported.read(spark, [path for batch in batches if (path := files.find_published(spark, batch))], features)
+    any_batch = files.list_names(spark, f"{folder}/batches")
+    return Imported.read(spark, [f"{files.literal_pattern(folder)}/batches/*"] if any_batch else [], features)

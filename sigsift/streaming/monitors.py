@@ -1,7 +1,8 @@
 """Reports that follow a stream: daily classification metrics, a daily data check, and running feature moments."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,11 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from sigsift.functions.columns import quoted, signal_label, utc_date
 from sigsift.operators.metrics import confusion_counts, with_rates
 from sigsift.operators.moments import for_every_feature, is_skewed, moments_by_position, varies_enough
+from sigsift.runtime import map_batches
 from sigsift.schema import EVENT_ID, EVENT_TYPE, FEATURES, LABEL
 from sigsift.streaming.running import keep_report
 
-_SALTS = 256
-
 
 def watch_scores(scores: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Report each model's confusion counts and rates by the UTC day of ``scored_at``."""
@@ -25,10 +25,15 @@ def watch_scores(scores: DataFrame, folder: str, every: str | None = None) -> St
     return keep_report(scores, daily_counts, with_rates, folder, every)
 
 
+def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def daily_check(feed: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Class balance, missing values and repeated ids by the UTC day of production, or else of arrival.
 
-    On a stream, counting repeats exactly keeps each day's ids in the state store, spread over its partitions.
+    On a stream, counting repeats exactly keeps each day's ids once in the state store, spread over its partitions.
     """
     gaps = " + ".join(f"int(nanvl({quoted(name)}, NULL) IS NULL)" for name in features)
     rows = feed.select(
@@ -36,11 +41,11 @@ def daily_check(feed: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
         EVENT_ID,
         EVENT_TYPE,
         F.expr(gaps).alias("gaps"),
-        F.pmod(F.xxhash64("delivery_id"), _SALTS).alias("salt"),
     )
     # A stream cannot count distinct values, so each day's first sighting of an id joins the rows, without gaps.
-    # Dropping repeats under a salt first keeps the deliveries of one much-repeated event out of a single task.
-    first_sightings = rows.select("event_day", EVENT_ID, "salt").dropDuplicates().drop("salt").dropDuplicates()
+    # Each task drops its own repeats first, which keeps one much-repeated event's deliveries out of a single task.
+    sightings = rows.select("event_day", EVENT_ID)
+    first_sightings = map_batches(sightings, _distinct_in_batch, f"event_day date, {EVENT_ID} long").dropDuplicates()
     delivered = F.col("gaps").isNotNull()
     return (
         rows.unionByName(first_sightings, allowMissingColumns=True)

@@ -16,16 +16,16 @@ LINES = [
     (" \t\r", None),
     ("2,9223372036854775807,µ,#N/A,,", (2**63 - 1, None, None, 2)),
     ("2,7,,.5,,", (7, 0.5, None, 2)),
-    ('2,10,"open,1,1,1', "open quote"),
-    ("2,10,,1,1", "wrong field count"),
-    ("2,9223372036854775808,,1,1,1", "unreadable index"),
-    ("2,1.0,,1,1,1", "unreadable index"),
-    ("type,index,note,x,x,X", "unreadable index"),
-    ("2147483648,10,,1,1,1", "unreadable type"),
-    ('2,10,,"1,5",1,1', "unreadable feature"),
-    ("2,10,,1d,1,1", "unreadable feature"),
-    ("2,10,,Infinity,1,1", "unreadable feature"),
-    ("2,10,,1\r2,1,1", "unreadable feature"),
+    ('2,10,"open,1,1,1', "open_quote"),
+    ("2,10,,1,1", "field_count"),
+    ("2,9223372036854775808,,1,1,1", "bad_index"),
+    ("2,1.0,,1,1,1", "bad_index"),
+    ("type,index,note,x,x,X", "bad_index"),
+    ("2147483648,10,,1,1,1", "bad_type"),
+    ('2,10,,"1,5",1,1', "bad_feature"),
+    ("2,10,,1d,1,1", "bad_feature"),
+    ("2,10,,Infinity,1,1", "bad_feature"),
+    ("2,10,,1\r2,1,1", "bad_feature"),
 ]
 
 
@@ -34,8 +34,9 @@ def exports(tmp_path):
     folder = tmp_path / "in [1] 5%+"
     (folder / "later").mkdir(parents=True)
     (folder / "a + b%20.csv").write_bytes("\n".join(line for line, _ in LINES).encode())
-    (folder / "later" / "no_type.csv").write_text("index,,x\n1,2,\n")
+    (folder / "later" / "no_type.csv").write_bytes(b"index,,x\r\n1,2,\n")
     (folder / "header_only.csv").write_text("index,type\n")
+    (folder / "later" / "empty %41.csv").touch()
     return str(folder)
 
 
@@ -46,11 +47,15 @@ def test_lines_are_accepted_or_quarantined_with_a_reason(spark, exports, out):
     outcomes |= {row[:2]: row.reason for row in imported.quarantine.collect()}
     assert outcomes == {
         **{("a + b%20.csv", number): outcome for number, (_, outcome) in enumerate(LINES, 1) if outcome},
-        ("later/no_type.csv", 2): "header lacks 'index' or 'type'",
+        ("later/empty %41.csv", 1): "bad_header",
+        ("later/no_type.csv", 1): "bad_header",
+        ("later/no_type.csv", 2): "rejected_file",
     }
+    assert [row.line_text for row in sorted(imported.quarantine.where("line_no = 1").collect())] == ["", "index,,x"]
     assert sorted(row[:5] for row in files.read_published(spark, out, "files").collect()) == [
         ("a + b%20.csv", True, 4, 10, 1),
         ("header_only.csv", True, 0, 0, 0),
+        ("later/empty %41.csv", False, 0, 0, 0),
         ("later/no_type.csv", False, 0, 1, 0),
     ]
 
@@ -60,6 +65,7 @@ def test_column_types_are_the_narrowest_that_hold_every_field(spark, exports):
     assert [row[2:] for row in sorted(columns.collect())] == [
         ("index", "string", 0, 0),
         ("type", "string", 0, 0),
+        ("Unnamed: 0", "string", 0, 0),
         ("index", "bigint", 1, 0),
         ("Unnamed: 1", "bigint", 1, 0),
         ("x", "double", 1, 1),
@@ -88,6 +94,33 @@ def test_an_unfamiliar_file_loads_with_its_own_features(spark, tmp_path):
     assert load_events(spark, str(path), features).collect() == [("data.csv", 2, 5, 1.5, 2.0, 0)]
 
 
+def test_an_import_scans_the_text_twice(spark, exports, out, monkeypatch):
+    scanned, fix_splits = spark.sparkContext.accumulator(0), export_folder.with_fixed_splits
+
+    def count_lines(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    def counting(scan):
+        return fix_splits(scan.mapInArrow(count_lines, scan.schema))
+
+    monkeypatch.setattr(export_folder, "with_fixed_splits", counting)
+    assert import_csv(spark, exports, out, ["x"]).events.count() == 4 and scanned.value == 2 * (len(LINES) + 3)
+
+
+def test_exports_that_use_one_index_for_different_events_are_refused(spark, tmp_path, out):
+    (folder := tmp_path / "exports").mkdir()
+    (folder / "a.csv").write_text("index,x,type\n1,0.5,0\n2,0,\n")
+    (folder / "b.csv").write_text("index,x,type\n2,-0.0,NA\n")
+    assert load_events(spark, str(folder), ["x"]).count() == 3
+    (folder / "c.csv").write_text("index,x,type\n1,0.7,0\n")
+    with pytest.raises(ValueError, match="1 ids .* stand for differing events"):
+        load_events(spark, str(folder), ["x"], out)
+    conflicts = files.read_published(spark, f"{out}/conflicts").select("file_name", "x")
+    assert sorted(conflicts.collect()) == [("a.csv", 0.5), ("c.csv", 0.7)]
+
+
 def test_a_failed_rerun_leaves_the_earlier_result_in_force(spark, out):
     files.publish_table(spark.range(1), out)
     with pytest.raises(RuntimeError), files.publishing(spark, out) as version:

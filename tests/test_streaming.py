@@ -61,10 +61,16 @@ def test_each_export_is_imported_once(spark, tmp_path, out):
     import_arrivals(spark, str(landing), out, ["x"], files_per_batch=1).awaitTermination()
     imported = read_imported(spark, out, ["x"])
     assert sorted(imported.events.collect()) == [("a [1]%41.csv", 2, 1, 0.5, 0), ("b.csv", 2, 1, None, 3)]
-    assert imported.quarantine.collect() == [("a [1]%41.csv", 3, "unreadable feature", "2,oops,1")]
+    rejected = [("a [1]%41.csv", 3, "bad_feature", "2,oops,1"), ("c.csv", 1, "bad_header", "placeholder")]
+    assert sorted(imported.quarantine.collect()) == rejected
     assert [row.header_ok for row in sorted(imported.files.collect())] == [True, True, False]
 
 
+def test_the_exports_arrive_in_several_batches(spark, tiny_dir, out):
+    assert_matches_sql(streams.stream_import_csv(spark, tiny_dir, out), streams.STREAM_IMPORT_CSV_SQL, tiny_dir)
+    assert len(list(Path(out, "batches").iterdir())) >= streams.IMPORT_BATCHES
+
+
 @pytest.mark.parametrize("change_share", [0, 1000])
 def test_newest_version_wins_with_or_without_rewriting(spark, out, monkeypatch, change_share):
     monkeypatch.setattr(upserts, "MAX_CHANGE_SHARE", change_share)
