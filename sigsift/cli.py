@@ -7,19 +7,20 @@ import json
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sigsift import queries
 from sigsift.operators.scoring import predict_chosen, score_with
-from sigsift.operators.splits import label_events
-from sigsift.plans import comparison, selection, training, tuning
+from sigsift.operators.splits import TEST_SHARE, label_events
+from sigsift.plans import comparison, preparation, selection, training, tuning
 from sigsift.runtime import build_session, small_frame
 from sigsift.schema import EVENT_ID, FEATURES, LEARNERS
 from sigsift.sources import files
 from sigsift.sources.csv_import import import_csv
-from sigsift.sources.events import discover_features, load_events
+from sigsift.sources.events import discover_features, load_events, read_events
 from sigsift.sources.models import load_model
 from sigsift.sources.runs_csv import read_runs
 
@@ -65,11 +66,20 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return import_csv(spark, args.events, f"{args.out}/import", _features(spark, args)).files
 
 
+def _check_ids(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Tell copies from differing events under one id, before sources are pooled."""
+    features = _features(spark, args)
+    sources = {path: read_events(spark, path, features) for path in (args.events, *args.more)}
+    report = files.publish_table(preparation.check_ids(sources, args.out, features), f"{args.out}/repeated_ids")
+    return report.where("is_conflict")
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fit one learner and publish it with its test report."""
     features = _features(spark, args)
     common = (_events(spark, args, features), args.learner, f"{args.out}/models", args.name, args.params, features)
-    trained = training.train(*common) if args.prune is None else training.train_pruned(*common, args.prune)
+    job = training.train if args.prune is None else partial(training.train_pruned, threshold=args.prune)
+    trained = job(*common, test_share=args.test_share)
     return trained.result("summary").drop("features")
 
 
@@ -82,13 +92,14 @@ def _tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     changes = {"space": space, "n_trials": args.trials, "n_folds": args.folds, "fixed": args.params}
     search = replace(SEARCHES[args.search], **{name: value for name, value in changes.items() if value is not None})
     features = _features(spark, args)
-    return tuning.tune(_events(spark, args, features), search, args.out, args.name, features).trials.orderBy("trial_no")
+    tuned = tuning.tune(_events(spark, args, features), search, args.out, args.name, features, args.test_share)
+    return tuned.trials.orderBy("trial_no")
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score events with a published model, or look up the classes of chosen ones."""
     model = load_model(spark, args.models or f"{args.out}/models", args.name)
-    events = _events(spark, args, model.features)
+    events = read_events(spark, args.events, model.features, f"{args.out}/import")
     if args.ids:
         ids = small_frame(spark, [(event_id,) for event_id in args.ids], f"{EVENT_ID} long")
         return predict_chosen(label_events(events, model.features), ids, model)
@@ -99,9 +110,9 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _study(job: Callable) -> Callable:
     def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         features = _features(spark, args)
-        given = {name: getattr(args, name, None) for name in ("params", "methods", "booster", "lanes")}
+        given = {name: getattr(args, name, None) for name in ("params", "methods", "booster")}
         options = {name: value for name, value in given.items() if value}
-        return job(_events(spark, args, features), args.out, features, **options)
+        return job(_events(spark, args, features), args.out, features, test_share=args.test_share, **options)
 
     run.__doc__ = job.__doc__
     return run
@@ -127,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sigsift", description="Separate signal from background with Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name, run, events=True, features=True):
+    def command(name, run, events=True, features=True, fits=True):
         summary = run.__doc__.splitlines()[0]
         own = commands.add_parser(name, help=summary, description=summary)
         own.set_defaults(run=run)
@@ -137,10 +148,14 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument("--events", required=True, help="Parquet table, CSV file or folder of CSV files")
         if events and features:
             own.add_argument("--features", help="comma-separated names, or auto for all numeric columns")
+        if events and features and fits:
+            held_out = "share of each class to hold out, unless the events have a split_name column"
+            own.add_argument("--test-share", type=float, default=TEST_SHARE, help=held_out)
         return own.add_argument
 
     overrides = {"type": _json_object, "help": "JSON text or file with parameters that differ from the defaults"}
-    command("import", _import)
+    command("import", _import, fits=False)
+    command("check-ids", _check_ids, fits=False)("--more", nargs="+", default=[], help="further tables or CSV folders")
 
     option = command("train", _train)
     option("--learner", required=True, choices=LEARNERS)
@@ -173,7 +188,6 @@ def _parser() -> argparse.ArgumentParser:
         studies[name]("--booster", **overrides)
     for name in ("compare", "compare-reduced", "study"):
         studies[name]("--params", type=_json_object, help="JSON text or file with parameter overrides by learner")
-        studies[name]("--lanes", type=int, help="fits to run side by side; 1 times each alone")
 
     command("rank", _rank, events=False)("--ranking", default="recommendation")
     option = command("query", _query, events=False)

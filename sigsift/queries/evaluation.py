@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sigsift.functions.columns import is_finite, signal_label
 from sigsift.operators import roc
 from sigsift.operators.metrics import classification_report, confusion_cells, confusion_counts
-from sigsift.queries.fragments import AUC, COUNTS_AND_RATES, IS_SIGNAL, with_mid_rank
+from sigsift.queries.fragments import AUC, COUNTS_AND_RATES, IS_SIGNAL, roc_points, with_mid_rank
 from sigsift.queries.inputs import collisions, labeled_scores
 from sigsift.schema import EVENT_ID, LABEL
 
@@ -46,20 +46,7 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.curve_points(labeled_scores(spark, data_dir), _BY_MODEL)
 
 
-ROC_CURVE_SQL = f"""
-WITH corners AS (
-    SELECT * FROM ({_THRESHOLDS}) WINDOW down AS (PARTITION BY model_name ORDER BY score DESC)
-    QUALIFY row_number() OVER down = 1 OR lead(pos) OVER down IS DISTINCT FROM pos OR lead(neg) OVER down <> neg
-), points AS (
-    SELECT model_name, row_number() OVER (PARTITION BY model_name ORDER BY score DESC) AS point_no, score, tp, fp,
-        n_signal, n_background
-    FROM corners
-    UNION ALL SELECT DISTINCT model_name, 0, NULL, 0, 0, n_signal, n_background FROM corners
-)
-SELECT model_name, point_no, score AS threshold, tp::BIGINT AS tp, fp::BIGINT AS fp,
-    tp / nullif(n_signal, 0) AS tpr, fp / nullif(n_background, 0) AS fpr
-FROM points
-"""
+ROC_CURVE_SQL = roc_points(_SCORED)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,19 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sigsift.functions.features import feature_array
-from sigsift.queries.fragments import CSV_EVENTS, CSV_INTEGER, CSV_LINES, CSV_MISSING, CSV_NUMBER
+from sigsift.plans.preparation import check_ids
+from sigsift.queries.fragments import (
+    CSV_EVENTS,
+    CSV_INTEGER,
+    CSV_LINES,
+    CSV_MISSING,
+    CSV_NUMBER,
+    FEATURE_ARRAY,
+    FEATURE_NAMES,
+)
+from sigsift.queries.inputs import collisions, feed
 from sigsift.runtime import output_folder
 from sigsift.schema import EVENT_ID, EVENT_TYPE, FEATURES
-from sigsift.sources.csv_import import import_csv, infer_column_types
+from sigsift.sources.csv_import import Imported, import_csv, infer_column_types
 from sigsift.sources.export_folder import Exports, write_exports
 from sigsift.sources.tables import read_table
 
 
-def import_collision_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Restore the exports as files and import them, quarantining what cannot be read. Returns the accepted lines."""
+def _imported(spark: SparkSession, data_dir: str, out: str | None) -> Imported:
     exports = output_folder(spark)
     write_exports(read_table(spark, data_dir, "collision_lines"), exports)
-    events = import_csv(spark, exports, output_folder(spark, out)).events
+    return import_csv(spark, exports, output_folder(spark, out))
+
+
+def import_collision_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Restore the exports as files and import them, quarantining what cannot be read. Returns the accepted lines."""
+    events = _imported(spark, data_dir, out).events
     return events.select("file_name", "line_no", EVENT_ID, feature_array(FEATURES).alias("feature_values"), EVENT_TYPE)
 
 
@@ -24,6 +38,45 @@ SELECT file_name, line_no, event_id, feature_values, event_type FROM ({CSV_EVENT
 """
 
 
+def csv_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The headers and lines that an import of the exports rejects, each with the first reason that applies."""
+    return _imported(spark, data_dir, out).quarantine
+
+
+CSV_QUARANTINE_SQL = rf"""
+SELECT file_name, line_no, reason, regexp_replace(line_text, '^\x{{FEFF}}|\r$', '', 'g') AS line_text
+FROM ({CSV_EVENTS}) JOIN collision_lines USING (file_name, line_no) WHERE reason IS NOT NULL
+"""
+
+
+def event_id_conflicts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every id that occurs more than once in the event table, the feed and the exports, and whether its rows differ."""
+    folder = output_folder(spark, out)
+    sources = {
+        "collisions": collisions(spark, data_dir),
+        "collision_feed": feed(spark, data_dir),
+        "collision_lines": _imported(spark, data_dir, f"{folder}/import").events,
+    }
+    return check_ids(sources, folder)
+
+
+EVENT_ID_CONFLICTS_SQL = f"""
+WITH pooled AS (
+    SELECT event_id, [if(isnan(x), NULL, x + 0) FOR x IN list_append(feature_values, event_type)] AS version FROM (
+        SELECT event_id, feature_values, event_type FROM ({CSV_EVENTS}) WHERE accepted
+        UNION ALL SELECT event_id, {FEATURE_ARRAY}, event_type FROM collisions
+        UNION ALL SELECT event_id, {FEATURE_ARRAY}, event_type FROM collision_feed
+    )
+)
+SELECT event_id, n_rows, len(versions) AS n_versions, n_versions > 1 AS is_conflict,
+    [
+        name FOR name, place IN list_append({FEATURE_NAMES}, 'event_type')
+        IF len([1 FOR version IN versions IF version[place] IS DISTINCT FROM versions[1][place]]) > 0
+    ] AS differing_columns
+FROM (SELECT event_id, count(*) AS n_rows, list(DISTINCT version) AS versions FROM pooled GROUP BY 1 HAVING n_rows > 1)
+"""
+
+
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's cleaned column names, their types and their missing values."""
     return infer_column_types(Exports.from_lines(read_table(spark, data_dir, "collision_lines")))

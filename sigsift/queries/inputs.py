@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sigsift.functions.columns import signal_label
-from sigsift.schema import EVENT_ID, EVENT_TYPE, FEATURES, LABEL
+from sigsift.schema import LABEL
 from sigsift.sources.models import read_model
-from sigsift.sources.tables import read_spread, read_table
+from sigsift.sources.tables import read_table
 from sigsift.trees.model import TreeModel
 
 BEST_MODEL = "best_model"
@@ -15,13 +15,8 @@ def collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "collisions")
 
 
-def spread_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events' numeric columns, for heavy work that does not begin with a shuffle of its own."""
-    return read_spread(spark, data_dir, "collisions", [EVENT_ID, *FEATURES, EVENT_TYPE])
-
-
-def spread_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread(spark, data_dir, "collision_feed", ["delivery_id", EVENT_ID, *FEATURES, EVENT_TYPE])
+def feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "collision_feed")
 
 
 def labeled_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from sigsift.operators.moments import find_skewed
 from sigsift.operators.profile import count_classes, data_check
 from sigsift.operators.quantiles import feature_quantiles
 from sigsift.queries.fragments import CORRELATIONS, FEATURE_ARRAY, FEATURE_NAMES, finite_cells, moments
-from sigsift.queries.inputs import collisions, spread_collisions
+from sigsift.queries.inputs import collisions
 from sigsift.runtime import materialize
 
 
@@ -49,7 +49,7 @@ UNION ALL SELECT 'background', count(*) FROM collisions WHERE event_type IN (2,
 
 def density_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of every feature for every event type, on bins that the types share."""
-    return densities(spread_collisions(spark, data_dir))
+    return densities(collisions(spark, data_dir))
 
 
 DENSITY_BY_TYPE_SQL = f"""
@@ -72,7 +72,7 @@ FROM cells JOIN axes USING (feature) GROUP BY feature, event_type, bin_no, range
 
 def pruned_density_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histograms of only those features that survive correlation pruning at 0.9."""
-    events = spread_collisions(spark, data_dir)
+    events = collisions(spark, data_dir)
     return densities(events, surviving_features(correlations(events)))
 
 
@@ -127,4 +127,4 @@ FROM ({moments(finite_cells("collisions"))}) WHERE abs(skew) > 1
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A thousand quantiles of every feature, from its exact minimum to its exact maximum."""
-    return feature_quantiles(spread_collisions(spark, data_dir))
+    return feature_quantiles(collisions(spark, data_dir))

@@ -8,8 +8,8 @@ from sigsift.operators.attribution import explain, select_by_attribution
 from sigsift.operators.importance import gain_importances, with_cutoff
 from sigsift.operators.metrics import CELLS, RATES
 from sigsift.operators.permutation import select_by_permutation
-from sigsift.operators.roc import evaluate
-from sigsift.operators.scoring import predict_chosen, score_with_each, validation_curves
+from sigsift.operators.roc import curve_points, evaluate
+from sigsift.operators.scoring import by_model, predict_chosen, score_with_each, validation_curves, with_scores
 from sigsift.operators.splits import distinct_events, label_events
 from sigsift.plans.preparation import labeled_events
 from sigsift.queries.fragments import (
@@ -19,10 +19,11 @@ from sigsift.queries.fragments import (
     IS_SIGNAL,
     MODEL_SCORES,
     REACHED_LEAVES,
+    roc_points,
     with_mid_rank,
 )
-from sigsift.queries.inputs import BEST_MODEL, archived_model, collisions, model_archive, spread_collisions, spread_feed
-from sigsift.runtime import materialize
+from sigsift.queries.inputs import BEST_MODEL, archived_model, collisions, feed, model_archive
+from sigsift.runtime import stored
 from sigsift.schema import BOOSTED_LEARNERS, EVENT_ID, LABEL
 from sigsift.sources.models import read_models
 from sigsift.sources.tables import read_table
@@ -31,8 +32,8 @@ from sigsift.sources.tables import read_table
 def score_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event's score and predicted class under every model."""
     models = read_models(*model_archive(spark, data_dir))
-    scores = score_with_each(distinct_events(collisions(spark, data_dir)), models, EVENT_ID)
-    return scores.withColumn("prediction", predicted_label())
+    scores = distinct_events(with_scores(collisions(spark, data_dir), list(models.values())).select(EVENT_ID, "scores"))
+    return by_model(scores, list(models), EVENT_ID).withColumn("prediction", predicted_label())
 
 
 SCORE_EVENTS_SQL = f"""
@@ -57,11 +58,31 @@ FROM ({MODEL_SCORES}) JOIN events USING (row_id)
 """
 
 
+def _labeled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label and score of every row of the event table under every model, stored for repeated reading."""
+    models = read_models(*model_archive(spark, data_dir))
+    return stored(score_with_each(label_events(collisions(spark, data_dir)), models, LABEL))
+
+
+_LABELED_SCORES = f"""
+events AS MATERIALIZED (SELECT row_number() OVER () AS row_id, {IS_SIGNAL} AS is_signal, * FROM collisions),
+models AS (FROM saved_models),
+scored AS (SELECT model_name, is_signal, score FROM ({MODEL_SCORES}) JOIN events USING (row_id))
+"""
+
+
+def saved_model_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's exact ROC curve over all rows of the event table, without redundant points."""
+    return curve_points(_labeled_scores(spark, data_dir), ["model_name"])
+
+
+SAVED_MODEL_ROC_CURVE_SQL = f"WITH {_LABELED_SCORES} FROM ({roc_points('scored')})"
+
+
 def saved_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's confusion counts, rates and exact AUC over all rows of the event table."""
     saved_models, tree_nodes = model_archive(spark, data_dir)
-    labeled = label_events(spread_collisions(spark, data_dir))
-    scores = materialize(score_with_each(labeled, read_models(saved_models, tree_nodes), LABEL))
+    scores = _labeled_scores(spark, data_dir)
     widths = tree_nodes.groupBy("model_id").agg(
         F.size(F.collect_set(F.when(F.col("left_no") != -1, F.col("feature")))).alias("num_features")
     )
@@ -70,10 +91,7 @@ def saved_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SAVED_MODEL_REPORT_SQL = f"""
-WITH events AS MATERIALIZED (SELECT row_number() OVER () AS row_id, {IS_SIGNAL} AS is_signal, * FROM collisions),
-models AS (FROM saved_models),
-scored AS (SELECT model_name, is_signal, score FROM ({MODEL_SCORES}) JOIN events USING (row_id)),
-widths AS (
+WITH {_LABELED_SCORES}, widths AS (
     SELECT model_name, (count(DISTINCT feature) FILTER (left_no <> -1))::INT AS num_features
     FROM tree_nodes JOIN models USING (model_id) GROUP BY model_name
 )
@@ -123,7 +141,7 @@ def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booster's AUC on ``collision_feed`` after every boosting round, and where early stopping ends it."""
     saved_models, tree_nodes = model_archive(spark, data_dir)
     boosters = read_models(saved_models.where(F.col("learner").isin(*BOOSTED_LEARNERS)), tree_nodes)
-    return validation_curves(label_events(spread_feed(spark, data_dir)), boosters)
+    return validation_curves(label_events(feed(spark, data_dir)), boosters)
 
 
 EARLY_STOPPING_CURVE_SQL = f"""
@@ -155,10 +173,10 @@ def shap_values(spark: SparkSession, data_dir: str, model_name: str = BEST_MODEL
 
 def shap_selection(spark: SparkSession, data_dir: str, model_name: str = BEST_MODEL) -> DataFrame:
     """The features ranked by mean absolute Shapley value, and selected unless that is negligible."""
-    return select_by_attribution(spread_collisions(spark, data_dir), archived_model(spark, data_dir, model_name))
+    return select_by_attribution(collisions(spark, data_dir), archived_model(spark, data_dir, model_name))
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, model_name: str = BEST_MODEL) -> DataFrame:
     """The AUC that the model loses over ten shuffles of each feature."""
     model = archived_model(spark, data_dir, model_name)
-    return select_by_permutation(labeled_events(collisions(spark, data_dir)), model)
+    return select_by_permutation(labeled_events(collisions(spark, data_dir)), model).drop("drops")

@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from sigsift.operators.metrics import CELLS, RATES
 from sigsift.operators.scoring import with_scores
+from sigsift.operators.splits import TEST, TRAIN
 from sigsift.plans.comparison import compare_full_and_reduced, compare_learners
+from sigsift.plans.defaults import train_with_tuned_defaults
 from sigsift.plans.preparation import prepared_events
 from sigsift.plans.selection import select_and_retrain, select_features
-from sigsift.plans.training import cross_validate, fit_all_learners, train, train_pruned
-from sigsift.queries.inputs import BEST_MODEL, collisions, spread_feed
+from sigsift.plans.training import cross_validate, fit_all_learners, train, train_each_learner, train_pruned
+from sigsift.queries.inputs import BEST_MODEL, collisions, feed
 from sigsift.runtime import concurrently, output_folder
 from sigsift.schema import EVENT_ID
+from sigsift.sources.files import read_published
 from sigsift.sources.models import load_model, save_model
+from sigsift.sources.tables import read_table
 
 
 def _models_dir(spark: SparkSession, out: str | None) -> str:
@@ -44,6 +48,19 @@ def train_boosted_stochastic(spark: SparkSession, data_dir: str, out: str | None
     return train(collisions(spark, data_dir), "boosted_stochastic", _models_dir(spark, out)).scores
 
 
+def train_on_supplied_split(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Fit all five learners with the events logged in ``event_scores`` held out, and score every event."""
+    logged = read_table(spark, data_dir, "event_scores").select(EVENT_ID, F.lit(TEST).alias("split_name")).distinct()
+    split = collisions(spark, data_dir).join(logged, EVENT_ID, "left").fillna({"split_name": TRAIN})
+    return train_each_learner(split, _models_dir(spark, out))
+
+
+def publish_tuned_defaults(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Make the best logged trials the default parameters, fit their boosters from that file, and score every event."""
+    logs = (read_table(spark, data_dir, name) for name in ("search_trials", "trial_rounds"))
+    return train_with_tuned_defaults(collisions(spark, data_dir), *logs, output_folder(spark, out))
+
+
 def pruned_decision_tree(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """How well one decision tree separates signal from background once redundant features are dropped."""
     summary = train_pruned(collisions(spark, data_dir), "decision_tree", _models_dir(spark, out)).result("summary")
@@ -78,7 +95,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, out: str | None = None)
         )
         for number, model in enumerate(fitted)
     ]
-    return with_scores(spread_feed(spark, data_dir), fitted + reloaded).select(F.inline(F.array(*pairs)))
+    return with_scores(feed(spark, data_dir), fitted + reloaded).select(F.inline(F.array(*pairs)))
 
 
 def cross_validate_booster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +118,13 @@ def seven_selector_study(spark: SparkSession, data_dir: str, out: str | None = N
     return select_features(collisions(spark, data_dir), output_folder(spark, out))
 
 
+def selector_study_details(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The evidence behind two selectors: the folds' AUCs at every size, and every feature's drops when shuffled."""
+    folder = output_folder(spark, out)
+    select_features(collisions(spark, data_dir), folder, methods=("elimination", "permutation"))
+    return read_published(spark, f"{folder}/selection", "details")
+
+
 def selection_retraining_study(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every learner retrained on every selection, with its speedup, AUC loss and efficiency."""
     return select_and_retrain(collisions(spark, data_dir), output_folder(spark, out))

@@ -9,7 +9,7 @@ from sigsift.operators.power import BOX_COX, YEO_JOHNSON, PowerTransform
 from sigsift.operators.transforms import FeatureEstimator, LogTransform, QuantileTransform, Standardizer
 from sigsift.plans.preparation import deskew, save_transform
 from sigsift.queries.fragments import FEATURE_ARRAY, FEATURE_NAMES, finite_cells, moments
-from sigsift.queries.inputs import collisions, spread_collisions
+from sigsift.queries.inputs import collisions
 from sigsift.runtime import output_folder
 from sigsift.schema import EVENT_ID, FEATURES
 from sigsift.sources.tables import read_table
@@ -20,7 +20,7 @@ _LOGARITHM = "ln(nullif(greatest(if(min_value < 0, 2 + x - min_value, 1 + x), 0)
 
 def _transformed(spark: SparkSession, data_dir: str, estimator: FeatureEstimator, out: str | None) -> DataFrame:
     """One row per row of both tables: its ``origin`` (train or new), ``row_id`` and transformed features."""
-    train, new = spread_collisions(spark, data_dir), read_table(spark, data_dir, "collision_feed")
+    train, new = collisions(spark, data_dir), read_table(spark, data_dir, "collision_feed")
     fitted = estimator.fit(train)
     save_transform(spark, fitted, output_folder(spark, out))
     rows = train.selectExpr("'train' AS origin", f"{EVENT_ID} AS row_id", *FEATURES).union(

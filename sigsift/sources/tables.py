@@ -1,19 +1,12 @@
 """Reading the Parquet tables of a data folder, in batch or as a stream."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from sigsift.functions.features import keep_columns
-from sigsift.runtime import materialize
 from sigsift.sources import files
 
 # Streams take a file however old its timestamp is when it lands.
 ANY_FILE_AGE = "36500d"
 
-_ROW_GROUP_BYTES = 128 << 20
-_BYTES_WORTH_A_TASK = 512 << 10
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -23,21 +16,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]) -> DataFrame:
-    """Read columns of a table for work that is heavy per row or takes several scans.
-
-    A row group is read by one task, so a table too small to hold one per core is dealt out over the cores, once.
-    Larger tables are read as they are.
-    """
-    table = keep_columns(read_table(spark, data_dir, name), *columns)
-    cores = spark.sparkContext.defaultParallelism
-    size = files.size_in_bytes(spark, table_path(data_dir, name))
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if 2 * max(size // _ROW_GROUP_BYTES, 1) < tasks and 2 * len(table.inputFiles()) < tasks:
-        return materialize(table.repartition(tasks))
-    return table
-
-
 def stream_table(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """Read a Parquet file, or a folder in which Parquet files keep landing, as a stream with the stored schema."""
     reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)

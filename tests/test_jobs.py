@@ -1,6 +1,8 @@
 """The whole jobs, from events to published results."""
 
+import time
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -10,19 +12,22 @@ from pyspark.sql import functions as F
 
 from sigsift.cli import main
 from sigsift.operators.classifier import TreeClassifier
-from sigsift.operators.elimination import select_by_elimination
+from sigsift.operators.elimination import SELECTION_BOOSTER, select_by_elimination, weakest_feature
 from sigsift.operators.scoring import score_with
-from sigsift.operators.splits import label_events
+from sigsift.operators.splits import assign_folds, label_events
 from sigsift.operators.transforms import CorrelationPruner
 from sigsift.plans import comparison, selection, tuning
+from sigsift.plans.defaults import read_defaults, train_with_tuned_defaults
 from sigsift.plans.preparation import prepared_events
 from sigsift.plans.training import cross_validate, select_by_model, train
 from sigsift.queries import training
 from sigsift.sources.files import read_published
 from sigsift.sources.models import load_model
+from sigsift.trees.boosting import boost
 from sigsift.trees.fitting import fit_model
-from sigsift.trees.params import TreeParams
-from tests.builders import PLANTED, planted_columns, planted_events
+from sigsift.trees.params import Fit, TreeParams, default_parameters
+from sigsift.trees.training_table import training_table
+from tests.builders import PLANTED, frame, planted_columns, planted_events
 from tests.comparing import pairwise_auc
 
 SHORT = {"n_trees": 4, "max_depth": 2, "learning_rate": 0.5}
@@ -67,8 +72,38 @@ def test_test_events_never_influence_a_fit(events):
     assert (fit_model(changed.repartition(3), params, PLANTED).nodes == fit_model(split, params, PLANTED).nodes).all()
 
 
-def test_default_learners_reach_their_held_out_auc(spark, small_dir, out):
+def test_a_supplied_split_reaches_training_and_tuning(spark, events, out):
+    split = events.withColumn("split_name", F.expr("IF(event_id % 4 = 0, 'test', 'train')"))
+    scores = train(split, "boosted_depthwise", out, params=SHORT, features=PLANTED).scores.toPandas()
+    assert len(scores) == 600 and ((scores.split_name == "test") == (scores.event_id % 4 == 0)).all()
+    for _, own in scores[scores.split_name != "test"].groupby("is_signal"):
+        assert (own.split_name == "validation").sum() == int(len(own) / 5 + 0.5)
+    tuned = tuning.tune(split, tuning.Search("decision_tree", {"max_depth": [2]}, n_folds=2), out, features=PLANTED)
+    assert tuned.best.scores.where("(split_name = 'test') <> (event_id % 4 = 0)").isEmpty()
+
+
+@pytest.mark.parametrize("name", ["'holdout'", "string(NULL)", "IF(spark_partition_id() = 0, 'test', 'train')"])
+def test_an_unknown_or_ambiguous_split_is_refused(events, name):
+    with pytest.raises(ValueError, match="needs one split_name"):
+        prepared_events(events.withColumn("split_name", F.expr(name)), PLANTED)
+
+
+def test_the_best_logged_trial_with_usable_parameters_becomes_the_default(spark, events, out):
+    params = ["[1]", None, '{"max_depth": 2, "unknown": 0}', '{"max_depth": 3}', "{}"]
+    trials = frame(spark, trial_id=range(5), learner=[*["boosted_leafwise"] * 4, "random_forest"], params=params)
+    aucs = [0.9, 1.0, 0.9, 1.0, 0.7, 0.8, 0.8, 0.7, 0.9, 1.0]
+    rounds = frame(spark, trial_id=np.arange(10) // 2, fold=[0] * 10, round_no=[1, 2] * 5, valid_auc=aucs)
+    scores = train_with_tuned_defaults(events, trials, rounds, out, PLANTED)
+    assert scores.groupBy("learner", "trial_id", "max_rounds").count().collect() == [("boosted_leafwise", 2, 2, 600)]
+    expected = default_parameters()
+    expected["boosted_leafwise"] |= {"max_depth": 2, "n_trees": 2}
+    assert read_defaults(spark, f"{out}/defaults") == expected
+    assert load_model(spark, f"{out}/models", "boosted_leafwise").nodes["depth"].max() == 2
+
+
+def test_default_learners_reach_their_held_out_auc(spark, small_dir, out, timed_steps):
     rows = {row.learner: row for row in training.baseline_model_comparison(spark, small_dir, out).collect()}
+    assert_one_after_another(timed_steps, 5)
     floors = {"decision_tree": 0.78, "random_forest": 0.84}
     assert len(rows) == 5 and all(floors.get(name, 0.88) <= row.auc <= 0.98 for name, row in rows.items())
     assert [row.auc_rank for row in sorted(rows.values(), key=lambda row: -row.auc)] == [1, 2, 3, 4, 5]
@@ -132,18 +167,59 @@ def test_search_refits_its_earliest_best_trial(spark, events, out, search, measu
     assert best.test_auc > 0.8
 
 
-@pytest.mark.parametrize("warm_start", [True, False])
-def test_elimination_drops_the_useless_features_first(spark, warm_start):
+def test_elimination_drops_the_useless_features_first(spark):
     features = ["noise", "strong", "flat", "weak"]
     labeled = label_events(planted_events(spark, 1500), features)
-    ranked = select_by_elimination(labeled, features, 3, {**SHORT, "n_trees": 6, "max_depth": 3}, warm_start).collect()
+    ranked = select_by_elimination(labeled, features, 3, {**SHORT, "n_trees": 6, "max_depth": 3}).collect()
     ranked.sort(key=lambda row: row.survival_rank)
     assert [row[:2] for row in ranked] == [("strong", 1), ("weak", 2), ("noise", 3), ("flat", 4)]
     best = max(ranked, key=lambda row: row.mean_auc)
     assert best.mean_auc > 0.88 and all(row.selected == (row.survival_rank <= best.survival_rank) for row in ranked)
 
 
-def test_study_outlives_a_failed_selector_and_a_failed_fit(spark, events, out, monkeypatch):
+def test_elimination_equals_a_plain_loop_of_independent_fits(spark):
+    features = ["noise", "strong", "twin", "weak"]
+    labeled = label_events(planted_events(spark), features)
+    params, chains = TreeParams.for_learner("boosted_depthwise", SELECTION_BOOSTER | SHORT), []
+    with training_table(assign_folds(labeled, 3, stratified=True), features, params) as table:
+        for held_out in (0, 1, 2, -1):
+            columns, steps = [0, 1, 2, 3], []
+            while columns:
+                ((fitted,),) = boost(table, [[Fit(params, held_out, tuple(columns))]])
+                columns.remove(weakest := weakest_feature(fitted, 4))
+                steps.append(features[weakest] if held_out < 0 else fitted.auc)
+            chains.append(steps)
+    ranked = select_by_elimination(labeled, features, 3, SHORT).orderBy(F.desc("survival_rank")).collect()
+    assert [(*row.fold_aucs, row.feature) for row in ranked] == list(zip(*chains))
+
+
+@pytest.fixture
+def timed_steps(monkeypatch):
+    """The start and end of every selector and every compared fit."""
+    intervals = []
+
+    def record(owner, name):
+        step = getattr(owner, name)
+
+        def recorded(*arguments):
+            started = time.perf_counter()
+            try:
+                return step(*arguments)
+            finally:
+                intervals.append((started, time.perf_counter()))
+
+        monkeypatch.setattr(owner, name, recorded)
+
+    record(selection._Selectors, "attempt")
+    record(comparison, "fit_models")
+    return intervals
+
+
+def assert_one_after_another(intervals, count):
+    assert len(intervals) == count and all(first[1] <= second[0] for first, second in pairwise(sorted(intervals)))
+
+
+def test_study_outlives_a_failed_selector_and_a_failed_fit(spark, events, out, monkeypatch, timed_steps):
     fit_models = comparison.fit_models
 
     def fail(*_):
@@ -157,6 +233,7 @@ def test_study_outlives_a_failed_selector_and_a_failed_fit(spark, events, out, m
     rows = selection.select_and_retrain(events, out, PLANTED, ["shap", "mutual_info"], SHORT, SHORT_FITS).collect()
     runs = {(row.feature_method, row.learner): row for row in rows}
     assert len(runs) == 15
+    assert_one_after_another(timed_steps, 2 + 14)
     for (method, learner), run in runs.items():
         baseline = runs["all_features", learner]
         if method == "shap" or (method, learner) == ("mutual_info", "random_forest"):
@@ -167,9 +244,16 @@ def test_study_outlives_a_failed_selector_and_a_failed_fit(spark, events, out, m
     assert read_published(spark, f"{out}/rankings", "recommendation").first().kept_pct == 50
 
 
-def test_every_selector_keeps_the_strong_feature(spark, events, out):
+def test_every_selector_keeps_the_strong_feature(spark, events, out, timed_steps):
     scores = selection.select_features(events, out, PLANTED, booster=SHORT).collect()
     assert len(scores) == 7 * len(PLANTED)
+    assert_one_after_another(timed_steps, 7)
+    details = read_published(spark, f"{out}/selection", "details").collect()
+    assert sorted(len(row.measurements) for row in details) == [5] * 6 + [10] * 6
+    for row in details:
+        score = row.feature_rank if row.feature_method == "elimination" else row.mean_value
+        assert (row.feature_method, row.feature, score, row.selected) in scores
+        assert (row.mean_value, row.std_value) == (np.mean(row.measurements), np.std(row.measurements))
     keepers = {row.feature_method for row in scores if row.feature == "strong" and row.selected}
     assert keepers == set(selection.SELECTORS)
     for summary in read_published(spark, f"{out}/selection", "summary").collect():
@@ -178,9 +262,10 @@ def test_every_selector_keeps_the_strong_feature(spark, events, out):
     assert sum(row.n for row in read_published(spark, f"{out}/selection", "balance").collect()) == 600
 
 
-def test_reduced_models_are_compared_with_the_full_ones(spark, events, out):
-    rows = comparison.compare_full_and_reduced(events, out, PLANTED, SHORT_FITS).collect()
-    assert [(row.m1_features, row.m2_features) for row in rows] == [(6, 5)] * 5
+def test_reduced_models_are_compared_with_the_full_ones(spark, events, out, timed_steps):
+    rows = comparison.compare_full_and_reduced(events, out, PLANTED, SHORT_FITS, test_share=0.1).collect()
+    assert [(row.n_test, row.m1_features, row.m2_features) for row in rows] == [(60, 6, 5)] * 5
+    assert_one_after_another(timed_steps, 10)
     assert all(row.auc_diff == row.m2_auc - row.m1_auc for row in rows)
     assert all(row.time_speedup == row.m1_time / row.m2_time for row in rows)
     assert "twin" not in load_model(spark, f"{out}/models", "random_forest.correlation").features
@@ -200,7 +285,9 @@ def test_command_line_trains_on_a_csv_file_and_looks_up_an_event(spark, tmp_path
     path = tmp_path / "events.csv"
     pd.DataFrame(planted_columns(300)).rename(columns={"event_id": "index", "event_type": " type"}).to_csv(path)
     common = ["--events", str(path), "--out", out, "--name", "first"]
-    main(["train", *common, "--features", "auto", "--learner", "decision_tree", "--params", '{"max_depth": 2}'])
+    options = ["--features", "auto", "--learner", "decision_tree", "--test-share", "0"]
+    main(["train", *common, *options, "--params", '{"max_depth": 2}'])
+    assert read_published(spark, f"{out}/models/first", "summary").first().n_train == 300
     assert load_model(spark, f"{out}/models", "first").features == PLANTED
     main(["score", *common, "--ids", "3000000070"])
     assert "|3000000070|" in capsys.readouterr().out
