@@ -101,6 +101,7 @@ def test_the_best_logged_trial_with_usable_parameters_becomes_the_default(spark,
     assert load_model(spark, f"{out}/models", "boosted_leafwise").nodes["depth"].max() == 2
 
 
+@pytest.mark.slow
 def test_default_learners_reach_their_held_out_auc(spark, small_dir, out, timed_steps):
     rows = {row.learner: row for row in training.baseline_model_comparison(spark, small_dir, out).collect()}
     assert_one_after_another(timed_steps, 5)

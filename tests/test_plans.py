@@ -10,11 +10,7 @@ from sigsift.operators.splits import split_events
 from sigsift.plans.preparation import labeled_events
 from sigsift.queries import evaluation, run_history, saved_models, splitting
 from sigsift.queries.inputs import collisions
-
-
-def plan_of(frame) -> str:
-    """The plan as it stands, which after an action is the one that ran."""
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+from tests.comparing import plan_of
 
 
 def columns_read(frame) -> set[str]:
