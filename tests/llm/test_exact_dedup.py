@@ -8,9 +8,8 @@ import pytest
 from sigsift.llm import exact_dedup, queries
 from sigsift.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates, misra_gries
 from tests.builders import frame
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 from tests.llm.documents import ODD_ROWS, from_texts
-from tests.test_plans import plan_of
 
 
 def plain_groups(rows):
