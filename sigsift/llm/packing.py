@@ -23,7 +23,7 @@ from sigsift.runtime import map_batches, stored
 
 MAX_QUEUES = 256
 # Larger slabs repeat more words, each of which is looked up once.
-ENCODING_SLAB_BYTES = 8 << 20
+ENCODING_SLAB_BYTES = 2 << 20
 ID_TYPE = np.dtype("<u4")
 
 
@@ -66,6 +66,8 @@ def _tokenize(definition: str, end_id: int, batches: Iterator[pa.RecordBatch]) -
             added = {"before": before + bounds[:-1], "doc_tokens": np.diff(bounds), "ids": binary_array(ids, bounds)}
             yield pa.record_batch(kept | added)
             before += bounds[-1]
+            # Arrow would otherwise hold on to the hash tables of every slab for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
 
 def _cut(

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from sigsift.llm.texts import binary_array, flat_bytes
 
-MAX_KNOWN_WORDS = 1 << 20
+MAX_KNOWN_WORDS = 1 << 19
 MAX_KNOWN_WORD_BYTES = 32
 WORDS_PER_CALL = 256
 
