@@ -46,16 +46,20 @@ def _identity(doc_id: str, text: str) -> Column:
     )
 
 
-def _classified(
-    docs: DataFrame, shingle: int, distance: int, seed: int, doc_id: str, text: str
-) -> tuple[DataFrame, DataFrame]:
-    """Every row's ``identity`` and ``fingerprint``; and each fingerprint's ``first`` identity and ``root``."""
+def _with_leaders(docs: DataFrame, shingle: int, distance: int, seed: int, doc_id: str, text: str) -> DataFrame:
+    """Every row's ``identity``, its ``fingerprint`` and its ``leader``, the smallest identity of its component."""
     hashed = text_measures(docs.sparkSession, text, partial(_fingerprints, shingle, seed), "fingerprint long")
     identity, row = _identity(doc_id, text).alias("identity"), F.monotonically_increasing_id().alias("row")
     rows = stored(docs.select(identity, hashed["fingerprint"].alias("fingerprint")).select("*", row))
-    distinct = stored(rows.groupBy("fingerprint").agg(F.min("identity").alias("first")))
-    roots = connected_components(hamming_links(distinct.select("fingerprint"), distance)).toDF("fingerprint", "root")
-    return rows, distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    distinct = stored(rows.groupBy("fingerprint").agg(F.min("identity").alias("leader"), F.count("*").alias("copies")))
+
+    # Most documents are alone and lead themselves, so only the others are looked up.
+    roots = connected_components(hamming_links(distinct.select("fingerprint"), distance))
+    members = roots.select(F.explode(F.array("node", "root")).alias("fingerprint"), "root").distinct()
+    linked, smallest = stored(members.join(distinct, "fingerprint")), F.min("leader").alias("leader")
+    near = join_lookup(linked.drop("leader"), linked.groupBy("root").agg(smallest), "root", "fingerprint").drop("root")
+    leaders = near.unionByName(distinct.where("copies > 1")).groupBy("fingerprint").agg(smallest)
+    return join_lookup(rows, leaders, "fingerprint", "row").withColumn("leader", F.coalesce("leader", "identity"))
 
 
 def find_near_duplicates(
@@ -71,11 +75,8 @@ def find_near_duplicates(
     component; it is null if all its ids are. Repeated rows and ids each get their row. Other columns are ignored, and
     an empty table gives no rows.
     """
-    rows, classes = _classified(docs, shingle, distance, seed, doc_id, text)
-    classes = stored(classes)
-    names = classes.groupBy("root").agg(F.min("first.doc_id").alias("component_id"))
-    named = join_lookup(classes, names, "root", "fingerprint").select("fingerprint", "component_id")
-    return join_lookup(rows, named, "fingerprint", "row").select("identity.doc_id", "fingerprint", "component_id")
+    led = _with_leaders(docs, shingle, distance, seed, doc_id, text)
+    return led.selectExpr("identity.doc_id", "fingerprint", "leader.doc_id AS component_id")
 
 
 def drop_near_duplicates(
@@ -85,9 +86,9 @@ def drop_near_duplicates(
 
     Of rows that tie on the id, a hash of the text decides; of repeated rows, one stays.
     """
-    _, classes = _classified(docs, shingle, distance, seed, doc_id, text)
+    led = _with_leaders(docs, shingle, distance, seed, doc_id, text)
     identity, winner, place = (unused_name(docs, name) for name in ("_identity", "_winner", "_place"))
-    winners = classes.groupBy("root").agg(F.min("first").alias(winner)).select(winner)
+    winners = led.select(F.col("leader").alias(winner)).distinct()
     # Repeats are dropped before and after the one shuffle of the texts, which the join then reuses.
     repeats = Window.partitionBy(identity).orderBy(column(text).isNull())
     single = docs.withColumn(identity, _identity(doc_id, text)).withColumn(place, F.row_number().over(repeats))
