@@ -89,8 +89,9 @@ def drop_near_duplicates(
     led = _with_leaders(docs, shingle, distance, seed, doc_id, text)
     identity, winner, place = (unused_name(docs, name) for name in ("_identity", "_winner", "_place"))
     winners = led.select(F.col("leader").alias(winner)).distinct()
-    # Repeats are dropped before and after the one shuffle of the texts, which the join then reuses.
+    # Repeats are dropped before and after the one shuffle of the texts. The join reuses it if the types are the same.
+    identified = docs.withColumn(identity, _identity(doc_id, text).cast(winners.schema[winner].dataType))
     repeats = Window.partitionBy(identity).orderBy(column(text).isNull())
-    single = docs.withColumn(identity, _identity(doc_id, text)).withColumn(place, F.row_number().over(repeats))
+    single = identified.withColumn(place, F.row_number().over(repeats))
     kept = single.where(F.col(place) == 1).join(winners, F.col(identity) == F.col(winner))
     return kept.drop(identity, winner, place)
