@@ -53,7 +53,8 @@ def _queued(docs: DataFrame, sources: list, doc_id: str, text: str, source: str,
         F.spark_partition_id().alias("origin"),
     )
     ordered = keyed.repartitionByRange("queue", "draw", "origin").sortWithinPartitions("queue", "draw")
-    return ordered.select("doc_id", "source", "queue", F.spark_partition_id().alias("part"), "text")
+    valid = F.make_valid_utf8(F.col("text").cast("string")).cast("binary")
+    return ordered.select("doc_id", "source", "queue", F.spark_partition_id().alias("part"), valid.alias("text"))
 
 
 def _tokenize(definition: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

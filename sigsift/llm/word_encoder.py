@@ -1,18 +1,20 @@
 """Token ids from a ``tokenizers`` file, asking the library only once for each distinct word."""
 
 import json
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from sigsift.llm.texts import binary_array, flat_bytes
 
 MAX_KNOWN_WORDS = 1 << 19
 MAX_KNOWN_WORD_BYTES = 32
-WORDS_PER_CALL = 256
+WORDS_PER_CALL = 64
 
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
@@ -39,10 +41,12 @@ def _may_span_words(token: dict) -> bool:
 
 
 def _splits_into_words(spec: dict) -> bool:
-    """Whether a tokenizer gives a text the same ids as it gives the stretches between ``word_starts``."""
-    splitter = spec["pre_tokenizer"] or {}
+    """Whether a tokenizer splits at all ``word_starts`` and spells out every byte in exactly one token."""
+    splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-    return bool(plain and not spec["normalizer"] and not any(map(_may_span_words, spec["added_tokens"])))
+    marks = spec["normalizer"] or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    complete = model.get("type") == "BPE" and model["vocab"].keys() >= set(ByteLevel.alphabet())
+    return bool(plain and complete and not marks and not any(map(_may_span_words, spec["added_tokens"])))
 
 
 class WordEncoder:
@@ -53,13 +57,18 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_into_words(json.loads(definition))
-        self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
+        vocabulary = self._tokenizer.get_vocab()
+        self.n_ids = max(vocabulary.values()) + 1
+        self._token_bytes = np.zeros(self.n_ids, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(token.content.encode())
         self.id_type = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of binary texts end to end, each text's followed by ``end_id``, and the bounds between texts."""
+        """The ids of valid UTF-8 texts end to end, each text's followed by ``end_id``, and the bounds between texts."""
         content, bounds = flat_bytes(texts)
         starts = np.append(word_starts(content) if self._by_word else np.zeros(len(content), bool), True)
         starts[bounds] = True
@@ -86,11 +95,13 @@ class WordEncoder:
         return ids.take(place[:-1])
 
     def _ask(self, words: pa.Array) -> pa.Array:
-        strings = [word.decode(errors="replace") for word in words.to_pylist()]
-        ids, counts = [], [[0]]
-        for start in range(0, len(strings), WORDS_PER_CALL):
-            batch = strings[start : start + WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(batch, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            counts.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(batch)))
-        return binary_array(np.fromiter(chain.from_iterable(ids), self.id_type), np.concatenate(counts).cumsum())
+        """Words that stay apart when written together go to the library as one text, which halves its time."""
+        content, bounds = flat_bytes(words)
+        joined = np.append(word_starts(content), False)[bounds] & (np.arange(len(bounds)) % WORDS_PER_CALL > 0)
+        texts = binary_array(content, bounds[~(joined & self._by_word)]).to_pylist()
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        answers = [encode([text.decode()])[0].ids for text in texts]
+        ids = np.fromiter(chain.from_iterable(answers), self.id_type)
+        if self._by_word:
+            return binary_array(ids, self._token_bytes[ids].cumsum().searchsorted(bounds, "right"))
+        return binary_array(ids, np.cumsum([0, *map(len, answers)]))

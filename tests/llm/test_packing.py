@@ -100,6 +100,12 @@ def test_odd_rows_come_back_from_their_pieces(odd_docs, no_docs, path, ids_of):
     assert pack_documents(no_docs, path).collect() == []
 
 
+def test_broken_utf8_is_packed_as_replacement_characters(spark, path, ids_of):
+    # The stray byte is made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'6120FF2062') AS text, 'web' AS source")
+    assert reassembled(pack_documents(docs, path).collect()) == {(1, ids_of("a \ufffd b")): 1}
+
+
 def test_windows_hold_the_weights_however_the_work_is_partitioned(spark, path, setting):
     rows = [(number, f"word {number} " * (number % 17), None, ["a", "b", None][number % 3]) for number in range(240)]
     options = {"window": 64, "weights": {"a": 5, None: 2, "b": 1}}
