@@ -1,29 +1,51 @@
 """Approximate nearest neighbours by cosine, from one HNSW graph per shard of the vectors.
 
 The index is an ordinary table with one row of flat arrays per shard, so it can be written, read and searched again.
-Shards are cut by a hash and have a bounded size, whatever the vectors look like. Queries travel in blocks, every block
-visits every shard, and the shards' best results are merged.
+Shards are cut by a hash and have a bounded size, whatever the vectors look like. Queries are broadcast in blocks of a
+bounded size and meet every shard where it is read, so the index is never shuffled. Each task merges the results of its
+own shards, and only those are merged across tasks.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sigsift.functions.arrays import column_values, expand, uniform
+from sigsift.functions.arrays import column_values, expand, list_matrix, uniform
 from sigsift.llm.hnsw import BATCH, Graph
 from sigsift.llm.texts import column
-from sigsift.runtime import broadcast_if_few, map_batches, ship_package, stored
+from sigsift.runtime import broadcast_if_few, map_batches, output_folder, ship_package, stored
 
-QUERIES_PER_BLOCK = 4096
+# A block of queries and their results holds about this many numbers, of eight bytes each.
+NUMBERS_PER_BLOCK = 1 << 22
 
 INDEX_SCHEMA = (
     "dimension int, shard long, degree int, ids array<long>, vectors array<double>, "
     "node_starts array<int>, layer_sizes array<int>, links array<int>"
 )
+HITS_SCHEMA = "query_id long, vec_id long, score double"
+
+
+class _Hits(NamedTuple):
+    query_id: np.ndarray
+    vec_id: np.ndarray
+    score: np.ndarray
+
+    @classmethod
+    def best_of(cls, parts: Iterable["_Hits"], k: int) -> "_Hits":
+        """Each query's ``k`` best distinct ids, with ties to the smaller id."""
+        query, found, score = map(np.concatenate, zip(*parts))
+        by_pair = np.lexsort((-score, found, query))
+        single = np.delete(by_pair, 1 + np.flatnonzero((np.diff(query[by_pair]) == 0) & (np.diff(found[by_pair]) == 0)))
+        ranked = single[np.lexsort((-score[single], query[single]))]
+        best = ranked[np.arange(len(ranked)) - query[ranked].searchsorted(query[ranked]) < k]
+        return cls(query[best], found[best], score[best])
 
 
 def _usable(frame: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -34,13 +56,6 @@ def _usable(frame: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return stored(valid.distinct().withColumns({"dimension": F.size("vector"), "draw": F.xxhash64("id", "vector")}))
 
 
-def _dealt(rows: DataFrame, name: str, rows_each: int) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of each dimension into groups of about ``rows_each``. Also gives the ``groups`` per dimension."""
-    counts = stored(rows.groupBy("dimension").agg(F.ceil(F.count("*") / rows_each).alias("groups")))
-    dealt = rows.join(broadcast_if_few(counts), "dimension").withColumn(name, F.pmod("draw", "groups"))
-    return dealt.drop("groups"), counts
-
-
 def _scaled(vectors: np.ndarray) -> np.ndarray:
     """Vectors scaled by powers of two, which keeps every digit and lets no square overflow."""
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
@@ -95,20 +110,24 @@ def build_index(
     """
     if degree < 2 or beam < degree:
         raise ValueError("degree must be at least 2, and beam at least degree")
-    rows, counts = _dealt(_usable(vectors, vec_id, vector), "shard", shard_rows)
-    n_shards = counts.agg(F.sum("groups")).first()[0] or 1
+    rows = _usable(vectors, vec_id, vector)
+    counts = stored(rows.groupBy("dimension").agg(F.ceil(F.count("*") / shard_rows).alias("shards")))
+    rows = rows.join(broadcast_if_few(counts), "dimension").withColumn("shard", F.pmod("draw", "shards")).drop("shards")
+    n_shards = counts.agg(F.sum("shards")).first()[0] or 1
     # A shard is few bytes and much work, so the number of tasks is set here and not left to adaptive execution.
     shards = rows.repartition(4 * n_shards, "dimension", "shard").groupBy("dimension", "shard")
     ship_package(vectors.sparkSession)
     return stored(shards.applyInArrow(lambda shard: _build_shard(degree, beam, seed, shard), INDEX_SCHEMA))
 
 
-def _search_shard(visit: dict[str, np.ndarray], degree: int, k: int, beam: int | None) -> Iterator[pa.RecordBatch]:
+def _search_shard(
+    shard: dict[str, np.ndarray], degree: int, query_ids: np.ndarray, queries: np.ndarray, k: int, beam: int | None
+) -> Iterator[_Hits]:
     """Each query's ``k`` best rows in one shard, scored exactly. Without a beam, all nodes are compared."""
-    ids, node_starts, query_ids = visit["ids"], visit["node_starts"], visit["query_ids"]
-    vectors, queries = visit["vectors"].reshape(len(ids), -1), visit["queries"].reshape(len(query_ids), -1)
+    ids, node_starts = shard["ids"], shard["node_starts"]
+    vectors = shard["vectors"].reshape(len(ids), -1)
     directions = _unit(vectors[node_starts[:-1]])
-    graph = Graph(directions, visit["layer_sizes"], degree, visit["links"])
+    graph = Graph(directions, shard["layer_sizes"], degree, shard["links"])
     # The graph ranks in single precision, so more nodes than needed are scored again.
     shortlist = 4 * (k + 1)
     for start in range(0, len(queries), BATCH):
@@ -120,17 +139,36 @@ def _search_shard(visit: dict[str, np.ndarray], degree: int, k: int, beam: int |
         hit, member = expand(np.minimum(np.diff(node_starts)[node], k + 1))
         query, row = start + lane[hit], node_starts[node[hit]] + member
         query, row = query[ids[row] != query_ids[query]], row[ids[row] != query_ids[query]]
-        score = _cosines(queries[query], vectors[row])
-        order = np.lexsort((ids[row], -score, query))
-        best = order[np.arange(len(query)) - query.searchsorted(query) < k]
-        yield pa.record_batch({"query_id": query_ids[query[best]], "vec_id": ids[row[best]], "score": score[best]})
+        yield _Hits.best_of([_Hits(query_ids[query], ids[row], _cosines(queries[query], vectors[row]))], k)
 
 
-def _search_visits(k: int, beam: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_shards(
+    block: Broadcast, k: int, beam: int | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The ``k`` best rows for each of a block of queries, among all the shards that one task reads."""
+    best = []
     for batch in batches:
         arrays = [field.name for field in batch.schema if pa.types.is_list(field.type)]
-        for row, degree in enumerate(batch["degree"].to_pylist()):
-            yield from _search_shard({name: batch[name][row].values.to_numpy() for name in arrays}, degree, k, beam)
+        for row, dimension in enumerate(batch["dimension"].to_pylist()):
+            if dimension in block.value:
+                shard = {name: batch[name][row].values.to_numpy() for name in arrays}
+                hits = _search_shard(shard, batch["degree"][row].as_py(), *block.value[dimension], k, beam)
+                best = [_Hits.best_of([*best, *hits], k)]
+    yield from (pa.record_batch(hits._asdict()) for hits in best)
+
+
+def _by_dimension(queries: pa.Table) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
+    """For each length of vector, the ids of its queries and their vectors as a matrix."""
+    dimensions = column_values(queries, "dimension")
+    for dimension in np.unique(dimensions).tolist():
+        own = queries.filter(dimensions == dimension)
+        yield dimension, (column_values(own, "id"), list_matrix(own["vector"].combine_chunks(), dimension))
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    scores = hits.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return scores.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def search_index(
@@ -149,19 +187,17 @@ def search_index(
     A query never finds its own id, and only vectors of its own length. Queries that ``build_index`` would leave out
     get no rows. Rows that share an id, among the queries or in the index, count as one with their best score.
     """
-    rows, n_blocks = _dealt(_usable(queries, vec_id, vector), "block", QUERIES_PER_BLOCK)
-    members = rows.groupBy("dimension", "block").agg(F.collect_list(F.struct("id", "vector")).alias("members"))
-    blocks = members.selectExpr("dimension", "block", "members.id AS query_ids", "flatten(members.vector) AS queries")
-    visits = index.select("dimension", "shard").join(n_blocks, "dimension")
-    visits = broadcast_if_few(visits.selectExpr("dimension", "shard", "explode(sequence(0, groups - 1)) AS block"))
-    # Both sides have few rows but many bytes, so neither may be broadcast.
-    shards = index.join(visits, ["dimension", "shard"]).hint("merge")
-    paired = shards.join(blocks.join(visits, ["dimension", "block"]), ["dimension", "shard", "block"])
-    found = map_batches(paired, partial(_search_visits, k, beam), "query_id long, vec_id long, score double")
-
-    scores = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return scores.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    spark, rows = index.sparkSession, _usable(queries, vec_id, vector)
+    n_numbers = rows.agg(F.sum(F.col("dimension") + k * len(_Hits._fields))).first()[0] or 1
+    folder, n_blocks = output_folder(spark), math.ceil(n_numbers / NUMBERS_PER_BLOCK)
+    for number in range(n_blocks):
+        members = rows.where(F.pmod("draw", F.lit(n_blocks)) == number).toArrow()
+        block = spark.sparkContext.broadcast(dict(_by_dimension(members)))
+        hits = map_batches(index, partial(_search_shards, block, k, beam), HITS_SCHEMA)
+        _ranked(hits, k).write.parquet(folder, mode="append")
+        block.destroy()
+    # Queries that share an id may lie in different blocks.
+    return _ranked(spark.read.schema(HITS_SCHEMA).parquet(folder), k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float | None:

@@ -42,7 +42,7 @@ def test_the_graph_has_layers_of_valid_links_and_finds_the_nearest():
 
 
 def test_shards_and_blocks_merge_to_high_recall_despite_a_mass_of_copies(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 100)
+    monkeypatch.setattr(neighbours, "NUMBERS_PER_BLOCK", 5000)
     random, ids = np.random.default_rng(1), np.arange(6000)
     vectors = random.normal(size=(6000, 32)) * random.uniform(0.1, 9, (6000, 1))
     vectors[::3], vectors[1::9] = vectors[0], vectors[1] + 0.1 * random.normal(size=(667, 32))
@@ -58,6 +58,20 @@ def test_shards_and_blocks_merge_to_high_recall_despite_a_mass_of_copies(spark,
     assert [row.vec_id for row in sorted(rows) if row.query_id == 0] == [3, 6, 9, 12, 15]
 
 
+def test_a_task_merges_its_shards_and_counts_a_shared_id_once(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "NUMBERS_PER_BLOCK", 150)
+    vectors = np.random.default_rng(2).normal(size=(40, 3, 8))
+    table = embeddings(spark, [(vec_id, vector) for vec_id, own in enumerate(vectors.tolist()) for vector in own])
+    found = search_index(build_index(table, shard_rows=30).coalesce(1), table.where("vec_id < 4"))
+    units = vectors / np.linalg.norm(vectors, axis=2, keepdims=True)
+    best = np.einsum("aid,bjd->abij", units[:4], units).max(axis=(2, 3))
+    assert sorted(found.collect()) == [
+        (query, rank, vec_id, pytest.approx(best[query, vec_id]))
+        for query in range(4)
+        for rank, vec_id in enumerate(np.argsort(-best[query])[1:6], 1)
+    ]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 1e300]), (3, [0.0, -1e-300]), (4, [0.0, 2.0]), (5, [1.0])]
     unusable = [(None, [1.0, 0.0]), *enumerate([None, [], [0.0, -0.0], [None, 1.0], [NAN, 1.0], [-INF, 1.0]], 10)]
@@ -66,6 +80,7 @@ def test_odd_rows_and_an_empty_table(spark):
     assert [row.query_id for row in rows] == sorted([1, 2, 3, 4] * 3)
     assert rows[:3] == [(1, 1, 2, pytest.approx(0.5**0.5)), (1, 2, 3, 0), (1, 3, 4, 0)]
     assert search_index(build_index(embeddings(spark, [])), table).collect() == []
+    assert search_index(build_index(table), embeddings(spark, [])).collect() == []
 
 
 def test_query_reaches_its_recall_with_exact_scores(spark, small_dir):
