@@ -42,14 +42,22 @@ def size_and_quality(spark: SparkSession, text: str = "text") -> Column:
     return text_measures(spark, text, _size_and_quality, "size long, quality double")
 
 
+def _numbered(ordered: DataFrame, group: Column, name: str) -> DataFrame:
+    """Number each group's rows from 0 without gathering them. Within a partition they must lie together."""
+    run, shift = (unused_name(ordered, wish) for wish in ("_run", "_shift"))
+    group_in_part = F.struct(group.alias("group"), F.spark_partition_id().alias("part"))
+    rows = stored(ordered.withColumns({run: group_in_part, name: F.monotonically_increasing_id()}))
+    runs = rows.groupBy(run).agg(F.count("*").alias("rows"), F.min(name).alias("first"))
+    earlier = sum_before("rows", Window.partitionBy(F.col(run)["group"]).orderBy(F.col(run)["part"]))
+    shifts = runs.select(run, (earlier - F.col("first")).alias(shift))
+    return rows.join(shifts, run).withColumn(name, F.col(name) + F.col(shift)).drop(run, shift)
+
+
 def cycled_weights(docs: DataFrame, cycle: Sequence[float], source: str = "source") -> DataFrame:
     """Rows of ``source`` and ``weight``: the cycle, repeated over the sources in code point order with null last."""
     ordered = docs.select(column(source).alias("source")).distinct().orderBy(F.asc_nulls_last("source"))
-    numbered = stored(ordered.withColumns({"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
-    parts = numbered.groupBy("part").agg(F.count("*").alias("sources"), F.min("row").alias("first"))
-    shifts = parts.select("part", (sum_before("sources", Window.orderBy("part")) - F.col("first")).alias("shift"))
-    weight = F.array(*(F.lit(float(value)) for value in cycle))[(F.col("row") + F.col("shift")) % len(cycle)]
-    return numbered.join(shifts, "part").select("source", weight.alias("weight"))
+    weight = F.array(*(F.lit(float(value)) for value in cycle))[F.col("place") % len(cycle)]
+    return _numbered(ordered, F.lit(0), "place").select("source", weight.alias("weight"))
 
 
 def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
@@ -69,12 +77,12 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataF
 
 
 def _crossings(keyed: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Per source, the ``cell`` of keys in which the sizes pass the budget, its ``size`` and the ``room`` before it."""
+    """Per source, the ``cell`` of keys that passes the budget, its ``size`` and ``rows``, and the ``room`` left."""
     cells = [*(F.floor(F.col("key") * ranges).cast("double") for ranges in RANGES_PER_OCTAVE), F.col("key")]
-    crossings, searched = budgets, F.lit(True)
+    crossings, searched, totals = budgets, F.lit(True), (F.sum("size").alias("size"), F.count("*").alias("rows"))
     for cell in cells:
-        inside = keyed.join(broadcast_if_few(crossings.drop("size")), "group").where(searched)
-        sizes = inside.groupBy("group", "room", cell.alias("cell")).agg(F.sum("size").alias("size"))
+        inside = keyed.join(broadcast_if_few(crossings.drop("size", "rows")), "group").where(searched)
+        sizes = inside.groupBy("group", "room", cell.alias("cell")).agg(*totals)
         room = F.col("room") - sum_before("size", Window.partitionBy("group").orderBy("cell"))
         crossings = stored(sizes.withColumn("room", room).where("room >= 0 AND room < size"))
         searched = cell == F.col("cell")
@@ -96,8 +104,8 @@ def _planned(
     seed: int = 42,
     doc_id: str = "doc_id",
     source: str = "source",
-) -> tuple[DataFrame, str, Column]:
-    """The documents with their source's plan in a struct column, that column's name, and their number of copies."""
+) -> tuple[DataFrame, str]:
+    """The documents with a struct of their source's plan and their own ``copies``, and that struct's name."""
     if not isinstance(weights, DataFrame):
         pairs = ((name, float(weight)) for name, weight in weights.items())
         weights = small_frame(docs.sparkSession, pairs, "source string, weight double")
@@ -116,12 +124,19 @@ def _planned(
     sources = sources.withColumn("epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
     budgets = sources.selectExpr("`group`", "target - epochs * source_size AS room").where("room > 0")
 
-    name = unused_name(docs, "_plan")
+    name, place = (unused_name(docs, wish) for wish in ("_plan", "_place"))
     plans = stored(sources.join(_crossings(keyed, budgets), "group", "left")).select(F.struct("*").alias(name))
     plan = F.col(name)
-    sampled = F.when(2 * plan["room"] >= plan["size"], key <= plan["cell"]).otherwise(key < plan["cell"])
+    planned = docs.join(broadcast_if_few(plans), group == plan["group"]).withColumn(place, F.lit(0))
+    if not plans.where(plan["rows"] > 1).isEmpty():
+        # Repeated rows share their key. Where a budget ends among them, they are counted off.
+        tied = (plan["rows"] > 1) & key.eqNullSafe(plan["cell"])
+        counted = _numbered(planned.where(tied).sortWithinPartitions(group), group, place)
+        planned = planned.where(~tied).unionByName(counted)
+    fits = plan["room"] >= (F.col(place) + 0.5) * plan["size"] / plan["rows"]
+    sampled = F.when(fits, key <= plan["cell"]).otherwise(key < plan["cell"])
     copies = plan["epochs"] + F.coalesce(sampled.cast("long"), F.lit(0))
-    return docs.join(broadcast_if_few(plans), group == plan["group"]), name, copies
+    return planned.withColumn(name, plan.withField("copies", copies)).drop(place), name
 
 
 def plan_mixture(docs: DataFrame, weights: Mapping | DataFrame, **options) -> DataFrame:
@@ -136,20 +151,19 @@ def plan_mixture(docs: DataFrame, weights: Mapping | DataFrame, **options) -> Da
     - ``seed``, and the names of the columns ``doc_id`` and ``source``.
 
     Documents are taken whole, so a source misses its target by at most half a document. Keys are hashes of the seed,
-    the id and the size, so reruns agree however the table is partitioned, and rows that tie in source, id, size and
-    quality are taken together.
+    the id and the size, so reruns agree however the table is partitioned. Rows that tie in source, id, size and
+    quality stand in for each other: the mix takes as many of them as it has room for.
 
     A null source is a source, and a source without a positive weight gives nothing. A null or negative size counts as
     0, and a quality that is null, NaN or not positive as ``MIN_QUALITY``. Every row is kept, whatever its id, and an
     empty table stays empty. Columns named like the new ones are replaced; all others pass through.
     """
-    planned, plan, copies = _planned(docs, weights, **options)
-    added = {"source_size": F.col(plan)["source_size"], "target": F.col(plan)["target"], "copies": copies}
-    return planned.withColumns(added).drop(plan)
+    planned, plan = _planned(docs, weights, **options)
+    return planned.withColumns({name: F.col(plan)[name] for name in ("source_size", "target", "copies")}).drop(plan)
 
 
 def mix_sources(docs: DataFrame, weights: Mapping | DataFrame, **options) -> DataFrame:
     """The mix itself: every row as often as ``plan_mixture`` takes it, with exactly the columns it came with."""
-    planned, plan, copies = _planned(docs, weights, **options)
-    copy = unused_name(planned, "_copy")
+    planned, plan = _planned(docs, weights, **options)
+    copy, copies = unused_name(planned, "_copy"), F.col(plan)["copies"]
     return planned.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).drop(plan, copy)

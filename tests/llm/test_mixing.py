@@ -12,7 +12,7 @@ from sigsift.llm.mixing import cycled_weights, mix_sources, plan_mixture, size_a
 from sigsift.llm.texts import hash_share
 from tests.builders import INF, NAN, frame
 from tests.comparing import assert_matches_sql
-from tests.llm.documents import assert_passes_through
+from tests.llm.documents import assert_passes_through, documents, with_clashes
 
 
 def plain_targets(sizes, weights):
@@ -58,6 +58,16 @@ def test_epochs_come_first_and_then_the_lowest_keys(spark, monkeypatch, ranges):
     assert taken[1.0] > 4 * taken[0.1] > 0
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_budget_that_ends_among_repeated_rows_takes_as_many_as_fit(spark, partitions):
+    rows = [(1, "three more words", "en", "hot"), (None, "two words", "en", None)] * 300 + [(2, "one", "en", "tiny")]
+    docs = with_clashes(documents(spark, rows)).repartition(partitions)
+    mixed = mix_sources(docs, {"hot": 1, None: 2, "tiny": 1}, size=size_and_quality(spark)["size"])
+    assert mixed.columns == docs.columns
+    # Of 1,501 words the tiny source can give 3. That leaves targets of 499 1/3 and 998 2/3.
+    assert Counter(row.source for row in mixed.collect()) == {"hot": 166, None: 499, "tiny": 3}
+
+
 def test_weights_cycle_in_code_point_order_with_null_last(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     names = [*sorted(["", "B", "a", "é", "\uffff", "😀", *(f"src{number}" for number in range(30))]), None]
