@@ -2,18 +2,26 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that
 the stage before it kept. All but the last return the columns that they were given.
+
+``python corpus_pipeline.py DATA OUT`` builds a corpus, and resumes a build that was stopped.
 """
 
+import argparse
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sigsift.llm import queries
 from sigsift.llm.exact_dedup import drop_exact_duplicates
 from sigsift.llm.mixing import cycled_weights, mix_sources, size_and_quality
-from sigsift.llm.packing import pack_documents
+from sigsift.llm.packing import assemble_sequences, pack_documents
 from sigsift.llm.quality import drop_low_quality
 from sigsift.llm.simhash import drop_near_duplicates
 from sigsift.llm.texts import tokenizer_file
-from sigsift.runtime import stored
+from sigsift.runtime import build_session, stored
+from sigsift.sources import files
 from sigsift.sources.tables import read_table
 
 
@@ -60,3 +68,56 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in earlier:
         docs = stored(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def _stage_inputs(inputs: Mapping[str, DataFrame]) -> DataFrame:
+    """How many documents of each source went into each stage. No text is read for this."""
+    labeled = (
+        docs.select(F.lit(number).alias("stage_no"), F.lit(name).alias("stage"), "source")
+        for number, (name, docs) in enumerate(inputs.items(), 1)
+    )
+    return reduce(DataFrame.union, labeled).groupBy("stage_no", "stage", "source").agg(F.count("*").alias("n_docs"))
+
+
+def _claim(spark: SparkSession, sf_dir: str, out: str) -> None:
+    """Tie a build's folder to its input, so that it is never resumed with the stages of another corpus."""
+    marker, source = f"{out}/_INPUT", files.qualified(spark, sf_dir)
+    if not files.exists(spark, marker):
+        files.write_bytes(spark, marker, source.encode())
+    elif (earlier := files.read_text(spark, marker)) != source:
+        raise ValueError(f"{out} holds a build of {earlier}")
+
+
+def build(spark: SparkSession, sf_dir: str, out: str) -> DataFrame:
+    """Publish in ``out`` each stage's result, the padded ``sequences``, and the ``report`` that is also returned.
+
+    The report has the number of documents that went into each stage, by source. Called again with the same ``out``,
+    the build skips all that is complete, so a stopped application loses one stage at most. Changed input tables
+    therefore need a new ``out``; another input folder raises ``ValueError``.
+    """
+
+    def once(name: str, make: Callable[..., DataFrame], *arguments) -> DataFrame:
+        if not files.find_published(spark, f"{out}/{name}"):
+            files.publish_table(make(*arguments), f"{out}/{name}")
+        return files.read_published(spark, f"{out}/{name}")
+
+    table, inputs = read_table(spark, sf_dir, "documents"), {}
+    _claim(spark, sf_dir, out)
+    for name, stage in STAGES:
+        inputs[name] = table
+        table = once(name, stage, spark, table, sf_dir)
+    once("sequences", assemble_sequences, table, queries.SEQUENCE_TOKENS)
+    return once("report", _stage_inputs, inputs)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="folder for the results; a stopped build resumes there")
+    args = parser.parse_args(arguments)
+    report = build(SparkSession.getActiveSession() or build_session(), args.data, args.out)
+    report.groupBy("stage_no", "stage").agg(F.sum("n_docs").alias("documents_in")).orderBy("stage_no").show()
+
+
+if __name__ == "__main__":
+    main()
