@@ -12,6 +12,7 @@ import corpus_pipeline
 from sigsift.llm import queries
 from sigsift.llm.texts import tokenizer_file
 from sigsift.runtime import stored
+from sigsift.sources import files
 from tests.llm.documents import read_rows
 from tests.llm.test_packing import assert_gapless, reassembled
 from tests.llm.test_simhash import plain_fingerprint
@@ -47,6 +48,33 @@ def test_documents_become_packed_sequences(spark, small_dir, tmp_path, monkeypat
     assert_gapless(pieces, 1024)
 
 
+def test_a_stopped_build_resumes_after_its_last_complete_stage(spark, tiny_dir, small_dir, out, monkeypatch):
+    def failing(spark, docs, sf_dir):
+        return docs.where("raise_error(concat('stopped at ', doc_id)) IS NULL")
+
+    stages = corpus_pipeline.STAGES
+    stopped = [(name, failing) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopped[2:])
+    with pytest.raises(Exception, match="stopped at"):
+        corpus_pipeline.build(spark, tiny_dir, out)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopped[:2] + stages[2:])
+    corpus_pipeline.main([tiny_dir, out])
+    monkeypatch.undo()
+
+    pieces = files.read_published(spark, f"{out}/packing").collect()
+    assert Counter(pieces) == Counter(corpus_pipeline.run(spark, tiny_dir).collect())
+    sequences = sorted(files.read_published(spark, f"{out}/sequences").collect())
+    in_order = b"".join(row.ids for row in sorted(pieces, key=lambda row: (row.sequence_id, row.offset)))
+    assert b"".join(row.ids for row in sequences) == in_order.ljust(len(sequences) * 1024 * 4, b"\0")
+
+    report = corpus_pipeline.build(spark, tiny_dir, out).collect()
+    inputs = {"quality": read_rows(tiny_dir), "packing": files.read_published(spark, f"{out}/mixing").collect()}
+    for stage, docs in inputs.items():
+        assert {row.source: row.n_docs for row in report if row.stage == stage} == Counter(d["source"] for d in docs)
+    with pytest.raises(ValueError, match="holds a build of"):
+        corpus_pipeline.build(spark, small_dir, out)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, odd_docs, no_docs, tiny_dir, name, stage):
     result = stage(spark, odd_docs, tiny_dir)
