@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from sigsift.functions.arrays import column_values, feature_matrix
 from sigsift.functions.features import keep_columns
-from sigsift.runtime import map_batches
+from sigsift.runtime import map_batches, shuffle_width
 
 # The first cells: four to each doubling, on both sides of zero.
 _MAGNITUDES = 2.0 ** np.arange(-64, 64, 0.25)
 _FIRST_CUTS = np.concatenate([-_MAGNITUDES[::-1], [0], _MAGNITUDES])
 _PIECES_PER_CELL = 256
 _MAX_SCANS = 5
+# A task sends thousands of cells per feature however few events it read, so a scan runs in at most this many waves.
+_MAX_WAVES = 4
 
 
 def _count_cells(events: DataFrame, cuts: Mapping[str, np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -41,7 +43,8 @@ def _count_cells(events: DataFrame, cuts: Mapping[str, np.ndarray]) -> Iterator[
 
     names = ["position", "cell", "n", "low", "high"]
     schema = "position long, cell long, n double, low double, high double"
-    cells = map_batches(keep_columns(events, *cuts), count, schema).groupBy("position", "cell")
+    scanned = keep_columns(events, *cuts).coalesce(_MAX_WAVES * shuffle_width(events.sparkSession))
+    cells = map_batches(scanned, count, schema).groupBy("position", "cell")
     merged = cells.agg(F.sum("n"), F.min("low"), F.max("high")).toDF(*names).toArrow().sort_by("cell")
     position, _, *sums = (column_values(merged, name) for name in names)
     return (tuple(own[position == number] for own in sums) for number in range(len(cuts)))

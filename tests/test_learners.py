@@ -10,9 +10,10 @@ from pyspark import RDD
 
 from sigsift.operators.scoring import score_with
 from sigsift.operators.splits import label_events
+from sigsift.runtime import shuffle_width
 from sigsift.schema import BOOSTED_LEARNERS
 from sigsift.sources.models import StoredParts, load_model, save_model
-from sigsift.trees import boosting, forest, growth, nodes, validation
+from sigsift.trees import binning, boosting, forest, growth, nodes, validation
 from sigsift.trees import training_table as tables
 from sigsift.trees.binning import bin_edges
 from sigsift.trees.boosting import boost
@@ -314,6 +315,14 @@ def test_bin_edges_come_from_all_values_in_any_layout(spark):
     assert len(edges["mostly_zero"]) > 25 and edges["mostly_zero"][-1] == np.unique(columns["mostly_zero"])[-2]
 
 
+def test_the_cell_counts_that_are_shuffled_do_not_grow_with_the_splits(spark):
+    width = shuffle_width(spark)
+    whole, split = (spark.range(0, 20_000, 1, parts).selectExpr("sqrt(id) AS x") for parts in (1, 50 * width))
+    with mock.patch.object(binning, "map_batches", side_effect=binning.map_batches) as counting:
+        assert np.array_equal(bin_edges(split, {"x": 30}), bin_edges(whole, {"x": 30}))
+    assert max(call.args[0].rdd.getNumPartitions() for call in counting.call_args_list) == 4 * width
+
+
 def test_a_flag_set_in_a_hundred_of_two_million_events_can_be_split_on(spark):
     labeled = spark.range(2_000_000).selectExpr("id AS event_id", "int(id % 20000 = 7) AS is_signal")
     model = fit_model(labeled.selectExpr("*", "is_signal AS flag"), settings("decision_tree"), ["flag"])
