@@ -1,8 +1,9 @@
 """Packing documents into full training sequences that each hold the same mixture of sources.
 
 Every source is a queue of tokens, and deficit round-robin deals the queues out over the sequences. The texts are
-shuffled once, into ranges of the queues, so a large source spreads over many tasks. They are tokenized there, and each
-task then works out on its own where its tokens go.
+shuffled into ranges of the queues, so a large source spreads over many tasks, and are tokenized there. Each queue's
+total, weight and deficit stay in a table that is joined to the documents, so there may be any number of sources. The
+ids then meet by band of rounds, where a task sees the turns of all queues and lays them end to end.
 """
 
 from collections.abc import Iterator, Mapping
@@ -11,17 +12,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigsift.functions.arrays import column_values
-from sigsift.llm.round_robin import RoundRobin
-from sigsift.llm.texts import binary_array, column, flat_bytes, slabs, text_bytes
+from sigsift.llm.round_robin import Queues, RoundRobin
+from sigsift.llm.texts import binary_array, column, flat_bytes, hash_share, slabs, text_bytes
 from sigsift.llm.word_encoder import WordEncoder
-from sigsift.runtime import map_batches, stored
+from sigsift.operators.ordered import RANGE, running_sums, sum_before
+from sigsift.runtime import broadcast_if_few, map_batches, small_frame, stored
 
-MAX_QUEUES = 256
+# A task lays out about this many tokens at a time. The result is the same for any number.
+BAND_TOKENS = 1 << 18
+BANDS_PER_RANGE = 1 << 12
 # Larger slabs repeat more words, each of which is looked up once.
 ENCODING_SLAB_BYTES = 2 << 20
 ID_TYPE = np.dtype("<u4")
@@ -33,28 +36,19 @@ def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def _largest_sources(docs: DataFrame, source: str, limit: int) -> list:
-    counts = docs.select(column(source).alias("source")).groupBy("source").count()
-    return [row.source for row in counts.orderBy(F.desc("count"), "source").limit(limit).collect()]
-
-
-def _queued(docs: DataFrame, sources: list, doc_id: str, text: str, source: str, seed: int) -> DataFrame:
-    """The documents sorted by queue and a seeded hash, with the ``part`` of that order which each task holds."""
-    queue = F.coalesce(
-        *(F.when(column(source).eqNullSafe(name), number) for number, name in enumerate(sources)), F.lit(len(sources))
-    )
+def _queued(docs: DataFrame, doc_id: str, text: str, source: str, seed: int) -> DataFrame:
+    """The documents sorted by source and a seeded hash, with the ``part`` of that order which each task holds."""
     keyed = docs.select(
         column(doc_id).cast("long").alias("doc_id"),
         column(source).cast("string").alias("source"),
         text_bytes(text).alias("text"),
-        queue.alias("queue"),
         F.xxhash64(F.lit(seed), column(doc_id), column(source), text_bytes(text)).alias("draw"),
         # Rows that are alike in everything may go in any order, so their origin can spread them over tasks.
         F.spark_partition_id().alias("origin"),
     )
-    ordered = keyed.repartitionByRange("queue", "draw", "origin").sortWithinPartitions("queue", "draw")
+    ordered = keyed.repartitionByRange("source", "draw", "origin").sortWithinPartitions("source", "draw")
     valid = F.make_valid_utf8(F.col("text").cast("string")).cast("binary")
-    return ordered.select("doc_id", "source", "queue", F.spark_partition_id().alias("part"), valid.alias("text"))
+    return ordered.select("doc_id", "source", F.spark_partition_id().alias("part"), valid.alias("text"))
 
 
 def _tokenize(definition: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +57,7 @@ def _tokenize(definition: str, end_id: int, batches: Iterator[pa.RecordBatch]) -
     for batch in batches:
         for slab in slabs(batch["text"], ENCODING_SLAB_BYTES):
             ids, bounds = _encoder(definition).encode(batch["text"][slab], end_id)
-            kept = {name: batch[name][slab] for name in ("doc_id", "source", "queue", "part")}
+            kept = {name: batch[name][slab] for name in ("doc_id", "source", "part")}
             added = {"before": before + bounds[:-1], "doc_tokens": np.diff(bounds), "ids": binary_array(ids, bounds)}
             yield pa.record_batch(kept | added)
             before += bounds[-1]
@@ -71,27 +65,79 @@ def _tokenize(definition: str, end_id: int, batches: Iterator[pa.RecordBatch]) -
             pa.default_memory_pool().release_unused()
 
 
-def _cut(
-    plan: RoundRobin, part_starts: np.ndarray, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
+def _queue_parts(tokenized: DataFrame, weights: Mapping[str | None, float], packet: int, seed: int) -> DataFrame:
+    """One row per source and part: its ``tokens``, their ``place`` in the queue, and what holds for the whole queue."""
+    parts = tokenized.groupBy("source", "part").agg(F.sum("doc_tokens").alias("tokens"), F.min("before").alias("first"))
+    queue = Window.partitionBy("source")
+    parts = parts.select(
+        "*",
+        sum_before("tokens", queue.orderBy("part")).alias("place"),
+        F.sum("tokens").over(queue).alias("total"),
+        # Light queues that started level would all send in the same round, and crowd the others out of its windows.
+        (hash_share(F.xxhash64(F.lit(seed), "source")) * packet).alias("deficit"),
+    )
+    rows = [(name if name is None else str(name), float(weight)) for name, weight in weights.items()]
+    given = small_frame(tokenized.sparkSession, rows, "name string, weight double")
+    return stored(parts.join(given, F.col("source").eqNullSafe(F.col("name")), "left"))
+
+
+def _weigh(parts: DataFrame, spare: float, window: int, packet: int) -> tuple[DataFrame, RoundRobin]:
+    """Share the ``spare`` weight among the queues without one, by their tokens. Fetches one row per given weight."""
+    sums = parts.groupBy("name", "weight").agg(F.sum("tokens").alias("tokens")).collect()
+    rest = sum(row.tokens for row in sums if row.weight is None)
+    groups = sorted((row.tokens, row.weight or spare) for row in sums)
+    plan = RoundRobin([total for total, _ in groups], [weight for _, weight in groups], window, packet)
+    return parts.withColumn("weight", F.coalesce("weight", F.col("total") / max(rest, 1) * spare)).drop("name"), plan
+
+
+def _queues(rows: pa.RecordBatch | pa.Table) -> Queues:
+    return Queues(*(column_values(rows, name) for name in Queues._fields))
+
+
+def _band_sizes(plan: RoundRobin, rounds: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        queues, places, tokens = _queues(batch), column_values(batch, "place"), column_values(batch, "tokens")
+        for run in np.split(np.arange(len(tokens)), np.flatnonzero(np.diff(tokens.cumsum() // BAND_TOKENS)) + 1):
+            _, _, length, band = plan.split(queues.take(run), places[run], tokens[run], rounds)
+            yield pa.record_batch({"band": band, "tokens": length})
+
+
+def _band_starts(parts: DataFrame, plan: RoundRobin, rounds: int) -> DataFrame:
+    """How many tokens all queues together have sent before each band."""
+    sizes = map_batches(parts, partial(_band_sizes, plan, rounds), "band long, tokens long")
+    sizes = sizes.groupBy("band").agg(F.sum("tokens").alias("tokens"))
+    ranged = stored(sizes.withColumn(RANGE, F.floor(F.col("band") / BANDS_PER_RANGE)))
+    summed = running_sums(ranged, [], "band", {"sent": "tokens"})
+    return stored(summed.selectExpr("band", "sent - tokens AS band_start"))
+
+
+def _into_bands(
+    plan: RoundRobin, rounds: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    queue_starts = np.cumsum(plan.totals) - plan.totals
+    kept = ("doc_id", "source", "doc_tokens", "queue_start", *Queues._fields)
     for rows in (batch[slab] for batch in batches for slab in slabs(batch["ids"])):
-        for queue in rows["queue"].unique().to_pylist():
-            own = rows.filter(pc.equal(rows["queue"], queue))
-            starts = part_starts[column_values(own, "part")] + column_values(own, "before") - queue_starts[queue]
-            pieces = plan.cut(queue, starts, column_values(own, "doc_tokens"))
-            ids = flat_bytes(own["ids"])[0].view(id_type).astype(ID_TYPE)
-            yield pa.record_batch(
-                {name: own[name].take(pieces.document) for name in ("doc_id", "source", "doc_tokens")}
-                | {
-                    "queue_start": starts[pieces.document],
-                    "start": pieces.start,
-                    "length": pieces.length,
-                    "sequence_id": pieces.position // plan.window,
-                    "offset": pieces.position % plan.window,
-                    "ids": binary_array(ids, np.append(0, pieces.length.cumsum())),
-                }
-            )
+        starts, sizes = column_values(rows, "queue_start"), column_values(rows, "doc_tokens")
+        document, start, length, band = plan.split(_queues(rows), starts, sizes, rounds)
+        ids = binary_array(flat_bytes(rows["ids"])[0].view(id_type), np.append(0, length.cumsum()))
+        added = {"start": start, "band": band, "ids": ids}
+        yield pa.record_batch({name: rows[name].take(document) for name in kept} | added)
+
+
+def _cut(plan: RoundRobin, id_type: np.dtype, band: pa.Table) -> pa.Table:
+    band = band.sort_by([("source", "ascending"), ("queue_start", "ascending")])
+    content, bounds = flat_bytes(band["ids"].combine_chunks())
+    start, sizes = column_values(band, "start"), np.diff(bounds) // np.dtype(id_type).itemsize
+    pieces = plan.cut(_queues(band), column_values(band, "queue_start") + start, sizes, band["band_start"][0].as_py())
+    return pa.table(
+        {name: band[name].take(pieces.document) for name in ("doc_id", "source", "doc_tokens", "queue_start")}
+        | {
+            "start": start[pieces.document] + pieces.start,
+            "length": pieces.length,
+            "sequence_id": pieces.position // plan.window,
+            "offset": pieces.position % plan.window,
+            "ids": binary_array(content.view(id_type).astype(ID_TYPE), np.append(0, pieces.length.cumsum())),
+        }
+    )
 
 
 def pack_documents(
@@ -102,7 +148,6 @@ def pack_documents(
     *,
     end_id: int = 0,
     packet: int = 1,
-    queues: int = 64,
     seed: int = 42,
     doc_id: str = "doc_id",
     text: str = "text",
@@ -111,9 +156,9 @@ def pack_documents(
     """Cut tokenized documents into pieces that fill sequences of ``window`` tokens. Only the last one can be short.
 
     Each sequence holds the sources in the proportions of ``weights``; when a source runs out, the others share its
-    room. Sources without a weight share one queue with the smallest weight. By default the proportions are those of
-    the whole corpus, for the ``queues`` sources with most documents and one queue of all the rest. A queue sends
-    multiples of ``packet`` tokens, so a larger packet gives longer pieces and meets the mixture over more sequences.
+    room. Every source has its own queue, however many there are. Those without a weight share the smallest weight in
+    proportion to their tokens, so by default the proportions are those of the whole corpus. A queue sends multiples of
+    ``packet`` tokens, so a larger packet gives longer pieces and meets the mixture over more sequences.
 
     Returns one row per piece: ``doc_id``, ``source``, ``doc_tokens``, ``queue_start`` (the document's place in its
     queue), ``start`` and ``length`` within the document, ``sequence_id``, ``offset`` within the sequence, and ``ids``
@@ -127,27 +172,33 @@ def pack_documents(
     encoder = _encoder(definition)
     if not 1 <= packet <= window or not 0 <= end_id < encoder.n_ids:
         raise ValueError("packet must lie between 1 and window, and end_id within the vocabulary")
-    if (len(weights) if weights else queues) > MAX_QUEUES or (weights and not all(w > 0 for w in weights.values())):
-        raise ValueError(f"Expected at most {MAX_QUEUES} queues, with positive weights")
+    weights = weights or {}
+    if not all(0 < weight < np.inf for weight in weights.values()):
+        raise ValueError("Expected positive, finite weights")
 
-    sources = sorted(weights, key=weights.get, reverse=True) if weights else _largest_sources(docs, source, queues)
     tokenized = map_batches(
-        _queued(docs, sources, doc_id, text, source, seed),
+        _queued(docs, doc_id, text, source, seed),
         partial(_tokenize, definition, end_id),
-        "doc_id long, source string, queue int, part int, before long, doc_tokens long, ids binary",
+        "doc_id long, source string, part int, before long, doc_tokens long, ids binary",
     )
     tokenized = stored(tokenized, compression="zstd")
 
-    # Parts are ranges of one order, so there are fewer of these sums than parts and queues together.
-    sums = tokenized.groupBy("part", "queue").agg(F.sum("doc_tokens").alias("tokens")).toArrow()
-    part, queue, tokens = (column_values(sums, name) for name in sums.column_names)
-    part_sizes = np.bincount(part, tokens).astype(np.int64)
-    totals = np.bincount(queue, tokens, len(sources) + 1).astype(np.int64)
-    shares = [*map(weights.get, sources), min(weights.values())] if weights else totals
-    plan = RoundRobin(totals, shares, window, packet)
-    return map_batches(
-        tokenized,
-        partial(_cut, plan, part_sizes.cumsum() - part_sizes, encoder.id_type),
+    spare = float(min(weights.values(), default=1))
+    parts, plan = _weigh(_queue_parts(tokenized, weights, packet, seed), spare, window, packet)
+    key = F.struct("source", "part").alias("key")
+    placed = tokenized.select("*", key).join(broadcast_if_few(parts.select("*", key).drop("source", "part")), "key")
+    queue_start = (F.col("place") + F.col("before") - F.col("first")).alias("queue_start")
+
+    rounds, id_type = max(1, BAND_TOKENS // window), encoder.id_type
+    stretches = map_batches(
+        placed.select("doc_id", "source", "doc_tokens", queue_start, *Queues._fields, "ids"),
+        partial(_into_bands, plan, rounds, id_type),
+        "doc_id long, source string, doc_tokens long, queue_start long, "
+        "total long, weight double, deficit double, start long, band long, ids binary",
+    )
+    bands = stretches.join(broadcast_if_few(_band_starts(parts, plan, rounds)), "band").groupBy("band")
+    return bands.applyInArrow(
+        lambda band: _cut(plan, id_type, band),
         "doc_id long, source string, doc_tokens long, queue_start long, "
         "start long, length long, sequence_id long, offset long, ids binary",
     )

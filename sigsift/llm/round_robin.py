@@ -1,9 +1,9 @@
-"""Deficit round-robin over queues of tokens, solved for any round without running the rounds before it.
+"""Deficit round-robin over any number of queues of tokens, solved for any round without running those before it.
 
-In each round every waiting queue earns a quantum, its share of one window, sends the whole packets that its deficit
-counter pays for, and carries the rest over (Shreedhar and Varghese 1996). So what a queue has sent, and its deficit,
-follow from the credit it has earned, which grows in a straight line until some queue runs dry and the quanta are
-shared out anew. A table of those phases lets each partition take up the deficits exactly where all others leave them.
+In each round every queue earns a quantum, its share of one window, sends the whole packets that its deficit counter
+pays for, and carries the rest over (Shreedhar and Varghese 1996). Once a queue has earned all its tokens, the others
+share its room. A queue's credit is thus its weight times a clock that all have in common, and what it has sent by any
+round follows from that clock and its own three numbers.
 """
 
 from collections.abc import Sequence
@@ -13,8 +13,16 @@ import numpy as np
 
 from sigsift.functions.arrays import expand
 
-# Credit is counted in integers with this many bits below one packet, so that all tasks round alike.
-CREDIT_BITS = 16
+
+class Queues(NamedTuple):
+    """For each document, its queue's ``total`` of tokens, its ``weight``, and the ``deficit`` that it starts with."""
+
+    total: np.ndarray
+    weight: np.ndarray
+    deficit: np.ndarray
+
+    def take(self, documents: np.ndarray) -> "Queues":
+        return Queues(*(values[documents] for values in self))
 
 
 class Pieces(NamedTuple):
@@ -27,55 +35,74 @@ class Pieces(NamedTuple):
 
 
 class RoundRobin:
-    """The order in which queues with given token totals and positive weights fill windows."""
+    """The order in which queues with given token totals and positive weights fill windows.
+
+    Queues whose weights are in proportion to their totals run dry together, so their sums may stand for them here.
+    """
 
     def __init__(self, totals: Sequence[int], weights: Sequence[float], window: int, packet: int = 1):
-        self.totals, self.window, self.packet = np.array(totals, np.int64), window, packet
-        needed = -(-self.totals // packet) << CREDIT_BITS
-        per_round = (window << CREDIT_BITS) // packet
-        first_rounds, credits, quanta = [0], [np.zeros_like(needed)], []
-        while (waiting := credits[-1] < needed).any():
-            shares = np.where(waiting, weights, 0.0)
-            quantum = np.maximum(np.rint(shares / shares.sum() * per_round), waiting).astype(np.int64)
-            quantum[quantum.argmax()] += per_round - quantum.sum()
-            rounds = (-((credits[-1] - needed)[waiting] // quantum[waiting])).min()
-            quanta.append(quantum)
-            credits.append(credits[-1] + rounds * quantum)
-            first_rounds.append(first_rounds[-1] + rounds)
-        # One column per phase. In the last, nothing is left to send.
-        self.first_rounds = np.array(first_rounds)
-        self.credits, self.quanta = np.stack(credits, 1), np.stack([*quanta, np.zeros_like(needed)], 1)
-
-    def sent(self, queues: Sequence[int], rounds: np.ndarray) -> np.ndarray:
-        """The tokens that these queues together have sent before each round."""
+        self.window, self.packet = window, packet
+        weights = np.array(weights, float)
+        dry_at = np.array(totals) / weights
+        order = dry_at.argsort(kind="stable")
+        # The clock keeps its pace for a phase, which ends when some queue runs dry.
+        first_rounds, clocks, paces = [0], [0.0], []
+        for end, pace in zip(dry_at[order], window / weights[order][::-1].cumsum()[::-1]):
+            if (rounds := int(np.ceil((end - clocks[-1]) / pace))) > 0:
+                first_rounds.append(first_rounds[-1] + rounds)
+                clocks.append(clocks[-1] + rounds * pace)
+                paces.append(pace)
+        self.first_rounds = np.array(first_rounds[:-1], np.int64)
+        self.clocks, self.paces = np.array(clocks[:-1]), np.array(paces)
+
+    def sent(self, queues: Queues, rounds: np.ndarray) -> np.ndarray:
+        """The tokens that each queue has sent before its given round."""
         phase = self.first_rounds.searchsorted(rounds, "right") - 1
-        elapsed, tokens = rounds - self.first_rounds[phase], np.zeros(len(rounds), np.int64)
-        for queue in queues:
-            credit = self.credits[queue][phase] + self.quanta[queue][phase] * elapsed
-            tokens += np.minimum((credit >> CREDIT_BITS) * self.packet, self.totals[queue])
-        return tokens
-
-    def round_of(self, queue: int, places: np.ndarray) -> np.ndarray:
-        """The rounds in which a queue sends the tokens at these places."""
-        price = (places // self.packet + 1) << CREDIT_BITS
-        phase = self.credits[queue].searchsorted(price) - 1
-        return self.first_rounds[phase] + (price - self.credits[queue][phase] - 1) // self.quanta[queue][phase]
-
-    def cut(self, queue: int, starts: np.ndarray, sizes: np.ndarray) -> Pieces:
-        """Cut documents, given by their places in a queue, wherever the queue's turn or a window ends."""
+        clock = self.clocks[phase] + (rounds - self.first_rounds[phase]) * self.paces[phase]
+        paid = np.minimum(queues.deficit + queues.weight * clock, queues.total).astype(np.int64)
+        return np.where(paid == queues.total, paid, paid - paid % self.packet) * (rounds > 0)
+
+    def round_of(self, queues: Queues, places: np.ndarray) -> np.ndarray:
+        """The round in which each queue sends the token at its given place."""
+        price = np.minimum((places // self.packet + 1) * self.packet, queues.total)
+        clock = np.maximum(price - queues.deficit, 0) / queues.weight
+        phase = self.clocks.searchsorted(clock, "right") - 1
+        rounds = self.first_rounds[phase] + ((clock - self.clocks[phase]) / self.paces[phase]).astype(np.int64)
+        # Rounding can put a token beside its round, so ``sent`` has the last word.
+        while (late := self.sent(queues, rounds) > places).any():
+            rounds -= late
+        while (early := self.sent(queues, rounds + 1) <= places).any():
+            rounds += early
+        return rounds
+
+    def split(self, queues: Queues, starts: np.ndarray, sizes: np.ndarray, rounds: int) -> tuple[np.ndarray, ...]:
+        """Split documents, given by their places in their queues, among bands of so many rounds.
+
+        Gives each stretch's document, its start there, its length and its band.
+        """
         ends = starts + sizes
-        first, last = self.round_of(queue, starts), self.round_of(queue, ends - 1)
-        # A light queue sits out most rounds, so its documents are walked by token instead of by round.
+        first, last = self.round_of(queues, starts) // rounds, self.round_of(queues, ends - 1) // rounds
+        # A light queue sits out most bands, so its documents are walked by token instead of by band.
         by_token = last - first >= sizes
         document, step = expand(np.where(by_token, sizes, last - first + 1))
-        rounds = np.where(by_token[document], self.round_of(queue, starts[document] + step), first[document] + step)
-        low = np.maximum(self.sent([queue], rounds), starts[document])
-        length = np.minimum(self.sent([queue], rounds + 1), ends[document]) - low
-        position = low + self.sent(range(queue), rounds + 1) + self.sent(range(queue + 1, len(self.totals)), rounds)
+        own, band, walked = queues.take(document), first[document] + step, by_token[document]
+        band[walked] = self.round_of(own.take(walked), (starts[document] + step)[walked]) // rounds
+        low = np.maximum(self.sent(own, band * rounds), starts[document])
+        length = np.minimum(self.sent(own, (band + 1) * rounds), ends[document]) - low
+        kept = (length > 0) & ((step == 0) | (band != np.roll(band, 1)))
+        return document[kept], (low - starts[document])[kept], length[kept], band[kept]
+
+    def cut(self, queues: Queues, starts: np.ndarray, sizes: np.ndarray, before: int) -> Pieces:
+        """Cut all the stretches of one band, in the order of the queues, wherever a turn or a window ends.
+
+        ``before`` is the number of tokens in earlier bands.
+        """
+        document, start, length, rounds = self.split(queues, starts, sizes, 1)
+        order, position = rounds.argsort(kind="stable"), np.empty_like(length)
+        position[order] = before + length[order].cumsum() - length[order]
 
-        is_turn = (length > 0) & ((step == 0) | (rounds != np.roll(rounds, 1)))
-        turn, step = expand(is_turn * ((position + length - 1) // self.window - position // self.window + 1))
+        turn, step = expand((position + length - 1) // self.window - position // self.window + 1)
         window_start = (position[turn] // self.window + step) * self.window
         begin = np.maximum(position[turn], window_start)
         end = np.minimum((position + length)[turn], window_start + self.window)
-        return Pieces(document[turn], (low - starts[document] - position)[turn] + begin, end - begin, begin)
+        return Pieces(document[turn], (start - position)[turn] + begin, end - begin, begin)

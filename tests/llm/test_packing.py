@@ -11,9 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from sigsift.llm import queries
+from sigsift.llm import packing, queries
 from sigsift.llm.packing import assemble_sequences, pack_documents
-from sigsift.llm.round_robin import RoundRobin
+from sigsift.llm.round_robin import Queues, RoundRobin
 from sigsift.llm.texts import tokenizer_file
 from sigsift.llm.word_encoder import WordEncoder
 from tests.llm.documents import ODD_ROWS, documents, read_rows
@@ -47,32 +47,39 @@ def test_encoding_word_by_word_gives_the_library_s_ids(encoders, texts):
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
 
-def plain_round_robin(totals, weights, window, packet):
+def plain_round_robin(totals, weights, deficits, window, packet):
     """Each token, as its queue and its place there, in the order in which a loop over rounds sends them."""
-    sent, deficits, unit = [0] * len(totals), [0] * len(totals), 1 << 16
-    while waiting := [queue for queue, total in enumerate(totals) if sent[queue] < total]:
-        credit, weight = window * unit // packet, sum(weights[queue] for queue in waiting)
-        quanta = {queue: max(1, round(weights[queue] / weight * credit)) for queue in waiting}
-        quanta[max(quanta, key=quanta.get)] += credit - sum(quanta.values())
-        for queue, quantum in quanta.items():
-            deficits[queue] += quantum
-            while deficits[queue] >= unit and sent[queue] < totals[queue]:
-                yield from ((queue, place) for place in range(sent[queue], min(sent[queue] + packet, totals[queue])))
-                deficits[queue], sent[queue] = deficits[queue] - unit, sent[queue] + packet
-
-
-@pytest.mark.parametrize("packet", [1, 3])
-def test_any_document_is_cut_where_the_loop_would_cut_it(packet):
+    sent, earned, deficits = [0] * len(totals), [0] * len(totals), list(deficits)
+    while waiting := [queue for queue, total in enumerate(totals) if earned[queue] < total]:
+        weight = sum(weights[queue] for queue in waiting)
+        for queue in waiting:
+            quantum = window * weights[queue] / weight
+            earned[queue], deficits[queue] = earned[queue] + quantum, deficits[queue] + quantum
+            while 0 < (size := min(packet, totals[queue] - sent[queue])) <= deficits[queue]:
+                yield from ((queue, place) for place in range(sent[queue], sent[queue] + size))
+                deficits[queue], sent[queue] = deficits[queue] - size, sent[queue] + size
+
+
+@pytest.mark.parametrize("repeats", [1, 60])
+@pytest.mark.parametrize("packet", [1, 3, 16])
+def test_any_document_is_cut_where_the_loop_would_cut_it(packet, repeats):
     random = np.random.default_rng(packet)
-    sizes = [random.integers(1, 40, size=count) for count in (30, 9, 0, 25, 3)]
-    totals, weights = [own.sum() for own in sizes], [5, 4, 1, 1.5, 0.05]
+    sizes = [random.integers(1, 40, size=count) for count in (30, 9, 0, 25, 3) * repeats]
+    totals, weights = [int(own.sum()) for own in sizes], [5, 4, 1, 1.5, 0.05] * repeats
+    deficits = random.random(len(sizes)) * packet
+    queue = np.repeat(range(len(sizes)), list(map(len, sizes)))
+    queues = Queues(np.array(totals), np.array(weights), deficits).take(queue)
+    starts = np.concatenate([own.cumsum() - own for own in sizes])
     plan, order = RoundRobin(totals, weights, 16, packet), {}
-    for queue, own in enumerate(sizes):
-        starts = own.cumsum() - own
-        for document, start, length, position in zip(*plan.cut(queue, starts, own)):
-            assert position % 16 + length <= 16 and start + length <= own[document]
-            order |= {position + step: (queue, starts[document] + start + step) for step in range(length)}
-    assert [order[position] for position in range(sum(totals))] == list(plain_round_robin(totals, weights, 16, packet))
+    owners, skipped, lengths, bands = plan.split(queues, starts, np.concatenate(sizes), 7)
+    for band in np.unique(bands):
+        own, size = owners[bands == band], lengths[bands == band]
+        places = starts[own] + skipped[bands == band]
+        for stretch, start, length, position in zip(*plan.cut(queues.take(own), places, size, len(order))):
+            assert position % 16 + length <= 16 and start + length <= size[stretch]
+            order |= {position + step: (queue[own[stretch]], places[stretch] + start + step) for step in range(length)}
+    expected = list(plain_round_robin(totals, weights, deficits, 16, packet))
+    assert [order[position] for position in range(sum(totals))] == expected
 
 
 def assert_gapless(pieces, window):
@@ -94,7 +101,7 @@ def reassembled(pieces):
 
 
 def test_odd_rows_come_back_from_their_pieces(odd_docs, no_docs, path, ids_of):
-    pieces = pack_documents(odd_docs, path, queues=2).collect()
+    pieces = pack_documents(odd_docs, path).collect()
     assert_gapless(pieces, 1024)
     assert reassembled(pieces) == Counter((doc_id, ids_of(text)) for doc_id, text, *_ in ODD_ROWS)
     assert pack_documents(no_docs, path).collect() == []
@@ -106,7 +113,7 @@ def test_broken_utf8_is_packed_as_replacement_characters(spark, path, ids_of):
     assert reassembled(pack_documents(docs, path).collect()) == {(1, ids_of("a \ufffd b")): 1}
 
 
-def test_windows_hold_the_weights_however_the_work_is_partitioned(spark, path, setting):
+def test_windows_hold_the_weights_however_the_work_is_partitioned(spark, path, setting, monkeypatch):
     rows = [(number, f"word {number} " * (number % 17), None, ["a", "b", None][number % 3]) for number in range(240)]
     options = {"window": 64, "weights": {"a": 5, None: 2, "b": 1}}
     packed = pack_documents(documents(spark, rows), path, **options)
@@ -122,9 +129,44 @@ def test_windows_hold_the_weights_however_the_work_is_partitioned(spark, path, s
 
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    monkeypatch.setattr(packing, "BAND_TOKENS", 200)
+    monkeypatch.setattr(packing, "BANDS_PER_RANGE", 4)
     assert Counter(pack_documents(documents(spark, rows[::-1]), path, **options).collect()) == Counter(pieces)
 
 
+def tokens_by_window(pieces, window):
+    """For each source, its tokens in each full sequence."""
+    n_full = sum(piece.length for piece in pieces) // window
+    held = defaultdict(lambda: np.zeros(n_full + 1, int))
+    for piece in pieces:
+        held[piece.source][piece.sequence_id] += piece.length
+    return {source: counts[:n_full] for source, counts in held.items()}
+
+
+@pytest.mark.parametrize(("n_sites", "words"), [(64, 200), (400, 31), (3200, 3)])
+def test_every_source_keeps_its_share_among_many(spark, path, ids_of, n_sites, words):
+    rows = [(number, " word" * words, None, f"site {number % n_sites}") for number in range(3 * n_sites)]
+    rows += [(-1, " tale" * 9600, None, "novels"), (-2, " fact" * 9600, None, "textbooks")]
+    pieces = pack_documents(documents(spark, rows), path).collect()
+    assert_gapless(pieces, 1024)
+    assert reassembled(pieces) == Counter((doc_id, ids_of(text)) for doc_id, text, *_ in rows)
+    totals, held = Counter(), tokens_by_window(pieces, 1024)
+    for _, text, _, source in rows:
+        totals[source] += len(ids_of(text))
+    for source, total in totals.most_common():
+        share = 1024 * total / totals.total()
+        assert np.abs(held[source] - share).max() <= 3 + share / 5 + min(share, 11)
+        assert np.abs((held[source] - share).cumsum()).max() <= 2 + share
+
+
+def test_hundreds_of_weights_hold_and_sources_without_one_keep_their_own_queues(spark, path):
+    rows = [(number, " word" * 29, None, f"site {number}") for number in range(300)]
+    rows += [(-1, " tale" * 19, None, "novels"), (-2, " fact" * 9, None, None)]
+    pieces = pack_documents(documents(spark, rows), path, 903, {f"site {number}": 3 for number in range(300)}).collect()
+    held = {source: counts.tolist() for source, counts in tokens_by_window(pieces, 903).items()}
+    assert held == {f"site {number}": [3] * 10 for number in range(300)} | {"novels": [2] * 10, None: [1] * 10}
+
+
 def test_query_packs_every_token_once_in_the_corpus_s_proportions(spark, tiny_dir, ids_of):
     pieces = queries.packed_pieces(spark, tiny_dir).collect()
     assert_gapless(pieces, 1024)
