@@ -1,8 +1,6 @@
 """Gradient boosting on logistic loss. Every tree grows on the residuals that all earlier trees of its fit leave.
 
-Fits advance in passes over the partitioned events, and share those passes. A search or an elimination is thousands of
-rounds of many fits; if its table is no larger than a leaf that a task may gather, the table is broadcast and the fits
-are partitioned instead. Both ways give the same trees and the same AUCs.
+Fits advance in passes over the partitioned events, whatever the table's size. Folds and trials share those passes.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,18 +12,16 @@ import numpy as np
 
 from sigsift.functions.arrays import logistic
 from sigsift.runtime import concurrently
-from sigsift.trees.growth import Growth, grow, grow_crowns
+from sigsift.trees.growth import grow, grow_crowns
 from sigsift.trees.nodes import Router, breadth_first, join_trees, keep_trees, require_bounded, routing_matrix
 from sigsift.trees.params import NO_FOLD, Fit, fit_rules, tree_rules
-from sigsift.trees.splitting import GRID, MAX_PACKED_EVENTS, plant, trim_to_budget
+from sigsift.trees.splitting import GRID, trim_to_budget
 from sigsift.trees.training_table import Block, RunningScores, TrainingTable
-from sigsift.trees.validation import area, block_aucs, count_pairs, mean_and_spread, tallies
+from sigsift.trees.validation import block_aucs, mean_and_spread
 
 # How many fits share their passes: enough to outweigh the cost of starting a job, yet each stores a margin per event.
-MAX_FITS_PER_RUN = 32
-# With fewer fits than this, partitioning them would leave the work to a task or two.
-MIN_PARTITIONED_FITS = 4
-MAX_PARTITIONED_FITS = 128
+MAX_FITS_PER_RUN = 128
+MAX_PARTITION_MARGINS = 32_000_000
 
 
 @dataclass
@@ -118,43 +114,6 @@ class _ByEvents:
         self._margins.close()
 
 
-def _boost_alone(block: Block, n_bins: int, rules: np.ndarray, margin: np.ndarray) -> tuple[_Trees, list, np.ndarray]:
-    """A stretch of one fit on all events: its trees, their AUCs or None, and the new margins."""
-    own, grown, aucs = rules.copy(), [], [None] * len(rules)
-    own["fit"] = 0
-    first = block = block._replace(scores=np.broadcast_to(margin, (1, len(block.key))))
-    matrix = routing_matrix(block.bins)
-    for rule in own[:, None]:
-        growth = Growth(plant(rule), rule, partial(_logistic_loss, []), n_bins)
-        grown.append(_Trees.grown(growth.finish_on(block, matrix), rule))
-        block = block._replace(scores=grown[-1].margins(block, matrix))
-    trees = _Trees.joined(grown)
-    for tree, scores, labels in trees.held_out(first):
-        aucs[tree] = area(count_pairs(part for _, part in tallies(scores, labels)))
-    return _Trees(trees.nodes, rules), aucs, block.scores
-
-
-class _ByFits:
-    """Boosts each fit in a task of its own, on a broadcast table of at most ``MAX_PACKED_EVENTS`` events."""
-
-    rounds_per_stretch = 25
-
-    def __init__(self, table: TrainingTable, base_margins: np.ndarray):
-        self._context, self._n_bins, self._margins = table.blocks.context, table.n_bins, list(base_margins)
-        self._events = self._context.broadcast(Block.joined(table.blocks.collect()))
-
-    def advance(self, rules: np.ndarray) -> tuple[_Trees, list[float | None]]:
-        events, n_bins, fits = self._events, self._n_bins, np.unique(rules["fit"])
-        tasks = self._context.parallelize([(rules[rules["fit"] == fit], self._margins[fit]) for fit in fits], len(fits))
-        trees, aucs, margins = zip(*tasks.map(lambda task: _boost_alone(events.value, n_bins, *task)).collect())
-        for fit, margin in zip(fits, margins):
-            self._margins[fit] = margin
-        return _Trees.joined(trees), sum(aucs, [])
-
-    def close(self) -> None:
-        self._events.destroy()
-
-
 class _Team:
     """Fits that stop together, on the mean of their held-out AUCs."""
 
@@ -178,7 +137,7 @@ class _Team:
             self.stopped = self._reviewed - self._best_round >= self._patience
 
 
-def _run(table: TrainingTable, fits: Sequence[Sequence[Fit]], way: type, keep_models: bool) -> list[list[Boosted]]:
+def _run(table: TrainingTable, fits: Sequence[Sequence[Fit]], keep_models: bool) -> list[list[Boosted]]:
     """Advance teams of fits together, a stretch of rounds at a time, until each is complete or out of patience."""
     teams = [_Team([Boosted(fit, table.log_odds(fit.held_out), fit.params.n_trees) for fit in own]) for own in fits]
     results = [member for team in teams for member in team.members]
@@ -186,7 +145,7 @@ def _run(table: TrainingTable, fits: Sequence[Sequence[Fit]], way: type, keep_mo
     n_trees = np.array([result.n_rounds for result in results])
     stops_early = np.array([result.fit.params.patience is not None for result in results])
     stretches, sizes = [], 0
-    with closing(way(table, np.array([result.base_margin for result in results]))) as engine:
+    with closing(_ByEvents(table, np.array([result.base_margin for result in results]))) as engine:
         for done in range(0, n_trees.max(), engine.rounds_per_stretch):
             stopped = np.array([team.stopped for team in teams for _ in team.members])
             fit, step = np.nonzero(done + np.arange(engine.rounds_per_stretch) < (n_trees * ~stopped)[:, None])
@@ -217,12 +176,11 @@ def boost(table: TrainingTable, teams: Sequence[Sequence[Fit]], keep_models: boo
     Returns the results in the shape of ``teams``; their trees, on bin numbers, only with ``keep_models``.
     """
     n_fits = sum(map(len, teams))
-    by_fits = n_fits >= MIN_PARTITIONED_FITS and 0 < table.n_events <= MAX_PACKED_EVENTS
-    way, fits_per_run = (_ByFits, MAX_PARTITIONED_FITS) if by_fits else (_ByEvents, MAX_FITS_PER_RUN)
+    fits_per_run = min(MAX_FITS_PER_RUN, MAX_PARTITION_MARGINS * table.partitions // max(1, table.n_events))
     n_runs = min(len(teams), -(-n_fits // fits_per_run))
 
     def complete(run):
-        return _run(table, teams[run::n_runs], way, keep_models)
+        return _run(table, teams[run::n_runs], keep_models)
 
     outcomes = concurrently(table.spark, complete, range(n_runs), table.lanes)
     return [outcomes[number % n_runs][number // n_runs] for number in range(len(teams))]

@@ -156,12 +156,6 @@ class Growth:
             sums = splitting.histograms(bins, share, features[start:end], self.n_bins)
             yield splitting.scan(nodes, index[start:end], sums, self.rules, parents)
 
-    def finish_on(self, block: Block, matrix: np.ndarray) -> np.ndarray:
-        """Grow bare roots to the end on one block that holds all the events."""
-        roots = np.arange(len(self.rules))
-        targets, at_roots = self.objective(block, matrix), roots[:, None].repeat(len(block.key), 1)
-        return self.finish(roots, block.bins, self._visits(block, targets, self.rules, at_roots, everyone=False))
-
     def units(self, index: np.ndarray, load: np.ndarray) -> list[np.ndarray]:
         """Sort leaves into units of a load of about 1, in which all are scanned alike."""
         own = self.rules.take(self.nodes["tree"][index])

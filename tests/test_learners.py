@@ -179,18 +179,29 @@ def test_every_node_of_a_default_booster_is_as_good_as_the_exhaustive_one(table,
 def test_boosters_are_the_same_on_every_route_and_partitioning(events, table, monkeypatch, route, partition_events):
     changes = {"n_trees": 3, "row_share": 0.8, "max_depth": 5}
     teams = [[Fit(settings(learner, changes), fold) for fold in (0, 1)] for learner in BOOSTED_LEARNERS[1:]]
-    by_fits = boost(table, teams)
+    expected = boost(table, teams)
     take_route(monkeypatch, route)
     monkeypatch.setattr(growth, "MAX_CELLS", 1000)
-    monkeypatch.setattr(boosting, "MAX_PACKED_EVENTS", 0)
+    monkeypatch.setattr(boosting, "MAX_FITS_PER_RUN", 2)
     monkeypatch.setattr(validation, "EVENTS_PER_RANGE", 200)
     monkeypatch.setattr(tables, "MAX_PARTITION_EVENTS", partition_events)
     with training_table(events.repartition(3), NAMES, teams[0][0].params) as other:
-        by_events = boost(other, teams)
-    for first, second in zip(sum(by_fits, []), sum(by_events, []), strict=True):
+        found = boost(other, teams)
+    for first, second in zip(sum(expected, []), sum(found, []), strict=True):
         assert first.aucs == second.aucs != {} and np.array_equal(first.nodes, second.nodes)
 
 
+def test_many_boosters_on_a_small_table_share_passes_over_its_partitions(table):
+    params = settings("boosted_stochastic", {"n_trees": 2, "max_depth": 2})
+    teams = [[Fit(params, fold) for fold in range(3)] for _ in range(12)]
+    with mock.patch.object(table.blocks, "collect", side_effect=AssertionError("The events left their partitions")):
+        with mock.patch.object(growth, "_scan_pass", wraps=growth._scan_pass) as scan_pass:
+            together = boost(table, teams)
+    assert scan_pass.call_count == 4
+    ((alone,),) = boost(table, [teams[-1][-1:]])
+    assert together[-1][-1].aucs == alone.aucs != {} and np.array_equal(together[-1][-1].nodes, alone.nodes)
+
+
 def test_leaves_take_exact_newton_steps(table, data, monkeypatch):
     monkeypatch.setattr(boosting._ByEvents, "rounds_per_stretch", 2)
     params = settings("boosted_stochastic", {"n_trees": 9, "max_depth": 4, "row_share": 1, "shrinkage": 0.3})
