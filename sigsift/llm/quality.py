@@ -5,6 +5,7 @@ the score, because a dictionary flatters the texts that it was built from. Texts
 one piece, a long text would soon draw on itself and not on the dictionary. Scoring is one scan without a shuffle.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,13 +16,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigsift.functions.arrays import column_values, list_column, list_matrix, logistic
+from sigsift.functions.arrays import column_values, expand, list_column, list_matrix, logistic
 from sigsift.llm.sampling import sample_per_label
 from sigsift.llm.texts import column, slabs, text_bytes, text_measures, with_text_measures
 from sigsift.runtime import map_batches, stored
 
 PASSAGE_BYTES = 1024
-PASSAGES_PER_DICTIONARY = 8192
 LEVEL = 3
 # The bytes that Zstandard spends on framing each passage.
 FRAME_BYTES = 9
@@ -96,15 +96,19 @@ def calibrate(evidence: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, flo
 
 
 def _split_into_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct passages, with the ``turn`` in which it offers each. A hash orders them, not their place."""
     for texts in (batch["text"][slab] for batch in batches for slab in slabs(batch["text"])):
-        passages = [passage for text in texts.to_pylist() for passage in _passages(text)]
-        yield pa.record_batch({"passage": pa.array(passages, pa.binary())})
+        offered = [sorted(dict.fromkeys(_passages(text)), key=zlib.crc32) for text in texts.to_pylist()]
+        passages = pa.array([passage for own in offered for passage in own], pa.binary())
+        yield pa.record_batch({"passage": passages, "turn": expand(np.array(list(map(len, offered))))[1]})
 
 
-def _dictionary(examples: DataFrame, size: int) -> bytes:
-    """A dictionary trained on distinct passages from anywhere in the texts. Too little text is its own dictionary."""
-    distinct = map_batches(examples.select("text"), _split_into_passages, "passage binary").distinct()
-    drawn = distinct.orderBy(F.xxhash64("passage")).limit(PASSAGES_PER_DICTIONARY).toArrow()["passage"].to_pylist()
+def _dictionary(examples: DataFrame, size: int, limit: int | None) -> bytes:
+    """A dictionary trained on distinct passages, which the texts give in turn. Too few are their own dictionary."""
+    offered = map_batches(examples.select("text"), _split_into_passages, "passage binary, turn long")
+    distinct = offered.groupBy("passage").agg(F.min("turn").alias("turn")).withColumn("draw", F.xxhash64("passage"))
+    chosen = distinct if limit is None else distinct.orderBy("turn", "draw").limit(limit)
+    drawn = chosen.toArrow().sort_by("draw")["passage"].to_pylist()
     try:
         return zstandard.train_dictionary(size, drawn, k=200, d=8, level=LEVEL).as_bytes()
     except zstandard.ZstdError:
@@ -123,14 +127,21 @@ def fit_quality_model(
     doc_id: str = "doc_id",
     text: str = "text",
     label: str = "quality",
+    passages_per_dictionary: int | None = 8192,
 ) -> QualityModel:
     """Fit on at most ``examples_per_label`` good (1) and as many bad (0) documents, named by id in ``labels``.
 
+    Each label's dictionary is trained in one process, on at most ``passages_per_dictionary`` distinct passages of 1 KB
+    from half of its examples, or on all of them with ``None``. Every text gives one passage before any gives a second,
+    so long texts cannot crowd out short ones. Raise this bound along with ``examples_per_label`` to train on more text.
+
     The scores are calibrated to the share of good documents among all labeled ones, not to that of the sample. Labels
     that are null or neither 0 nor 1, or whose id is null or has no document, are ignored. A repeated label counts
     once, and of several texts under one id the last in byte order is taken. Without labels every score is one half,
     and with one kind only it is a constant.
     """
+    if passages_per_dictionary is not None and passages_per_dictionary < 1:
+        raise ValueError("passages_per_dictionary must be positive or None")
     marks = labels.select(column(doc_id).alias("id"), column(label).alias("label")).where(F.col("label").isin(0, 1))
     texts = docs.select(column(doc_id).alias("id"), text_bytes(text).alias("text"))
     marks = stored(marks.distinct().join(texts.select("id").distinct(), "id").withColumn("key", F.xxhash64("id")))
@@ -139,7 +150,8 @@ def fit_quality_model(
 
     # Halving by the text keeps all copies of a text on one side.
     calibrating = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
-    bad, good = (_dictionary(sample.where(~calibrating & (F.col("label") == one)), dictionary_bytes) for one in (0, 1))
+    halves = (sample.where(~calibrating & (F.col("label") == one)) for one in (0, 1))
+    bad, good = (_dictionary(half, dictionary_bytes, passages_per_dictionary) for half in halves)
     evidence = text_measures(docs.sparkSession, "text", partial(_evidence_column, (bad, good)), "all array<double>")
     measured = sample.where(calibrating).select("key", "label", evidence["all"].alias("evidence")).toArrow()
     measured = measured.sort_by([("key", "ascending"), ("label", "ascending")])

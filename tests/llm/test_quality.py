@@ -1,16 +1,19 @@
 """The compression classifier by held-out accuracy. The good and the junk texts are made up for the tests."""
 
 import zlib
+from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import zstandard
 
 from sigsift.functions.arrays import logistic
 from sigsift.llm import queries
 from sigsift.llm.quality import calibrate, drop_low_quality, fit_quality_model, score_quality
-from sigsift.runtime import small_frame
+from sigsift.runtime import small_frame, stored
 from tests.comparing import pairwise_auc
 from tests.llm.documents import assert_passes_through, from_texts, read_rows, with_clashes
 
@@ -48,6 +51,21 @@ def test_a_bounded_sample_is_enough_and_the_whole_text_counts(spark):
     assert [row.doc_id for row in drop_low_quality(from_texts(spark, unseen), model, 0.3).collect()] == [0]
 
 
+def test_the_passage_bound_is_a_parameter_and_long_texts_do_not_crowd_out_short_ones(spark):
+    sizes = [2500] * 20 + [2] * 100
+    texts = ["".join(f"{number} {at}".ljust(1024) for at in range(size)) for number, size in enumerate(sizes)]
+    docs, labels = stored(from_texts(spark, texts)), labels_of(spark, [(number, 1) for number in range(len(sizes))])
+
+    def passages_by_text(limit):
+        with mock.patch.object(zstandard, "train_dictionary", wraps=zstandard.train_dictionary) as train:
+            fit_quality_model(docs, labels, passages_per_dictionary=limit)
+        return Counter(int(passage.split()[0]) for passage in train.call_args.args[1])
+
+    whole = passages_by_text(None)
+    assert whole.total() > 8192 and all(count == sizes[number] for number, count in whole.items())
+    assert passages_by_text(2 * len(whole)) == dict.fromkeys(whole, 2)
+
+
 def test_odd_rows_and_odd_labels(spark, odd_docs):
     labels = labels_of(spark, [(1, 1), (1, 1), (2, 0), (3, None), (5, 0), (6, 1), (6, 0), (8, 1), (None, 1), (7, 5)])
     model = fit_quality_model(odd_docs, with_clashes(labels))
