@@ -2,7 +2,8 @@
 
 A scan counts the values in fixed cells, and later scans cut up the cells that are still too full. Counts, minima and
 maxima merge alike in any order, so unlike a sketch or a sample this gives the same edges for every layout of the table,
-and sees every value however rare.
+and sees every value however rare. Cells are cut evenly in the ordered bits of a double, so each scan gains eight bits
+at any magnitude.
 """
 
 from collections.abc import Iterator, Mapping
@@ -20,7 +21,6 @@ from sigsift.runtime import map_batches, shuffle_width
 _MAGNITUDES = 2.0 ** np.arange(-64, 64, 0.25)
 _FIRST_CUTS = np.concatenate([-_MAGNITUDES[::-1], [0], _MAGNITUDES])
 _PIECES_PER_CELL = 256
-_MAX_SCANS = 5
 # A task sends thousands of cells per feature however few events it read, so a scan runs in at most this many waves.
 _MAX_WAVES = 4
 
@@ -57,10 +57,22 @@ def _fill(n: np.ndarray, bins: int) -> float:
     return n.sum() / bins
 
 
+def _ordered(bits: np.ndarray) -> np.ndarray:
+    """Turn the bits of doubles into integers that rise with them, or those integers back into the bits."""
+    return bits ^ ((bits >> 63) & np.iinfo(np.int64).max)
+
+
+def _cuts_between(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Cuts that part the doubles in each of some cells, none of which holds both signs, into equally many."""
+    start, end = _ordered(low.view(np.int64)), _ordered(high.view(np.int64))
+    steps = (np.linspace(0, 1, _PIECES_PER_CELL)[:-1, None] * (end - start)).astype(np.int64)
+    return _ordered(start + steps).view(float)
+
+
 def bin_edges(events: DataFrame, bins: Mapping[str, int]) -> list[np.ndarray]:
     """The upper edges of at most so many bins per feature: its distinct values if they are few, else quantiles."""
     cuts, edges = dict.fromkeys(bins, _FIRST_CUTS), {}
-    for _ in range(_MAX_SCANS):
+    while cuts:
         finer = {}
         for name, (n, low, high) in zip(cuts, _count_cells(events, cuts)):
             edges[name], coarse = high[:-1], low < high
@@ -70,7 +82,6 @@ def bin_edges(events: DataFrame, bins: Mapping[str, int]) -> list[np.ndarray]:
                 bin_no = np.floor((weight.cumsum() - weight / 2) * bins[name] / weight.sum())
                 edges[name], coarse = high[np.flatnonzero(np.diff(bin_no))], coarse & (n > fill / 4 + 1)
             if coarse.any():
-                finer[name] = np.union1d(high, np.linspace(low[coarse], high[coarse], _PIECES_PER_CELL))
-        if not (cuts := finer):
-            break
+                finer[name] = np.union1d(high, _cuts_between(low[coarse], high[coarse]))
+        cuts = finer
     return [edges[name] for name in bins]
