@@ -1,186 +1,227 @@
 """Gradient boosting on logistic loss. Every tree grows on the residuals that all earlier trees of its fit leave.
 
-Fits advance in passes over the partitioned events, whatever the table's size. Folds and trials share those passes.
+Fits advance in passes over the partitioned events, one pass for each level, whatever the table's size. Where the
+cluster can run all partitions at once, a single barrier stage does the passes of many rounds. Elsewhere, and after such
+stages have failed, each pass is a job, which many folds and trials share.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing
-from dataclasses import dataclass, field
-from functools import partial
+import math
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack, closing
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
-
-from sigsift.functions.arrays import logistic
-from sigsift.runtime import concurrently
-from sigsift.trees.growth import grow, grow_crowns
-from sigsift.trees.nodes import Router, breadth_first, join_trees, keep_trees, require_bounded, routing_matrix
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sigsift.runtime import concurrently, stored
+from sigsift.sources.models import StoredParts, node_rows
+from sigsift.trees import nodes as node_tables
+from sigsift.trees.gang import Gang
+from sigsift.trees.levels import Residuals, Round
+from sigsift.trees.nodes import Router, breadth_first, join_trees, keep_trees, roots_of, routing_matrix
 from sigsift.trees.params import NO_FOLD, Fit, fit_rules, tree_rules
-from sigsift.trees.splitting import GRID, trim_to_budget
-from sigsift.trees.training_table import Block, RunningScores, TrainingTable
-from sigsift.trees.validation import block_aucs, mean_and_spread
+from sigsift.trees.passes import AsJobs, InGang, Layout, Start
+from sigsift.trees.training_table import Block, TrainingTable, on_values
+from sigsift.trees.validation import mean_and_spread
 
-# How many fits share their passes: enough to outweigh the cost of starting a job, yet each stores a margin per event.
+# How many fits share their jobs: enough to outweigh the cost of starting one, yet each keeps some 35 bytes per event.
 MAX_FITS_PER_RUN = 128
-MAX_PARTITION_MARGINS = 32_000_000
+MAX_PARTITION_MARGINS = 8_000_000
+# A stretch of rounds sends about this many events of a partition down a tree, which is what a lost stage costs.
+VISITS_PER_STRETCH = 100_000_000
 
 
-@dataclass
+@dataclass(frozen=True)
 class Boosted:
-    """A fitted booster. ``aucs`` maps boosting rounds to held-out AUC; ``n_rounds`` is the best or last of them."""
+    """A fitted booster. ``aucs`` maps boosting rounds to held-out AUC; ``n_rounds`` is the best or last of them.
+
+    Its trees are ``nodes``, on bin numbers, or else, if they are too many for one node table, ``stored``.
+    """
 
     fit: Fit
     base_margin: float
     n_rounds: int
-    aucs: dict[int, float] = field(default_factory=dict)
+    aucs: dict[int, float]
     nodes: np.ndarray | None = None
+    stored: StoredParts | None = None
 
     @property
     def auc(self) -> float:
         return self.aucs.get(self.n_rounds, np.nan)
 
 
-@dataclass(frozen=True)
-class _Trees:
-    """Trees of several fits with their rules. Those of one fit stand in boosting order."""
-
-    nodes: np.ndarray
-    rules: np.ndarray
-
-    @classmethod
-    def joined(cls, parts: Sequence["_Trees"]) -> "_Trees":
-        return cls(join_trees([part.nodes for part in parts]), np.concatenate([part.rules for part in parts]))
-
-    @classmethod
-    def grown(cls, nodes: np.ndarray, rules: np.ndarray) -> "_Trees":
-        return cls(breadth_first(trim_to_budget(nodes, rules)), rules)
-
-    def add_each(self, margins: np.ndarray, matrix: np.ndarray) -> Iterator[int]:
-        """Add the trees to their fits' margins one by one, giving each tree's number once it is added."""
-        value, fit = self.nodes["value"].copy(), self.rules["fit"]
-        for trees, leaves in Router(self.nodes, binned=True).leaves(matrix):
-            for tree, step in enumerate(value.take(leaves), trees.start):
-                margins[fit[tree]] += step
-                yield tree
-
-    def margins(self, block: Block, matrix: np.ndarray | None = None) -> np.ndarray:
-        """A block's stored margins with all these trees added."""
-        margins = block.scores.copy()
-        for _ in self.add_each(margins, routing_matrix(block.bins) if matrix is None else matrix):
-            pass
-        return margins
-
-    def held_out(self, block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """After each tree that is to be validated, the margins and labels of the block's held-out events."""
-        margins = block.scores.copy()
-        for tree in self.add_each(margins, routing_matrix(block.bins)):
-            if self.rules["validated"][tree]:
-                rows = block.fold == self.rules["held_out"][tree]
-                yield tree, margins[self.rules["fit"][tree], rows], block.label[rows]
-
-
-def _logistic_loss(unstored: Sequence[_Trees], block: Block, matrix: np.ndarray) -> Callable:
-    """The objective of residuals and curvatures, at a block's stored margins plus some later trees."""
-    margins = _Trees.joined(unstored).margins(block, matrix) if unstored else block.scores
-
-    def targets(fit, row):
-        chance = logistic(margins[fit, row])
-        residual, curvature = block.label.take(row) - chance, chance * (1 - chance)
-        return np.rint(residual / GRID) * GRID, np.floor(curvature / GRID + 1) * GRID
-
-    return targets
-
-
-class _ByEvents:
-    """Boosts in passes over the partitioned events. After each stretch of rounds, the margins are stored anew."""
-
-    rounds_per_stretch = 8
-
-    def __init__(self, table: TrainingTable, base_margins: np.ndarray):
-        self._table, self._margins, self._unstored = table, RunningScores(table, base_margins), None
-
-    def advance(self, rules: np.ndarray) -> tuple[_Trees, dict[int, float]]:
-        """Grow the trees that the rules describe, and give them with the AUCs of those to be validated."""
-        if self._unstored:
-            self._margins.update(self._unstored.margins)
-        table, blocks, rounds = self._table, self._margins.blocks, []
-        for tree_no in np.unique(rules["tree_no"]):
-            own = rules[rules["tree_no"] == tree_no]
-            loss = partial(_logistic_loss, [_Trees.joined(rounds)] if rounds else [])
-            rounds.append(_Trees.grown(grow(table, blocks, grow_crowns(table, blocks, own, loss)), own))
-        trees = self._unstored = _Trees.joined(rounds)
-        return trees, block_aucs(blocks, trees.held_out, table.n_events) if rules["validated"].any() else {}
-
-    def close(self) -> None:
-        self._margins.close()
+class _Team:
+    """Fits with the same settings that advance in step and stop together, on the mean of their held-out AUCs."""
+
+    def __init__(self, fits: Sequence[Fit], n_features: int, keep_models: bool):
+        self._params, self._rules, self._keep_models = fits[0].params, fit_rules(fits, n_features), keep_models
+        self._given = np.array([len(roots_of(fit.first_trees)) for fit in fits])
+        if any(fit.params != self._params for fit in fits):
+            raise ValueError("The fits of a team share their settings")
+        if self._given.max() >= (1 if self._params.patience else self._params.n_trees):
+            raise ValueError("Only a fit of fixed length can be given first trees, and not all of them")
+        self.aucs, self.round_no = [{} for _ in fits], int(self._given.min())
+        self.n_rounds, self._best_auc, self._stopped = self._params.n_trees, -np.inf, False
+        self._grown, self._size, self._max_size = [], 0, node_tables.MAX_NODES // 4
 
+    @property
+    def done(self) -> bool:
+        return self._stopped or self.round_no == self._params.n_trees
 
-class _Team:
-    """Fits that stop together, on the mean of their held-out AUCs."""
-
-    def __init__(self, members: list[Boosted]):
-        self.members = members
-        self.stopped = False
-        self._patience = members[0].fit.params.patience
-        self._reviewed, self._best_round, self._best_auc = 0, 0, -np.inf
-
-    def review(self) -> None:
-        """Take in the boosting rounds that all members have validated since the last call."""
-        while self._patience and not self.stopped and all(self._reviewed + 1 in one.aucs for one in self.members):
-            self._reviewed += 1
-            auc, _ = mean_and_spread(member.aucs[self._reviewed] for member in self.members)
-            if auc is None:
-                continue
+    @property
+    def full(self) -> bool:
+        return self._size > self._max_size
+
+    def next_round(self) -> Round:
+        self.round_no += 1
+        rules = tree_rules(self._rules, np.flatnonzero(self._given < self.round_no), self.round_no)
+        rules["validated"] = (rules["held_out"] != NO_FOLD) & (self._params.patience is not None or self.done)
+        return Round(rules)
+
+    def review(self, ended: Round, aucs: Mapping[int, float]) -> None:
+        """Take in the trees of a round, and the AUCs after it by fit."""
+        if self._keep_models:
+            self._grown.append((ended.nodes, ended.rules["fit"]))
+            self._size += len(ended.nodes)
+        for fit, auc in aucs.items():
+            self.aucs[fit][self.round_no] = auc
+        if self._params.patience and (auc := mean_and_spread(aucs.values())[0]) is not None:
             if auc > self._best_auc:
-                self._best_round, self._best_auc = self._reviewed, auc
-                for member in self.members:
-                    member.n_rounds = self._best_round
-            self.stopped = self._reviewed - self._best_round >= self._patience
-
-
-def _run(table: TrainingTable, fits: Sequence[Sequence[Fit]], keep_models: bool) -> list[list[Boosted]]:
-    """Advance teams of fits together, a stretch of rounds at a time, until each is complete or out of patience."""
-    teams = [_Team([Boosted(fit, table.log_odds(fit.held_out), fit.params.n_trees) for fit in own]) for own in fits]
-    results = [member for team in teams for member in team.members]
-    rules = fit_rules([result.fit for result in results], len(table.features))
-    n_trees = np.array([result.n_rounds for result in results])
-    stops_early = np.array([result.fit.params.patience is not None for result in results])
-    stretches, sizes = [], 0
-    with closing(_ByEvents(table, np.array([result.base_margin for result in results]))) as engine:
-        for done in range(0, n_trees.max(), engine.rounds_per_stretch):
-            stopped = np.array([team.stopped for team in teams for _ in team.members])
-            fit, step = np.nonzero(done + np.arange(engine.rounds_per_stretch) < (n_trees * ~stopped)[:, None])
-            if not len(fit):
-                break
-            due = tree_rules(rules, fit, done + step + 1)
-            due["validated"] = (due["held_out"] != NO_FOLD) & (stops_early[fit] | (due["tree_no"] == n_trees[fit]))
-            trees, aucs = engine.advance(due)
-            for tree in np.flatnonzero(trees.rules["validated"]):
-                results[trees.rules["fit"][tree]].aucs[int(trees.rules["tree_no"][tree])] = aucs[tree]
-            for team in teams:
-                team.review()
-            if keep_models:
-                stretches.append(trees)
-                sizes += np.bincount(trees.rules["fit"][trees.nodes["tree"]], minlength=len(rules))
-                require_bounded(sizes.max())
-    if keep_models:
-        trees = _Trees.joined(stretches)
-        for number, result in enumerate(results):
-            own = (trees.rules["fit"] == number) & (trees.rules["tree_no"] <= result.n_rounds)
-            result.nodes = breadth_first(keep_trees(trees.nodes, own))
-    return [team.members for team in teams]
+                self.n_rounds, self._best_auc = self.round_no, auc
+            self._stopped = self.round_no - self.n_rounds >= self._params.patience
+
+    def hand_over(self) -> list[np.ndarray]:
+        """Each fit's trees since the last call, which the team then forgets."""
+        nodes = join_trees([nodes for nodes, _ in self._grown])
+        owner = np.concatenate([[], *(fits for _, fits in self._grown)])
+        self._grown, self._size = [], 0
+        return [keep_trees(nodes, owner == fit) for fit in range(len(self._rules))]
+
+
+def _advance(teams: Sequence[_Team], passes: AsJobs | InGang, n_rounds: int) -> None:
+    """Do so many boosting rounds, or fewer if all teams are done or one has enough trees to hand over."""
+    for _ in range(n_rounds):
+        rounds = {number: team.next_round() for number, team in enumerate(teams) if not team.done}
+        passes.begin({number: own.rules for number, own in rounds.items()})
+        while growing := [number for number, own in rounds.items() if own.growing]:
+            levels = {number: rounds[number].next_level(passes.layout.room // len(growing)) for number in growing}
+            for number, splits in passes.best_splits(levels).items():
+                rounds[number].split(splits)
+        validated = {number: own.rules["fit"][own.rules["validated"]].tolist() for number, own in rounds.items()}
+        aucs = passes.add({number: own.finish() for number, own in rounds.items()}, any(validated.values()))
+        for number, own in rounds.items():
+            teams[number].review(own, {fit: aucs[number, fit] for fit in validated[number]})
+        if all(team.done for team in teams) or any(team.full for team in teams):
+            return
+
+
+def _first_margins(base_margins: Sequence[float], first_trees: Broadcast, at: int, events: Block) -> np.ndarray:
+    margins = np.repeat(base_margins, len(events.key)).reshape(len(base_margins), -1)
+    for own, nodes in zip(margins, first_trees.value):
+        for _, leaves in Router(nodes, binned=True).leaves(routing_matrix(events.bins)) if len(nodes) else ():
+            for step in nodes["value"][leaves]:
+                own += step
+    return margins
+
+
+def _saved_margins(path: str, at: int, events: Block) -> np.ndarray:
+    return np.load(f"{path}.{at}.npy")
+
+
+def _stretch(team: _Team, layout: Layout, start: Start, n_rounds: int, path: str, gang: Gang, events: Block) -> _Team:
+    """One task's part in a stretch of rounds. If more are to follow, it leaves its margins at ``path``."""
+    residuals = Residuals(events, start(gang.rank, events))
+    _advance([team], InGang(gang, layout, residuals), n_rounds)
+    if not team.done:
+        np.save(f"{path}.{gang.rank}.npy", residuals.margins)
+    return team
+
+
+class _Shelf:
+    """One fit's trees so far. Before they overfill a node table, they move to the shared folder."""
+
+    def __init__(self, table: TrainingTable, fit: Fit):
+        self._table, self._fit, self._held = table, fit, fit.first_trees
+        self._stored, self._n_stored = [], 0
+
+    def add(self, nodes: np.ndarray) -> None:
+        self._held = join_trees([self._held, nodes])
+        if len(self._held) > node_tables.MAX_NODES // 2:
+            self._store()
+
+    def _store(self) -> None:
+        nodes = on_values(self._table.thresholds(), breadth_first(self._held))
+        rows = node_rows(nodes, node_tables.sum_before_in_tree(nodes["tree"]), self._table.features, self._n_stored)
+        self._stored.append(stored(self._table.spark.createDataFrame(rows)))
+        self._held, self._n_stored = nodes[:0], self._n_stored + len(roots_of(nodes))
+
+    def first(self, n_trees: int) -> dict:
+        """So many trees, as the ``nodes`` or the ``stored`` parts of a result."""
+        if not self._stored:
+            return {"nodes": breadth_first(keep_trees(self._held, np.arange(len(roots_of(self._held))) < n_trees))}
+        if len(self._held):
+            self._store()
+        rows = reduce(DataFrame.union, self._stored).where(F.col("tree_no") <= n_trees)
+        return {"stored": StoredParts(rows, self._table.features_of(self._fit))}
+
+
+class _Progress:
+    """A team between two stretches of rounds: where its margins come from, and the trees that it has handed over."""
+
+    def __init__(self, table: TrainingTable, fits: Sequence[Fit], keep_models: bool):
+        self._fits, self._base_margins = fits, [table.log_odds(fit.held_out) for fit in fits]
+        self._shelves = [_Shelf(table, fit) for fit in fits if keep_models]
+        self.team = _Team(fits, len(table.features), keep_models)
+        first_trees = table.blocks.context.broadcast([fit.first_trees for fit in fits])
+        self.start = partial(_first_margins, self._base_margins, first_trees)
+
+    def shelve(self) -> None:
+        for shelf, nodes in zip(self._shelves, self.team.hand_over()):
+            shelf.add(nodes)
+
+    def results(self) -> list[Boosted]:
+        n_rounds = self.team.n_rounds
+        trees = [shelf.first(n_rounds) for shelf in self._shelves] or [{}] * len(self._fits)
+        members = zip(self._fits, self._base_margins, self.team.aucs, trees)
+        return [Boosted(fit, base_margin, n_rounds, aucs, **own) for fit, base_margin, aucs, own in members]
+
+
+def _in_gangs(table: TrainingTable, folder: str, number: int, progress: _Progress) -> None:
+    """Advance a team, one barrier stage per stretch, until it is done or the cluster allows no more of them."""
+    n_rounds = math.ceil(VISITS_PER_STRETCH * table.partitions / max(1, table.n_events * len(progress.team.aucs)))
+    attempt = 0
+    while not progress.team.done and table.gangs.possible:
+        path, attempt = f"{folder}/{number}.{attempt}", attempt + 1
+        stretch = partial(_stretch, progress.team, Layout.of(table), progress.start, n_rounds, path)
+        if team := table.gangs.run(table.by_partition(), stretch):
+            progress.team, progress.start = team, partial(_saved_margins, path)
+            progress.shelve()
+
+
+def _as_jobs(table: TrainingTable, run: Sequence[_Progress]) -> None:
+    """Finish some teams in jobs that they share."""
+    with closing(AsJobs(table, {number: progress.start for number, progress in enumerate(run)})) as passes:
+        while not all(progress.team.done for progress in run):
+            _advance([progress.team for progress in run], passes, max(progress.team.n_rounds for progress in run))
+            for progress in run:
+                progress.shelve()
 
 
 def boost(table: TrainingTable, teams: Sequence[Sequence[Fit]], keep_models: bool = True) -> list[list[Boosted]]:
-    """Fit boosters. The fits of a team, such as the folds of one trial, stop early together.
+    """Fit boosters. The fits of a team, such as the folds of one trial, share their settings and stop early together.
 
-    Returns the results in the shape of ``teams``; their trees, on bin numbers, only with ``keep_models``.
+    Returns the results in the shape of ``teams``; their trees only with ``keep_models``.
     """
-    n_fits = sum(map(len, teams))
-    fits_per_run = min(MAX_FITS_PER_RUN, MAX_PARTITION_MARGINS * table.partitions // max(1, table.n_events))
-    n_runs = min(len(teams), -(-n_fits // fits_per_run))
-
-    def complete(run):
-        return _run(table, teams[run::n_runs], keep_models)
-
-    outcomes = concurrently(table.spark, complete, range(n_runs), table.lanes)
-    return [outcomes[number % n_runs][number // n_runs] for number in range(len(teams))]
+    everyone = [_Progress(table, fits, keep_models) for fits in teams]
+    with ExitStack() as cleanup:
+        if everyone and table.gangs.possible:
+            in_gangs = partial(_in_gangs, table, cleanup.enter_context(table.gangs.scratch()))
+            concurrently(table.spark, lambda numbered: in_gangs(*numbered), enumerate(everyone), table.lanes)
+        waiting = [progress for progress in everyone if not progress.team.done]
+        fits_per_run = min(MAX_FITS_PER_RUN, MAX_PARTITION_MARGINS * table.partitions / max(1, table.n_events))
+        n_runs = min(len(waiting), math.ceil(sum(len(progress.team.aucs) for progress in waiting) / fits_per_run))
+        concurrently(table.spark, partial(_as_jobs, table), (waiting[at::n_runs] for at in range(n_runs)), table.lanes)
+    return [progress.results() for progress in everyone]

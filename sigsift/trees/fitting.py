@@ -19,7 +19,7 @@ from sigsift.trees.growth import Growth, grow, grow_branches
 from sigsift.trees.model import Part, TreeModel, renumbered
 from sigsift.trees.nodes import breadth_first, join_trees, sum_before_in_tree
 from sigsift.trees.params import NO_FOLD, Fit, TreeParams, limit
-from sigsift.trees.training_table import TrainingTable, training_table
+from sigsift.trees.training_table import TrainingTable, on_values, training_table
 
 VALIDATION_FOLD = 1
 
@@ -32,9 +32,7 @@ def fitting_events(split: DataFrame) -> DataFrame:
 
 def _on_values(thresholds: np.ndarray, binned: Sequence[str], features: Sequence[str], nodes: np.ndarray) -> np.ndarray:
     """Fitted trees on a model's own features, with their bin numbers replaced by feature values."""
-    converted = renumbered(nodes, binned, features)
-    converted["threshold"] = thresholds[nodes["feature"], nodes["threshold"].astype(int)]
-    return converted
+    return renumbered(on_values(thresholds, nodes), binned, features)
 
 
 def _wave_rows(table: TrainingTable, crowns: Growth, convert: Callable, features: Sequence[str]) -> RDD:
@@ -54,21 +52,20 @@ def _wave_rows(table: TrainingTable, crowns: Growth, convert: Callable, features
     rows = table.blocks.context.parallelize([crown_rows], 1)
     if not is_open.any():
         return rows
-    return rows.union(grow_branches(table, table.blocks, crowns, np.flatnonzero(is_open)).map(branch_rows))
+    return rows.union(grow_branches(table, crowns, np.flatnonzero(is_open)).map(branch_rows))
 
 
 def _model(table: TrainingTable, fit: Fit, booster: Boosted | None) -> TreeModel:
     """A fitted booster as a model, or else a tree or forest. One that might outgrow a node table is never collected."""
-    params = fit.params
-    features = table.features if fit.columns is None else tuple(table.features[column] for column in fit.columns)
+    params, features = fit.params, table.features_of(fit)
     convert = partial(_on_values, table.thresholds(), table.features, features)
     if booster:
-        parts = [Part(convert(booster.nodes))]
+        parts = booster.stored or [Part(convert(booster.nodes))]
         return TreeModel(params.learner, features, booster.n_rounds, parts, booster.base_margin, asdict(params))
     n_trees, waves = distinct_trees(params), forest_crowns(table, fit)
     most_leaves = min(2 ** min(limit(params.max_depth), 60), table.n_events // params.min_leaf + 1)
     if 2 * most_leaves * n_trees <= node_tables.MAX_NODES:
-        parts = [Part(convert(breadth_first(join_trees([grow(table, table.blocks, crowns) for crowns in waves]))))]
+        parts = [Part(convert(breadth_first(join_trees([grow(table, crowns) for crowns in waves]))))]
     else:
         rows = (_wave_rows(table, crowns, convert, features) for crowns in waves)
         parts = StoredParts(store_node_rows(table.spark, rows), features)

@@ -19,7 +19,7 @@ from sigsift.trees.growth import LEVELS_WORTH_GATHERING, Branches, Growth, grow_
 from sigsift.trees.nodes import Router, routing_matrix, splits_by_level
 from sigsift.trees.params import UNLIMITED, Fit, TreeParams, fit_rules, limit, tree_rules
 from sigsift.trees.splitting import MAX_PACKED_EVENTS
-from sigsift.trees.training_table import Block, TrainingTable
+from sigsift.trees.training_table import TrainingTable
 from sigsift.trees.validation import block_aucs
 
 # The events of a wave are shuffled once per tree, and its votes are checkpointed.
@@ -29,18 +29,13 @@ TREES_PER_WAVE = 500
 Ballot = tuple[np.ndarray, np.ndarray]
 
 
-def _class_shares(block: Block, matrix: np.ndarray):
-    """The objective whose leaves predict their share of signal."""
-    return lambda fit, row: (block.label.take(row), 1.0)
-
-
 def _waves(table: TrainingTable, rules: np.ndarray) -> Iterator[Growth]:
     """The crowns of the trees, as many at a time as fit into one node table."""
     by_events = 2 ** (LEVELS_WORTH_GATHERING + 1) * math.ceil(table.n_events / MAX_PACKED_EVENTS)
     crown_size = max(1, min(by_events, 2 ** min(int(rules["max_depth"].max()) + 1, 60)))
     size = min(TREES_PER_WAVE, max(1, node_tables.MAX_NODES // crown_size))
     waves = np.array_split(rules, math.ceil(len(rules) / size))
-    return (grow_crowns(table, table.blocks, wave, _class_shares) for wave in waves)
+    return (grow_crowns(table, wave) for wave in waves)
 
 
 def distinct_trees(params: TreeParams) -> int:
@@ -94,7 +89,7 @@ class _Election:
                 yield Branches(closed, nodes.take(closed), block, visits)
 
         parts = [table.blocks.mapPartitions(at_closed_leaves)] if len(closed) else []
-        parts += [grow_branches(table, table.blocks, self.crowns, still_open, everyone=True)] if len(still_open) else []
+        parts += [grow_branches(table, self.crowns, still_open, everyone=True)] if len(still_open) else []
         return table.blocks.context.union([part.flatMap(self._ballots) for part in parts])
 
     def _ballots(self, branches: Branches) -> Iterator[tuple[tuple[int, int], list[Ballot]]]:

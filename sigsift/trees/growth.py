@@ -1,4 +1,4 @@
-"""Growing many trees at once in passes over the events (Panda et al. 2009, PLANET).
+"""Growing many independent trees at once in passes over the events (Panda et al. 2009, PLANET).
 
 The crown of a tree grows by one level per pass: every partition routes its events to their leaves and sums them into
 histograms, which are added up to pick the splits. Of two siblings only the smaller is summed. Once the open leaves are
@@ -6,11 +6,8 @@ small, one shuffle gathers the events of each, and a task finishes its whole bra
 level. Both ways choose the same splits.
 """
 
-import gc
-import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import cache
 from itertools import pairwise
 from operator import add
 from typing import NamedTuple
@@ -18,12 +15,11 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD
 
-from sigsift.functions.arrays import mixed, uniform
 from sigsift.trees import nodes as node_tables
 from sigsift.trees import splitting
 from sigsift.trees.nodes import Router, require_bounded, routing_matrix, stack_nodes
 from sigsift.trees.splitting import MAX_PACKED_EVENTS, Parents, Scan, Visits
-from sigsift.trees.training_table import Block, TrainingTable, merge_by_key
+from sigsift.trees.training_table import Block, TrainingTable, merge_by_key, settle_worker
 
 # What one task holds at a time: event visits, and histogram cells of 24 bytes.
 MAX_VISITS = 1 << 18
@@ -34,11 +30,6 @@ MAX_COLLECTED_CELLS = 1 << 19
 LEVELS_WORTH_GATHERING = 4
 
 _CELLS_PER_SCAN = 30_000
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(10)]).astype(np.float32)
-
-# Given a block and its routing matrix, an objective returns a function from the fit and the event of each visit to its
-# response and weight.
-Objective = Callable[[Block, np.ndarray], Callable[[np.ndarray, np.ndarray], tuple]]
 
 
 class Branches(NamedTuple):
@@ -50,26 +41,6 @@ class Branches(NamedTuple):
     visits: Visits
 
 
-@cache
-def _settle_worker() -> None:
-    """Exempt the loaded modules from the full garbage collection that a Python worker runs after every task."""
-    gc.collect()
-    gc.freeze()
-
-
-def _multiplicity(block: Block, rules: np.ndarray) -> np.ndarray:
-    """How often each tree draws each event: never in its held-out fold, a Poisson number of times in a bootstrap."""
-    times = block.fold != rules["held_out"][:, None]
-    if (rules["row_share"] < 1).any():
-        times &= uniform(mixed(rules["seed"], 3)[:, None], block.key) < rules["row_share"][:, None]
-    if rules["bootstrap"].any():
-        draws = uniform(mixed(rules["seed"], 4)[:, None], block.key).astype(np.float32)
-        poisson = sum((draws > level).view(np.uint8) for level in _POISSON_CDF)
-        poisson[~rules["bootstrap"]] = 1
-        times = times * poisson
-    return times
-
-
 def _joined(parts: Iterable[Visits]) -> Visits:
     return Visits(*map(np.concatenate, zip(*parts)))
 
@@ -85,23 +56,21 @@ class Growth:
 
     nodes: np.ndarray
     rules: np.ndarray
-    objective: Objective
     n_bins: int
 
     def visits(
         self, blocks: Iterable[Block], units: list[np.ndarray], everyone: bool = False
     ) -> Iterator[tuple[int, Block, Visits]]:
         """The visits to each unit by the events that the trees draw; with ``everyone`` the rest too, adding 0."""
-        _settle_worker()
+        settle_worker()
         router = Router(self.nodes, binned=True)
         bounds = np.cumsum([0, *map(len, units)])
         slot = np.full(len(self.nodes), -1)
         slot[np.concatenate(units)] = np.arange(bounds[-1])
         for block in blocks:
-            matrix = routing_matrix(block.bins)
-            targets, waiting, size = self.objective(block, matrix), [], 0
-            for trees, leaves in router.leaves(matrix):
-                waiting.append(self._visits(block, targets, self.rules[trees], slot.take(leaves), everyone))
+            waiting, size = [], 0
+            for trees, leaves in router.leaves(routing_matrix(block.bins)):
+                waiting.append(self._visits(block, self.rules[trees], slot.take(leaves), everyone))
                 size += len(waiting[-1].row)
                 if size >= MAX_VISITS or trees.stop == len(self.rules):
                     shares = enumerate(_joined(waiting).by_node(bounds))
@@ -109,13 +78,11 @@ class Growth:
                     waiting, size = [], 0
 
     @staticmethod
-    def _visits(block: Block, targets: Callable, rules: np.ndarray, node: np.ndarray, everyone: bool) -> Visits:
-        times = _multiplicity(block, rules)
+    def _visits(block: Block, rules: np.ndarray, node: np.ndarray, everyone: bool) -> Visits:
+        times = block.draws(rules)
         used = np.flatnonzero((node >= 0) & ((times > 0) | everyone))
-        tree = used // len(block.key)
-        row, times = used - tree * len(block.key), times.take(used)
-        response, weight = targets(rules["fit"].take(tree), row)
-        packed = splitting.pack(response * times, weight * times)
+        row, times = used - used // len(block.key) * len(block.key), times.take(used)
+        packed = splitting.pack(block.label.take(row) * times, 1.0 * times)
         return Visits(row, node.take(used), packed * (times > 0) if everyone else packed)
 
     def sum_up(self, blocks: Iterable[Block], units: list[np.ndarray]) -> Iterable[tuple[int, np.ndarray]]:
@@ -123,7 +90,8 @@ class Growth:
         sums = {}
         for unit, block, visits in self.visits(blocks, units):
             features = splitting.candidate_features(self.nodes.take(units[unit]), self.rules)
-            sums[unit] = sums.get(unit, 0) + splitting.histograms(block.bins, visits, features, self.n_bins)
+            packed = splitting.histograms(block.bins, visits, features, self.n_bins)
+            sums[unit] = sums.get(unit, 0) + splitting.unpack(packed)
         return sums.items()
 
     def finish(self, index: np.ndarray, bins: np.ndarray, visits: Visits) -> np.ndarray:
@@ -132,7 +100,6 @@ class Growth:
         while nodes["open"].any():
             found = splitting.joined_scans(self._scan_level(nodes, bins, visits, parents))
             nodes = splitting.apply_splits(nodes, found.index, found.splits, self.rules)
-            splitting.close_outranked(nodes, self.rules)
             parents = splitting.open_siblings(nodes, found)
 
             left, feature, cut, missing_left = (
@@ -157,11 +124,10 @@ class Growth:
             yield splitting.scan(nodes, index[start:end], sums, self.rules, parents)
 
     def units(self, index: np.ndarray, load: np.ndarray) -> list[np.ndarray]:
-        """Sort leaves into units of a load of about 1, in which all are scanned alike."""
+        """Sort leaves into units of a load of about 1."""
         own = self.rules.take(self.nodes["tree"][index])
         order = np.lexsort((own["tree_no"], own["fit"]))
-        kind, index, load = (2 * own["per_split"] + own["entropy"])[order], index[order], load[order]
-        return [run for value in np.unique(kind) for run in _runs(index[kind == value], load[kind == value])]
+        return [run for run in _runs(index[order], load[order]) if len(run)]
 
     def most_descendants(self, index: np.ndarray) -> np.ndarray:
         leaves = self.nodes.take(index)
@@ -174,17 +140,17 @@ def _is_small(nodes: np.ndarray, rules: np.ndarray) -> np.ndarray:
     return deep & (nodes["depth"] > 0) & (nodes["cover"] <= MAX_PACKED_EVENTS)
 
 
-def _scan_pass(table: TrainingTable, blocks: RDD, growth: Growth, index: np.ndarray, parents: Parents) -> Scan:
+def _scan_pass(table: TrainingTable, growth: Growth, index: np.ndarray, parents: Parents) -> Scan:
     """One job that finds the splits of as many of the leaves as there is room for."""
     cells = growth.rules["per_split"][growth.nodes["tree"][index]].astype(int) * growth.n_bins
     fitting = np.cumsum(cells) - cells < MAX_CELLS
     units = growth.units(index[fitting], cells[fitting] / _CELLS_PER_SCAN)
-    shares = blocks.mapPartitions(lambda part: growth.sum_up(part, units))
+    shares = table.blocks.mapPartitions(lambda part: growth.sum_up(part, units))
 
     def scan(unit, sums):
         found = splitting.scan(growth.nodes, units[unit], sums, growth.rules, parents)
         below = growth.nodes.take(found.index)
-        below["depth"], below["cover"] = below["depth"] + 1, found.splits.total[splitting.COUNT]
+        below["depth"], below["cover"] = below["depth"] + 1, found.splits["total"][:, splitting.COUNT]
         needed = found.histograms.keys() - set(found.index[_is_small(below, growth.rules)])
         return found._replace(histograms={node: found.histograms[node] for node in needed})
 
@@ -199,22 +165,20 @@ def _scan_pass(table: TrainingTable, blocks: RDD, growth: Growth, index: np.ndar
         scanned.cleanShuffleDependencies()
 
     def unreached(unit):
-        columns = len(units[unit]) * growth.rules["per_split"][growth.nodes["tree"][units[unit][0]]]
-        return scan(unit, np.zeros((growth.n_bins, 3, columns)))
+        return scan(unit, np.zeros((len(units[unit]), 3, growth.rules["per_split"][0], growth.n_bins)))
 
     return splitting.joined_scans(scans.get(unit) or unreached(unit) for unit in range(len(units)))
 
 
-def grow_crowns(table: TrainingTable, blocks: RDD, rules: np.ndarray, objective: Objective) -> Growth:
+def grow_crowns(table: TrainingTable, rules: np.ndarray) -> Growth:
     """Grow trees by histograms until every leaf that is still open is small enough to gather."""
-    growth, parents = Growth(splitting.plant(rules), rules, objective, table.n_bins), {}
+    growth, parents = Growth(splitting.plant(rules), rules, table.n_bins), {}
     while (summed := growth.nodes["open"] & ~_is_small(growth.nodes, rules)).any():
         usable = [(smaller, known) for smaller, known in parents.items() if summed[smaller]]
         parents = dict(usable[: MAX_CELLS // (len(table.features) * table.n_bins)])
         summed[[larger for larger, _ in parents.values()]] = False
-        found = _scan_pass(table, blocks, growth, np.flatnonzero(summed), parents)
+        found = _scan_pass(table, growth, np.flatnonzero(summed), parents)
         growth = replace(growth, nodes=splitting.apply_splits(growth.nodes, found.index, found.splits, rules))
-        splitting.close_outranked(growth.nodes, rules)
         parents |= splitting.open_siblings(growth.nodes, found)
     return growth
 
@@ -225,10 +189,10 @@ def _parcel(block: Block, visits: Visits) -> tuple[Block, Visits]:
     needed[visits.row] = True
     row = (np.cumsum(needed) - 1).astype(np.min_scalar_type(len(needed))).take(visits.row)
     node = visits.node.astype(np.min_scalar_type(visits.node.max()))
-    return Block(*(column[needed] for column in block[:-1])), visits._replace(row=row, node=node)
+    return Block(*(column[needed] for column in block)), visits._replace(row=row, node=node)
 
 
-def grow_branches(table: TrainingTable, blocks: RDD, growth: Growth, index: np.ndarray, everyone: bool = False) -> RDD:
+def grow_branches(table: TrainingTable, growth: Growth, index: np.ndarray, everyone: bool = False) -> RDD:
     """Gather the events of some small leaves and finish their ``Branches``, which stay on the executors."""
     cover = growth.nodes["cover"][index]
     units = growth.units(index, cover / min(MAX_VISITS, cover.sum() / table.cores))
@@ -245,15 +209,15 @@ def grow_branches(table: TrainingTable, blocks: RDD, growth: Growth, index: np.n
         return Branches(units[unit], growth.finish(units[unit], events.bins, drawn), events, visits)
 
     tasks = max(min(len(units), table.cores), len(units) // 4)
-    return blocks.mapPartitions(pack).groupByKey(tasks).map(lambda item: finish(*item))
+    return table.blocks.mapPartitions(pack).groupByKey(tasks).map(lambda item: finish(*item))
 
 
-def grow(table: TrainingTable, blocks: RDD, growth: Growth) -> np.ndarray:
+def grow(table: TrainingTable, growth: Growth) -> np.ndarray:
     """The whole trees under some crowns. Branches are collected in portions that surely fit into a node table."""
     nodes, index = growth.nodes.copy(), np.flatnonzero(growth.nodes["open"])
     tables, size = [nodes], len(nodes)
     for portion in filter(len, _runs(index, growth.most_descendants(index) / node_tables.MAX_NODES)):
-        finished = grow_branches(table, blocks, growth, portion).map(lambda own: (own.index, own.nodes))
+        finished = grow_branches(table, growth, portion).map(lambda own: (own.index, own.nodes))
         for leaves, branch in finished.collect():
             branch["left"][branch["left"] >= 0] += size - len(leaves)
             nodes[leaves] = branch[: len(leaves)]

@@ -10,6 +10,7 @@ import numpy as np
 
 from sigsift.functions.arrays import mixed, uniform
 from sigsift.schema import BOOSTED_LEARNERS, DEFAULT_SEED, LEARNERS
+from sigsift.trees.nodes import NODE
 
 UNLIMITED = -1
 NO_LIMIT = np.iinfo(np.int32).max
@@ -98,11 +99,15 @@ class TreeParams:
 
 @dataclass(frozen=True)
 class Fit:
-    """One model to fit: its settings, the fold it must not see, and its features' positions (None for all)."""
+    """One model to fit: its settings, the fold it must not see, and its features' positions (None for all).
+
+    A booster goes on from its ``first_trees``, on bin numbers, if it is given any.
+    """
 
     params: TreeParams
     held_out: int = NO_FOLD
     columns: tuple[int, ...] | None = None
+    first_trees: np.ndarray = field(default_factory=lambda: np.zeros(0, NODE), compare=False, repr=False)
 
 
 def limit(value: int) -> int:

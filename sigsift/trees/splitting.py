@@ -4,6 +4,9 @@ All learners share three sums per bin: events, response and weight. For a booste
 their curvature; for a tree or forest, the signal weight and the total weight. Either way a leaf predicts response
 over weight, and the Gini gain is the boosting gain without regularisation. The sums are exact, so a split is the
 same wherever and in whatever order they were added up.
+
+Trees that grow together may differ in their draws, their depth and their smallest split. All else is read from the
+rule of the first.
 """
 
 import heapq
@@ -14,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 
 from sigsift.functions.arrays import mixed, uniform
-from sigsift.trees.nodes import NODE, keep_nodes, roots_of, stack_nodes
+from sigsift.trees.nodes import NODE, keep_nodes, roots_of, splits_by_level, stack_nodes
 
 COUNT, RESPONSE, WEIGHT = range(3)
 
@@ -29,6 +32,7 @@ _VOTE_GRID = 2.0**-40
 _TINY = 1e-12
 _NEGLIGIBLE_GAIN = 1e-6
 _CELLS_PER_STEP = 1 << 14
+_CUTS_PER_STEP = 1 << 15
 _VISITS_WORTH_A_RUN = 300
 _EVENTS_WORTH_SUBTRACTING = 256
 
@@ -59,24 +63,17 @@ class Visits(NamedTuple):
             yield chosen._replace(node=chosen.node - first)
 
 
-class Splits(NamedTuple):
-    """The best split of each of some nodes. ``left`` and ``total`` hold the three sums, by node.
-
-    A node that allows no split sends nothing left.
-    """
-
-    feature: np.ndarray
-    cut: np.ndarray
-    missing_left: np.ndarray
-    left: np.ndarray
-    total: np.ndarray
+# A node's best split, with the three sums of its left side and of the whole. If it allows none, nothing goes left.
+SPLIT = np.dtype(
+    [("left", "f8", 3), ("total", "f8", 3), ("merit", "f4"), ("feature", "i2"), ("cut", "u1"), ("missing_left", "?")]
+)
 
 
 class Scan(NamedTuple):
     """The splits of the nodes at ``index``, and by node the histograms that its children can make use of."""
 
     index: np.ndarray
-    splits: Splits
+    splits: np.ndarray
     histograms: dict[int, np.ndarray]
 
 
@@ -85,18 +82,24 @@ Parents = dict[int, tuple[int, np.ndarray]]
 
 
 def pack(response: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    packed = np.empty(len(response), complex)
+    packed = np.empty(response.shape, complex)
     packed.real, packed.imag = response, weight + _EVENT_UNIT
     return packed
 
 
-def unpack(packed: np.ndarray) -> np.ndarray:
-    """The three sums, along a new axis before the last."""
-    sums = np.empty((*packed.shape[:-1], 3, packed.shape[-1]))
-    count = np.floor(packed.imag * (1 / _EVENT_UNIT), out=sums[..., COUNT, :])
-    np.subtract(packed.imag, count * _EVENT_UNIT, out=sums[..., WEIGHT, :])
-    sums[..., RESPONSE, :] = packed.real
-    return sums
+def _three_sums(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Count, response and weight, from sums that are packed or lie along the second axis."""
+    if sums.dtype != complex:
+        return sums[:, COUNT], sums[:, RESPONSE], sums[:, WEIGHT]
+    count = sums.imag * (1 / _EVENT_UNIT)
+    weight = np.floor(count, out=count) * -_EVENT_UNIT
+    weight += sums.imag
+    return count, sums.real, weight
+
+
+def unpack(sums: np.ndarray) -> np.ndarray:
+    """The three sums along the second axis."""
+    return np.concatenate([own[:, None] for own in _three_sums(sums)], axis=1)
 
 
 def plant(rules: np.ndarray) -> np.ndarray:
@@ -143,100 +146,105 @@ def _candidate_bins(bins: np.ndarray, visits: Visits, features: np.ndarray) -> I
 
 
 def histograms(bins: np.ndarray, visits: Visits, features: np.ndarray, n_bins: int) -> np.ndarray:
-    """The three sums up to each bin, by column. Columns go by ``visits.node`` and then by candidate."""
-    sums = np.zeros(n_bins * features.size, complex)
-    columns = np.arange(features.size, dtype=np.min_scalar_type(len(sums))).reshape(features.shape)
+    """The packed sums up to each bin, as ``visits.node`` by candidates by bins."""
+    sums = np.zeros(features.size * n_bins, complex)
+    starts = np.arange(0, len(sums), n_bins, dtype=np.min_scalar_type(len(sums))).reshape(features.shape)
     for candidates, piece in _candidate_bins(bins, visits, features):
-        cells = columns.take(piece.node, axis=0)
-        cells += candidates * columns.dtype.type(columns.size)
+        cells = starts.take(piece.node, axis=0)
+        cells += candidates
         np.add.at(sums, cells.reshape(-1).astype(np.intp), piece.packed.repeat(features.shape[1]))
-    sums = sums.reshape(n_bins, -1)
-    for below, current in pairwise(sums):
-        current += below
-    return unpack(sums)
+    return sums.reshape(*features.shape, n_bins).cumsum(axis=-1)
 
 
-def leaf_values(sums: np.ndarray, rules: np.ndarray) -> np.ndarray:
-    shrunk = np.sign(sums[RESPONSE]) * np.maximum(np.abs(sums[RESPONSE]) - rules["l1"], 0)
-    values = rules["learning_rate"] * shrunk / np.maximum(sums[WEIGHT] + rules["l2"], _TINY)
-    return np.where(rules["averaged"], np.rint(values / _VOTE_GRID) * _VOTE_GRID, values)
+def leaf_values(response: np.ndarray, weight: np.ndarray, rule: np.void) -> np.ndarray:
+    shrunk = np.sign(response) * np.maximum(np.abs(response) - rule["l1"], 0)
+    values = rule["learning_rate"] * shrunk / np.maximum(weight + rule["l2"], _TINY)
+    return np.rint(values / _VOTE_GRID) * _VOTE_GRID if rule["averaged"] else values
 
 
-def merit(sums: np.ndarray, rules: np.ndarray | dict) -> np.ndarray:
+def merit(response: np.ndarray, weight: np.ndarray, rule: np.void) -> np.ndarray:
     """How well one leaf fits the events behind these sums, from 0 up. A split gains what it adds to the merit."""
-    response, weight = sums[..., RESPONSE, :], sums[..., WEIGHT, :]
-    if rules["entropy"].any():
+    if rule["entropy"]:
         return weight + sum(part * np.log2(part / (weight + _TINY) + _TINY) for part in (response, weight - response))
-    if rules["l1"].any():
-        response = np.maximum(np.abs(response), rules["l1"]) - rules["l1"]
-    return response * response / (weight + np.maximum(rules["l2"], _TINY))
+    if l1 := float(rule["l1"]):
+        response = np.abs(response) - l1
+        response[response < 0] = 0
+    return response * response / (weight + max(float(rule["l2"]), _TINY))
 
 
-def _cut_merits(left: np.ndarray, total: np.ndarray, rules: dict) -> np.ndarray:
-    """The children's merit for every cut of every column, in single precision; 0 where a child would be too small."""
-    left, right = left.astype(np.float32), np.subtract(total, left, out=np.empty(left.shape, np.float32))
-    allowed = np.minimum(left[:, COUNT], right[:, COUNT]) >= rules["min_leaf"]
-    if rules["min_child_weight"].any():
-        allowed &= np.minimum(left[:, WEIGHT], right[:, WEIGHT]) >= rules["min_child_weight"]
-    return (merit(left, rules) + merit(right, rules)) * allowed
+def _both_sides(left: np.ndarray) -> np.ndarray:
+    sides = np.empty((2, *left.shape), np.float32)
+    sides[0] = left
+    np.subtract(left[:, -1:], left, out=sides[1])
+    return sides
 
 
-def _column_rules(rules: np.ndarray, node: np.ndarray) -> dict:
-    """The rules that a scan needs, for columns of the given nodes: a single value where all nodes agree."""
-    names = ("entropy", "l1", "l2", "min_leaf", "min_child_weight")
-    settings = {name: rules[name].astype(np.float32) for name in names}
-    return {name: own[0] if (own == own[0]).all() else own[node] for name, own in settings.items()}
+def _best_cuts(left: np.ndarray, rule: np.void) -> tuple[np.ndarray, np.ndarray]:
+    """The place and merit of the best cut in each row of left sides, whose last is the whole.
 
-
-def _best_splits(left: np.ndarray, features: np.ndarray, rules: np.ndarray) -> Splits:
-    """Scan histograms for each node's best cut. ``rules`` has one entry per node.
+    Merits are compared in single precision, and are 0 where a child would be too small.
+    """
+    merits, step = np.empty((len(left), left.shape[-1]), np.float32), _CUTS_PER_STEP // left.shape[-1] + 1
+    for at in range(0, len(left), step):
+        count, response, weight = _three_sums(left[at : at + step])
+        weight = _both_sides(weight)
+        allowed = np.minimum(weight[0], weight[1]) >= max(float(rule["min_child_weight"]), _TINY)
+        if rule["min_leaf"] > 1:
+            allowed &= (count >= rule["min_leaf"]) & (count <= count[:, -1:] - rule["min_leaf"])
+        sides = merit(_both_sides(response), weight, rule)
+        np.multiply(sides[0] + sides[1], allowed.view(np.uint8), out=merits[at : at + step])
+    place = merits.argmax(axis=1)
+    return place, merits[np.arange(len(left)), place]
+
+
+def best_splits(left: np.ndarray, features: np.ndarray, rule: np.void) -> np.ndarray:
+    """Each node's ``SPLIT``, from the sums up to each bin as nodes by candidates by bins, packed or not.
 
     Bin 0 holds the missing values. They are tried on both sides, and follow the larger child if the node has none.
     """
-    n_nodes, width = features.shape
-    missing, total = left[0], left[-1]
-    merits = _cut_merits(left, total, _column_rules(rules, np.arange(features.size) // width))
-    best = merits.max(axis=0)
-    missing_right = np.zeros(features.size, bool)
-    if (gaps := np.flatnonzero(missing[COUNT])).size:
-        gapped = left.take(gaps, axis=2)
-        other = _cut_merits(gapped - gapped[0], gapped[-1], _column_rules(rules, gaps // width))
-        other_best = other.max(axis=0)
-        better = other_best > best[gaps]
-        turned = gaps[better]
-        merits[:, turned], best[turned], missing_right[turned] = other[:, better], other_best[better], True
-
-    node = np.arange(n_nodes)
-    column = node * width + best.reshape(n_nodes, width).argmax(axis=1)
-    cut = merits[:, column].argmax(axis=0)
+    node, n_bins = np.arange(len(left)), left.shape[-1]
+    # By node, candidate, and whether the missing values go right.
+    merits, cuts = np.zeros((*features.shape, 2), np.float32), np.zeros((*features.shape, 2), np.intp)
+    place, best = _best_cuts(left.reshape(*left.shape[:-2], -1), rule)
+    column, cut = np.divmod(place, n_bins)
+    merits[node, column, 0], cuts[node, column, 0] = best, cut
+    has_missing = _three_sums(left[..., 0])[COUNT] > 0
+    gap_node, gap_column = has_missing.nonzero()
+    if gap_node.size:
+        gapped = left[gap_node, ..., gap_column, :]
+        gapped[..., :-1] -= gapped[..., :1].copy()
+        cuts[gap_node, gap_column, 1], merits[gap_node, gap_column, 1] = _best_cuts(gapped, rule)
+
+    column, missing_right = np.divmod(merits.reshape(len(node), -1).argmax(axis=1), 2)
+    best, cut = merits[node, column, missing_right], cuts[node, column, missing_right]
+    sums, splits = unpack(left[node, ..., column, :]), np.empty(len(node), SPLIT)
+    upto, total = sums[node, :, cut], sums[..., -1]
+    splits["merit"], splits["feature"], splits["total"] = best, features[node, column], total
+    splits["left"] = (upto - sums[..., 0] * missing_right[:, None]) * (best[:, None] > 0)
     # Cuts through empty bins part the events alike; the middle one leaves the widest margin.
-    counts = left[:, COUNT, column]
-    last_alike = (counts <= counts[cut, node]).sum(axis=0) - 1
-    cut = np.where(cut == 0, 0, (cut + last_alike) // 2)
-    chosen = left[cut, :, column].T - missing[:, column] * missing_right[column]
-    total = total[:, column]
-    missing_left = np.where(missing[COUNT, column] > 0, ~missing_right[column], 2 * chosen[COUNT] >= total[COUNT])
-    return Splits(features.reshape(-1)[column], cut, missing_left, chosen * (best[column] > 0), total)
+    last_alike = (sums[:, COUNT] <= upto[:, COUNT, None]).sum(axis=1) - 1
+    splits["cut"] = (cut + last_alike) // 2 * (cut > 0)
+    left_is_larger = 2 * upto[:, COUNT] >= total[:, COUNT]
+    splits["missing_left"] = np.where(has_missing[node, column], missing_right == 0, left_is_larger)
+    return splits
 
 
 def scan(nodes: np.ndarray, index: np.ndarray, sums: np.ndarray, rules: np.ndarray, parents: Parents) -> Scan:
     """Find the splits of some nodes from their histograms, and those of their larger siblings by subtraction."""
-    sums = sums.reshape(len(sums), 3, len(index), -1)
     if known := [(at, *parents[node]) for at, node in enumerate(index.tolist()) if node in parents]:
         smaller, larger, whole = zip(*known)
-        index, sums = np.append(index, larger), np.concatenate([sums, np.stack(whole, 2) - sums.take(smaller, 2)], 2)
-    leaves = nodes.take(index)
-    own = rules.take(leaves["tree"])
-    splits = _best_splits(sums.reshape(len(sums), 3, -1), candidate_features(leaves, rules), own)
-    large = (splits.total[COUNT] >= _EVENTS_WORTH_SUBTRACTING) & (levels_left(leaves, rules) > 1)
-    useful = np.flatnonzero(large & (own["per_split"] == own["per_tree"]))
-    return Scan(index, splits, {index[at]: sums[:, :, at].copy() for at in useful})
+        index, sums = np.append(index, larger), np.concatenate([sums, np.array(whole) - sums.take(smaller, axis=0)])
+    leaves, rule = nodes.take(index), rules[0]
+    splits = best_splits(sums, candidate_features(leaves, rules), rule)
+    large = (splits["total"][:, COUNT] >= _EVENTS_WORTH_SUBTRACTING) & (levels_left(leaves, rules) > 1)
+    useful = np.flatnonzero(large & (rule["per_split"] == rule["per_tree"]))
+    return Scan(index, splits, {index[at]: sums[at].copy() for at in useful})
 
 
 def joined_scans(scans: Iterable[Scan]) -> Scan:
     index, splits, kept = zip(*scans)
-    splits = Splits(*(np.concatenate(parts, axis=-1) for parts in zip(*splits)))
-    return Scan(np.concatenate(index), splits, {node: sums for own in kept for node, sums in own.items()})
+    histograms = {node: sums for own in kept for node, sums in own.items()}
+    return Scan(np.concatenate(index), np.concatenate(splits), histograms)
 
 
 def open_siblings(nodes: np.ndarray, found: Scan) -> Parents:
@@ -249,37 +257,40 @@ def open_siblings(nodes: np.ndarray, found: Scan) -> Parents:
     return parents
 
 
-def apply_splits(nodes: np.ndarray, index: np.ndarray, splits: Splits, rules: np.ndarray) -> np.ndarray:
+def apply_splits(nodes: np.ndarray, index: np.ndarray, splits: np.ndarray, rules: np.ndarray) -> np.ndarray:
     """Close the nodes at ``index``, and append children for those whose split gains enough."""
-    own = rules.take(nodes["tree"][index])
-    nodes["open"][index] = False
-    nodes["cover"][index], nodes["value"][index] = splits.total[COUNT], leaf_values(splits.total, own)
-    gain = merit(splits.left, own) + merit(splits.total - splits.left, own) - merit(splits.total, own)
-    worthwhile = np.flatnonzero(gain > np.maximum(own["min_gain"], _NEGLIGIBLE_GAIN))
-    index, splits = index[worthwhile], Splits(*(part[..., worthwhile] for part in splits))
-    nodes["feature"][index], nodes["threshold"][index] = splits.feature, splits.cut
-    nodes["missing_left"][index], nodes["gain"][index] = splits.missing_left, gain[worthwhile]
-    nodes["left"][index] = len(nodes) + 2 * np.arange(len(index))
-
-    parents, own = nodes.take(index.repeat(2)), own.take(worthwhile.repeat(2))
-    sums = np.stack([splits.left, splits.total - splits.left], axis=2).reshape(3, -1)
-    pure = ~own["boosted"] & ((sums[RESPONSE] == 0) | (sums[RESPONSE] == sums[WEIGHT]))
+    rule, left, total = rules[0], splits["left"], splits["total"]
+    # Each as nodes by left side, right side and whole.
+    count, response, weight = np.array([left, total - left, total]).T
+    merits, values = merit(response, weight, rule), leaf_values(response, weight, rule)
+    nodes["open"][index], nodes["cover"][index], nodes["value"][index] = False, count[:, 2], values[:, 2]
+    gain = merits[:, 0] + merits[:, 1] - merits[:, 2]
+    (worthwhile,) = (gain > max(rule["min_gain"], _NEGLIGIBLE_GAIN)).nonzero()
+    index, splits = index[worthwhile], splits.take(worthwhile)
+    nodes["feature"][index], nodes["threshold"][index] = splits["feature"], splits["cut"]
+    nodes["missing_left"][index], nodes["gain"][index] = splits["missing_left"], gain[worthwhile]
+    nodes["left"][index] = np.arange(len(nodes), len(nodes) + 2 * len(index), 2)
+
+    count, response, weight, values = np.array([count, response, weight, values])[:, worthwhile, :2].reshape(4, -1)
+    parents = nodes.take(index.repeat(2))
     children = np.zeros(len(parents), NODE)
     children["tree"], children["depth"], children["left"] = parents["tree"], parents["depth"] + 1, -1
-    children["key"] = mixed(parents["key"], np.arange(len(parents)) % 2)
+    children["key"] = mixed(parents["key"], np.arange(len(parents)) & 1)
     children["path_gain"] = np.minimum(parents["path_gain"], parents["gain"])
-    children["cover"], children["value"] = sums[COUNT], leaf_values(sums, own)
+    children["cover"], children["value"] = count, values
     children["open"] = (
-        ~pure
+        (rule["boosted"] or (response != 0) & (response != weight))
         & (levels_left(children, rules) > 0)
-        & (sums[COUNT] >= np.maximum(own["min_split"], 2 * own["min_leaf"]))
-        & (sums[WEIGHT] >= 2 * own["min_child_weight"])
+        & (count >= np.maximum(rules["min_split"], 2 * rule["min_leaf"])[children["tree"]])
+        & (weight >= 2 * rule["min_child_weight"])
     )
     return stack_nodes([nodes, children])
 
 
 def close_outranked(nodes: np.ndarray, rules: np.ndarray) -> None:
     """Close the leaves that best-first growth cannot reach, because better splits already fill the leaf budget."""
+    if len(nodes) // 2 < rules["max_leaves"][0] - 1:
+        return
     splits = np.flatnonzero(nodes["left"] >= 0)
     tree = nodes["tree"][splits]
     n_splits = np.bincount(tree, minlength=len(rules))
@@ -292,12 +303,15 @@ def close_outranked(nodes: np.ndarray, rules: np.ndarray) -> None:
         nodes["open"] &= nodes["path_gain"] >= bar[nodes["tree"]]
 
 
-def trim_to_budget(nodes: np.ndarray, rules: np.ndarray) -> np.ndarray:
-    """Cut complete trees back to the splits that best-first growth makes within their leaf budget."""
+def trim_to_budget(nodes: np.ndarray, rules: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut complete trees back to the splits that best-first growth makes within their leaf budget.
+
+    Also gives, for each node before the cut, the value that its events get after it.
+    """
     n_splits = np.bincount(nodes["tree"][nodes["left"] >= 0], minlength=len(rules))
-    oversized = n_splits >= rules["max_leaves"]
+    oversized, values = n_splits >= rules["max_leaves"], nodes["value"].copy()
     if not oversized.any():
-        return nodes
+        return nodes, values
     keep = ~oversized[nodes["tree"]]
     left, gain, key = (nodes[name].tolist() for name in ("left", "gain", "key"))
     for root, max_leaves in zip(roots_of(nodes)[oversized], rules["max_leaves"][oversized]):
@@ -309,6 +323,9 @@ def trim_to_budget(nodes: np.ndarray, rules: np.ndarray) -> np.ndarray:
                 keep[child] = True
                 if left[child] >= 0:
                     heapq.heappush(waiting, (-gain[child], key[child], child))
+    for parents, first in splits_by_level(nodes):
+        cut = ~keep[first]
+        values[first[cut]] = values[first[cut] + 1] = values[parents[cut]]
     undone = (nodes["left"] >= 0) & ~keep[nodes["left"]]
     nodes["left"][undone], nodes["gain"][undone] = -1, 0
-    return keep_nodes(nodes, keep)
+    return keep_nodes(nodes, keep), values

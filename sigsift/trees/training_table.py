@@ -4,10 +4,12 @@ Fitting scans the same events hundreds of times with imperative per-partition co
 cached RDD: a pass over it costs half of what planning the same pass as a DataFrame does.
 """
 
+import gc
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 from itertools import batched
 from typing import NamedTuple
 
@@ -17,21 +19,33 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigsift.functions.arrays import column_values, feature_matrix
+from sigsift.functions.arrays import column_values, feature_matrix, mixed, uniform
 from sigsift.functions.columns import LARGEST
 from sigsift.functions.features import keep_columns, require_columns
 from sigsift.runtime import map_batches, shared_folder
 from sigsift.schema import EVENT_ID, LABEL
 from sigsift.trees.binning import bin_edges
-from sigsift.trees.params import TreeParams
+from sigsift.trees.gang import Gangs
+from sigsift.trees.params import Fit, TreeParams
 from sigsift.trees.splitting import MAX_PACKED_EVENTS
 
 MIN_PARTITION_EVENTS = 8_192
 MAX_PARTITION_EVENTS = 1_000_000
 MAX_LANES = 8
-UPDATES_PER_CHECKPOINT = 5
 FAN_IN = 256
 
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(10)]).astype(np.float32)
+
+
+@cache
+def settle_worker() -> None:
+    """Ready a Python worker for many short passes."""
+    # Exempts the loaded modules from the full garbage collection that follows every task.
+    gc.collect()
+    gc.freeze()
+    # Once it has freed a large block, glibc reuses memory for arrays up to that size instead of mapping each anew.
+    np.empty(30 << 20, np.uint8)
+
 
 def partitions_for(spark: SparkSession, n_events: int) -> int:
     """As many partitions as cores, fewer if they would be nearly empty, more if they would be too large."""
@@ -40,18 +54,33 @@ def partitions_for(spark: SparkSession, n_events: int) -> int:
 
 
 class Block(NamedTuple):
-    """Some thousands of events. ``bins`` is events by features, with 0 for missing; ``scores`` is fits by events."""
+    """Some events. ``bins`` is events by features, with 0 for missing."""
 
     key: np.ndarray
     label: np.ndarray
     fold: np.ndarray
     bins: np.ndarray
-    scores: np.ndarray | None = None
 
     @classmethod
     def joined(cls, blocks: Sequence["Block"]) -> "Block":
-        """The events of several blocks, without scores."""
-        return cls(*map(np.concatenate, zip(*(block[:-1] for block in blocks))))
+        return cls(*map(np.concatenate, zip(*blocks)))
+
+    @classmethod
+    def from_records(cls, content: bytes, n_features: int) -> "Block":
+        records = np.frombuffer(content, _record_type(n_features))
+        return cls(*(records[name].copy() for name in records.dtype.names))
+
+    def draws(self, rules: np.ndarray) -> np.ndarray:
+        """How often each tree draws each event: never in its held-out fold, a Poisson number in a bootstrap."""
+        times = self.fold != rules["held_out"][:, None]
+        if (rules["row_share"] < 1).any():
+            times &= uniform(mixed(rules["seed"], 3)[:, None], self.key) < rules["row_share"][:, None]
+        if rules["bootstrap"].any():
+            draws = uniform(mixed(rules["seed"], 4)[:, None], self.key).astype(np.float32)
+            poisson = sum((draws > level).view(np.uint8) for level in _POISSON_CDF)
+            poisson[~rules["bootstrap"]] = 1
+            times = times * poisson
+        return times
 
 
 @dataclass(frozen=True)
@@ -65,6 +94,7 @@ class TrainingTable:
     counts: dict[tuple[int, int], int]
     partitions: int
     cores: int
+    gangs: Gangs
 
     @property
     def n_events(self) -> int:
@@ -79,6 +109,14 @@ class TrainingTable:
         """How many untimed jobs to run side by side: several while one alone would leave cores idle."""
         return min(MAX_LANES, max(1, 2 * self.cores // self.partitions))
 
+    def by_partition(self) -> RDD:
+        """Exactly one block for each partition, even an empty one."""
+        nobody = Block.from_records(b"", len(self.features))
+        return self.blocks.mapPartitions(lambda blocks: [Block.joined([nobody, *blocks])])
+
+    def features_of(self, fit: Fit) -> tuple[str, ...]:
+        return self.features if fit.columns is None else tuple(self.features[column] for column in fit.columns)
+
     def log_odds(self, held_out: int) -> float:
         """The smoothed log-odds of signal among the events outside a fold."""
         background, signal = (
@@ -96,6 +134,13 @@ class TrainingTable:
         return values
 
 
+def on_values(thresholds: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Fitted trees with their bin numbers replaced by a table's ``thresholds``."""
+    converted = nodes.copy()
+    converted["threshold"] = thresholds[nodes["feature"], nodes["threshold"].astype(int)]
+    return converted
+
+
 def _binned(events: DataFrame, features: Sequence[str], edges: Sequence[np.ndarray]) -> DataFrame:
     """Each event as one short binary record, so that the shuffle into blocks moves an eighth of the bytes."""
     record = _record_type(len(features))
@@ -124,11 +169,7 @@ def _blocks(binned: DataFrame, n_features: int) -> RDD:
             for records in batched(column_values(batch, "record"), MAX_PACKED_EVENTS):
                 yield pa.record_batch({"records": [b"".join(records)]})
 
-    def unpack(row):
-        records = np.frombuffer(row.records, _record_type(n_features))
-        return Block(*(records[name].copy() for name in records.dtype.names))
-
-    return map_batches(binned, pack, "records binary").rdd.map(unpack)
+    return map_batches(binned, pack, "records binary").rdd.map(lambda row: Block.from_records(row.records, n_features))
 
 
 @contextmanager
@@ -151,10 +192,11 @@ def training_table(events: DataFrame, features: Sequence[str], params: TreeParam
     cores, partitions = spark.sparkContext.defaultParallelism, partitions_for(spark, sum(counts.values()))
     blocks = _blocks(_binned(events, features, edges).repartition(partitions, EVENT_ID), len(features))
     shared_folder(spark)
+    gangs = Gangs(spark, partitions)
     blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
     try:
         blocks.count()
-        yield TrainingTable(spark, blocks, tuple(features), tuple(edges), counts, partitions, cores)
+        yield TrainingTable(spark, blocks, tuple(features), tuple(edges), counts, partitions, cores, gangs)
     finally:
         blocks.unpersist()
 
@@ -168,32 +210,3 @@ def merge_by_key(shares: RDD, merge: Callable, reducers: int) -> RDD:
         grouped = salted.reduceByKey(merge, max(reducers, min(partitions, reducers * groups)))
         shares = grouped.map(lambda item: (item[0][0], item[1]))
     return shares.reduceByKey(merge, reducers)
-
-
-class RunningScores:
-    """The blocks of a table together with per-event scores that grow as trees are added.
-
-    Every few updates are checkpointed, so a lost executor replays only the last few.
-    """
-
-    def __init__(self, table: TrainingTable, start: np.ndarray):
-        self.blocks = table.blocks.map(lambda block: block._replace(scores=start[:, None].repeat(len(block.key), 1)))
-        self._updates = 0
-
-    def update(self, new_scores: Callable[[Block], np.ndarray]) -> None:
-        """Replace the scores by a picklable function."""
-        # As a broadcast, the function's trees do not travel with every later task.
-        shared = self.blocks.context.broadcast(new_scores)
-        updated = self.blocks.map(lambda block: block._replace(scores=shared.value(block)))
-        updated.persist(StorageLevel.MEMORY_AND_DISK)
-        self._updates += 1
-        if self._updates % UPDATES_PER_CHECKPOINT == 0:
-            updated.checkpoint()
-        updated.count()
-        shared.unpersist()
-        self.close()
-        self.blocks = updated
-
-    def close(self) -> None:
-        if self.blocks.is_cached:
-            self.blocks.unpersist()

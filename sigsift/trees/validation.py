@@ -7,10 +7,13 @@ a range are counted; the pairs across ranges follow from the ranges' class sizes
 import math
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 from pyspark import RDD
 
+from sigsift.trees.gang import Gang
+
 EVENTS_PER_RANGE = 1_000_000
 
 TALLY = np.dtype([("score", "f8"), ("background", "i4"), ("signal", "i4")])
@@ -30,9 +33,9 @@ def tallies(scores: np.ndarray, labels: np.ndarray, edges: Sequence[float] = ())
     return ((number, part) for number, part in enumerate(np.split(tally, distinct.searchsorted(edges))) if len(part))
 
 
-def count_pairs(parts: Iterable[np.ndarray]) -> tuple[float, float, float]:
+def count_pairs(parts: Iterable[np.ndarray | bytes]) -> tuple[float, float, float]:
     """Of tallies: the background events, the signal events, and the pairs in which signal is higher, ties as half."""
-    tally = np.concatenate([np.zeros(0, TALLY), *parts])
+    tally = np.frombuffer(b"".join(parts), TALLY)
     place = np.unique(tally["score"], return_inverse=True)[1]
     background, signal = (np.bincount(place, tally[name]) for name in ("background", "signal"))
     return float(background.sum()), float(signal.sum()), float(signal @ (np.cumsum(background) - background / 2))
@@ -45,6 +48,14 @@ def area(ranges: Sequence[tuple[float, float, float]]) -> float:
     return float((won.sum() + signal @ (np.cumsum(background) - background)) / pairs) if pairs else np.nan
 
 
+def _areas(counted: Iterable[tuple[tuple[Hashable, int], tuple]]) -> dict:
+    """The AUC by key, NaN for any other key, from the ``count_pairs`` by key and range."""
+    ranges = defaultdict(list)
+    for (key, _), pairs in sorted(counted):
+        ranges[key].append(pairs)
+    return defaultdict(lambda: np.nan, {key: area(own) for key, own in ranges.items()})
+
+
 def block_aucs(
     blocks: RDD, scored: Callable[..., Iterable[tuple[Hashable, np.ndarray, np.ndarray]]], n_events: int
 ) -> dict:
@@ -60,11 +71,27 @@ def block_aucs(
         return (((key, number), part) for number, part in tallies(scores, labels, edges.get(key, ())))
 
     counted = items.flatMap(lambda own: by_range(*own)).groupByKey(blocks.getNumPartitions()).mapValues(count_pairs)
-    ranges = defaultdict(list)
-    for (key, _), pairs in sorted(counted.collect()):
-        ranges[key].append(pairs)
+    aucs = _areas(counted.collect())
     counted.cleanShuffleDependencies()
-    return defaultdict(lambda: np.nan, {key: area(own) for key, own in ranges.items()})
+    return aucs
+
+
+def gang_aucs(gang: Gang, scored: Sequence[tuple[Hashable, np.ndarray, np.ndarray]], levels: np.ndarray) -> dict:
+    """``block_aucs`` among the tasks of a gang. Each gives the same keys, with the scores and labels of its events."""
+    edges = [()] * len(scored)
+    if len(levels):
+        cuts = gang.share([(len(own), *np.quantile(own, levels)) if len(own) else () for _, own, _ in scored])
+        edges = [max(offers)[1:] for offers in zip(*cuts)]
+    parcels = [{} for _ in range(gang.size)]
+    for place, (key, scores, labels) in enumerate(scored):
+        for number, part in tallies(scores, labels, edges[place]):
+            parcels[(place + number) % gang.size][key, number] = part.tobytes()
+    received = defaultdict(list)
+    for parcel in gang.deal(parcels):
+        for cell, part in parcel.items():
+            received[cell].append(part)
+    counted = [(cell, count_pairs(parts)) for cell, parts in received.items()]
+    return _areas(chain.from_iterable(gang.share(counted)))
 
 
 def mean_and_spread(aucs: Iterable[float]) -> tuple[float | None, float | None]:

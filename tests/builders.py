@@ -9,6 +9,14 @@ from sigsift.runtime import small_frame
 NAN, INF = float("nan"), float("inf")
 PLANTED = ("strong", "weak", "twin", "gappy", "noise", "flat")
 
+# Settings under which a fit takes a moment.
+SHORT = {"n_trees": 4, "max_depth": 2, "learning_rate": 0.5}
+SHORT_FITS = {
+    "random_forest": {"n_trees": 5, "max_depth": 3},
+    "decision_tree": {"max_depth": 3},
+    **dict.fromkeys(["boosted_depthwise", "boosted_stochastic", "boosted_leafwise"], SHORT),
+}
+
 
 def frame(spark: SparkSession, **columns) -> DataFrame:
     """A frame from lists or arrays. None is null; NaN stays NaN."""

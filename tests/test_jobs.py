@@ -3,6 +3,7 @@
 import time
 from dataclasses import replace
 from itertools import pairwise
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from sigsift.cli import main
+from sigsift.operators import elimination
 from sigsift.operators.classifier import TreeClassifier
 from sigsift.operators.elimination import SELECTION_BOOSTER, select_by_elimination, weakest_feature
 from sigsift.operators.scoring import score_with
@@ -27,16 +29,9 @@ from sigsift.trees.boosting import boost
 from sigsift.trees.fitting import fit_model
 from sigsift.trees.params import Fit, TreeParams, default_parameters
 from sigsift.trees.training_table import training_table
-from tests.builders import PLANTED, frame, planted_columns, planted_events
+from tests.builders import PLANTED, SHORT, SHORT_FITS, frame, planted_columns, planted_events
 from tests.comparing import pairwise_auc
 
-SHORT = {"n_trees": 4, "max_depth": 2, "learning_rate": 0.5}
-SHORT_FITS = {
-    "random_forest": {"n_trees": 5, "max_depth": 3},
-    "decision_tree": {"max_depth": 3},
-    **dict.fromkeys(["boosted_depthwise", "boosted_stochastic", "boosted_leafwise"], SHORT),
-}
-
 
 @pytest.fixture(scope="module")
 def events(spark):
@@ -178,20 +173,24 @@ def test_elimination_drops_the_useless_features_first(spark):
     assert best.mean_auc > 0.88 and all(row.selected == (row.survival_rank <= best.survival_rank) for row in ranked)
 
 
-def test_elimination_equals_a_plain_loop_of_independent_fits(spark):
-    features = ["noise", "strong", "twin", "weak"]
-    labeled = label_events(planted_events(spark), features)
-    params, chains = TreeParams.for_learner("boosted_depthwise", SELECTION_BOOSTER | SHORT), []
-    with training_table(assign_folds(labeled, 3, stratified=True), features, params) as table:
+@pytest.mark.parametrize("changes", [SHORT, {"n_trees": 12, "max_depth": 3}, {**SHORT, "column_share": 0.7}])
+def test_elimination_equals_a_plain_loop_of_independent_fits(spark, changes):
+    labeled = label_events(planted_events(spark), PLANTED)
+    params, chains = TreeParams.for_learner("boosted_depthwise", SELECTION_BOOSTER | changes), []
+    with training_table(assign_folds(labeled, 3, stratified=True), PLANTED, params) as table:
         for held_out in (0, 1, 2, -1):
-            columns, steps = [0, 1, 2, 3], []
+            columns, steps = list(range(len(PLANTED))), []
             while columns:
                 ((fitted,),) = boost(table, [[Fit(params, held_out, tuple(columns))]])
-                columns.remove(weakest := weakest_feature(fitted, 4))
-                steps.append(features[weakest] if held_out < 0 else fitted.auc)
+                columns.remove(weakest := weakest_feature(fitted, len(PLANTED)))
+                steps.append(PLANTED[weakest] if held_out < 0 else fitted.auc)
             chains.append(steps)
-    ranked = select_by_elimination(labeled, features, 3, SHORT).orderBy(F.desc("survival_rank")).collect()
+    with mock.patch.object(elimination, "boost", wraps=boost) as boosted:
+        ranked = select_by_elimination(labeled, PLANTED, 3, changes).orderBy(F.desc("survival_rank")).collect()
     assert [(*row.fold_aucs, row.feature) for row in ranked] == list(zip(*chains))
+    fits = [fit for call in boosted.call_args_list for fit in call.args[1][0]]
+    reuses = "column_share" not in changes
+    assert (len(fits) < 4 * len(PLANTED), any(len(fit.first_trees) for fit in fits)) == (reuses, reuses)
 
 
 @pytest.fixture

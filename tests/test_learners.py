@@ -1,19 +1,23 @@
 """The learners against exhaustive single-machine versions, and their independence from how the work is spread."""
 
 import heapq
+import os
+import pickle
+from dataclasses import replace
 from itertools import count
 from unittest import mock
 
 import numpy as np
 import pytest
-from pyspark import RDD
+from pyspark import RDD, SparkContext
 
+from sigsift.operators.elimination import weakest_feature
 from sigsift.operators.scoring import score_with
 from sigsift.operators.splits import label_events
 from sigsift.runtime import shuffle_width
 from sigsift.schema import BOOSTED_LEARNERS
 from sigsift.sources.models import StoredParts, load_model, save_model
-from sigsift.trees import binning, boosting, forest, growth, nodes, validation
+from sigsift.trees import binning, boosting, forest, gang, growth, nodes, passes, validation
 from sigsift.trees import training_table as tables
 from sigsift.trees.binning import bin_edges
 from sigsift.trees.boosting import boost
@@ -125,6 +129,23 @@ def any_route(request, monkeypatch):
     take_route(monkeypatch, request.param)
 
 
+BOOSTING_ROUTES = ["gang", "gang, as for a large table", "jobs", "jobs, as for a large table"]
+
+
+def take_boosting_route(monkeypatch, route):
+    """Force one of the ways to run a booster's passes. A large table has unpacked sums and more passes per level."""
+    if route.startswith("jobs"):
+        monkeypatch.setattr(gang, "MAX_TASKS", 0)
+    else:
+        monkeypatch.setattr(boosting, "AsJobs", None)
+    if route.endswith("large table"):
+        monkeypatch.setattr(tables, "FAN_IN", 1)
+        monkeypatch.setattr(passes, "MAX_PACKED_EVENTS", 300)
+        monkeypatch.setattr(passes, "MAX_CELLS", 200 if route.startswith("gang") else 1000)
+        monkeypatch.setattr(boosting, "VISITS_PER_STRETCH", 500)
+        monkeypatch.setattr(validation, "EVENTS_PER_RANGE", 200)
+
+
 @pytest.mark.parametrize("criterion", ["gini", "entropy"])
 def test_tree_equals_the_exhaustive_one(events, table, data, any_route, criterion):
     params = settings("decision_tree", {"criterion": criterion, "max_depth": 4, "min_leaf": 40, "min_split": 120})
@@ -134,7 +155,9 @@ def test_tree_equals_the_exhaustive_one(events, table, data, any_route, criterio
     assert scores(events, model) == pytest.approx(expected, abs=1e-12)
 
 
-def test_boosters_equal_the_exhaustive_ones(events, table, data, any_route):
+@pytest.mark.parametrize("route", BOOSTING_ROUTES)
+def test_boosters_equal_the_exhaustive_ones(events, table, data, monkeypatch, route):
+    take_boosting_route(monkeypatch, route)
     common = {"n_trees": 3, "patience": None, "row_share": 1, "column_share": 1, "learning_rate": 0.5}
     penalties = {"l1": 2, "l2": 3, "min_gain": 2, "min_child_weight": 9.1}
     boosters = [
@@ -157,7 +180,7 @@ def test_every_node_of_a_default_booster_is_as_good_as_the_exhaustive_one(table,
     (model,) = fit_models(table, [Fit(params)])
     margin, everyone = np.full(900, model.base_margin), Block(np.arange(900), label, np.zeros(900), None)
     rules = tree_rules(fit_rules([Fit(params)], 4), np.zeros(4, int), np.arange(1, 5))
-    for tree, drawn in enumerate(growth._multiplicity(everyone, rules)):
+    for tree, drawn in enumerate(everyone.draws(rules)):
         chance = 1 / (1 + np.exp(-margin))
         targets = label - chance, chance * (1 - chance), params
         has_room = ((model.nodes["tree"] == tree) & (model.nodes["left"] < 0)).sum() != params.max_leaves
@@ -175,13 +198,12 @@ def test_every_node_of_a_default_booster_is_as_good_as_the_exhaustive_one(table,
                 waiting += [(model.nodes[node["left"]], rows & left), (model.nodes[node["left"] + 1], rows & ~left)]
 
 
-@pytest.mark.parametrize(("route", "partition_events"), list(zip(ROUTES, [450, 130, 300, 200])))
+@pytest.mark.parametrize(("route", "partition_events"), list(zip(BOOSTING_ROUTES, [300, 450, 130, 200])))
 def test_boosters_are_the_same_on_every_route_and_partitioning(events, table, monkeypatch, route, partition_events):
     changes = {"n_trees": 3, "row_share": 0.8, "max_depth": 5}
     teams = [[Fit(settings(learner, changes), fold) for fold in (0, 1)] for learner in BOOSTED_LEARNERS[1:]]
     expected = boost(table, teams)
-    take_route(monkeypatch, route)
-    monkeypatch.setattr(growth, "MAX_CELLS", 1000)
+    take_boosting_route(monkeypatch, route)
     monkeypatch.setattr(boosting, "MAX_FITS_PER_RUN", 2)
     monkeypatch.setattr(validation, "EVENTS_PER_RANGE", 200)
     monkeypatch.setattr(tables, "MAX_PARTITION_EVENTS", partition_events)
@@ -191,19 +213,89 @@ def test_boosters_are_the_same_on_every_route_and_partitioning(events, table, mo
         assert first.aucs == second.aucs != {} and np.array_equal(first.nodes, second.nodes)
 
 
-def test_many_boosters_on_a_small_table_share_passes_over_its_partitions(table):
+def test_many_boosters_share_their_jobs(table, monkeypatch):
     params = settings("boosted_stochastic", {"n_trees": 2, "max_depth": 2})
     teams = [[Fit(params, fold) for fold in range(3)] for _ in range(12)]
+    ((alone,),) = boost(table, [teams[-1][-1:]])
+    take_boosting_route(monkeypatch, "jobs")
     with mock.patch.object(table.blocks, "collect", side_effect=AssertionError("The events left their partitions")):
-        with mock.patch.object(growth, "_scan_pass", wraps=growth._scan_pass) as scan_pass:
+        with mock.patch.object(passes, "merge_by_key", wraps=passes.merge_by_key) as shuffle:
             together = boost(table, teams)
-    assert scan_pass.call_count == 4
-    ((alone,),) = boost(table, [teams[-1][-1:]])
+    assert shuffle.call_count == 4
     assert together[-1][-1].aucs == alone.aucs != {} and np.array_equal(together[-1][-1].nodes, alone.nodes)
 
 
+def test_a_gang_does_all_rounds_in_one_job_and_no_task_holds_all_events(spark, table):
+    context, params = spark.sparkContext, settings("boosted_depthwise", {"max_depth": 6})
+    context.setJobGroup("counted", "one team")
+    try:
+        (results,) = boost(table, [[Fit(params, fold) for fold in range(3)]])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(results[0].aucs) == results[0].n_rounds + params.patience
+    assert len(context.statusTracker().getJobIdsForGroup("counted")) == 1
+    assert table.by_partition().map(lambda own: len(own.key)).max() < 0.6 * table.n_events
+
+
+def test_jobs_shuffle_only_histograms_and_are_sent_only_the_trees_under_way(table, monkeypatch):
+    take_boosting_route(monkeypatch, "jobs")
+    params, shapes = settings("boosted_stochastic", {"n_trees": 3, "max_depth": 6}), []
+
+    def merge(shares, *others):
+        shapes.extend(shares.map(lambda item: item[1].shape).collect())
+        return tables.merge_by_key(shares, *others)
+
+    monkeypatch.setattr(passes, "merge_by_key", merge)
+    with mock.patch.object(SparkContext, "broadcast", autospec=True, side_effect=SparkContext.broadcast) as broadcast:
+        ((result,),) = boost(table, [[Fit(params)]])
+    assert {(width, n_bins) for width, _, n_bins in shapes} == {(2, table.n_bins)} and len(shapes) == 4 * 18
+    assert max(len(pickle.dumps(call.args[1])) for call in broadcast.call_args_list) < result.nodes.nbytes / 3
+
+
+@pytest.mark.parametrize("failing_attempts", [{1}, {1, 2}], ids=["retried", "finished by jobs"])
+def test_a_booster_outlives_tasks_that_die_in_a_gang(events, table, monkeypatch, failing_attempts):
+    fit, stretch = Fit(settings("boosted_depthwise", {"n_trees": 6, "max_depth": 2}), 0), boosting._stretch
+    ((expected,),) = boost(table, [[fit]])
+
+    def stretch_or_die(team, layout, start, n_rounds, path, own, block):
+        if own.rank and int(path.rpartition(".")[2]) in failing_attempts:
+            stretch(team, layout, start, 1, path, own, block)
+            os._exit(1)
+        return stretch(team, layout, start, n_rounds, path, own, block)
+
+    monkeypatch.setattr(boosting, "VISITS_PER_STRETCH", 900)
+    monkeypatch.setattr(boosting, "_stretch", stretch_or_die)
+    with training_table(events, NAMES, fit.params) as other:
+        with mock.patch.object(passes, "merge_by_key", wraps=passes.merge_by_key) as shuffle:
+            ((found,),) = boost(other, [[fit]])
+    assert shuffle.call_count == 2 * 4 * (len(failing_attempts) == gang.MAX_FAILURES)
+    assert found.aucs == expected.aucs and np.array_equal(found.nodes, expected.nodes)
+
+
+def test_a_booster_goes_on_from_its_first_trees(table):
+    fits = [Fit(settings("boosted_stochastic", {"n_trees": 6, "max_depth": 3}), fold) for fold in range(3)]
+    (whole,) = boost(table, [fits])
+    begun = [
+        replace(own.fit, first_trees=nodes.keep_trees(own.nodes, np.arange(6) < n)) for own, n in zip(whole, (5, 1, 3))
+    ]
+    for expected, found in zip(whole, *boost(table, [begun])):
+        assert found.aucs == expected.aucs and np.array_equal(found.nodes, expected.nodes)
+
+
+def test_a_booster_too_large_to_broadcast_is_stored_and_scored_in_parts(spark, events, table, monkeypatch, out):
+    fit = Fit(settings("boosted_leafwise", {"learning_rate": 0.5, "patience": 5}), 0, (3, 0, 1))
+    (whole,), ((unparted,),) = fit_models(table, [fit]), boost(table, [[fit]])
+    expected = scores(events, whole)
+    monkeypatch.setattr(nodes, "MAX_NODES", len(whole.nodes) - 1)
+    (model,), ((parted,),) = fit_models(table, [fit]), boost(table, [[fit]])
+    assert isinstance(model.parts, StoredParts) and model.parts.stored.count() == len(whole.nodes)
+    assert model.n_trees == whole.n_trees and weakest_feature(parted, 4) == weakest_feature(unparted, 4)
+    save_model(spark, model, out, "large")
+    assert scores(events, load_model(spark, out, "large")) == pytest.approx(expected, abs=1e-12)
+
+
 def test_leaves_take_exact_newton_steps(table, data, monkeypatch):
-    monkeypatch.setattr(boosting._ByEvents, "rounds_per_stretch", 2)
+    monkeypatch.setattr(boosting, "VISITS_PER_STRETCH", 900)
     params = settings("boosted_stochastic", {"n_trees": 9, "max_depth": 4, "row_share": 1, "shrinkage": 0.3})
     (model,) = fit_models(table, [Fit(params)])
     values, label = data
@@ -294,17 +386,17 @@ def test_a_tree_too_large_to_broadcast_is_written_by_the_tasks_and_scored_in_pie
 
 
 def test_losing_every_cached_block_changes_nothing(spark, events, monkeypatch):
-    monkeypatch.setattr(boosting._ByEvents, "rounds_per_stretch", 2)
-    monkeypatch.setattr(tables, "UPDATES_PER_CHECKPOINT", 2)
     params = settings("boosted_stochastic", {"n_trees": 7, "max_depth": 2})
-    expected = fit_model(events, params, NAMES)
+    expected, best_splits = fit_model(events, params, NAMES), passes.AsJobs.best_splits
 
-    def grow_after_loss(table, blocks, *others, **named):
-        table.blocks.unpersist(blocking=True)
-        blocks.unpersist(blocking=True)
-        return growth.grow(table, blocks, *others, **named)
+    def best_splits_after_loss(jobs, levels):
+        for cached in (jobs._table.blocks, *jobs._cached):
+            cached.unpersist(blocking=True)
+        return best_splits(jobs, levels)
 
-    monkeypatch.setattr(boosting, "grow", grow_after_loss)
+    take_boosting_route(monkeypatch, "jobs")
+    monkeypatch.setattr(passes, "ROUNDS_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(passes.AsJobs, "best_splits", best_splits_after_loss)
     assert (fit_model(events, params, NAMES).nodes == expected.nodes).all()
 
 
@@ -326,6 +418,22 @@ def test_bin_edges_come_from_all_values_in_any_layout(spark):
     assert len(edges["mostly_zero"]) > 25 and edges["mostly_zero"][-1] == np.unique(columns["mostly_zero"])[-2]
 
 
+def test_bins_are_balanced_at_any_magnitude(spark):
+    draws = np.random.default_rng(0).random(200_000)
+    columns = {"likelihood": np.exp(-700 * draws), "vast": -np.exp(700 * draws), "last_digits": 1 + 1e-12 * draws}
+    for values, edges in zip(columns.values(), bin_edges(frame(spark, **columns), dict.fromkeys(columns, 63))):
+        assert np.bincount(edges.searchsorted(values)) == pytest.approx([200_000 / 63] * 63, rel=0.26)
+
+
+@pytest.mark.parametrize("learner", ["decision_tree", "random_forest"])
+def test_trees_find_a_cut_deep_inside_a_likelihood(spark, learner):
+    draws = np.random.default_rng(1).random(20_000)
+    label = (draws > 0.7).astype(np.int32)
+    labeled = frame(spark, event_id=np.arange(len(draws)), is_signal=label, likelihood=np.exp(-700 * draws))
+    model = fit_model(labeled, settings(learner, {"max_depth": 1}), ["likelihood"])
+    assert ((scores(labeled, model) > 0.5) == label).mean() > 1 - 1 / 63
+
+
 def test_the_cell_counts_that_are_shuffled_do_not_grow_with_the_splits(spark):
     width = shuffle_width(spark)
     whole, split = (spark.range(0, 20_000, 1, parts).selectExpr("sqrt(id) AS x") for parts in (1, 50 * width))
