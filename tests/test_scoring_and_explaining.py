@@ -162,6 +162,23 @@ def test_every_drop_is_the_exact_loss_of_a_shuffle_for_any_batch_size(spark, tre
             assert drops[name][repeat] == pytest.approx(auc(rows) - auc(shuffled), abs=1e-12)
 
 
+def test_values_travel_as_codes_unless_a_feature_has_too_many_thresholds(spark, monkeypatch):
+    random, n = np.random.default_rng(5), 400
+    stumps = [(USED[0], float(cut), False, (0.0, 1.0), (random.normal(), 1.0)) for cut in range(300)]
+    stumps += [(USED[1], cut, True, (0.0, 1.0), (random.normal(), 1.0)) for cut in (-INF, 50.0, 150.0, INF)]
+    model = read_model(*archive(spark, "boosted_depthwise", stumps), "model")
+    values = {name: np.where(random.random(n) < 0.1, NAN, random.integers(-4, 610, n) / 2) for name in USED[:2]}
+    sums = [sum(leaf_value(stump, dict(zip(values, row))) for stump in stumps) for row in zip(*values.values())]
+    label = (sums + 3 * random.normal(size=n) > np.median(sums)).astype(np.int32)
+    events = frame(spark, event_id=range(n), is_signal=label, **values)
+    coded = select_by_permutation(events, model, repeats=2).collect()
+    assert permutation._Coder(model).record.itemsize == 1 + 2 + 1
+    assert coded[0].base_auc == pytest.approx(pairwise_auc(label, sums), abs=1e-12)
+    monkeypatch.setattr(permutation, "_MAX_THRESHOLDS", 1)
+    assert permutation._Coder(model).record.itemsize == 1 + 8 + 8
+    assert select_by_permutation(events, model, repeats=2).collect() == coded
+
+
 def test_a_model_in_parts_with_a_tree_in_pieces_is_explained_as_the_whole_one(spark, trees, rows, monkeypatch):
     tables = archive(spark, "boosted_depthwise", trees, -0.5)
     events = as_frame(spark, rows).selectExpr("*", "int(event_id % 2) AS is_signal")
