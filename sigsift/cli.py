@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sigsift import queries
 from sigsift.operators.scoring import predict_chosen, score_with
 from sigsift.operators.splits import TEST_SHARE, label_events
-from sigsift.plans import comparison, preparation, selection, training, tuning
+from sigsift.plans import comparison, preparation, resuming, selection, training, tuning
 from sigsift.runtime import build_session, small_frame
 from sigsift.schema import EVENT_ID, FEATURES, LEARNERS
 from sigsift.sources import files
@@ -118,6 +118,18 @@ def _study(job: Callable) -> Callable:
     return run
 
 
+def _resume(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Finish a logged study from its saved feature lists and runs."""
+    if files.find_published(spark, args.lists):
+        lists = files.read_published(spark, args.lists, "feature_sets")
+    else:
+        lists = spark.read.parquet(args.lists)
+    log = read_runs(spark, args.runs) if files.find_published(spark, args.runs) else spark.read.parquet(args.runs)
+    features = _features(spark, args)
+    events = _events(spark, args, features)
+    return resuming.resume_study(events, lists, log, args.out, args.study, features, args.params, args.test_share)
+
+
 def _rank(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rank the saved runs of a study without training again."""
     log = read_runs(spark, f"{args.out}/runs")
@@ -182,11 +194,15 @@ def _parser() -> argparse.ArgumentParser:
         "compare-reduced": command("compare-reduced", _study(comparison.compare_full_and_reduced)),
         "select": command("select", _study(selection.select_features)),
         "study": command("study", _study(selection.select_and_retrain)),
+        "resume": command("resume", _resume),
     }
+    studies["resume"]("--lists", required=True, help="Parquet table of feature lists, or a study's selection folder")
+    studies["resume"]("--runs", required=True, help="Parquet table of runs, or a study's runs folder")
+    studies["resume"]("--study", type=int, help="the study's id; by default the highest that lacks a fit")
     for name in ("select", "study"):
         studies[name]("--methods", nargs="+", choices=selection.SELECTORS)
         studies[name]("--booster", **overrides)
-    for name in ("compare", "compare-reduced", "study"):
+    for name in ("compare", "compare-reduced", "study", "resume"):
         studies[name]("--params", type=_json_object, help="JSON text or file with parameter overrides by learner")
 
     command("rank", _rank, events=False)("--ranking", default="recommendation")

@@ -7,8 +7,10 @@ the same study and learner on all features, and the other runs are called reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from sigsift.operators import runs
+from sigsift.plans.resuming import study_cells
+from sigsift.queries.fragments import FEATURE_NAMES
 from sigsift.runtime import output_folder
-from sigsift.schema import REDUCING_METHODS
+from sigsift.schema import BASELINE_METHOD, LEARNERS, REDUCING_METHODS
 from sigsift.sources.runs_csv import read_runs, write_runs
 from sigsift.sources.tables import read_table
 
@@ -183,3 +185,26 @@ SELECT feature_method, count(*) AS n_studies, count(*) FILTER (method_rank = 1)
     n_wins / n_studies AS win_share, avg(mean_efficiency) AS mean_efficiency
 FROM ({METHOD_AVERAGES_SQL}) GROUP BY feature_method
 """
+
+
+def study_cell_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every study, method and learner, whether resuming would keep its run, fit it anew or have to skip it."""
+    logs = (read_table(spark, data_dir, name) for name in ("feature_sets", "training_runs"))
+    return study_cells(*logs).drop("features")
+
+
+STUDY_CELL_STATUS_SQL = f"""
+WITH lists AS (
+    SELECT DISTINCT ON (study_id, feature_method) * FROM feature_sets ORDER BY set_id DESC
+), cells AS (
+    SELECT study_id, feature_method, unnest({list(LEARNERS)}) AS learner,
+        len([name FOR name IN {FEATURE_NAMES} IF feature_method = 'all_features' OR list_contains(features, name)])
+            AS listed
+    FROM (SELECT DISTINCT study_id, unnest({[BASELINE_METHOD, *REDUCING_METHODS]}) AS feature_method FROM training_runs)
+        LEFT JOIN lists USING (study_id, feature_method)
+)
+SELECT study_id, feature_method, learner,
+    CASE WHEN run_id IS NOT NULL THEN 'kept' WHEN listed > 0 THEN 'new' ELSE 'skipped' END AS status,
+    run_id, if(run_id IS NULL, listed, num_features)::INT AS num_features, training_time, auc
+FROM cells LEFT JOIN {_COUNTING} USING (study_id, feature_method, learner)
+"""

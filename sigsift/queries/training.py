@@ -9,6 +9,7 @@ from sigsift.operators.splits import TEST, TRAIN
 from sigsift.plans.comparison import compare_full_and_reduced, compare_learners
 from sigsift.plans.defaults import train_with_tuned_defaults
 from sigsift.plans.preparation import prepared_events
+from sigsift.plans.resuming import resume_study
 from sigsift.plans.selection import select_and_retrain, select_features
 from sigsift.plans.training import cross_validate, fit_all_learners, train, train_each_learner, train_pruned
 from sigsift.queries.inputs import BEST_MODEL, collisions, feed
@@ -128,3 +129,9 @@ def selector_study_details(spark: SparkSession, data_dir: str, out: str | None =
 def selection_retraining_study(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every learner retrained on every selection, with its speedup, AUC loss and efficiency."""
     return select_and_retrain(collisions(spark, data_dir), output_folder(spark, out))
+
+
+def resume_retraining_study(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The latest logged study that lacks a fit, finished from its saved feature lists and runs."""
+    logs = (read_table(spark, data_dir, name) for name in ("feature_sets", "training_runs"))
+    return resume_study(collisions(spark, data_dir), *logs, output_folder(spark, out))

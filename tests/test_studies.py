@@ -221,3 +221,12 @@ def test_selection_and_retraining(spark, small_dir, out):
     assert all(row.error_text is None and 0.75 <= row.auc <= 0.98 and row.training_time > 0 for row in rows.values())
     for learner in LEARNERS:
         assert rows[BASELINE_METHOD, learner][5:8] == (1, 0, 1) and rows["mutual_info", learner].num_features <= 29
+
+
+@slow
+def test_resuming_the_latest_unfinished_study(spark, small_dir, out):
+    rows = training.resume_retraining_study(spark, small_dir, out).collect()
+    assert {row[1:3] for row in rows} == set(product((BASELINE_METHOD, *REDUCING_METHODS), LEARNERS))
+    new = [row for row in rows if row.status == "new"]
+    assert new and all(row.run_id is row.error_text is None and 0.65 <= row.auc <= 0.98 for row in new)
+    assert load_model(spark, f"{out}/models", f"{new[0].learner}.{new[0].feature_method}").learner == new[0].learner
