@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigsift.llm import queries
+from sigsift.llm.decontamination import WINDOW_WORDS, find_contamination, remove_contamination
 from sigsift.llm.exact_dedup import drop_exact_duplicates
 from sigsift.llm.language import fit_language_model, identify_languages
 from sigsift.llm.licenses import scan_licenses
@@ -22,6 +23,7 @@ from sigsift.llm.personal_data import find_personal_data
 from sigsift.llm.quality import fit_quality_model, score_quality
 from sigsift.llm.simhash import drop_near_duplicates
 from sigsift.llm.token_counts import count_tokens
+from sigsift.llm.vector_codes import compress_vectors
 from sigsift.runtime import build_session
 from sigsift.sources import files
 
@@ -77,6 +79,17 @@ def _mask(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
     return find_personal_data(docs, mask=True).withColumns(masked).drop("masked_text", "personal_data")
 
 
+def _decontaminate(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Cut the passages of benchmark items out of the texts, or only mark them."""
+    operator = find_contamination if args.mark else remove_contamination
+    return operator(docs, docs.sparkSession.read.parquet(args.benchmark), window=args.window)
+
+
+def _audit_filters(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Count what five common filters remove from each source, in every order."""
+    return queries.audit_common_filters(docs, docs.sparkSession.read.parquet(args.labels))
+
+
 def _mix(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
     """Repeat and sample documents until the sources have their weights."""
     size = args.size or size_and_quality(docs.sparkSession)["size"]
@@ -100,6 +113,13 @@ def _search(vectors: DataFrame, args: argparse.Namespace) -> DataFrame:
     return search_index(vectors.sparkSession.read.parquet(args.index), vectors, args.k)
 
 
+def _compress(vectors: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Encode a table of vec_id and embedding in one byte per part."""
+    compressed = compress_vectors(vectors, args.parts, args.entries, args.rounds)
+    compressed.codebook_table().write.parquet(args.codebooks)
+    return compressed.codes
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sigsift.llm", description="Prepare text corpora for training with Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -126,6 +146,11 @@ def _parser() -> argparse.ArgumentParser:
     command("identify-language", _identify_language)("--model", required=True, help="result of fit-language")
     command("scan-licenses", _scan_licenses)
     command("mask", _mask)
+    option = command("decontaminate", _decontaminate)
+    option("--benchmark", required=True, help="table of item_id and text")
+    option("--window", type=int, default=WINDOW_WORDS, help="consecutive words of an item that count as a passage")
+    option("--mark", action="store_true", help="add the spans and their items, and leave the texts as they are")
+    command("audit-filters", _audit_filters)("--labels", required=True, help="table of doc_id, quality and toxic")
 
     weights = {"type": json.loads, "help": 'weights by source, such as {"web": 3, "books": 1}'}
     option = command("mix", _mix)
@@ -146,6 +171,11 @@ def _parser() -> argparse.ArgumentParser:
     option = command("search", _search)
     option("--index", required=True, help="result of index")
     option("--k", type=int, default=5, help="neighbours per row")
+    option = command("compress", _compress)
+    option("--codebooks", required=True, help="new folder for the table that decodes the codes")
+    option("--parts", type=int, default=8, help="bytes per vector")
+    option("--entries", type=int, default=16, help="entries per codebook, up to 256")
+    option("--rounds", type=int, default=6, help="most times that the entries move")
     return parser
 
 

@@ -12,7 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigsift.functions.arrays import column_values
@@ -205,8 +205,23 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
-    """Join packed pieces into ``sequence_id``, ``n_tokens`` and ``ids``, padded to ``window`` ids."""
+    """Join packed pieces into ``sequence_id``, ``n_tokens`` and ``ids``, padded to ``window`` ids.
+
+    The pieces are those of ``pack_documents`` with the same window, each once, so a sequence is a group of bounded size
+    however long its documents are. Only their places and ids are read, and no pieces give no sequences.
+    """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = F.aggregate(in_order, F.lit(b""), lambda head, ids: F.concat(head, ids))
     padded = F.rpad(joined, window * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
     return pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), padded.alias("ids"))
+
+
+def unpacked_ids(ids: str) -> Column:
+    """The packed ids of pieces or sequences as an array of integers, for trainers that read lists."""
+
+    @F.arrow_udf("array<int>")
+    def unpack(packed: pa.Array) -> pa.Array:
+        content, bounds = flat_bytes(packed)
+        return pa.ListArray.from_arrays(pa.array(bounds // ID_TYPE.itemsize, pa.int32()), content.view("<i4"))
+
+    return unpack(column(ids))

@@ -3,28 +3,36 @@
 The ``*_SQL`` constants state the same results for DuckDB, as far as SQL can, and the tests compare them.
 """
 
+import hashlib
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigsift.llm.decontamination import find_contamination
 from sigsift.llm.exact_dedup import find_exact_duplicates
+from sigsift.llm.filter_audit import audit_filters, mark_later_copies, text_statistics
 from sigsift.llm.language import fit_language_model, identify_languages
 from sigsift.llm.license_templates import CORE_PHRASES
 from sigsift.llm.licenses import scan_licenses
 from sigsift.llm.mixing import cycled_weights, plan_mixture, size_and_quality
 from sigsift.llm.neighbours import build_index, search_index
-from sigsift.llm.packing import pack_documents
+from sigsift.llm.packing import assemble_sequences, pack_documents, unpacked_ids
 from sigsift.llm.personal_data import find_personal_data
 from sigsift.llm.quality import QualityModel, fit_quality_model, score_quality
 from sigsift.llm.simhash import find_near_duplicates
 from sigsift.llm.texts import tokenizer_file
 from sigsift.llm.token_counts import count_tokens
-from sigsift.runtime import stored
+from sigsift.llm.vector_codes import compress_vectors
+from sigsift.runtime import broadcast_if_few, stored
 from sigsift.sources.tables import read_table
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
+# For training, a source gives this many tokens at a time, so that a piece is long enough to learn from.
+PACKET_TOKENS = 256
 SHINGLE_WORDS = 3
 BIT_DISTANCE = 2
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -72,6 +80,13 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return piece_checksums(pieces).drop("ids")
 
 
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every training sequence with its number of tokens and its 1,024 ids, padded with 0."""
+    docs, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = pack_documents(docs, tokenizer, SEQUENCE_TOKENS, packet=PACKET_TOKENS)
+    return assemble_sequences(pieces, SEQUENCE_TOKENS).withColumn("ids", unpacked_ids("ids"))
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licences and best match score, and the places of the three core phrases in it."""
 
@@ -175,3 +190,119 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*COUNTED_KINDS)), 256).alias("base_sha256"),
         listed(F.col("personal_data")).alias("spans"),
     )
+
+
+def masked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with every span of personal data replaced by its kind. A null text stays null."""
+    return find_personal_data(read_table(spark, data_dir, "documents"), mask=True).select(
+        "doc_id",
+        F.when(F.col("text").isNotNull(), F.col("masked_text")).alias("text"),
+        F.size("personal_data").alias("n_spans"),
+    )
+
+
+def audit_common_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``audit_filters`` by source, with the good and the toxic documents lost, for five filters of whole texts.
+
+    A text fails A with under 200 words, B with under half of them distinct, C with over 2% capitals, D with any of
+    ``#$%&*|``, and E if a smaller id has the same text. Null is the empty text. Any label of 1 counts.
+    """
+    has_symbols = F.col("text").rlike("[#$%&*|]").alias("has_symbols")
+    measured = docs.select("doc_id", "source", has_symbols, text_statistics().alias("statistics"))
+    marked = mark_later_copies(stored(measured.select("doc_id", "source", "has_symbols", "statistics.*")))
+    marks = labels.groupBy("doc_id").agg(*(F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic")))
+    failures = {
+        "A": F.expr("n_words < 200"),
+        "B": F.expr("100 * n_distinct_words < 50 * n_words"),
+        "C": F.expr("100 * n_capitals > 2 * n_code_points"),
+        "D": F.col("has_symbols"),
+        "E": F.col("is_copy"),
+    }
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    return audit_filters(marked.join(marks, "doc_id", "left"), failures, "source", losses)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five common filters removes from each source, at every step of all their 120 orders."""
+    return audit_common_filters(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
+
+
+FILTER_INTERACTIONS_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part,
+        if(len(words) < 200, 'A', '') || if(100 * len(list_distinct(words)) < 50 * len(words), 'B', '')
+            || if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 2 * length(whole), 'C', '')
+            || if(regexp_matches(whole, '[#$%&*|]'), 'D', '')
+            || if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', '') AS failed,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM texts
+), steps AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+        regexp_matches(failed, '[x' || left(filter_order, step - 1) || ']') AS gone
+    FROM (
+        SELECT *, unnest([1, 2, 3, 4, 5]) AS step
+        FROM (SELECT *, unnest({["".join(order) for order in permutations("ABCDE")]}) AS filter_order FROM judged)
+    )
+)
+SELECT part, filter_order, step,
+    count(*) FILTER (NOT fails AND NOT gone) AS kept, count(*) FILTER (fails AND NOT gone) AS removed,
+    count(*) FILTER (fails AND gone) AS redundant, count(*) FILTER (failed = letter) AS unique_fails,
+    count(*) FILTER (fails AND NOT gone AND good) AS good_lost,
+    count(*) FILTER (fails AND NOT gone AND toxic) AS toxic_lost,
+    (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley, letter AS "filter"
+FROM steps GROUP BY part, filter_order, step, letter
+"""
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of benchmark items, and a digest of those items' ids."""
+    found = find_contamination(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+_WORDS_SQL = rf"regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+BENCHMARK_OVERLAP_SQL = f"""
+WITH worded AS (
+    SELECT doc_id, {_WORDS_SQL} AS words FROM documents
+), windows AS (
+    SELECT item_id, least(len(words), 10) AS size,
+        unnest([words[i : i + 9] FOR i IN range(1, greatest(len(words) - 8, 2))]) AS run
+    FROM (SELECT item_id::VARCHAR AS item_id, {_WORDS_SQL} AS words FROM benchmark) WHERE len(words) > 0
+), runs AS (
+    SELECT doc_id, place,
+        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded)
+), hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + size)) AS hit
+    FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM windows)) AS cut FROM runs)
+        JOIN windows ON ahead[:cut] = run
+)
+SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item_id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM worded LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+"""
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as eight entries of 16-entry codebooks, with its error, its label's, and the codebooks' digest."""
+    compressed = compress_vectors(read_table(spark, data_dir, "embeddings"), keep=["label"])
+    # Inside a struct, the null label joins like any other.
+    codes = compressed.codes.withColumn("label", F.struct("label"))
+    by_label = broadcast_if_few(codes.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, compressed.codebooks.flat)).encode()).hexdigest()
+    return codes.join(by_label, "label").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

@@ -30,6 +30,7 @@ CLASHING = """
     _measures _digest _heavy _place _identity _winner _plan _copy a.b `tick` before cell component_id copies count
     digest draw fingerprint first group id ids KEY label lang_pred licenses n_tokens n_words part personal_data
     quality_score queue rank root row salt score shard start target vector weight winner _run _shift rows
+    _first _findings _latest items n_hit error
 """.split()
 
 

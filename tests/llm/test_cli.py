@@ -81,3 +81,21 @@ def test_an_existing_folder_is_left_alone(run, tmp_path, tiny_dir):
     with pytest.raises(FileExistsError):
         run("dedup", f"{tiny_dir}/documents.parquet")
     assert not any((tmp_path / "dedup").iterdir())
+
+
+def test_decontaminated_texts_hold_no_benchmark_passage(run, tiny_dir, tmp_path):
+    benchmark = ["--benchmark", f"{tiny_dir}/benchmark.parquet"]
+    cleaned = run("decontaminate", f"{tiny_dir}/documents.parquet", *benchmark)
+    cli.main(["decontaminate", str(cleaned), str(tmp_path / "marked"), *benchmark, "--mark"])
+    assert rows_in(cleaned) != read_rows(tiny_dir) and {row["n_hit"] for row in rows_in(tmp_path / "marked")} == {0}
+    audit = rows_in(run("audit-filters", cleaned, "--labels", f"{tiny_dir}/labels.parquet"))
+    assert len(audit) == 600 * len({row["source"] for row in read_rows(tiny_dir)})
+
+
+def test_codes_and_codebooks_restore_the_vectors_up_to_their_error(run, tiny_dir, tmp_path):
+    codes = run("compress", f"{tiny_dir}/embeddings.parquet", "--codebooks", tmp_path / "books", "--rounds", 1)
+    entries = {(row["part"], row["entry"]): row["components"] for row in rows_in(tmp_path / "books")}
+    vectors = {row["vec_id"]: row["embedding"] for row in read_rows(tiny_dir, "embeddings")}
+    for row in rows_in(codes):
+        restored = np.concatenate([entries[place] for place in enumerate(row["code"])])
+        assert np.linalg.norm(restored - vectors[row["vec_id"]]) == pytest.approx(row["error"] ** 0.5 / 4096, abs=1e-3)

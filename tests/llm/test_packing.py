@@ -182,3 +182,13 @@ def test_query_packs_every_token_once_in_the_corpus_s_proportions(spark, tiny_di
     for source, total in totals.items():
         held = [shares[sequence, source] for sequence in range(totals.total() // 1024 - 1)]
         assert held == pytest.approx([1024 * total / totals.total()] * len(held), abs=len(totals))
+
+
+def test_sequences_query_holds_every_id_once_and_pads_only_the_last(spark, tiny_dir):
+    library = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
+    encoded = library.encode_batch([row["text"] for row in read_rows(tiny_dir)], add_special_tokens=False)
+    *full, last = rows = sorted(queries.packed_sequences(spark, tiny_dir).collect())
+    found = Counter(token for row in rows for token in row.ids[: row.n_tokens])
+    assert found == Counter(token for own in encoded for token in (*own.ids, 0))
+    assert {row.n_tokens for row in full} == {len(row.ids) for row in rows} == {1024}
+    assert not any(last.ids[last.n_tokens :])
