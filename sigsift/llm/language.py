@@ -22,7 +22,6 @@ from sigsift.llm.texts import column, slabs, text_bytes, with_text_measures
 from sigsift.runtime import collect_bounded, map_batches, stored
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 HASH_BITS = 18
 CHARACTERS_PER_STEP = 1 << 21
 EXAMPLES_PER_SHARD = 1000
@@ -229,12 +228,16 @@ def fit_language_model(
     epochs: int = 3,
     text: str = "text",
     language: str = "lang",
+    max_model_bytes: int = 32 << 20,
 ) -> LanguageModel:
     """Learn the languages of the rows that have one, from at most ``examples_per_language`` distinct texts of each.
 
     The features are the ``max_features`` most widespread hashed n-grams of one to ``longest_ngram`` letters. Rows with
     a null language or a text without letters teach nothing, and a repeated text is one example. With nothing to learn
-    from, the model knows no language. More than ``MAX_LANGUAGES`` languages raise ``ValueError``.
+    from, the model knows no language.
+
+    There may be any number of languages. The weights stay within ``max_model_bytes`` by using fewer features, and so
+    do the logits that set the temperature, by holding back less than a fifth of the examples.
     """
     examples = docs.where(column(language).isNotNull() & column(text).rlike(r"\p{L}")).select(
         column(language).cast("string").alias("label"),
@@ -242,15 +245,18 @@ def fit_language_model(
         text_bytes(text).alias("text"),
     )
     chosen = sample_per_label(examples.select("label", "key"), examples_per_language)
-    sizes = dict(collect_bounded(chosen.groupBy("label").count(), MAX_LANGUAGES, "languages"))
-    vocabulary = _vocabulary(examples, longest_ngram, max_features)
+    n_numbers = max_model_bytes // np.dtype(np.float32).itemsize
+    sizes = dict(collect_bounded(chosen.groupBy("label").count(), n_numbers, "languages; raise max_model_bytes"))
+    vocabulary = _vocabulary(examples, longest_ngram, min(max_features, n_numbers // max(1, len(sizes))))
     model = LanguageModel(tuple(sorted(sizes)), vocabulary, np.zeros((len(vocabulary.idf), len(sizes)), np.float32))
     if not sizes:
         return model
 
     sample = stored(examples.join(chosen, ["label", "key"], "left_semi").dropDuplicates(["label", "key"]))
     # A language with only a handful of examples needs them all for its weights.
-    held_back = (F.pmod("key", F.lit(5)) == 0) & F.col("label").isin([name for name in sizes if sizes[name] >= 10])
+    plentiful = F.col("label").isin([name for name in sizes if sizes[name] >= 10])
+    one_in = max(5, math.ceil(sum(sizes.values()) * len(sizes) / n_numbers))
+    held_back = (F.pmod("key", F.lit(one_in)) == 0) & plentiful
     model = replace(model, weights=_learn(model, sample.where(~held_back), ftrl, epochs))
     scored = map_batches(sample.where(held_back), partial(_labeled_logits, model), "label long, logits array<float>")
     scored = scored.toArrow()

@@ -1,4 +1,6 @@
+import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -8,20 +10,63 @@ import pytest
 from sigsift.llm import language, queries
 from sigsift.llm.language import Ftrl, count_ngrams, fit_language_model, fit_temperature, identify_languages
 from sigsift.llm.sampling import sample_per_label
-from tests.llm.documents import assert_passes_through, from_texts, read_rows
+from tests.llm.documents import assert_passes_through, documents, from_texts, read_rows
 from tests.llm.test_quality import is_held_out
 
 
+def plain_ngrams(text):
+    folded = "".join(char.lower() if char.isalpha() else " " for char in f" {text} ")
+    ngrams = (folded[start : start + n] for n in (1, 2, 3) for start in range(len(folded) - n + 1))
+    return Counter(ngram for ngram in ngrams if ngram != " " and "  " not in ngram)
+
+
 @pytest.mark.parametrize("step", [7, 1000])
 def test_ngrams_are_counted_as_a_plain_loop_counts_them(monkeypatch, step):
     monkeypatch.setattr(language, "CHARACTERS_PER_STEP", step)
     texts = ["Banana bandana, BANANA!", "", "12", "a", "Straße größer"]
     text, _, counts = count_ngrams(texts, 3)
     for number, own in enumerate(texts):
-        folded = "".join(char.lower() if char.isalpha() else " " for char in f" {own} ")
-        ngrams = (folded[start : start + n] for n in (1, 2, 3) for start in range(len(folded) - n + 1))
-        expected = Counter(ngram for ngram in ngrams if ngram != " " and "  " not in ngram)
-        assert sorted(counts[text == number]) == sorted(expected.values())
+        assert sorted(counts[text == number]) == sorted(plain_ngrams(own).values())
+
+
+def test_vectors_equal_plain_tf_idf_and_ties_go_to_the_first_language(spark):
+    texts = ["banana bandana", "Ananas und Bananen", "un ananas"]
+    model = fit_language_model(documents(spark, zip(range(3), texts, ["en", "de", "Fr"], "abc")))
+    spread = Counter(ngram for own in texts for ngram in plain_ngrams(own))
+    text, _, value = model.vocabulary.vectors(probes := [*texts, "a bandit"])
+    for number, own in enumerate(map(plain_ngrams, probes)):
+        plain = [(1 + math.log(n)) * (1 + math.log(4 / (1 + spread[gram]))) for gram, n in own.items() if spread[gram]]
+        assert sorted(value[text == number]) == pytest.approx(sorted(one / math.hypot(*plain) for one in plain))
+    undecided = replace(model, weights=np.zeros_like(model.weights))
+    assert identify_languages(from_texts(spark, ["banana"]), undecided).first()[-2:] == ("Fr", 1 / 3)
+
+
+def test_ftrl_steps_equal_the_plain_update_of_each_coordinate():
+    random, ftrl, state = np.random.default_rng(2), Ftrl(0.5, 0.2, 0.3, 0.1), np.zeros((2, 6, 3))
+    z, n = Counter(), Counter()
+
+    def weight(cell):
+        shrunk = z[cell] - math.copysign(0.3, z[cell]) if abs(z[cell]) > 0.3 else 0
+        return -shrunk / ((0.2 + math.sqrt(n[cell])) / 0.5 + 0.1)
+
+    for label in random.integers(3, size=40):
+        features, values = random.choice(6, 3, replace=False), random.random(3)
+        odds = [math.exp(sum(x * weight((at, one)) for at, x in zip(features, values))) for one in range(3)]
+        for at, x in zip(features, values):
+            for one in range(3):
+                gradient, cell = x * (odds[one] / sum(odds) - (one == label)), (at, one)
+                z[cell] += gradient - (math.sqrt(n[cell] + gradient**2) - math.sqrt(n[cell])) / 0.5 * weight(cell)
+                n[cell] += gradient**2
+        ftrl.learn(state, features, values, label)
+    assert ftrl.weights(state).ravel() == pytest.approx([weight(cell) for cell in np.ndindex(6, 3)])
+
+
+def test_three_hundred_languages_fit_into_a_model_of_given_size(spark):
+    # Each made-up language is written in a script of two letters of its own.
+    rows = [(at, f"{chr(0x4E00 + at)}{chr(0x6000 + at)} " * 3, f"lang{at}", None) for at in range(300)]
+    model = fit_language_model(docs := documents(spark, rows), max_model_bytes=2 << 20)
+    assert len(model.languages) == 300 and 1 << 20 < model.weights.nbytes <= 2 << 20
+    assert identify_languages(docs, model).where("lang = lang_pred").count() == 300
 
 
 def test_ftrl_learns_the_telling_features_and_leaves_the_rest_at_zero():
