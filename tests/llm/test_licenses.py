@@ -51,6 +51,24 @@ def test_a_notice_may_be_edited_but_needs_its_key_phrases(spark):
     assert edited.label == "mit" and 0.8 < edited.score < 1 and reversed_grant == bare_phrases == []
 
 
+def test_notice_scores_equal_those_of_laying_the_template_at_every_place(spark):
+    random, template = np.random.default_rng(1), Template("x", "x", "you may {copy this work} as long as you like it")
+    parts = ["copy this work", "you", "may", "as", "long", "like", "it", "work", *["and so on and so forth"] * 3]
+    texts, wanted = [" ".join(random.choice(parts, random.integers(30))) for _ in range(80)], words(template.text)
+    idf = [1 + np.log((1 + len(texts)) / (1 + sum(word in words(text) for text in texts))) for word in wanted]
+    for own, found in zip(map(words, texts), matches(spark, texts, templates=[template], min_score=0)):
+        starts = [at - 2 for at in range(len(own)) if own[at : at + 3] == wanted[2:5]]
+        near = [[word in own[max(at - 12, 0) : at + 13] for at, word in enumerate(wanted, start)] for start in starts]
+        assert [match.score for match in found] == pytest.approx([np.average(row, weights=idf) for row in near])
+
+
+def test_matches_at_the_same_place_keep_the_order_of_their_templates(spark):
+    templates = [Template("b", "b", "{free to use}"), Template("a", "a", "{free to}")]
+    for order in (templates, templates[::-1]):
+        (found,) = matches(spark, ["It is free to use"], templates=order)
+        assert [match.label for match in found] == [template.label for template in order]
+
+
 def test_a_template_needs_a_key_phrase(no_docs):
     with pytest.raises(ValueError, match="needs a key phrase"):
         scan_licenses(no_docs, [Template("loose", "loose", "do as you like")])

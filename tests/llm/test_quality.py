@@ -1,5 +1,6 @@
 """The compression classifier by held-out accuracy. The good and the junk texts are made up for the tests."""
 
+import math
 import zlib
 from collections import Counter
 from unittest import mock
@@ -94,3 +95,22 @@ def test_query_is_accurate_on_held_out_documents_and_never_learns_from_them(spar
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     pq.write_table(pa.Table.from_pylist(docs[::-1]).select(["doc_id", "text"]), tmp_path / "documents.parquet")
     assert {row.doc_id: row for row in queries.quality_scores(spark, str(tmp_path)).collect()} == scores
+
+
+def test_scores_equal_those_of_compressing_every_passage_on_its_own(spark):
+    random = np.random.default_rng(5)
+    texts = [text_of(random, PROSE if number % 2 else JUNK) for number in range(120)]
+    model = fit_quality_model(from_texts(spark, texts), labels_of(spark, [(at, at % 2) for at in range(120)]))
+
+    def size(content, dictionary):
+        options = {"write_content_size": False, "write_dict_id": False}
+        compressor = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), **options)
+        return sum(len(compressor.compress(content[at : at + 1024])) - 9 for at in range(0, len(content), 1024))
+
+    probes = ["é", text_of(random, PROSE + JUNK, 3000), *texts[:2]]
+    for row in score_quality(from_texts(spark, probes), model).collect():
+        bad, good = (size(row.text.encode(), dictionary) for dictionary in model.dictionaries)
+        evidence = [part / (len(row.text.encode()) + 200) for part in (bad - good, min(bad, good), 200)]
+        terms = zip(model.slopes, evidence, *model.limits)
+        margin = model.intercept + sum(slope * min(max(own, low), high) for slope, own, low, high in terms)
+        assert row[-2:] == pytest.approx((evidence[0], 1 / (1 + math.exp(-margin))))
