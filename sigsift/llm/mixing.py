@@ -6,7 +6,7 @@ of sizes crosses the budget matters. It is found from sums over ever finer range
 one task and no text is shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -105,7 +105,7 @@ def _planned(
     doc_id: str = "doc_id",
     source: str = "source",
 ) -> tuple[DataFrame, str]:
-    """The documents with a struct of their source's plan and their own ``copies``, and that struct's name."""
+    """The documents with a struct of their source's plan and their own share in it, and that struct's name."""
     if not isinstance(weights, DataFrame):
         pairs = ((name, float(weight)) for name, weight in weights.items())
         weights = small_frame(docs.sparkSession, pairs, "source string, weight double")
@@ -133,14 +133,17 @@ def _planned(
         tied = (plan["rows"] > 1) & key.eqNullSafe(plan["cell"])
         counted = _numbered(planned.where(tied).sortWithinPartitions(group), group, place)
         planned = planned.where(~tied).unionByName(counted)
-    fits = plan["room"] >= (F.col(place) + 0.5) * plan["size"] / plan["rows"]
-    sampled = F.when(fits, key <= plan["cell"]).otherwise(key < plan["cell"])
+    room = plan["room"] - F.col(place) * size
+    fraction = F.when(key < plan["cell"], size).when(key == plan["cell"], F.least(F.round(room).cast("long"), size))
+    sampled = F.when(2 * room >= size, key <= plan["cell"]).otherwise(key < plan["cell"])
+    taken = plan["epochs"] * size + F.greatest(fraction, F.lit(0))
     copies = plan["epochs"] + F.coalesce(sampled.cast("long"), F.lit(0))
-    return planned.withColumn(name, plan.withField("copies", copies)).drop(place), name
+    own = plan.withField("size", size).withField("taken", taken).withField("copies", copies)
+    return planned.withColumn(name, own).drop(place), name
 
 
 def plan_mixture(docs: DataFrame, weights: Mapping | DataFrame, **options) -> DataFrame:
-    """Add the ``source_size`` and ``target`` of each document's source, and the ``copies`` of it that the mix takes.
+    """Add the ``source_size`` and ``target`` of each document's source, and how much of it the mix takes.
 
     ``weights`` maps sources to weights, or is a table of ``source`` and ``weight``. The options are:
 
@@ -150,20 +153,49 @@ def plan_mixture(docs: DataFrame, weights: Mapping | DataFrame, **options) -> Da
       the excess by weight.
     - ``seed``, and the names of the columns ``doc_id`` and ``source``.
 
-    Documents are taken whole, so a source misses its target by at most half a document. Keys are hashes of the seed,
-    the id and the size, so reruns agree however the table is partitioned. Rows that tie in source, id, size and
-    quality stand in for each other: the mix takes as many of them as it has room for.
+    ``taken`` counts in units of the size, repeats included. The document in which a source's budget ends gives just
+    what is left of it, so every source meets its target to the nearest unit. ``copies`` rounds that document to a whole
+    one or none. Keys are hashes of the seed, the id and the size, so reruns agree however the table is partitioned.
+    Rows that tie in source, id, size and quality stand in for each other: the mix takes as many as it has room for.
 
     A null source is a source, and a source without a positive weight gives nothing. A null or negative size counts as
     0, and a quality that is null, NaN or not positive as ``MIN_QUALITY``. Every row is kept, whatever its id, and an
     empty table stays empty. Columns named like the new ones are replaced; all others pass through.
     """
     planned, plan = _planned(docs, weights, **options)
-    return planned.withColumns({name: F.col(plan)[name] for name in ("source_size", "target", "copies")}).drop(plan)
+    added = {name: F.col(plan)[name] for name in ("source_size", "target", "taken", "copies")}
+    return planned.withColumns(added).drop(plan)
 
 
-def mix_sources(docs: DataFrame, weights: Mapping | DataFrame, **options) -> DataFrame:
-    """The mix itself: every row as often as ``plan_mixture`` takes it, with exactly the columns it came with."""
-    planned, plan = _planned(docs, weights, **options)
-    copy, copies = unused_name(planned, "_copy"), F.col(plan)["copies"]
-    return planned.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).drop(plan, copy)
+def mix_sources(docs: DataFrame, weights: Mapping | DataFrame, shorten: str | None = None, **options) -> DataFrame:
+    """The mix itself: the ``copies`` of every row by ``plan_mixture``, side by side, with the columns it came with.
+
+    Where sizes are the words of a text column, ``shorten`` may name it. The mix then holds exactly the ``taken`` words:
+    the last copy of a source ends after the word that fills its budget.
+    """
+    planned, name = _planned(docs, weights, **options)
+    copy, plan = unused_name(planned, "_copy"), F.col(name)
+    rest = F.coalesce(F.try_mod(plan["taken"], plan["size"]), F.lit(0)) if shorten else F.lit(0)
+    copies = F.when(rest > 0, F.ceil(plan["taken"] / plan["size"])).otherwise(plan["copies"])
+    mixed = planned.withColumn(copy, F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
+    if shorten:
+        words = F.split(column(shorten), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+        beginning = F.when((rest > 0) & (F.col(copy) == copies), F.array_join(F.slice(words, 1, rest.cast("int")), ""))
+        mixed = mixed.withColumn(shorten, beginning.otherwise(column(shorten)))
+    return mixed.drop(name, copy)
+
+
+def copy_numbers(*columns: str) -> Column:
+    """Numbers the rows of each run that is equal in some columns from 0, such as the copies in a mix. No shuffle."""
+
+    @F.arrow_udf("long")
+    def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_key, last_number = 0, -1
+        for keys in (batch.to_numpy() for batch in batches):
+            place = np.arange(len(keys))
+            run_start = np.where(keys != np.append(last_key, keys[:-1]), place, -1 - last_number)
+            numbers = place - np.maximum.accumulate(run_start)
+            last_key, last_number = keys[-1], numbers[-1]
+            yield pa.array(numbers)
+
+    return number(F.xxhash64(*map(column, columns)))

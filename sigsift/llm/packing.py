@@ -36,13 +36,13 @@ def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def _queued(docs: DataFrame, doc_id: str, text: str, source: str, seed: int) -> DataFrame:
+def _queued(docs: DataFrame, doc_id: str, text: str, source: str, seed: int, copy: Column | None) -> DataFrame:
     """The documents sorted by source and a seeded hash, with the ``part`` of that order which each task holds."""
     keyed = docs.select(
         column(doc_id).cast("long").alias("doc_id"),
         column(source).cast("string").alias("source"),
         text_bytes(text).alias("text"),
-        F.xxhash64(F.lit(seed), column(doc_id), column(source), text_bytes(text)).alias("draw"),
+        F.xxhash64(F.lit(seed), column(doc_id), column(source), text_bytes(text), F.lit(copy)).alias("draw"),
         # Rows that are alike in everything may go in any order, so their origin can spread them over tasks.
         F.spark_partition_id().alias("origin"),
     )
@@ -148,6 +148,7 @@ def pack_documents(
     *,
     end_id: int = 0,
     packet: int = 1,
+    copy: Column | None = None,
     seed: int = 42,
     doc_id: str = "doc_id",
     text: str = "text",
@@ -166,7 +167,8 @@ def pack_documents(
 
     Every document ends with ``end_id``, so a null or empty text is that one id, and a long text spans sequences. A null
     source is a source, and a null id is packed like any other. Repeated rows are each packed, and differ in
-    ``queue_start``. Other columns are ignored, and an empty table gives no pieces.
+    ``queue_start``. They follow each other in their queue unless ``copy`` numbers them, which spreads them over it.
+    Other columns are ignored, and an empty table gives no pieces.
     """
     definition = Path(tokenizer_path).read_text("utf-8")
     encoder = _encoder(definition)
@@ -177,7 +179,7 @@ def pack_documents(
         raise ValueError("Expected positive, finite weights")
 
     tokenized = map_batches(
-        _queued(docs, doc_id, text, source, seed),
+        _queued(docs, doc_id, text, source, seed, copy),
         partial(_tokenize, definition, end_id),
         "doc_id long, source string, part int, before long, doc_tokens long, ids binary",
     )

@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigsift.functions.arrays import column_values, expand, list_column, list_matrix, logistic
@@ -174,6 +174,11 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     return with_text_measures(docs, text, model.measure, MEASURES)
 
 
+def quality_score(spark: SparkSession, model: QualityModel, text: str = "text") -> Column:
+    """The ``quality_score`` of ``score_quality`` as an expression."""
+    return text_measures(spark, text, model.measure, MEASURES)["quality_score"]
+
+
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float, text: str = "text") -> DataFrame:
     """The rows whose ``score_quality`` reaches the threshold, with all their columns unchanged."""
-    return docs.where(text_measures(docs.sparkSession, text, model.measure, MEASURES)["quality_score"] >= threshold)
+    return docs.where(quality_score(docs.sparkSession, model, text) >= threshold)

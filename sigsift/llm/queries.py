@@ -136,7 +136,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = docs.select("doc_id", "source", size_and_quality(spark).alias("measures"))
     measured = stored(measured.select("doc_id", "source", "measures.*"))
     planned = plan_mixture(measured, cycled_weights(measured, SOURCE_WEIGHTS), quality="quality", max_epochs=MAX_EPOCHS)
-    return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 SOURCE_SIZES_SQL = r"""

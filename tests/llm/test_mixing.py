@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sigsift.llm import mixing, queries
-from sigsift.llm.mixing import cycled_weights, mix_sources, plan_mixture, size_and_quality
+from sigsift.llm.mixing import copy_numbers, cycled_weights, mix_sources, plan_mixture, size_and_quality
 from sigsift.llm.texts import hash_share
 from tests.builders import INF, NAN, frame
 from tests.comparing import assert_matches_sql
@@ -53,6 +53,7 @@ def test_epochs_come_first_and_then_the_lowest_keys(spark, monkeypatch, ranges):
         for row in sorted(rows, key=lambda row: -np.log(row.draw) / row.quality):
             assert (row.source_size, row.target) == (sizes[source], pytest.approx(targets[source]))
             assert row.copies == epochs + (room > 0 and 2 * room >= row.size)
+            assert row.taken == pytest.approx(epochs * row.size + np.clip(room, 0, row.size), abs=0.5)
             room -= row.size
     taken = Counter(row.quality for row in groups["hot"] if row.copies)
     assert taken[1.0] > 4 * taken[0.1] > 0
@@ -90,7 +91,7 @@ def test_odd_sizes_qualities_and_weights(spark):
 def test_odd_rows_and_an_empty_table(spark, odd_docs, no_docs):
     options = {"weights": {"web": 5, "books": 1, None: 1}, "size": size_and_quality(spark)["size"]}
     planned = plan_mixture(odd_docs, **options)
-    assert_passes_through(planned, rows := planned.collect(), ["source_size", "target", "copies"])
+    assert_passes_through(planned, rows := planned.collect(), ["source_size", "target", "taken", "copies"])
     assert {(row.source_size, row.copies) for row in rows if row.source == "web"} == {(28, 3)}
     mixed = mix_sources(odd_docs, **options)
     assert mixed.columns == odd_docs.columns
@@ -98,12 +99,30 @@ def test_odd_rows_and_an_empty_table(spark, odd_docs, no_docs):
     assert plan_mixture(no_docs, **options).collect() == []
 
 
-def test_query_brings_every_source_near_its_target(spark, small_dir):
-    result = queries.source_mixture(spark, small_dir)
-    assert_matches_sql(result.select("doc_id", "size", "source_size"), queries.SOURCE_SIZES_SQL, small_dir)
+def test_a_shortened_mix_holds_just_the_words_of_the_targets(spark):
+    book = "".join(f"\t w{number}" for number in range(100_000))
+    docs = documents(spark, [(1, book, "en", "book"), *[(2, "a b c d e f g ", "en", "web")] * 100])
+    options = {"size": size_and_quality(spark)["size"], "budget": 26_000 / 100_700}
+    planned = plan_mixture(docs, {"book": 25, "web": 1}, **options)
+    assert dict(planned.groupBy("source").sum("taken").collect()) == {"book": 25_000, "web": 1000}
+    texts = Counter(row.text for row in mix_sources(docs, {"book": 25, "web": 1}, "text", **options).collect())
+    assert texts == {book[: book.index("\t w25000")]: 1, "a b c d e f g ": 142, "a b c d e f": 1}
+
+
+def test_copies_are_numbered_across_batches(spark, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    rows = frame(spark, doc_id=[4, 4, 4, 4, 4, None, None, 2, 4]).coalesce(1).select(copy_numbers("doc_id")).collect()
+    assert [row[0] for row in rows] == [0, 1, 2, 3, 4, 0, 1, 0, 0]
+
+
+@pytest.mark.parametrize("tables", ["tiny_dir", "small_dir"])
+def test_query_brings_every_source_within_a_word_of_its_target(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    result = queries.source_mixture(spark, data_dir)
+    assert_matches_sql(result.select("doc_id", "size", "source_size"), queries.SOURCE_SIZES_SQL, data_dir)
     groups = by_source(result.collect())
     sizes = {source: rows[0].source_size for source, rows in groups.items()}
     for source, target in plain_targets(sizes, dict(zip(sorted(sizes), cycle((5, 2, 1))))).items():
         rows = groups[source]
         assert all(row.target == pytest.approx(target) and row.taken <= 3 * row.size for row in rows)
-        assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2
+        assert abs(sum(row.taken for row in rows) - target) < 1
