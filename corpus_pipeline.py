@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from sigsift.llm import queries
 from sigsift.llm.exact_dedup import drop_exact_duplicates
-from sigsift.llm.mixing import cycled_weights, mix_sources, size_and_quality
+from sigsift.llm.mixing import copy_numbers, cycled_weights, mix_sources, size_and_quality
 from sigsift.llm.packing import assemble_sequences, pack_documents
-from sigsift.llm.quality import drop_low_quality
+from sigsift.llm.quality import drop_low_quality, quality_score
 from sigsift.llm.simhash import drop_near_duplicates
 from sigsift.llm.texts import tokenizer_file
 from sigsift.runtime import build_session, stored
@@ -26,29 +26,53 @@ from sigsift.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the compression classifier rejects, which includes null and empty texts."""
+    """Drop what the compression classifier rejects, which includes null and empty texts.
+
+    A text of any length is scored whole, and repeated rows fare alike. Other columns, null or not and whatever their
+    names, pass through. An empty table stays empty.
+    """
     return drop_low_quality(docs, queries.quality_model(spark, docs, sf_dir), queries.QUALITY_THRESHOLD)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in the case of A-Z, and of repeated rows, keep one: that with the largest id."""
+    """Of texts that differ only in the case of A-Z, and of repeated rows, keep one: that with the largest id.
+
+    Texts of any length are compared whole, null equals the empty text, and a null id is the smallest. Other columns,
+    null or not and whatever their names, pass through. An empty table stays empty.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group that near SimHash fingerprints link, keep the document with the smallest id."""
+    """Of each group that near SimHash fingerprints link, repeated rows included, keep one: that with the smallest id.
+
+    A text of any length is fingerprinted whole, and those that are null or without words form one group. Other columns,
+    null or not and whatever their names, pass through. An empty table stays empty.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.BIT_DISTANCE)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources, null among them, to their weights. A document comes up to three times, under its own id."""
-    measures, weights = size_and_quality(spark), cycled_weights(docs, queries.SOURCE_WEIGHTS)
-    return mix_sources(docs, weights, size=measures["size"], quality=measures["quality"], max_epochs=queries.MAX_EPOCHS)
+    """Bring the sources, null among them, to their weights. A document comes whole, up to three times, under its id.
+
+    Where only a part of a source is taken, the classifier's score weighs the draw. It is fitted on the input table,
+    which still has the bad documents. A null or empty text has no words, a very long one is taken if half of it fits,
+    and repeated rows each count. Other columns, whatever their names, pass through. An empty table stays empty.
+    """
+    score = quality_score(spark, queries.quality_model(spark, read_table(spark, sf_dir, "documents"), sf_dir))
+    size, weights = size_and_quality(spark)["size"], cycled_weights(docs, queries.SOURCE_WEIGHTS)
+    return mix_sources(docs, weights, size=size, quality=score, max_epochs=queries.MAX_EPOCHS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row, repeats too, into pieces of sequences that each hold the mixture. The pieces carry their ids."""
-    pieces = pack_documents(docs, tokenizer_file(queries.PACKING_TOKENIZER), queries.SEQUENCE_TOKENS)
+    """Cut every row into pieces of sequences, which hold the mixture a packet at a time. The pieces carry their ids.
+
+    The copies that mixing left side by side are spread over their source's queue. A null or empty text is one end id, a
+    very long one spans sequences, and a null source or id is like any other. Other columns, whatever their names, are
+    ignored. An empty table gives no pieces.
+    """
+    tokenizer, copy = tokenizer_file(queries.PACKING_TOKENIZER), copy_numbers("doc_id")
+    pieces = pack_documents(docs, tokenizer, queries.SEQUENCE_TOKENS, packet=queries.PACKET_TOKENS, copy=copy)
     return queries.piece_checksums(pieces)
 
 
