@@ -1,7 +1,8 @@
 """Every stage works on what the one before it kept, and its decisions take effect."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
+from statistics import mean, median
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from sigsift.llm import queries
+from sigsift.llm.quality import score_quality
 from sigsift.llm.texts import tokenizer_file
 from sigsift.runtime import stored
 from sigsift.sources import files
@@ -47,6 +49,11 @@ def test_documents_become_packed_sequences(spark, small_dir, tmp_path, monkeypat
     assert reassembled(pieces) == Counter((row.doc_id, (*own.ids, 0)) for row, own in zip(mixed, encoded))
     assert_gapless(pieces, 1024)
 
+    assert median(row.length for row in pieces) > queries.PACKET_TOKENS / 2
+    rows = sorted({(row.doc_id, row.queue_start, row.doc_tokens) for row in pieces})
+    adjacent = [start + size == later for (one, start, size), (other, later, _) in pairwise(rows) if one == other]
+    assert len(adjacent) > 100 and mean(adjacent) < 0.1
+
 
 def test_a_stopped_build_resumes_after_its_last_complete_stage(spark, tiny_dir, small_dir, out, monkeypatch):
     def failing(spark, docs, sf_dir):
@@ -81,5 +88,16 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, odd_docs, no_docs,
     assert stage(spark, no_docs, tiny_dir).collect() == []
     if name == "packing":
         assert reassembled(result.collect()).total() == odd_docs.count()
-    else:
-        assert result.columns == odd_docs.columns and set() < set(result.collect()) <= set(odd_docs.collect())
+        return
+    # In the mix, the long text holds nearly all words. The small sources stop at three epochs and leave it the rest.
+    expected = {
+        "exact_dedup": [1, 3, 4, 5, 7, 8, 8, None],
+        "near_dedup": [1, 2, 5, 6, 8, 8, None],
+        "mixing": [1, 3, 6, 6, 8, 8] * 3 + [5, 7, None],
+    }.get(name)
+    if name == "quality":
+        scored = score_quality(odd_docs, queries.quality_model(spark, odd_docs, tiny_dir)).collect()
+        expected = [row.doc_id for row in scored if row.text and row.quality_score >= queries.QUALITY_THRESHOLD]
+    rows = result.collect()
+    assert result.columns == odd_docs.columns and set() < set(rows) <= set(odd_docs.collect())
+    assert Counter(row.doc_id for row in rows) == Counter(expected)
