@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,14 @@ from sigsift.streaming.running import start
 FILES_PER_BATCH = 10_000
 
 
+def _empty_arrivals(spark: SparkSession, folder: str, batch_id: int) -> list[str]:
+    """The zero-byte files of a batch. They give it no rows, so only the stream's checkpoint names them."""
+    entries = f"{files.literal_pattern(folder)}/checkpoint/sources/0/{{{batch_id},{batch_id}.compact}}"
+    listed = spark.read.json(entries, "path string, batchId long").where(f"batchId = {batch_id}")
+    paths = (unquote(row.path) for row in listed.collect())
+    return [path for path in paths if files.size_in_bytes(spark, path) == 0]
+
+
 def import_arrivals(
     spark: SparkSession,
     landing: str,
@@ -41,7 +50,8 @@ def import_arrivals(
 
     def import_batch(batch: DataFrame, batch_id: int) -> None:
         target = f"{folder}/batches/{batch_id}"
-        exports = [export for row in batch.collect() if (export := export_started_by(row.path))]
+        paths = [*(row.path for row in batch.collect()), *_empty_arrivals(spark, folder, batch_id)]
+        exports = list(filter(None, map(export_started_by, paths)))
         if exports and not files.exists(spark, target):
             staged = f"{folder}/staging/{uuid.uuid4().hex}"
             write_import(read_exports(spark, landing, exports), staged, features)

@@ -66,6 +66,16 @@ def test_each_export_is_imported_once(spark, tmp_path, out):
     assert [row.header_ok for row in sorted(imported.files.collect())] == [True, True, False]
 
 
+def test_a_zero_byte_file_is_reported_even_alone_in_its_batch(spark, tmp_path, out, setting):
+    setting("spark.sql.streaming.fileSource.log.compactInterval", "2")
+    (landing := tmp_path / "landing zone").mkdir()
+    for name in (names := ["a [1]%41.csv", "b.csv"]):
+        (landing / name).touch()
+    import_arrivals(spark, str(landing), out, ["x"], files_per_batch=1).awaitTermination()
+    report = read_imported(spark, out, ["x"]).files.select("file_name", "header_ok", "reason")
+    assert sorted(report.collect()) == [(name, False, "bad_header") for name in names]
+
+
 def test_the_exports_arrive_in_several_batches(spark, tiny_dir, out):
     assert_matches_sql(streams.stream_import_csv(spark, tiny_dir, out), streams.STREAM_IMPORT_CSV_SQL, tiny_dir)
     assert len(list(Path(out, "batches").iterdir())) >= streams.IMPORT_BATCHES
