@@ -66,7 +66,9 @@ def _cuts_between(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Cuts that part the doubles in each of some cells, none of which holds both signs, into equally many."""
     start, end = _ordered(low.view(np.int64)), _ordered(high.view(np.int64))
     steps = (np.linspace(0, 1, _PIECES_PER_CELL)[:-1, None] * (end - start)).astype(np.int64)
-    return _ordered(start + steps).view(float)
+    # Within a doubling the doubles are evenly spaced anyway.
+    narrow = end - start < 1 << np.finfo(float).nmant
+    return np.where(narrow, np.linspace(low, high, _PIECES_PER_CELL)[:-1], _ordered(start + steps).view(float))
 
 
 def bin_edges(events: DataFrame, bins: Mapping[str, int]) -> list[np.ndarray]:

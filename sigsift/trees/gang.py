@@ -16,7 +16,6 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from itertools import accumulate
-from urllib.parse import unquote, urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark import RDD
@@ -94,14 +93,14 @@ class Gangs:
 
     def __init__(self, spark: SparkSession, size: int):
         self._spark, self._size, self._failures = spark, size, 0
-        self._place = urlparse(files.qualified(spark, shared_folder(spark)))
+        self._scheme, _, self._shared = files.qualified(spark, shared_folder(spark)).partition(":")
 
     @property
     def possible(self) -> bool:
         setting = self._spark.conf.get
         slots = self._spark.sparkContext.defaultParallelism // int(setting("spark.task.cpus", "1"))
         return (
-            (os.name, self._place.scheme) == ("posix", "file")
+            (os.name, self._scheme) == ("posix", "file")
             and self._size <= min(slots, int(setting(MAX_TASKS_SETTING, str(MAX_TASKS))))
             and setting("spark.dynamicAllocation.enabled", "false").lower() != "true"
             and self._failures < MAX_FAILURES
@@ -110,9 +109,8 @@ class Gangs:
     @contextmanager
     def scratch(self) -> Iterator[str]:
         """A new folder inside the shared one, for the length of a ``with`` block."""
-        shared = unquote(self._place.path)
-        with tempfile.TemporaryDirectory(prefix="sigsift-gang-", dir=shared, ignore_cleanup_errors=True) as folder:
-            shutil.copymode(shared, folder)
+        with tempfile.TemporaryDirectory(prefix="gang-", dir=self._shared, ignore_cleanup_errors=True) as folder:
+            shutil.copymode(self._shared, folder)
             yield folder
 
     def run(self, items: RDD, work: Callable) -> object | None:

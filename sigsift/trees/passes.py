@@ -14,13 +14,12 @@ import numpy as np
 from pyspark import RDD, StorageLevel
 
 from sigsift.trees.gang import Gang
+from sigsift.trees.growth import MAX_CELLS, MAX_COLLECTED_CELLS
 from sigsift.trees.levels import Leaves, Level, Residuals, best_of_slices, scan
 from sigsift.trees.splitting import MAX_PACKED_EVENTS
 from sigsift.trees.training_table import Block, TrainingTable, merge_by_key, settle_worker
 from sigsift.trees.validation import block_aucs, gang_aucs, range_levels
 
-# How many histogram cells, of up to 24 bytes, a task fills in one pass.
-MAX_CELLS = 1 << 22
 ROUNDS_PER_CHECKPOINT = 20
 
 # Gives a team's margins, as fits by events, from a partition's number and its events.
@@ -51,7 +50,7 @@ def _held_out(residuals: Mapping[int, Residuals]) -> list[tuple]:
 
 
 class AsJobs:
-    """Every pass is a Spark job that shuffles histograms. This works on any cluster and for any number of partitions.
+    """Every pass is a Spark job that merges histograms. This works on any cluster and for any number of partitions.
 
     The residuals are cached once in each round, and checkpointed every few, so a lost executor replays only those.
     """
@@ -61,7 +60,8 @@ class AsJobs:
         self._n_slices = math.ceil(table.partitions / len(starts))
         self._reducers = min(table.partitions, len(starts) * len(table.features))
         self._residuals = table.by_partition().mapPartitionsWithIndex(partial(_first_residuals, starts))
-        self._scanned, self._cached, self._sent = None, [], []
+        # The last pass's splits and sums by team and slice: a dictionary while they are few, and then an RDD.
+        self._scanned, self._cached, self._sent = {}, [], []
 
     def _cache(self, values: RDD) -> RDD:
         self._cached.append(values.persist(StorageLevel.MEMORY_AND_DISK))
@@ -106,21 +106,30 @@ class AsJobs:
             level = shared.value[team]
             return (team, at), scan(level, level.slices(n_slices)[at], sums, earlier and earlier[1])
 
-        sums = merge_by_key(self._residuals.flatMap(sum_up), add, self._reducers)
-        if self._scanned:
-            both = sums.leftOuterJoin(self._scanned, self._reducers)
+        shares = self._residuals.flatMap(sum_up)
+        n_cells = sum(level.features.size for level in levels.values()) * layout.n_bins * self._table.partitions
+        if isinstance(self._scanned, dict) and n_cells <= MAX_COLLECTED_CELLS:
+            sums = shares.reduceByKeyLocally(add).items()
+            self._scanned = dict(scan_slice((key, (own, self._scanned.get(key)))) for key, own in sums)
+            found = sorted((key, splits.tobytes()) for key, (splits, _) in self._scanned.items())
+            self._release(self._residuals)
         else:
-            both = sums.mapValues(lambda own: (own, None))
-        self._scanned = self._cache(both.map(scan_slice, preservesPartitioning=True))
-        found = sorted(self._scanned.mapValues(lambda own: own[0].tobytes()).collect())
-        self._release(self._residuals, self._scanned)
+            if isinstance(self._scanned, dict):
+                self._scanned = shares.context.parallelize(list(self._scanned.items()), 1)
+            both = merge_by_key(shares, add, self._reducers).leftOuterJoin(
+                self._scanned.partitionBy(self._reducers), self._reducers
+            )
+            self._scanned = self._cache(both.map(scan_slice, preservesPartitioning=True))
+            found = sorted(self._scanned.mapValues(lambda own: own[0].tobytes()).collect())
+            self._release(self._residuals, self._scanned)
         return {team: best_of_slices([splits for (own, _), splits in found if own == team]) for team in levels}
 
     def add(self, leaves: Mapping[int, Leaves], validated: bool) -> Mapping[tuple[int, int], float]:
         """End the round. Gives the AUCs of the fits that it validates, by team and fit."""
         self._release(self._residuals)
-        self._scanned.cleanShuffleDependencies()
-        self._scanned = None
+        if isinstance(self._scanned, RDD):
+            self._scanned.cleanShuffleDependencies()
+        self._scanned = {}
         self._update(Residuals.add, leaves)
         return block_aucs(self._residuals, _held_out, self._table.n_events) if validated else {}
 

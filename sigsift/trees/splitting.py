@@ -94,7 +94,7 @@ def _three_sums(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     count = sums.imag * (1 / _EVENT_UNIT)
     weight = np.floor(count, out=count) * -_EVENT_UNIT
     weight += sums.imag
-    return count, sums.real, weight
+    return count, sums.real.copy(), weight
 
 
 def unpack(sums: np.ndarray) -> np.ndarray:

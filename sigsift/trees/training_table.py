@@ -189,8 +189,9 @@ def training_table(events: DataFrame, features: Sequence[str], params: TreeParam
         raise ValueError(f"{LABEL} must be 0 or 1 and fold must be 0 or more")
     edges = bin_edges(events, {name: params.feature_bins.get(name, params.max_bins) for name in features})
 
-    cores, partitions = spark.sparkContext.defaultParallelism, partitions_for(spark, sum(counts.values()))
-    blocks = _blocks(_binned(events, features, edges).repartition(partitions, EVENT_ID), len(features))
+    spread = _binned(events, features, edges).repartition(partitions_for(spark, sum(counts.values())), EVENT_ID)
+    blocks = _blocks(spread, len(features))
+    cores, partitions = spark.sparkContext.defaultParallelism, blocks.getNumPartitions()
     shared_folder(spark)
     gangs = Gangs(spark, partitions)
     blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()

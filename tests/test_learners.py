@@ -141,11 +141,16 @@ def take_boosting_route(monkeypatch, route):
     if route.endswith("large table"):
         monkeypatch.setattr(tables, "FAN_IN", 1)
         monkeypatch.setattr(passes, "MAX_PACKED_EVENTS", 300)
+        monkeypatch.setattr(passes, "MAX_COLLECTED_CELLS", 300)
         monkeypatch.setattr(passes, "MAX_CELLS", 200 if route.startswith("gang") else 1000)
         monkeypatch.setattr(boosting, "VISITS_PER_STRETCH", 500)
         monkeypatch.setattr(validation, "EVENTS_PER_RANGE", 200)
 
 
+def watch_jobs():
+    return mock.patch.object(passes.AsJobs, "best_splits", autospec=True, side_effect=passes.AsJobs.best_splits)
+
+
 @pytest.mark.parametrize("criterion", ["gini", "entropy"])
 def test_tree_equals_the_exhaustive_one(events, table, data, any_route, criterion):
     params = settings("decision_tree", {"criterion": criterion, "max_depth": 4, "min_leaf": 40, "min_split": 120})
@@ -219,9 +224,9 @@ def test_many_boosters_share_their_jobs(table, monkeypatch):
     ((alone,),) = boost(table, [teams[-1][-1:]])
     take_boosting_route(monkeypatch, "jobs")
     with mock.patch.object(table.blocks, "collect", side_effect=AssertionError("The events left their partitions")):
-        with mock.patch.object(passes, "merge_by_key", wraps=passes.merge_by_key) as shuffle:
+        with watch_jobs() as jobs:
             together = boost(table, teams)
-    assert shuffle.call_count == 4
+    assert jobs.call_count == 4
     assert together[-1][-1].aucs == alone.aucs != {} and np.array_equal(together[-1][-1].nodes, alone.nodes)
 
 
@@ -245,6 +250,7 @@ def test_jobs_shuffle_only_histograms_and_are_sent_only_the_trees_under_way(tabl
         shapes.extend(shares.map(lambda item: item[1].shape).collect())
         return tables.merge_by_key(shares, *others)
 
+    monkeypatch.setattr(passes, "MAX_COLLECTED_CELLS", 0)
     monkeypatch.setattr(passes, "merge_by_key", merge)
     with mock.patch.object(SparkContext, "broadcast", autospec=True, side_effect=SparkContext.broadcast) as broadcast:
         ((result,),) = boost(table, [[Fit(params)]])
@@ -266,9 +272,9 @@ def test_a_booster_outlives_tasks_that_die_in_a_gang(events, table, monkeypatch,
     monkeypatch.setattr(boosting, "VISITS_PER_STRETCH", 900)
     monkeypatch.setattr(boosting, "_stretch", stretch_or_die)
     with training_table(events, NAMES, fit.params) as other:
-        with mock.patch.object(passes, "merge_by_key", wraps=passes.merge_by_key) as shuffle:
+        with watch_jobs() as jobs:
             ((found,),) = boost(other, [[fit]])
-    assert shuffle.call_count == 2 * 4 * (len(failing_attempts) == gang.MAX_FAILURES)
+    assert jobs.call_count == 2 * 4 * (len(failing_attempts) == gang.MAX_FAILURES)
     assert found.aucs == expected.aucs and np.array_equal(found.nodes, expected.nodes)
 
 
