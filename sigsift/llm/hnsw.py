@@ -3,22 +3,36 @@
 Nodes are numbered by falling level, so node 0 is the entry point and every layer is a prefix of the nodes. The links of
 all layers lie in one flat array, with a fixed number of slots per node and -1 in the empty ones. Many searches advance
 side by side, and nodes are inserted in batches, so that every step is an array operation.
+
+Components are rounded to integers whose products add up exactly, so a distance is the same wherever it is computed. A
+search therefore needs no record of visited nodes, and no memory that grows with the graph: a node that is met again
+either has its twin in the beam, or was pushed out by nearer ones and cannot return.
 """
 
 import numpy as np
 
+from sigsift.functions.arrays import expand
+
 BATCH = 256
 # How many of its best nodes a search expands in one step, and how many new links a node is offered at a time.
 EXPANSIONS = 4
 OFFERS = 8
 
+# So many components of neighbours are fetched at a time, and are still in the processor's cache when they are used.
+_COMPONENTS_PER_STEP = 1 << 16
+
 # A search's beam holds sortable keys: the distance, the node plus one, and a last bit that is set once it is expanded.
 _EMPTY = np.int64(np.float32(np.inf).view(np.int32)) << 32 | 1
 
 
-def _keys(similarity: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    distance = np.maximum(1 - similarity, np.float32(0))
-    return distance.view(np.int32).astype(np.int64) << 32 | (nodes + 1) << 1
+def _on_grid(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors as integers, and half their squared lengths. Up to a length of 2**12, single precision is exact."""
+    vectors = np.rint(units * (4096 - units.shape[1] ** 0.5)).astype(np.float32)
+    return vectors, np.einsum("ij,ij->i", vectors, vectors) / 2
+
+
+def _keys(distance: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    return np.maximum(distance.view(np.int32), 0).astype(np.int64) << 32 | (nodes + 1) << 1
 
 
 def _nodes(keys: np.ndarray) -> np.ndarray:
@@ -31,7 +45,7 @@ class Graph:
     def __init__(self, vectors: np.ndarray, layer_sizes: np.ndarray, degree: int, links: np.ndarray | None = None):
         widths = np.array([2 * degree] + [degree] * (len(layer_sizes) - 1))
         ends = np.cumsum(widths * layer_sizes)
-        self.vectors, self.layer_sizes, self.degree = vectors.astype(np.float32), layer_sizes, degree
+        (self.vectors, self._halves), self.layer_sizes, self.degree = _on_grid(vectors), layer_sizes, degree
         self.links = np.full(ends[-1], -1, np.int32) if links is None else links
         self.layers = [flat.reshape(-1, width) for flat, width in zip(np.split(self.links, ends[:-1]), widths)]
 
@@ -48,45 +62,57 @@ class Graph:
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """The ``beam`` nearest nodes found for each of a batch of unit vectors, nearest first, and then -1."""
-        queries = queries.astype(np.float32)
-        return _nodes(self._search_layer(self.layers[0], queries, self._descend(queries, 0), beam))
-
-    def _descend(self, queries: np.ndarray, level: int) -> np.ndarray:
+        asked = _on_grid(queries)
+        return _nodes(self._search_layer(self.layers[0], *asked, self._descend(*asked, 0), beam))
+
+    def _distances(self, queries: np.ndarray, halves: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Half the squared distance from each query to each node in its row, and infinity for -1."""
+        products = np.empty((*nodes.shape, 1), np.float32)
+        step = _COMPONENTS_PER_STEP // (nodes.shape[1] * queries.shape[1]) + 1
+        for some in (slice(at, at + step) for at in range(0, len(nodes), step)):
+            np.matmul(self.vectors.take(nodes[some], 0), queries[some, :, None], out=products[some])
+        return np.where(nodes >= 0, self._halves.take(nodes) - products[..., 0] + halves[:, None], np.float32(np.inf))
+
+    def _descend(self, queries: np.ndarray, halves: np.ndarray, level: int) -> np.ndarray:
         """Walk greedily from the entry point through the layers above a level."""
-        keys = _keys(queries @ self.vectors[:1].T, np.zeros((len(queries), 1), np.int64))
+        entry = np.zeros((len(queries), 1), np.int64)
+        keys = _keys(self._distances(queries, halves, entry), entry)
         for layer in self.layers[:level:-1]:
-            keys = self._search_layer(layer, queries, keys, 1)
+            keys = self._search_layer(layer, queries, halves, keys, 1)
         return keys
 
-    def _search_layer(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
+    def _search_layer(
+        self, layer: np.ndarray, queries: np.ndarray, halves: np.ndarray, entries: np.ndarray, beam: int
+    ) -> np.ndarray:
         """Expand the best nodes of each beam until all in it are expanded."""
         keys = np.full((len(queries), beam), _EMPTY)
         keys[:, : entries.shape[1]] = np.where(entries == _EMPTY, _EMPTY, entries & ~1)
-        visited = np.zeros((len(queries), len(layer) + 1), bool)
-        visited[:, -1] = True
-        np.put_along_axis(visited, _nodes(keys), True, axis=1)
-        while (lanes := np.flatnonzero((keys & 1 == 0).any(axis=1))).size:
-            own, every = keys[lanes], np.arange(len(lanes))
-            reached = np.full((len(lanes), min(EXPANSIONS, beam), layer.shape[1]), _EMPTY)
-            for turn in range(reached.shape[1]):
-                best = (own & 1).argmin(axis=1)
+        while (lanes := np.flatnonzero((waiting := keys & 1 == 0).any(axis=1))).size:
+            own, waiting, every, neighbours = keys[lanes], waiting[lanes], np.arange(len(lanes)), []
+            for _ in range(min(EXPANSIONS, beam)):
+                best = waiting.argmax(axis=1)
+                waiting[every, best] = False
                 own[every, best] |= 1
-                neighbours = layer[_nodes(own[every, best])]
-                lane, slot = np.nonzero(~visited[lanes[:, None], neighbours])
-                fresh = neighbours[lane, slot].astype(np.int64)
-                visited[lanes[lane], fresh] = True
-                similarity = np.einsum("ij,ij->i", self.vectors.take(fresh, 0), queries.take(lanes[lane], 0))
-                reached[lane, turn, slot] = _keys(similarity, fresh)
-            keys[lanes] = np.sort(np.hstack([own, reached.reshape(len(lanes), -1)]))[:, :beam]
+                neighbours.append(layer.take(_nodes(own[every, best]), 0))
+            neighbours = np.hstack(neighbours)
+            distance = self._distances(queries[lanes], halves[lanes], neighbours)
+            near = (distance.view(np.int32) <= (own[:, -1:] >> 32).astype(np.int32)) & (neighbours >= 0)
+            lane, place = expand(near.sum(axis=1))
+            reached = np.full((len(lanes), place.max(initial=0) + 1), _EMPTY)
+            reached[lane, place] = _keys(distance[near], neighbours[near])
+            # A stable sort merges runs that are already in order. Of twins the last stays: the expanded one, if any.
+            merged = np.sort(np.hstack([own, reached]), kind="stable")
+            merged[:, :-1][merged[:, :-1] ^ merged[:, 1:] <= 1] = _EMPTY
+            keys[lanes] = np.sort(merged, kind="stable")[:, :beam]
         return keys
 
     def _insert(self, batch: np.ndarray, level: int, beam: int) -> None:
-        queries = self.vectors[batch]
+        queries, halves = self.vectors[batch], self._halves[batch]
         # The nodes of a batch cannot find each other through the graph yet, so they are compared directly.
-        mates = np.where(batch < batch[:, None], _keys(queries @ queries.T, batch), _EMPTY)
-        keys = self._descend(queries, level)
+        mates = np.where(batch < batch[:, None], _keys(halves - queries @ queries.T + halves[:, None], batch), _EMPTY)
+        keys = self._descend(queries, halves, level)
         for layer in self.layers[level::-1]:
-            keys = self._search_layer(layer, queries, keys, beam)
+            keys = self._search_layer(layer, queries, halves, keys, beam)
             chosen = self._diverse(batch, _nodes(np.sort(np.hstack([keys, mates]))[:, :beam]), self.degree)
             layer[batch, : chosen.shape[1]] = chosen
             self._link_back(layer, np.repeat(batch, chosen.shape[1])[chosen.ravel() >= 0], chosen[chosen >= 0])
@@ -112,13 +138,13 @@ class Graph:
 
         Links in several directions keep clusters connected. Slots that are left go to the nearest of the rest.
         """
-        vectors, every = self.vectors[candidates], np.arange(len(nodes))
-        to_node = np.where(candidates >= 0, np.einsum("ijk,ik->ij", vectors, self.vectors[nodes]), -np.inf)
-        mutual = vectors @ vectors.transpose(0, 2, 1)
+        vectors, halves, every = self.vectors.take(candidates, 0), self._halves.take(candidates), np.arange(len(nodes))
+        to_node = self._distances(self.vectors[nodes], self._halves[nodes], candidates)
+        products = vectors @ vectors.transpose(0, 2, 1)
         eligible, chosen = candidates >= 0, np.zeros(candidates.shape, bool)
         for _ in range(limit):
-            best = np.where(eligible, to_node, -np.inf).argmax(axis=1)
+            best = np.where(eligible, to_node, np.inf).argmin(axis=1)
             chosen[every, best] |= eligible[every, best]
-            eligible &= mutual[every, best] <= to_node
+            eligible &= halves - products[every, best] + halves[every, best, None] >= to_node
             eligible[every, best] = False
-        return np.take_along_axis(candidates, np.lexsort((-to_node, ~chosen))[:, :limit], axis=1)
+        return np.take_along_axis(candidates, np.lexsort((to_node, ~chosen))[:, :limit], axis=1)

@@ -1,27 +1,31 @@
 """Approximate nearest neighbours by cosine, from one HNSW graph per shard of the vectors.
 
 The index is an ordinary table with one row of flat arrays per shard, so it can be written, read and searched again.
-Shards are cut by a hash and have a bounded size, whatever the vectors look like. Queries are broadcast in blocks of a
-bounded size and meet every shard where it is read, so the index is never shuffled. Each task merges the results of its
-own shards, and only those are merged across tasks.
+Shards are cut by a hash and fill a memory budget, whatever the vectors look like: every query visits every shard, and a
+visit costs little more in a large graph than in a small one. The queries are stored in blocks of a bounded size. Each
+task reads some shards and some blocks, so the index is never shuffled and no vector leaves the executors. A task merges
+the results of its own shards, and only those are merged across tasks.
 """
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sigsift.functions.arrays import column_values, expand, list_matrix, uniform
+from sigsift.functions.arrays import column_values, expand, uniform
 from sigsift.llm.hnsw import BATCH, Graph
 from sigsift.llm.texts import column
-from sigsift.runtime import broadcast_if_few, map_batches, output_folder, ship_package, stored
+from sigsift.runtime import broadcast_if_few, map_batches, stored
 
+SHARD_BYTES = 64 << 20
+# A table that would fill fewer shards is still built by so many tasks.
+MIN_SHARDS = 8
 # A block of queries and their results holds about this many numbers, of eight bytes each.
 NUMBERS_PER_BLOCK = 1 << 22
 
@@ -30,6 +34,7 @@ INDEX_SCHEMA = (
     "node_starts array<int>, layer_sizes array<int>, links array<int>"
 )
 HITS_SCHEMA = "query_id long, vec_id long, score double"
+_BLOCK_SCHEMA = "dimension int, query_ids array<long>, queries array<double>"
 
 
 class _Hits(NamedTuple):
@@ -71,6 +76,33 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left * right).sum(axis=1) / (np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1))
 
 
+def _one_row(header: dict[str, pa.Array], arrays: dict[str, np.ndarray]) -> pa.Table:
+    return pa.table(header | {name: pa.ListArray.from_arrays([0, len(flat)], flat) for name, flat in arrays.items()})
+
+
+def _by_shard(rows: DataFrame, n_shards: Column, pack: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Deal the rows of each dimension into as many shards as an aggregate says, and store what is made of each."""
+    counts = stored(rows.groupBy("dimension").agg(F.least(F.ceil(n_shards), F.count("*")).alias("shards")))
+    rows = rows.join(broadcast_if_few(counts), "dimension").withColumn("shard", F.pmod("draw", "shards")).drop("shards")
+    n_tasks = counts.agg(F.sum("shards")).first()[0] or 1
+    # A shard is few bytes and much work, so the tasks are dealt here and not left to a hash or adaptive execution.
+    dealt = rows.repartitionById(n_tasks, F.pmod(F.col("shard") + F.hash("dimension"), F.lit(n_tasks)).cast("int"))
+    return stored(map_batches(dealt.sortWithinPartitions("dimension", "shard"), partial(_pack_shards, pack), schema))
+
+
+def _pack_shards(pack: Callable[[pa.Table], pa.Table], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Apply a function to each shard of some sorted rows, holding one shard at a time."""
+
+    def runs() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in batches:
+            keys = np.column_stack([column_values(batch, name) for name in ("dimension", "shard")])
+            starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1, append=-1).any(axis=1))
+            yield from ((keys[start].tolist(), batch[start:end]) for start, end in pairwise(starts))
+
+    for _, own in groupby(runs(), itemgetter(0)):
+        yield from pack(pa.Table.from_batches(map(itemgetter(1), own))).to_batches()
+
+
 def _build_shard(degree: int, beam: int, seed: int, rows: pa.Table) -> pa.Table:
     """Rows that point the same way share one node, so that a mass of copies cannot wall itself in."""
     rows = rows.sort_by([("id", "ascending"), ("draw", "ascending")])
@@ -90,19 +122,23 @@ def _build_shard(degree: int, beam: int, seed: int, rows: pa.Table) -> pa.Table:
         "links": graph.links,
     }
     header = {"dimension": rows["dimension"][:1], "shard": rows["shard"][:1], "degree": pa.array([degree], pa.int32())}
-    return pa.table(header | {name: pa.ListArray.from_arrays([0, len(flat)], flat) for name, flat in arrays.items()})
+    return _one_row(header, arrays)
 
 
 def build_index(
     vectors: DataFrame,
-    shard_rows: int = 8192,
+    shard_rows: int | None = None,
     degree: int = 16,
     beam: int = 100,
     seed: int = 42,
     vec_id: str = "vec_id",
     vector: str = "embedding",
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """Index every usable row in graphs of about ``shard_rows`` rows, and return the stored index (``INDEX_SCHEMA``).
+    """Index every usable row, and return the stored index (``INDEX_SCHEMA``).
+
+    A shard has up to about ``shard_bytes`` of vectors and links, or else ``shard_rows`` rows. Building it takes some
+    six times its bytes of memory.
 
     A new node takes ``degree`` links from the ``beam`` nearest nodes found. Rows with a null id take no part, nor do
     vectors that are null, empty or zero or hold a null, NaN or infinity. Repeated rows count once. Vectors of each
@@ -110,14 +146,17 @@ def build_index(
     """
     if degree < 2 or beam < degree:
         raise ValueError("degree must be at least 2, and beam at least degree")
-    rows = _usable(vectors, vec_id, vector)
-    counts = stored(rows.groupBy("dimension").agg(F.ceil(F.count("*") / shard_rows).alias("shards")))
-    rows = rows.join(broadcast_if_few(counts), "dimension").withColumn("shard", F.pmod("draw", "shards")).drop("shards")
-    n_shards = counts.agg(F.sum("shards")).first()[0] or 1
-    # A shard is few bytes and much work, so the number of tasks is set here and not left to adaptive execution.
-    shards = rows.repartition(4 * n_shards, "dimension", "shard").groupBy("dimension", "shard")
-    ship_package(vectors.sparkSession)
-    return stored(shards.applyInArrow(lambda shard: _build_shard(degree, beam, seed, shard), INDEX_SCHEMA))
+    row_bytes = 8 * F.col("dimension").cast("long") + 8 * degree + 16
+    by_budget = F.greatest(F.sum(row_bytes) / shard_bytes, F.lit(MIN_SHARDS))
+    n_shards, build = F.count("*") / shard_rows if shard_rows else by_budget, partial(_build_shard, degree, beam, seed)
+    return _by_shard(_usable(vectors, vec_id, vector), n_shards, build, INDEX_SCHEMA)
+
+
+def _nearest_of_all(units: np.ndarray, directions: np.ndarray, count: int) -> np.ndarray:
+    """Each query's so many nearest nodes in no order, by comparing them all."""
+    count, step = min(count, len(directions)), NUMBERS_PER_BLOCK // len(directions) + 1
+    cosines = (units[at : at + step] @ directions.T for at in range(0, len(units), step))
+    return np.concatenate([own.argpartition(-count)[:, -count:].copy() for own in cosines])
 
 
 def _search_shard(
@@ -128,11 +167,11 @@ def _search_shard(
     vectors = shard["vectors"].reshape(len(ids), -1)
     directions = _unit(vectors[node_starts[:-1]])
     graph = Graph(directions, shard["layer_sizes"], degree, shard["links"])
-    # The graph ranks in single precision, so more nodes than needed are scored again.
+    # The graph ranks rounded vectors, so more nodes than needed are scored again.
     shortlist = 4 * (k + 1)
     for start in range(0, len(queries), BATCH):
         units = _unit(queries[start : start + BATCH])
-        found = graph.search(units, max(beam, shortlist)) if beam else np.argsort(-(units @ directions.T))
+        found = graph.search(units, max(beam, shortlist)) if beam else _nearest_of_all(units, directions, shortlist)
         lane, place = np.nonzero(found[:, :shortlist] >= 0)
         node = found[lane, place]
         # The rows of a node tie and stand in the order of their ids, so later ones cannot be among the best.
@@ -142,27 +181,21 @@ def _search_shard(
         yield _Hits.best_of([_Hits(query_ids[query], ids[row], _cosines(queries[query], vectors[row]))], k)
 
 
-def _search_shards(
-    block: Broadcast, k: int, beam: int | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The ``k`` best rows for each of a block of queries, among all the shards that one task reads."""
+def _search_shards(k: int, beam: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``k`` best rows for each query, among all the pairs of a shard and a block that one task reads."""
     best = []
     for batch in batches:
         arrays = [field.name for field in batch.schema if pa.types.is_list(field.type)]
-        for row, dimension in enumerate(batch["dimension"].to_pylist()):
-            if dimension in block.value:
-                shard = {name: batch[name][row].values.to_numpy() for name in arrays}
-                hits = _search_shard(shard, batch["degree"][row].as_py(), *block.value[dimension], k, beam)
-                best = [_Hits.best_of([*best, *hits], k)]
+        for row, degree in enumerate(batch["degree"].to_pylist()):
+            pair = {name: batch[name][row].values.to_numpy() for name in arrays}
+            queries = pair["queries"].reshape(len(pair["query_ids"]), -1)
+            best = [_Hits.best_of([*best, *_search_shard(pair, degree, pair["query_ids"], queries, k, beam)], k)]
     yield from (pa.record_batch(hits._asdict()) for hits in best)
 
 
-def _by_dimension(queries: pa.Table) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
-    """For each length of vector, the ids of its queries and their vectors as a matrix."""
-    dimensions = column_values(queries, "dimension")
-    for dimension in np.unique(dimensions).tolist():
-        own = queries.filter(dimensions == dimension)
-        yield dimension, (column_values(own, "id"), list_matrix(own["vector"].combine_chunks(), dimension))
+def _query_block(rows: pa.Table) -> pa.Table:
+    arrays = {"query_ids": column_values(rows, "id"), "queries": rows["vector"].combine_chunks().flatten().to_numpy()}
+    return _one_row({"dimension": rows["dimension"][:1]}, arrays)
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
@@ -175,29 +208,24 @@ def search_index(
     index: DataFrame,
     queries: DataFrame,
     k: int = 5,
-    beam: int | None = 160,
+    beam: int | None = 288,
     vec_id: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     The score is the cosine of the original vectors in double precision, and ties go to the smaller id. A wider ``beam``
-    finds more of the true neighbours; ``None`` compares every row, to measure that.
+    finds more of the true neighbours; ``None`` compares every row, to measure that. Larger shards and longer vectors
+    need a wider beam for the same recall.
 
     A query never finds its own id, and only vectors of its own length. Queries that ``build_index`` would leave out
     get no rows. Rows that share an id, among the queries or in the index, count as one with their best score.
     """
-    spark, rows = index.sparkSession, _usable(queries, vec_id, vector)
-    n_numbers = rows.agg(F.sum(F.col("dimension") + k * len(_Hits._fields))).first()[0] or 1
-    folder, n_blocks = output_folder(spark), math.ceil(n_numbers / NUMBERS_PER_BLOCK)
-    for number in range(n_blocks):
-        members = rows.where(F.pmod("draw", F.lit(n_blocks)) == number).toArrow()
-        block = spark.sparkContext.broadcast(dict(_by_dimension(members)))
-        hits = map_batches(index, partial(_search_shards, block, k, beam), HITS_SCHEMA)
-        _ranked(hits, k).write.parquet(folder, mode="append")
-        block.destroy()
-    # Queries that share an id may lie in different blocks.
-    return _ranked(spark.read.schema(HITS_SCHEMA).parquet(folder), k)
+    n_blocks = F.sum(F.col("dimension") + k * len(_Hits._fields)) / NUMBERS_PER_BLOCK
+    blocks = _by_shard(_usable(queries, vec_id, vector), n_blocks, _query_block, _BLOCK_SCHEMA)
+    # Under this hint a task reads its shards and its blocks from their files: neither is shuffled or broadcast.
+    pairs = index.join(blocks.hint("shuffle_replicate_nl"), "dimension")
+    return stored(_ranked(map_batches(pairs, partial(_search_shards, k, beam), HITS_SCHEMA), k))
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float | None:

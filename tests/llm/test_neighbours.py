@@ -1,5 +1,9 @@
 """Nearest neighbours against all pairs."""
 
+import io
+from contextlib import redirect_stdout
+from unittest import mock
+
 import numpy as np
 import pytest
 
@@ -72,6 +76,35 @@ def test_a_task_merges_its_shards_and_counts_a_shared_id_once(spark, monkeypatch
     ]
 
 
+def test_a_beam_holds_no_node_twice_even_among_nearly_equal_vectors():
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(900, 19))
+    vectors[::3] = vectors[0] + 1e-5 * random.normal(size=(300, 19))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = Graph.build(units, np.sort(random.geometric(7 / 8, 900))[::-1] - 1, 8, 40)
+    assert all(len(set(found[found >= 0])) == (found >= 0).sum() > 8 for found in graph.search(units[:200], 50))
+
+
+def test_shards_fill_their_budget_of_bytes_whatever_the_length_of_the_vectors(spark):
+    random = np.random.default_rng(4)
+    short, long = (random.normal(size=(2000, length)).tolist() for length in (4, 62))
+    table = embeddings(spark, enumerate(short + long))
+    shards = build_index(table, shard_bytes=100_000).toPandas()
+    sizes = 8 * (shards.vectors.map(len) + shards.ids.map(len)) + 4 * (shards.links.map(len) + shards.ids.map(len))
+    assert shards.dimension.value_counts().to_dict() == {4: neighbours.MIN_SHARDS, 62: 13}
+    assert sizes.max() < 125_000 and sorted(np.concatenate(shards.ids)) == list(range(4000))
+
+
+def test_tasks_read_shards_and_query_blocks_from_their_files(spark):
+    table = embeddings(spark, enumerate(np.random.default_rng(5).normal(size=(50, 4)).tolist()))
+    index = build_index(table)
+    with mock.patch.object(neighbours, "map_batches", wraps=neighbours.map_batches) as mapped:
+        assert search_index(index, table).count() == 250
+    with redirect_stdout(io.StringIO()) as plan:
+        mapped.call_args.args[0].explain()
+    assert plan.getvalue().count("FileScan") == 2 and "Exchange" not in plan.getvalue()
+
+
 def test_odd_rows_and_an_empty_table(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 1e300]), (3, [0.0, -1e-300]), (4, [0.0, 2.0]), (5, [1.0])]
     unusable = [(None, [1.0, 0.0]), *enumerate([None, [], [0.0, -0.0], [None, 1.0], [NAN, 1.0], [-INF, 1.0]], 10)]
