@@ -1,6 +1,7 @@
 """Finding and masking personal data: patterns propose spans, validators confirm them, nearby words adjust the score.
 
-Every pattern runs in time proportional to the text, also on long runs of letters or digits. The work is one scan.
+Credentials count as personal data. Every pattern runs in time proportional to the text, also on long runs of letters or
+digits. The work is one scan.
 """
 
 import ipaddress
@@ -14,6 +15,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from sigsift.llm import credentials
 from sigsift.llm.texts import with_text_measures
 
 CONTEXT_CHARACTERS = 40
@@ -45,7 +47,8 @@ IBAN_COUNTRIES = {
 
 SPAN_TYPE = "struct<kind: string, start: long, end: long, score: double>"
 
-_TRIGGER = re.compile(rb"[0-9@:]")
+# A digit, one of four signs, or a capital inside a word.
+_TRIGGER = re.compile(rb"[0-9@:=_A-Z](?<![^A-Za-z][A-Z])")
 _CONTEXT_WORD = re.compile(r"[^\W\d_]+")
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -163,6 +166,10 @@ class Recognizer:
 _CARD_WORDS = "amex card carte credit cvv debit expires karte kreditkarte mastercard payment tarjeta visa"
 _PHONE_WORDS = "call cell fax handy mobile móvil phone portable tel telefon telephone teléfono téléphone"
 _ADDRESS_WORDS = "address adresse client dirección host ip ipv login server"
+_SECRET_WORDS = (
+    "accesstoken apikey auth authorization bearer clave clientsecret clé contraseña credential credentials key passwd "
+    "password passwort pwd schlüssel secret secretkey token"
+)
 
 # The first four score so high that no context takes them below MIN_SCORE. A pattern looks behind only after its first
 # character, which lets the search skip ahead to that character.
@@ -204,6 +211,12 @@ RECOGNIZERS = (
         _PHONE_WORDS,
         fallback=True,
     ),
+    Recognizer("private_key", matching(credentials.PRIVATE_KEY), bool, 0.9, _SECRET_WORDS),
+    Recognizer("access_token", credentials.access_tokens, credentials.is_varied, 0.7, _SECRET_WORDS),
+    Recognizer("web_token", matching(credentials.WEB_TOKEN), credentials.is_web_token, 0.7, _SECRET_WORDS),
+    Recognizer("password", credentials.url_passwords, credentials.is_no_placeholder, 0.7, _SECRET_WORDS),
+    # Checksums look just as random, so such a value counts only beside a word that speaks of secrets.
+    Recognizer("secret", credentials.assigned_values, credentials.looks_random, 0.3, _SECRET_WORDS, fallback=True),
 )
 
 
@@ -245,7 +258,7 @@ def find_personal_data(
     repeated ones too, and an empty table stays empty. Columns named like the new ones are replaced; all others, null
     or not, pass through.
     """
-    # Each built-in kind needs a digit, an at sign or a colon, so a text without any is searched once only.
+    # Each built-in kind needs one of a few characters, so a text without any is searched once only.
     trigger = _TRIGGER if set(recognizers) <= set(RECOGNIZERS) else re.compile(b"")
 
     def measure(texts: pa.Array) -> tuple[list, ...]:
