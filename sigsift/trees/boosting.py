@@ -6,7 +6,7 @@ stages have failed, each pass is a job, which many folds and trials share.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack, closing
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -102,7 +102,7 @@ class _Team:
 
 
 def _advance(teams: Sequence[_Team], passes: AsJobs | InGang, n_rounds: int) -> None:
-    """Do so many boosting rounds, or fewer if all teams are done or one has enough trees to hand over."""
+    """Do so many boosting rounds, or fewer if a team comes to its end or has enough trees to hand over."""
     for _ in range(n_rounds):
         rounds = {number: team.next_round() for number, team in enumerate(teams) if not team.done}
         passes.begin({number: own.rules for number, own in rounds.items()})
@@ -114,7 +114,7 @@ def _advance(teams: Sequence[_Team], passes: AsJobs | InGang, n_rounds: int) ->
         aucs = passes.add({number: own.finish() for number, own in rounds.items()}, any(validated.values()))
         for number, own in rounds.items():
             teams[number].review(own, {fit: aucs[number, fit] for fit in validated[number]})
-        if all(team.done for team in teams) or any(team.full for team in teams):
+        if any(teams[number].done for number in rounds) or any(team.full for team in teams):
             return
 
 
@@ -171,7 +171,8 @@ class _Shelf:
 class _Progress:
     """A team between two stretches of rounds: where its margins come from, and the trees that it has handed over."""
 
-    def __init__(self, table: TrainingTable, fits: Sequence[Fit], keep_models: bool):
+    def __init__(self, table: TrainingTable, fits: Sequence[Fit], keep_models: bool, on_done: Callable | None):
+        self._on_done, self.results = on_done, None
         self._fits, self._base_margins = fits, [table.log_odds(fit.held_out) for fit in fits]
         self._shelves = [_Shelf(table, fit) for fit in fits if keep_models]
         self.team = _Team(fits, len(table.features), keep_models)
@@ -181,8 +182,12 @@ class _Progress:
     def shelve(self) -> None:
         for shelf, nodes in zip(self._shelves, self.team.hand_over()):
             shelf.add(nodes)
+        if self.team.done and self.results is None:
+            self.results = self._results()
+            if self._on_done:
+                self._on_done(self.results)
 
-    def results(self) -> list[Boosted]:
+    def _results(self) -> list[Boosted]:
         n_rounds = self.team.n_rounds
         trees = [shelf.first(n_rounds) for shelf in self._shelves] or [{}] * len(self._fits)
         members = zip(self._fits, self._base_margins, self.team.aucs, trees)
@@ -210,12 +215,18 @@ def _as_jobs(table: TrainingTable, run: Sequence[_Progress]) -> None:
                 progress.shelve()
 
 
-def boost(table: TrainingTable, teams: Sequence[Sequence[Fit]], keep_models: bool = True) -> list[list[Boosted]]:
+def boost(
+    table: TrainingTable,
+    teams: Sequence[Sequence[Fit]],
+    keep_models: bool = True,
+    on_done: Callable[[int, list[Boosted]], None] | None = None,
+) -> list[list[Boosted]]:
     """Fit boosters. The fits of a team, such as the folds of one trial, share their settings and stop early together.
 
-    Returns the results in the shape of ``teams``; their trees only with ``keep_models``.
+    Returns the results in the shape of ``teams``; their trees only with ``keep_models``. ``on_done`` is given a team's
+    number and results as soon as it ends, possibly in another thread.
     """
-    everyone = [_Progress(table, fits, keep_models) for fits in teams]
+    everyone = [_Progress(table, fits, keep_models, on_done and partial(on_done, at)) for at, fits in enumerate(teams)]
     with ExitStack() as cleanup:
         if everyone and table.gangs.possible:
             in_gangs = partial(_in_gangs, table, cleanup.enter_context(table.gangs.scratch()))
@@ -224,4 +235,4 @@ def boost(table: TrainingTable, teams: Sequence[Sequence[Fit]], keep_models: boo
         fits_per_run = min(MAX_FITS_PER_RUN, MAX_PARTITION_MARGINS * table.partitions / max(1, table.n_events))
         n_runs = min(len(waiting), math.ceil(sum(len(progress.team.aucs) for progress in waiting) / fits_per_run))
         concurrently(table.spark, partial(_as_jobs, table), (waiting[at::n_runs] for at in range(n_runs)), table.lanes)
-    return [progress.results() for progress in everyone]
+    return [progress.results for progress in everyone]

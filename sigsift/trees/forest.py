@@ -6,7 +6,7 @@ scores the events that reach it, and sends their votes on to be added up by even
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -145,12 +145,18 @@ def _validate_family(table: TrainingTable, family: Sequence[TreeParams], n_folds
     return aucs
 
 
-def cross_validate_forests(table: TrainingTable, candidates: Sequence[TreeParams], n_folds: int) -> np.ndarray:
+def cross_validate_forests(
+    table: TrainingTable,
+    candidates: Sequence[TreeParams],
+    n_folds: int,
+    on_done: Callable[[dict[int, np.ndarray]], None] | None = None,
+) -> np.ndarray:
     """AUCs as candidates by (held-out, own) events by folds.
 
     A shallower tree is the top of a deeper one and a smaller forest is the start of a larger one. Candidates that
     differ only in ``max_depth``, ``min_split`` and ``n_trees`` are therefore read off the same trees, with exactly
-    the scores that separate fits would give.
+    the scores that separate fits would give. ``on_done`` is given the AUCs of each such family as soon as they are
+    known, by the candidate's number and possibly in another thread.
     """
     families = defaultdict(list)
     for number, params in enumerate(candidates):
@@ -159,6 +165,8 @@ def cross_validate_forests(table: TrainingTable, candidates: Sequence[TreeParams
 
     def validate(members):
         aucs[members] = _validate_family(table, [candidates[number] for number in members], n_folds)
+        if on_done:
+            on_done(dict(zip(members, aucs[members])))
 
     concurrently(table.spark, validate, families.values(), table.lanes)
     return aucs

@@ -1,21 +1,28 @@
-"""Studies that are stopped and go on, from their own folder or from the logs of an earlier one."""
+"""Studies and searches that are stopped and go on, from their own folder or from the logs of an earlier one."""
 
+from dataclasses import replace
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from sigsift.cli import main
+from sigsift.operators import elimination
 from sigsift.operators.scoring import score_with
-from sigsift.plans import comparison, selection
+from sigsift.operators.splits import assign_folds, label_events
+from sigsift.plans import comparison, selection, tuning
 from sigsift.plans.preparation import prepared_events
 from sigsift.plans.resuming import CELLS, resume_study
 from sigsift.runtime import small_frame
 from sigsift.schema import LEARNERS
+from sigsift.sources import journal as journals
 from sigsift.sources.files import read_published
-from sigsift.sources.journal import Journal
+from sigsift.sources.journal import Journal, Savepoints
 from sigsift.sources.models import load_model
 from sigsift.sources.runs_csv import read_runs
+from sigsift.trees.gang import MAX_TASKS, MAX_TASKS_SETTING
+from sigsift.trees.params import TreeParams
+from sigsift.trees.training_table import training_table
 from tests.builders import NAN, PLANTED, SHORT, SHORT_FITS, planted_events
 from tests.comparing import pairwise_auc
 
@@ -73,6 +80,79 @@ def test_a_journal_knows_a_step_only_for_the_same_events_and_settings(events, ou
     assert Journal(changed, out).find("step", {"a": 1, "b": 2}) is None
 
 
+def test_savepoints_are_recorded_now_and_then_and_when_their_step_fails(events, out, monkeypatch):
+    journal = Journal(events, out)
+
+    def recorded(settings=1):
+        return [Savepoints(journal, "step", settings).get(name) for name in "abc"]
+
+    with pytest.raises(KeyboardInterrupt), Savepoints(journal, "step", 1) as progress:
+        progress.update({"a": 1})
+        assert recorded() == [None, None, None]
+        with monkeypatch.context() as patch:
+            patch.setattr(journals, "SECONDS_BETWEEN_SAVES", 0)
+            progress.update({"b": [0.1, None]})
+        progress.update({"c": 3})
+        assert recorded() == [1, [0.1, None], None]
+        raise KeyboardInterrupt
+    assert recorded() == [1, [0.1, None], 3] and recorded(settings=2) == [None, None, None]
+    assert Savepoints(journal, "step", 1).earlier_seconds > Savepoints(journal, "step", 2).earlier_seconds == 0
+
+
+def test_elimination_goes_on_from_chains_of_unequal_length(events):
+    labeled, whole = label_events(events, PLANTED), {}
+    expected = elimination.select_by_elimination(labeled, PLANTED, 3, SHORT, whole).collect()
+    lengths = {"fold_0": 2, "fold_1": 4, "fold_2": 6, "all_events": 3}
+    partly = {name: whole[name][:length] for name, length in lengths.items()}
+    with stopping_at(elimination, "boost", None) as boosted:
+        assert elimination.select_by_elimination(labeled, PLANTED, 3, SHORT, partly).collect() == expected
+    fits = [fit for call in reversed(boosted.call_args_list) for fit in call.args[1][0]]
+    assert {fit.held_out: len(fit.columns) for fit in fits} == {0: 4, 1: 2, -1: 3} and partly == whole
+
+
+def test_a_study_stopped_inside_elimination_repeats_no_finished_size(events, out):
+    def select(folder):
+        return selection.select_features(events, folder, PLANTED, ["elimination"], SHORT).collect()
+
+    with stopping_at(elimination, "boost", 3) as boosted:
+        with pytest.raises(KeyboardInterrupt):
+            select(out)
+        resumed = select(out)
+    sizes = [len(call.args[1][0][0].columns) for call in boosted.call_args_list]
+    assert sizes.pop(2) == sizes[2] and sizes == sorted(set(sizes), reverse=True)
+    assert resumed == select(f"{out}_unstopped")
+
+
+@pytest.mark.parametrize("gang_tasks", [MAX_TASKS, 0], ids=["in_gangs", "as_jobs"])
+def test_trials_are_saved_as_they_end_and_fitted_once(events, setting, gang_tasks):
+    class Stopping(dict):
+        def update(self, values):
+            if self:
+                raise RuntimeError("made to fail")
+            super().update(values)
+
+    setting(MAX_TASKS_SETTING, str(gang_tasks))
+    lengths, stopped = (1, 2, 3, 1), Stopping()
+    trials = [TreeParams.for_learner("boosted_stochastic", {"n_trees": own, "max_depth": 1}) for own in lengths]
+    with training_table(assign_folds(label_events(events, PLANTED), 2), PLANTED, trials[0]) as table:
+        with pytest.raises(RuntimeError, match="made to fail"):
+            tuning.score_trials(table, trials, 2, stopped)
+        with mock.patch.object(tuning, "boost", wraps=tuning.boost) as boosted:
+            resumed = tuning.score_trials(table, trials, 2, dict(stopped))
+        assert len(boosted.call_args.args[1]) == 2 and resumed == tuning.score_trials(table, trials, 2)
+    assert resumed[0] == resumed[3] != resumed[2] and list(resumed[0]) == ["mean_auc", "std_auc"]
+
+
+def test_a_widened_search_tries_only_its_new_settings_unless_the_folds_change(events, out):
+    narrow = tuning.Search("decision_tree", {"max_depth": [1, 2]}, n_folds=2)
+    wide = replace(narrow, space={"max_depth": [1, 2, 3]})
+    with stopping_at(tuning, "cross_validate_forests", None) as validated:
+        searches = (narrow, wide, replace(narrow, n_folds=3))
+        logs = [sorted(tuning.tune(events, search, out, features=PLANTED).trials.collect()) for search in searches]
+    assert [[own.max_depth for own in call.args[1]] for call in validated.call_args_list] == [[1, 2], [3], [1, 2]]
+    assert [trial[:-2] for trial in logs[1][:2]] == [trial[:-2] for trial in logs[0]] and len(logs[1]) == 3
+
+
 def test_a_stopped_study_repeats_no_finished_selector_or_fit(spark, events, out):
     def study():
         return selection.select_and_retrain(events, out, PLANTED, ["shap", "permutation"], SHORT, SHORT_FITS).collect()
