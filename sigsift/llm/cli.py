@@ -81,8 +81,10 @@ def _mask(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
 
 def _decontaminate(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
     """Cut the passages of benchmark items out of the texts, or only mark them."""
-    operator = find_contamination if args.mark else remove_contamination
-    return operator(docs, docs.sparkSession.read.parquet(args.benchmark), window=args.window)
+    benchmark = docs.sparkSession.read.parquet(args.benchmark)
+    if args.mark:
+        return find_contamination(docs, benchmark, window=args.window)
+    return remove_contamination(docs, benchmark, marker=args.replace_with, window=args.window)
 
 
 def _audit_filters(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
@@ -149,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("decontaminate", _decontaminate)
     option("--benchmark", required=True, help="table of item_id and text")
     option("--window", type=int, default=WINDOW_WORDS, help="consecutive words of an item that count as a passage")
+    option("--replace-with", default="", metavar="MARKER", help="what takes the place of each passage")
     option("--mark", action="store_true", help="add the spans and their items, and leave the texts as they are")
     command("audit-filters", _audit_filters)("--labels", required=True, help="table of doc_id, quality and toxic")
 

@@ -124,10 +124,13 @@ def _findings(windows: Broadcast, shard_bytes: int, text: str, earlier_spans: Co
     return search.asNondeterministic()(text_bytes(text), earlier_spans)
 
 
+def _item_name(item_id: str) -> Column:
+    return F.coalesce(column(item_id).cast("string"), F.lit(""))
+
+
 def _blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[pa.Table]:
     """The distinct items in at least one block. None exceeds ``BLOCK_BYTES`` by more than one item."""
-    name = F.coalesce(column(item_id).cast("string"), F.lit(""))
-    items = benchmark.select(name.alias("id"), text_bytes(text).alias("text")).distinct()
+    items = benchmark.select(_item_name(item_id).alias("id"), text_bytes(text).alias("text")).distinct()
     items = items.withColumn("size", F.octet_length("id").cast("long") + F.octet_length("text") + 8)
     total = items.agg(F.sum("size")).collect()[0][0] or 0
     if total <= BLOCK_BYTES:
@@ -190,24 +193,46 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Data
     return searched.withColumns(added).drop(name)
 
 
-def _without_spans(text: bytes, spans: list[dict]) -> str:
+def _without_spans(text: bytes, spans: list[dict], marker: bytes) -> str:
     words = [word.span() for word in _WORD.finditer(text)]
     cuts = [0, *(at for span in spans for at in (words[span["start"]][0], words[span["end"] - 1][1])), len(text)]
-    return b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2])).decode(errors="replace")
+    return marker.join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2])).decode(errors="replace")
 
 
-def remove_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
+def remove_contamination(
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", marker: str = "", **options
+) -> DataFrame:
     """Every row with the spans of ``find_contamination`` cut out of its text, from first to last letter.
 
-    Other texts, null ones too, and all other columns stay exactly as they are.
+    The ``marker`` takes each span's place. Without one, the words on both sides meet, and may then form a window that
+    the text did not have before. Other texts, null ones too, and all other columns stay exactly as they are.
     """
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([own and _without_spans(own, hit) for own, hit in rows], pa.string())
+        return pa.array([own and _without_spans(own, hit, marker.encode()) for own, hit in rows], pa.string())
 
     searched, name = _with_findings(docs, benchmark, text=text, **options)
     spans = F.col(name)["spans"]
     cleaned = cut(F.when(F.size(spans) > 0, text_bytes(text)), spans)
     return searched.withColumn(text, F.coalesce(cleaned, column(text))).drop(name)
+
+
+def count_leaks(
+    docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", **options
+) -> DataFrame:
+    """Each ``item_id`` of the benchmark, as a string, with the ``n_documents`` that hold one of its windows.
+
+    This tells which items to leave out of an evaluation once a model has been trained. ``first_doc_id`` is the smallest
+    id among those documents, or null if none has one. Repeated documents count each time, and an item that many share
+    is counted on the map side. Options and all other cases are those of ``find_contamination``.
+    """
+    found = find_contamination(docs, benchmark, item_id=item_id, **options)
+    leaks = found.select(F.explode("items").alias("item_id"), column(doc_id).alias("doc_id"), F.lit(1).alias("n"))
+    items = benchmark.select(_item_name(item_id).alias("item_id"), F.lit(0).alias("n"))
+    return (
+        leaks.unionByName(items, allowMissingColumns=True)
+        .groupBy("item_id")
+        .agg(F.sum("n").alias("n_documents"), F.min("doc_id").alias("first_doc_id"))
+    )

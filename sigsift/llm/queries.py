@@ -9,7 +9,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigsift.llm.decontamination import find_contamination
+from sigsift.llm.decontamination import count_leaks, find_contamination, remove_contamination
 from sigsift.llm.exact_dedup import find_exact_duplicates
 from sigsift.llm.filter_audit import audit_filters, mark_later_copies, text_statistics
 from sigsift.llm.language import fit_language_model, identify_languages
@@ -39,6 +39,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 QUALITY_THRESHOLD = 0.3
 COUNTED_KINDS = ("email", "ip", "card", "phone")
+REMOVAL_MARKER = "<REMOVED>"
 
 
 def _held_out() -> Column:
@@ -274,7 +275,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _WORDS_SQL = rf"regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
-BENCHMARK_OVERLAP_SQL = f"""
+_HITS_SQL = f"""
 WITH worded AS (
     SELECT doc_id, {_WORDS_SQL} AS words FROM documents
 ), windows AS (
@@ -289,13 +290,32 @@ WITH worded AS (
     SELECT doc_id, item_id, unnest(range(place, place + size)) AS hit
     FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM windows)) AS cut FROM runs)
         JOIN windows ON ahead[:cut] = run
-)
+)"""
+
+BENCHMARK_OVERLAP_SQL = f"""{_HITS_SQL}
 SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item_id) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256, n_hit > 0 AS contaminated
 FROM worded LEFT JOIN hits USING (doc_id) GROUP BY doc_id
 """
 
 
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, how many documents hold ten consecutive words of it, and the first of them."""
+    return count_leaks(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+LEAKED_BENCHMARK_ITEMS_SQL = f"""{_HITS_SQL}
+SELECT item_id, count(DISTINCT doc_id) AS n_documents, min(doc_id) AS first_doc_id
+FROM (SELECT item_id::VARCHAR AS item_id FROM benchmark) LEFT JOIN hits USING (item_id) GROUP BY item_id
+"""
+
+
+def decontaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with a marker in place of every passage of a benchmark item. A null text stays null."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return remove_contamination(docs.select("doc_id", "text"), benchmark, marker=REMOVAL_MARKER)
+
+
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding as eight entries of 16-entry codebooks, with its error, its label's, and the codebooks' digest."""
     compressed = compress_vectors(read_table(spark, data_dir, "embeddings"), keep=["label"])

@@ -8,11 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sigsift.llm import decontamination, queries
-from sigsift.llm.decontamination import find_contamination, remove_contamination
+from sigsift.llm.decontamination import count_leaks, find_contamination, remove_contamination
 from sigsift.llm.fm_index import FmIndex, suffix_array
 from sigsift.runtime import small_frame
 from tests.comparing import assert_matches_sql, plan_of
-from tests.llm.documents import LONG_TEXT, assert_passes_through, from_texts, with_clashes
+from tests.llm.documents import LONG_TEXT, assert_passes_through, from_texts, read_rows, with_clashes
 from tests.llm.test_licenses import words
 
 ADDED = ["n_words", "n_hit", "hit_spans", "items"]
@@ -68,6 +68,21 @@ def test_removal_cuts_the_spans_and_nothing_else(spark):
     assert [row.text for row in sorted(cleaned.collect())] == ["Begin.  — für !", *texts[1:]]
 
 
+def test_a_marker_keeps_the_words_around_a_cut_from_forming_a_new_passage(spark):
+    docs = from_texts(spark, ["one two red green three"])
+    both = benchmark_of(spark, [(1, "one two three"), (2, "red green")])
+    cut, marked = (remove_contamination(docs, both, marker=marker) for marker in ("", "<X>"))
+    assert [find_contamination(own, both).first().n_hit for own in (cut, marked)] == [3, 0]
+    assert marked.first().text == "one two <X> three"
+
+
+def test_leaks_are_counted_for_every_item(spark, odd_docs, no_docs):
+    benchmark = benchmark_of(spark, [(2, "very SAME row"), (2, "comes twice"), (3, None), (None, "has no id")])
+    assert sorted(count_leaks(odd_docs, benchmark).collect()) == [("", 1, None), ("2", 3, 6), ("3", 0, None)]
+    assert [row.n_documents for row in count_leaks(no_docs, benchmark).collect()] == [0, 0, 0]
+    assert count_leaks(odd_docs, benchmark_of(spark, [])).collect() == []
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
     items = [(1, LONG_TEXT[-300:]), (2, "very SAME row"), (3, ""), (4, "two texts 😀")]
     benchmark = benchmark_of(spark, items)
@@ -87,3 +102,19 @@ def test_query_matches_its_sql_in_one_scan_without_a_shuffle(spark, small_dir):
     assert_matches_sql(report, queries.BENCHMARK_OVERLAP_SQL, small_dir)
     assert "Exchange" not in plan_of(report) and plan_of(report).count("ArrowEvalPython") == 1
     assert 0 < report.where("contaminated").count() < report.count() / 4
+
+
+def test_leaked_items_match_their_sql(spark, tiny_dir):
+    assert_matches_sql(queries.leaked_benchmark_items(spark, tiny_dir), queries.LEAKED_BENCHMARK_ITEMS_SQL, tiny_dir)
+
+
+def test_decontaminated_documents_are_clean_and_lose_only_their_passages(spark, small_dir):
+    benchmark = spark.read.parquet(f"{small_dir}/benchmark.parquet")
+    before = {row.doc_id: row for row in queries.benchmark_overlap(spark, small_dir).collect()}
+    texts = {row["doc_id"]: row["text"] for row in read_rows(small_dir)}
+    rows = find_contamination(queries.decontaminated_documents(spark, small_dir), benchmark).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(texts)
+    for row in rows:
+        n_kept = before[row.doc_id].n_words - before[row.doc_id].n_hit
+        assert (row.n_hit, row.n_words - row.text.count(queries.REMOVAL_MARKER)) == (0, n_kept)
+        assert (row.text != texts[row.doc_id]) == before[row.doc_id].contaminated
