@@ -7,11 +7,12 @@ task reads some shards and some blocks, so the index is never shuffled and no ve
 the results of its own shards, and only those are merged across tasks.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ INDEX_SCHEMA = (
 HITS_SCHEMA = "query_id long, vec_id long, score double"
 _BLOCK_SCHEMA = "dimension int, query_ids array<long>, queries array<double>"
 
+Beam = int | Literal["auto"] | None
+
 
 class _Hits(NamedTuple):
     query_id: np.ndarray
@@ -160,7 +163,7 @@ def _nearest_of_all(units: np.ndarray, directions: np.ndarray, count: int) -> np
 
 
 def _search_shard(
-    shard: dict[str, np.ndarray], degree: int, query_ids: np.ndarray, queries: np.ndarray, k: int, beam: int | None
+    shard: dict[str, np.ndarray], degree: int, query_ids: np.ndarray, queries: np.ndarray, k: int, beam: Beam
 ) -> Iterator[_Hits]:
     """Each query's ``k`` best rows in one shard, scored exactly. Without a beam, all nodes are compared."""
     ids, node_starts = shard["ids"], shard["node_starts"]
@@ -169,6 +172,8 @@ def _search_shard(
     graph = Graph(directions, shard["layer_sizes"], degree, shard["links"])
     # The graph ranks rounded vectors, so more nodes than needed are scored again.
     shortlist = 4 * (k + 1)
+    if beam == "auto":
+        beam = max(96, round(0.9 * math.sqrt(len(directions))))
     for start in range(0, len(queries), BATCH):
         units = _unit(queries[start : start + BATCH])
         found = graph.search(units, max(beam, shortlist)) if beam else _nearest_of_all(units, directions, shortlist)
@@ -181,7 +186,7 @@ def _search_shard(
         yield _Hits.best_of([_Hits(query_ids[query], ids[row], _cosines(queries[query], vectors[row]))], k)
 
 
-def _search_shards(k: int, beam: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_shards(k: int, beam: Beam, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ``k`` best rows for each query, among all the pairs of a shard and a block that one task reads."""
     best = []
     for batch in batches:
@@ -208,15 +213,15 @@ def search_index(
     index: DataFrame,
     queries: DataFrame,
     k: int = 5,
-    beam: int | None = 288,
+    beam: Beam = "auto",
     vec_id: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     The score is the cosine of the original vectors in double precision, and ties go to the smaller id. A wider ``beam``
-    finds more of the true neighbours; ``None`` compares every row, to measure that. Larger shards and longer vectors
-    need a wider beam for the same recall.
+    finds more of the true neighbours; ``None`` compares every row, to measure that. By default it grows with the root
+    of the shard's size, which keeps recall above 0.9 even for 64 independent components. More of them need more.
 
     A query never finds its own id, and only vectors of its own length. Queries that ``build_index`` would leave out
     get no rows. Rows that share an id, among the queries or in the index, count as one with their best score.
