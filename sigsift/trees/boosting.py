@@ -20,14 +20,14 @@ from sigsift.runtime import concurrently, stored
 from sigsift.sources.models import StoredParts, node_rows
 from sigsift.trees import nodes as node_tables
 from sigsift.trees.gang import Gang
-from sigsift.trees.levels import Residuals, Round
+from sigsift.trees.levels import Round
 from sigsift.trees.nodes import Router, breadth_first, join_trees, keep_trees, roots_of, routing_matrix
 from sigsift.trees.params import NO_FOLD, Fit, fit_rules, tree_rules
 from sigsift.trees.passes import AsJobs, InGang, Layout, Start
 from sigsift.trees.training_table import Block, TrainingTable, on_values
 from sigsift.trees.validation import mean_and_spread
 
-# How many fits share their jobs: enough to outweigh the cost of starting one, yet each keeps some 35 bytes per event.
+# How many fits share their jobs: enough to outweigh the cost of starting one, yet each keeps 17 bytes per event.
 MAX_FITS_PER_RUN = 128
 MAX_PARTITION_MARGINS = 8_000_000
 # A stretch of rounds sends about this many events of a partition down a tree, which is what a lost stage costs.
@@ -133,10 +133,10 @@ def _saved_margins(path: str, at: int, events: Block) -> np.ndarray:
 
 def _stretch(team: _Team, layout: Layout, start: Start, n_rounds: int, path: str, gang: Gang, events: Block) -> _Team:
     """One task's part in a stretch of rounds. If more are to follow, it leaves its margins at ``path``."""
-    residuals = Residuals(events, start(gang.rank, events))
-    _advance([team], InGang(gang, layout, residuals), n_rounds)
+    margins = start(gang.rank, events)
+    _advance([team], InGang(gang, layout, events, margins), n_rounds)
     if not team.done:
-        np.save(f"{path}.{gang.rank}.npy", residuals.margins)
+        np.save(f"{path}.{gang.rank}.npy", margins)
     return team
 
 

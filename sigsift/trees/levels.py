@@ -18,6 +18,8 @@ from sigsift.trees.splitting import GRID, MAX_PACKED_EVENTS, SPLIT
 from sigsift.trees.training_table import Block
 
 _CELLS_PER_STEP = 1 << 14
+_VISITS_PER_STEP = 1 << 15
+_ONE_EVENT = splitting.pack(np.zeros(1), np.zeros(1))
 
 
 class Routes(NamedTuple):
@@ -131,30 +133,50 @@ def _packed_sums(bins: np.ndarray, slot: np.ndarray, packed: np.ndarray, n_slots
     return sums
 
 
+class Gradients(NamedTuple):
+    """All that a partition keeps of a team during a round, in 17 bytes for each fit and event.
+
+    The ``margins`` are fits by events, and the rest trees by events. ``slopes`` has the residuals of the logistic loss
+    as real parts and its curvatures as imaginary ones. Both lie on the grid, where single precision is exact.
+    """
+
+    rules: np.ndarray
+    margins: np.ndarray
+    slopes: np.ndarray
+    drawn: np.ndarray
+
+    @classmethod
+    def of(cls, events: Block, margins: np.ndarray, rules: np.ndarray) -> "Gradients":
+        chance = logistic(margins[rules["fit"]])
+        slopes = np.empty(chance.shape, np.complex64)
+        slopes.real = np.rint((events.label - chance) / GRID) * GRID
+        slopes.imag = np.floor(chance * (1 - chance) / GRID + 1) * GRID
+        return cls(rules, margins, slopes, events.draws(rules))
+
+
 class Residuals:
-    """A partition's events under a team: their ``margins`` as fits by events, and their part in the current round."""
-
-    def __init__(self, events: Block, margins: np.ndarray):
-        self.events, self.margins = events, margins
-
-    def begin(self, rules: np.ndarray) -> "Residuals":
-        """Put all events at the roots of new trees, with the residuals and curvatures of the logistic loss."""
-        chance = logistic(self.margins[rules["fit"]])
-        residual, curvature = self.events.label - chance, chance * (1 - chance)
-        self._packed = splitting.pack(np.rint(residual / GRID) * GRID, np.floor(curvature / GRID + 1) * GRID)
-        self._rules, self._features, self._drawn = rules, _tree_features(rules), self.events.draws(rules)
-        self._node, self._passes = np.arange(len(rules)).repeat(chance.shape[1]).reshape(chance.shape), 0
-        return self
+    """A partition's events on their way down the trees of one round, starting at the roots."""
+
+    def __init__(self, events: Block, gradients: Gradients):
+        self.events, (self._rules, self.margins, self._slopes, self._drawn) = events, gradients
+        self._features, self._passes = _tree_features(self._rules), 0
+        self._node = np.arange(len(self._rules)).repeat(len(events.key)).reshape(self._slopes.shape)
 
     def _follow(self, routes: Routes) -> None:
-        bins, left, feature = self.events.bins, routes.left.astype(np.intp), routes.feature.astype(np.intp)
-        for _ in range(self._passes, routes.passes):
-            cell = feature.take(self._node, mode="wrap")
-            cell += np.arange(0, bins.size, bins.shape[1])
-            value = bins.take(cell, mode="wrap") - routes.shift.take(self._node, mode="wrap")
-            goes_right = value > routes.limit.take(self._node, mode="wrap")
-            self._node = left.take(self._node, mode="wrap")
-            self._node += goes_right
+        """Move the events down to the current leaves, in pieces that stay in the processor's cache."""
+        left, feature = routes.left.astype(np.intp), routes.feature.astype(np.intp)
+        step = _VISITS_PER_STEP // (len(self._rules) + 2) + 1
+        for first in range(0, len(self.events.key) if self._passes < routes.passes else 0, step):
+            bins, node = self.events.bins[first : first + step], self._node[:, first : first + step]
+            rows = np.arange(0, bins.size, bins.shape[1])
+            for _ in range(self._passes, routes.passes):
+                cell = feature.take(node, mode="wrap")
+                cell += rows
+                value = bins.take(cell, mode="wrap") - routes.shift.take(node, mode="wrap")
+                goes_right = value > routes.limit.take(node, mode="wrap")
+                node = left.take(node, mode="wrap")
+                node += goes_right
+            self._node[:, first : first + step] = node
         self._passes = routes.passes
 
     def histograms(self, level: Level, n_bins: int, packed: bool) -> np.ndarray:
@@ -168,7 +190,8 @@ class Residuals:
         def sum_up(some):
             slot = slots.take(some)
             bins = self._candidate_bins(some, level.features, slot)
-            return _packed_sums(bins, slot, self._packed.take(some), len(level.summed), n_bins)
+            # The addition also makes a new array: on one that was unpickled, np.add.at is twenty times slower.
+            return _packed_sums(bins, slot, self._slopes.take(some) + _ONE_EVENT, len(level.summed), n_bins)
 
         if packed:
             return sum_up(visits)

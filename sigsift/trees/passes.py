@@ -5,17 +5,17 @@ pass is told only the splits of the trees under way. Every call takes and gives
 """
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import add
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel
 
 from sigsift.trees.gang import Gang
 from sigsift.trees.growth import MAX_CELLS, MAX_COLLECTED_CELLS
-from sigsift.trees.levels import Leaves, Level, Residuals, best_of_slices, scan
+from sigsift.trees.levels import Gradients, Leaves, Level, Residuals, best_of_slices, scan
 from sigsift.trees.splitting import MAX_PACKED_EVENTS
 from sigsift.trees.training_table import Block, TrainingTable, merge_by_key, settle_worker
 from sigsift.trees.validation import block_aucs, gang_aucs, range_levels
@@ -41,8 +41,12 @@ class Layout:
         return cls(table.n_bins, packed, MAX_CELLS // table.n_bins, range_levels(table.n_events))
 
 
-def _first_residuals(starts: Mapping[int, Start], at: int, blocks: Iterable[Block]) -> list[dict[int, Residuals]]:
-    return [{team: Residuals(events, start(at, events)) for team, start in starts.items()} for events in blocks]
+def _start_margins(starts: Mapping[int, Start], team: int, at: int, events: Block) -> np.ndarray:
+    return starts[team](at, events)
+
+
+def _next_margins(leaves: Broadcast, team: int, at: int, events: Block, gradients: Mapping) -> np.ndarray:
+    return Residuals(events, gradients[team]).add(leaves.value[team]).margins
 
 
 def _held_out(residuals: Mapping[int, Residuals]) -> list[tuple]:
@@ -52,14 +56,15 @@ def _held_out(residuals: Mapping[int, Residuals]) -> list[tuple]:
 class AsJobs:
     """Every pass is a Spark job that merges histograms. This works on any cluster and for any number of partitions.
 
-    The residuals are cached once in each round, and checkpointed every few, so a lost executor replays only those.
+    The events are cached once. Each round caches only its ``Gradients`` beside them, and every few rounds these are
+    checkpointed, so a lost executor replays only those rounds.
     """
 
     def __init__(self, table: TrainingTable, starts: Mapping[int, Start]):
         self.layout, self._table, self._rounds = Layout.of(table), table, 0
         self._n_slices = math.ceil(table.partitions / len(starts))
         self._reducers = min(table.partitions, len(starts) * len(table.features))
-        self._residuals = table.by_partition().mapPartitionsWithIndex(partial(_first_residuals, starts))
+        self._gradients, self._margins = None, partial(_start_margins, starts)
         # The last pass's splits and sums by team and slice: a dictionary while they are few, and then an RDD.
         self._scanned, self._cached, self._sent = {}, [], []
 
@@ -77,42 +82,50 @@ class AsJobs:
         self._sent.append(self._table.blocks.context.broadcast(by_team))
         return self._sent[-1]
 
-    def _update(self, method: Callable, by_team: Mapping) -> None:
-        shared = self._broadcast(by_team)
-        self._residuals = self._residuals.map(
-            lambda residuals: {team: method(residuals[team], value) for team, value in shared.value.items()}
-        )
+    def _beside_events(self, function: Callable) -> RDD:
+        """What a function yields for each partition's number, its events and, once a round has begun, its gradients.
+
+        Events and gradients have the same partitioner, so their union lays their partitions side by side.
+        """
+        both = self._table.pinned if self._gradients is None else self._table.pinned.union(self._gradients)
+        return both.mapPartitionsWithIndex(lambda at, items: function(at, *items), preservesPartitioning=True)
 
     def begin(self, rules: Mapping[int, np.ndarray]) -> None:
         while self._sent:
             self._sent.pop().unpersist()
-        self._update(Residuals.begin, rules)
-        self._cache(self._residuals)
+        shared, margins = self._broadcast(rules), self._margins
+
+        def renew(at, events, *earlier):
+            settle_worker()
+            teams = shared.value.items()
+            yield {team: Gradients.of(events, margins(team, at, events, *earlier), own) for team, own in teams}
+
+        self._gradients = self._cache(self._beside_events(renew))
         self._rounds += 1
         if self._rounds % ROUNDS_PER_CHECKPOINT == 0:
-            self._residuals.checkpoint()
+            self._gradients.checkpoint()
 
     def best_splits(self, levels: Mapping[int, Level]) -> dict[int, np.ndarray]:
         shared, n_slices, layout = self._broadcast(levels), self._n_slices, self.layout
 
-        def sum_up(residuals):
+        def sum_up(_, events, gradients):
             settle_worker()
             for team, level in shared.value.items():
-                sums = residuals[team].histograms(level, layout.n_bins, layout.packed)
-                yield from (((team, at), sums[own]) for at, own in enumerate(level.slices(n_slices)))
+                sums = Residuals(events, gradients[team]).histograms(level, layout.n_bins, layout.packed)
+                yield [((team, at), sums[own]) for at, own in enumerate(level.slices(n_slices))]
 
         def scan_slice(item):
             (team, at), (sums, earlier) = item
             level = shared.value[team]
             return (team, at), scan(level, level.slices(n_slices)[at], sums, earlier and earlier[1])
 
-        shares = self._residuals.flatMap(sum_up)
+        shares = self._beside_events(sum_up).flatMap(iter)
         n_cells = sum(level.features.size for level in levels.values()) * layout.n_bins * self._table.partitions
         if isinstance(self._scanned, dict) and n_cells <= MAX_COLLECTED_CELLS:
             sums = shares.reduceByKeyLocally(add).items()
             self._scanned = dict(scan_slice((key, (own, self._scanned.get(key)))) for key, own in sums)
             found = sorted((key, splits.tobytes()) for key, (splits, _) in self._scanned.items())
-            self._release(self._residuals)
+            self._release(self._gradients)
         else:
             if isinstance(self._scanned, dict):
                 self._scanned = shares.context.parallelize(list(self._scanned.items()), 1)
@@ -121,31 +134,39 @@ class AsJobs:
             )
             self._scanned = self._cache(both.map(scan_slice, preservesPartitioning=True))
             found = sorted(self._scanned.mapValues(lambda own: own[0].tobytes()).collect())
-            self._release(self._residuals, self._scanned)
+            self._release(self._gradients, self._scanned)
         return {team: best_of_slices([splits for (own, _), splits in found if own == team]) for team in levels}
 
     def add(self, leaves: Mapping[int, Leaves], validated: bool) -> Mapping[tuple[int, int], float]:
         """End the round. Gives the AUCs of the fits that it validates, by team and fit."""
-        self._release(self._residuals)
+        self._release(self._gradients)
         if isinstance(self._scanned, RDD):
             self._scanned.cleanShuffleDependencies()
-        self._scanned = {}
-        self._update(Residuals.add, leaves)
-        return block_aucs(self._residuals, _held_out, self._table.n_events) if validated else {}
+        shared = self._broadcast(leaves)
+        self._scanned, self._margins = {}, partial(_next_margins, shared)
+
+        def score(_, events, gradients):
+            yield _held_out({team: Residuals(events, gradients[team]).add(own) for team, own in shared.value.items()})
+
+        return block_aucs(self._cache(self._beside_events(score)), iter, self._table.n_events) if validated else {}
 
     def close(self) -> None:
         self._release()
 
 
 class InGang:
-    """One task's side of the passes of one team, in a stage that holds all partitions. Each task scans one slice."""
+    """One task's side of the passes of one team, in a stage that holds all partitions.
+
+    Each task scans one slice, and adds the trees of every round to its ``margins`` in place.
+    """
 
-    def __init__(self, gang: Gang, layout: Layout, residuals: Residuals):
+    def __init__(self, gang: Gang, layout: Layout, events: Block, margins: np.ndarray):
         settle_worker()
-        self.layout, self._gang, self._residuals, self._earlier = layout, gang, residuals, None
+        self.layout, self._gang, self._events, self._margins = layout, gang, events, margins
+        self._residuals = self._earlier = None
 
     def begin(self, rules: Mapping[int, np.ndarray]) -> None:
-        self._residuals.begin(*rules.values())
+        self._residuals = Residuals(self._events, Gradients.of(self._events, self._margins, *rules.values()))
 
     def best_splits(self, levels: Mapping[int, Level]) -> dict[int, np.ndarray]:
         ((team, level),), gang, found = levels.items(), self._gang, b""

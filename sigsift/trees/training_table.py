@@ -6,10 +6,10 @@ cached RDD: a pass over it costs half of what planning the same pass as a DataFr
 
 import gc
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from itertools import batched
 from typing import NamedTuple
 
@@ -85,10 +85,15 @@ class Block(NamedTuple):
 
 @dataclass(frozen=True)
 class TrainingTable:
-    """Binned events, with the edges that map bins back to values and the event count by fold and label."""
+    """Binned events, with the edges that map bins back to values and the event count by fold and label.
+
+    ``pinned`` has the same events as one block for each partition, under a partitioner, so that what is derived from
+    them can be cached on its own and read beside them. It costs one shuffle of whole blocks, and only if it is used.
+    """
 
     spark: SparkSession
     blocks: RDD
+    pinned: RDD
     features: tuple[str, ...]
     edges: tuple[np.ndarray, ...]
     counts: dict[tuple[int, int], int]
@@ -111,8 +116,7 @@ class TrainingTable:
 
     def by_partition(self) -> RDD:
         """Exactly one block for each partition, even an empty one."""
-        nobody = Block.from_records(b"", len(self.features))
-        return self.blocks.mapPartitions(lambda blocks: [Block.joined([nobody, *blocks])])
+        return self.blocks.mapPartitions(partial(_as_one_block, len(self.features)))
 
     def features_of(self, fit: Fit) -> tuple[str, ...]:
         return self.features if fit.columns is None else tuple(self.features[column] for column in fit.columns)
@@ -172,6 +176,16 @@ def _blocks(binned: DataFrame, n_features: int) -> RDD:
     return map_batches(binned, pack, "records binary").rdd.map(lambda row: Block.from_records(row.records, n_features))
 
 
+def _as_one_block(n_features: int, blocks: Iterable[Block]) -> list[Block]:
+    return [Block.joined([Block.from_records(b"", n_features), *blocks])]
+
+
+def _pinned(blocks: RDD, n_features: int) -> RDD:
+    numbered = blocks.mapPartitionsWithIndex(lambda at, own: ((at, block) for block in own))
+    placed = numbered.partitionBy(blocks.getNumPartitions(), int)
+    return placed.mapPartitions(lambda own: _as_one_block(n_features, (block for _, block in own)), True)
+
+
 @contextmanager
 def training_table(events: DataFrame, features: Sequence[str], params: TreeParams) -> Iterator[TrainingTable]:
     """Bin and cache labeled events for the length of a ``with`` block.
@@ -195,11 +209,13 @@ def training_table(events: DataFrame, features: Sequence[str], params: TreeParam
     shared_folder(spark)
     gangs = Gangs(spark, partitions)
     blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    pinned = _pinned(blocks, len(features)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         blocks.count()
-        yield TrainingTable(spark, blocks, tuple(features), tuple(edges), counts, partitions, cores, gangs)
+        yield TrainingTable(spark, blocks, pinned, tuple(features), tuple(edges), counts, partitions, cores, gangs)
     finally:
         blocks.unpersist()
+        pinned.unpersist()
 
 
 def merge_by_key(shares: RDD, merge: Callable, reducers: int) -> RDD:

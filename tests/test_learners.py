@@ -258,6 +258,21 @@ def test_jobs_shuffle_only_histograms_and_are_sent_only_the_trees_under_way(tabl
     assert max(len(pickle.dumps(call.args[1])) for call in broadcast.call_args_list) < result.nodes.nbytes / 3
 
 
+def test_a_round_of_jobs_caches_only_gradients_and_the_events_keep_their_partitions(table, monkeypatch):
+    take_boosting_route(monkeypatch, "jobs")
+    add, cached_bytes = passes.AsJobs.add, []
+
+    def measure_and_add(jobs, *others):
+        cached_bytes.append(sum(own.map(lambda value: len(pickle.dumps(value))).sum() for own in jobs._cached))
+        return add(jobs, *others)
+
+    monkeypatch.setattr(passes.AsJobs, "add", measure_and_add)
+    boost(table, [[Fit(settings("boosted_depthwise", {"n_trees": 3, "max_depth": 2}), fold) for fold in range(3)]])
+    assert len(cached_bytes) == 3 and max(cached_bytes) < 19 * 3 * table.n_events
+    pinned, plain = (own.map(lambda block: sorted(block.key)).collect() for own in (table.pinned, table.by_partition()))
+    assert pinned == plain
+
+
 @pytest.mark.parametrize("failing_attempts", [{1}, {1, 2}], ids=["retried", "finished by jobs"])
 def test_a_booster_outlives_tasks_that_die_in_a_gang(events, table, monkeypatch, failing_attempts):
     fit, stretch = Fit(settings("boosted_depthwise", {"n_trees": 6, "max_depth": 2}), 0), boosting._stretch
@@ -396,7 +411,7 @@ def test_losing_every_cached_block_changes_nothing(spark, events, monkeypatch):
     expected, best_splits = fit_model(events, params, NAMES), passes.AsJobs.best_splits
 
     def best_splits_after_loss(jobs, levels):
-        for cached in (jobs._table.blocks, *jobs._cached):
+        for cached in (jobs._table.blocks, jobs._table.pinned, *jobs._cached):
             cached.unpersist(blocking=True)
         return best_splits(jobs, levels)
 
