@@ -4,10 +4,15 @@ Every task cuts the texts that it reads into shards of bounded size and builds a
 windows of the benchmark are searched backwards in it, their occurrences are located, and those that touch are merged
 into spans. No text is shuffled, and a frequent passage or a mass of copies costs no more than its words. The benchmark
 is broadcast in blocks of bounded size, with one scan of the texts for each.
+
+Building the indexes is most of the work. ``index_corpus`` keeps them as a table, in which ``find_in_index`` looks up
+later benchmarks without the texts.
 """
 
 import re
 from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +21,14 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
 from sigsift.functions.arrays import expand
-from sigsift.llm.fm_index import FmIndex
+from sigsift.llm.fm_index import INDEX_FIELDS, FmIndex
 from sigsift.llm.texts import binary_array, column, flat_bytes, slabs, text_bytes, unused_name
 from sigsift.operators.ordered import RANGE, running_sums
-from sigsift.runtime import ship_package, stored
+from sigsift.runtime import map_batches, ship_package, stored
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 2 << 20
@@ -30,6 +37,7 @@ BLOCK_BYTES = 16 << 20
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _SPANS = "array<struct<start: long, end: long>>"
 _FINDINGS = f"struct<n_words: long, spans: {_SPANS}, items: array<string>>"
+_SHARD = f"struct<vocabulary: array<binary>, n_words: array<long>, index: {INDEX_FIELDS}>"
 
 
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -44,6 +52,29 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode(), np.diff(np.flatnonzero(begins).searchsorted(bounds))
 
 
+class _Shard(NamedTuple):
+    """Some texts as an ``index`` of their words, which are places in the ``vocabulary``."""
+
+    vocabulary: pa.Array
+    n_words: np.ndarray
+    index: FmIndex
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "_Shard":
+        words, n_words = _words(texts)
+        # Every text ends with a symbol of its own, so that no phrase reaches into the next.
+        endings = np.arange(len(texts), dtype=np.int32) + len(words.dictionary)
+        symbols = np.insert(words.indices.to_numpy(), n_words.cumsum(), endings)
+        return cls(words.dictionary, n_words, FmIndex.of(symbols))
+
+    @classmethod
+    def read(cls, saved: pa.StructScalar) -> "_Shard":
+        return cls(saved["vocabulary"].values, saved["n_words"].values.to_numpy(), FmIndex(**saved["index"].as_py()))
+
+    def fields(self) -> dict:
+        return {"vocabulary": self.vocabulary.to_pylist(), "n_words": self.n_words, "index": self.index.fields()}
+
+
 class _Windows(NamedTuple):
     """A block of the benchmark: its ``words`` as places in its ``vocabulary``, and each window's stretch and item."""
 
@@ -91,15 +122,12 @@ def _items_by_text(text: np.ndarray, phrase: np.ndarray, items_of: pa.ListArray)
     return texts.repeat([len(own) for own in found[1:]]), np.concatenate(found)
 
 
-def _search_shard(windows: _Windows, texts: pa.Array, earlier: pa.ListArray) -> pa.StructArray:
+def _search_shard(windows: _Windows, shard: _Shard, earlier: pa.ListArray) -> pa.StructArray:
     """The ``_FINDINGS`` for each text of a shard, whose spans take in the ``earlier`` ones."""
-    words, n_words = _words(texts)
-    # Every text ends with a symbol of its own, so that no phrase reaches into the next.
-    endings = np.arange(len(texts), dtype=np.int32) + len(words.dictionary)
-    index = FmIndex(np.insert(words.indices.to_numpy(), n_words.cumsum(), endings))
+    vocabulary, n_words, index = shard
     text_starts = (n_words + 1).cumsum() - n_words - 1
 
-    window, ranges = windows.search(index, words.dictionary)
+    window, ranges = windows.search(index, vocabulary)
     phrases, phrase_of = np.unique(ranges, axis=0, return_inverse=True)
     phrase, place = index.locate(phrases[:, 0], phrases[:, 1])
     by_phrase = phrase_of.argsort()
@@ -110,15 +138,39 @@ def _search_shard(windows: _Windows, texts: pa.Array, earlier: pa.ListArray) ->
     starts, ends = _merged(np.append(place, old[0]), np.append(place + phrases[phrase, 2], old[1]))
     text = text_starts.searchsorted(starts, "right") - 1
     spans = pa.StructArray.from_arrays([starts - text_starts[text], ends - text_starts[text]], ["start", "end"])
-    found = [n_words, _lists(text, len(texts), spans), _lists(holder, len(texts), windows.item_ids.take(item))]
+    found = [n_words, _lists(text, len(n_words), spans), _lists(holder, len(n_words), windows.item_ids.take(item))]
     return pa.StructArray.from_arrays(found, ["n_words", "spans", "items"])
 
 
+def _pieces(text: bytes, size: int, overlap: int) -> Iterator[tuple[bytes, int]]:
+    """A text cut between words every ``size`` bytes. Each piece runs on for some words, whose number comes with it."""
+    start = 0
+    while start < len(text):
+        crossing = _WORD.match(text, start + size)
+        end = crossing.end() if crossing else start + size
+        shared = [word.group() for word in islice(_WORD.finditer(text, end), overlap)]
+        yield b" ".join([text[start:end], *shared]), len(shared)
+        start = following.start() if (following := _WORD.search(text, end)) else len(text)
+
+
+def _search_texts(windows: _Windows, shard_bytes: int, texts: pa.Array, earlier: pa.ListArray) -> pa.StructArray:
+    """``_search_shard`` for a slab of texts. One that overfills a shard is searched in pieces that overlap."""
+    if len(texts) > 1 or texts[0].as_buffer().size <= shard_bytes:
+        return _search_shard(windows, _Shard.of(texts), earlier)
+    n_words, items, spans = 0, set(), [np.array(earlier.flatten().flatten(), np.int64)]
+    for piece, n_shared in _pieces(texts[0].as_py(), shard_bytes, int(windows.length.max(initial=1)) - 1):
+        found = _search_shard(windows, _Shard.of(pa.array([piece])), pa.array([[]], earlier.type))
+        spans.append(np.array(found.field("spans").flatten().flatten(), np.int64) + n_words)
+        items.update(found[0]["items"].as_py())
+        n_words += found[0]["n_words"].as_py() - n_shared
+    return pa.array([(n_words, list(zip(*_merged(*np.hstack(spans)))), sorted(items))], found.type)
+
+
 def _findings(windows: Broadcast, shard_bytes: int, text: str, earlier_spans: Column) -> Column:
     @F.arrow_udf(_FINDINGS)
     def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        shards = slabs(texts, shard_bytes)
-        return pa.concat_arrays([_search_shard(windows.value, texts[shard], earlier[shard]) for shard in shards])
+        search_slab = partial(_search_texts, windows.value, shard_bytes)
+        return pa.concat_arrays([search_slab(texts[slab], earlier[slab]) for slab in slabs(texts, shard_bytes)])
 
     # Keeps the optimizer from copying the call into filters, which would index every text twice.
     return search.asNondeterministic()(text_bytes(text), earlier_spans)
@@ -144,6 +196,23 @@ def _blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[pa.Table]
             yield own
 
 
+def _broadcast_windows(benchmark: DataFrame, window: int, item_id: str, text: str) -> Iterator[Broadcast]:
+    if window < 1:
+        raise ValueError("A window needs at least one word")
+    ship_package(benchmark.sparkSession)
+    for block in _blocks(benchmark, item_id, text):
+        yield benchmark.sparkSession.sparkContext.broadcast(_Windows.of(block, window))
+
+
+def _reported(found: Column) -> dict[str, Column]:
+    return {
+        "n_words": found["n_words"],
+        "n_hit": F.aggregate(found["spans"], F.lit(0).cast("long"), lambda total, span: total + span.end - span.start),
+        "hit_spans": found["spans"],
+        "items": F.sort_array(F.array_distinct(found["items"])),
+    }
+
+
 def _with_findings(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -154,12 +223,10 @@ def _with_findings(
     item_text: str = "text",
 ) -> tuple[DataFrame, str]:
     """The documents with a struct of their ``_FINDINGS``, and that struct's name."""
-    if window < 1:
-        raise ValueError("A window needs at least one word")
-    spark, name, latest = docs.sparkSession, unused_name(docs, "_findings"), unused_name(docs, "_latest")
-    ship_package(spark)
-    for number, block in enumerate(_blocks(benchmark, item_id, item_text)):
-        windows = spark.sparkContext.broadcast(_Windows.of(block, window))
+    if shard_bytes < 1:
+        raise ValueError("A shard needs at least one byte")
+    name, latest = unused_name(docs, "_findings"), unused_name(docs, "_latest")
+    for number, windows in enumerate(_broadcast_windows(benchmark, window, item_id, item_text)):
         if number:
             both = stored(docs).withColumn(latest, _findings(windows, shard_bytes, text, F.col(name)["spans"]))
             items = F.array_union(F.col(latest)["items"], F.col(name)["items"])
@@ -178,19 +245,68 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Data
     of all items with a window in the text. Further options are ``shard_bytes``, the text in one index, and the names of
     the columns ``text``, ``item_id`` and ``item_text``.
 
-    A null or empty text has no words, in either table, and a text of any length is searched whole. Items that share an
-    id count as one, and a null id is the empty string. Every document is kept, repeated ones too, an empty table stays
-    empty, and an empty benchmark hits nothing. Columns named like the new ones are replaced; all others pass through.
+    A null or empty text has no words, in either table. A text of any length is searched whole, if need be in several
+    indexes that overlap by a window. Items that share an id count as one, and a null id is the empty string. Every
+    document is kept, repeated ones too, an empty table stays empty, and an empty benchmark hits nothing. Columns named
+    like the new ones are replaced; all others pass through.
     """
     searched, name = _with_findings(docs, benchmark, **options)
-    found = F.col(name)
-    added = {
-        "n_words": found["n_words"],
-        "n_hit": F.aggregate(found["spans"], F.lit(0).cast("long"), lambda total, span: total + span.end - span.start),
-        "hit_spans": found["spans"],
-        "items": F.sort_array(F.array_distinct(found["items"])),
-    }
-    return searched.withColumns(added).drop(name)
+    return searched.withColumns(_reported(F.col(name))).drop(name)
+
+
+def index_corpus(
+    docs: DataFrame, shard_bytes: int = SHARD_BYTES, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """One row for each ``shard`` of about ``shard_bytes`` of text, with the ``doc_ids`` in it. Nothing is shuffled.
+
+    Every row is indexed, also repeated ones and those with a null id or a null or empty text. A longer text is a shard
+    of its own, which a task must hold. Other columns are ignored, and an empty table gives no shards.
+    """
+    texts = docs.select(column(doc_id).alias("id"), text_bytes(text).alias("text"))
+    schema = StructType.fromDDL(f"shard {_SHARD}").add("doc_ids", ArrayType(texts.schema["id"].dataType))
+    arrow_schema = to_arrow_schema(schema)
+
+    def build(batches):
+        for rows in (batch[slab] for batch in batches for slab in slabs(batch["text"], shard_bytes)):
+            row = {"shard": _Shard.of(rows["text"]).fields(), "doc_ids": rows["id"].to_pylist()}
+            yield pa.RecordBatch.from_pylist([row], arrow_schema)
+
+    return map_batches(texts, build, schema)
+
+
+def _indexed_findings(windows: Broadcast, earlier_spans: Column) -> Column:
+    @F.arrow_udf(f"array<{_FINDINGS}>")
+    def search(shards: pa.Array, earlier: pa.Array) -> pa.Array:
+        found = [_search_shard(windows.value, _Shard.read(own), spans.values) for own, spans in zip(shards, earlier)]
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), pa.concat_arrays(found))
+
+    return search.asNondeterministic()("shard", earlier_spans)
+
+
+def find_in_index(
+    index: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    item_id: str = "item_id",
+    item_text: str = "text",
+) -> DataFrame:
+    """Each indexed row's ``doc_id`` and the columns that ``find_contamination`` adds, from a table of ``index_corpus``.
+
+    One index serves any benchmark and any ``window``. Results and odd cases are those of ``find_contamination``.
+    """
+
+    def with_earlier_items(latest: Column, earlier: Column) -> Column:
+        return latest.withField("items", F.array_union(latest["items"], earlier["items"]))
+
+    shards, no_spans = index.select("shard", "doc_ids"), F.array_repeat(F.array().cast(_SPANS), F.size("doc_ids"))
+    for number, windows in enumerate(_broadcast_windows(benchmark, window, item_id, item_text)):
+        if number:
+            both = stored(shards).withColumn("latest", _indexed_findings(windows, F.col("found.spans")))
+            shards = both.withColumn("found", F.zip_with("latest", "found", with_earlier_items)).drop("latest")
+        else:
+            shards = shards.withColumn("found", _indexed_findings(windows, no_spans))
+    docs = shards.select(F.inline(F.arrays_zip("doc_ids", "found"))).toDF("doc_id", "found")
+    return docs.withColumns(_reported(F.col("found"))).drop("found")
 
 
 def _without_spans(text: bytes, spans: list[dict], marker: bytes) -> str:

@@ -4,11 +4,14 @@ The Burrows-Wheeler transform lies in a wavelet tree, stored level by level as a
 side by side, so that every step is an array operation.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 
 from sigsift.functions.arrays import expand
 
 SAMPLE_STEP = 8
+INDEX_FIELDS = "struct<size: long, levels: array<binary>, sampled: binary, samples: binary>"
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -27,15 +30,17 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return order
 
 
+def _packed(flags: np.ndarray) -> bytes:
+    return np.packbits(flags, bitorder="little").tobytes()
+
+
 class _Bits:
     """A bit vector in words of 64, with the number of ones before each word."""
 
-    def __init__(self, flags: np.ndarray):
-        self._words = np.zeros(len(flags) // 64 + 1, "<u8")
-        packed = np.packbits(flags, bitorder="little")
-        self._words.view(np.uint8)[: len(packed)] = packed
+    def __init__(self, packed: bytes, size: int):
+        self.packed, self._words = packed, np.frombuffer(packed.ljust(size // 64 * 8 + 8, b"\0"), "<u8")
         self._before = np.append(0, np.bitwise_count(self._words).cumsum(dtype=np.int64))
-        self.n_zeros = len(flags) - self._before[-1]
+        self.n_zeros = size - self._before[-1]
 
     def rank(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of ones before each place, and whether a one stands there."""
@@ -46,15 +51,24 @@ class _Bits:
 class FmIndex:
     """Finds phrases in a text that ``suffix_array`` accepts. A row is a place among the text's sorted suffixes."""
 
-    def __init__(self, text: np.ndarray, sample_step: int = SAMPLE_STEP):
+    def __init__(self, size: int, levels: Sequence[bytes], sampled: bytes, samples: bytes):
+        self._size, self._levels = size, [_Bits(level, size) for level in levels]
+        self._sampled, self._samples = _Bits(sampled, size), np.frombuffer(samples, "<i4")
+
+    @classmethod
+    def of(cls, text: np.ndarray, sample_step: int = SAMPLE_STEP) -> "FmIndex":
         starts = suffix_array(text)
-        sampled = starts % sample_step == 0
-        self._size, self._sampled, self._samples = len(text), _Bits(sampled), starts[sampled]
-        self._levels, symbols = [], text.take(starts - 1)
+        levels, symbols, sampled = [], text.take(starts - 1), starts % sample_step == 0
         for level in range(int(text.max()).bit_length()):
             ones = (symbols & (1 << level)) > 0
-            self._levels.append(_Bits(ones))
+            levels.append(_packed(ones))
             symbols = np.concatenate([symbols.compress(~ones), symbols.compress(ones)])
+        return cls(len(text), levels, _packed(sampled), starts[sampled].astype("<i4").tobytes())
+
+    def fields(self) -> dict:
+        """The values of the ``INDEX_FIELDS``, from which the constructor makes the same index."""
+        levels, samples = [bits.packed for bits in self._levels], self._samples.tobytes()
+        return {"size": self._size, "levels": levels, "sampled": self._sampled.packed, "samples": samples}
 
     def _back(self, rows: np.ndarray, symbols: np.ndarray | None = None) -> np.ndarray:
         """The row that each suffix would have with a symbol put before it, by default the one that precedes it.

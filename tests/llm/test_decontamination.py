@@ -1,14 +1,22 @@
 """Benchmark passages against sliding every window over every text."""
 
 from collections import Counter
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sigsift.llm import decontamination, queries
-from sigsift.llm.decontamination import count_leaks, find_contamination, remove_contamination
+from sigsift.llm.decontamination import (
+    count_leaks,
+    find_contamination,
+    find_in_index,
+    index_corpus,
+    remove_contamination,
+)
 from sigsift.llm.fm_index import FmIndex, suffix_array
 from sigsift.runtime import small_frame
 from tests.comparing import assert_matches_sql, plan_of
@@ -40,7 +48,7 @@ def by_sliding(text, items, window):
 def test_the_index_locates_every_occurrence(symbols, phrase):
     text = [*symbols, 3]
     assert suffix_array(np.array(text)).tolist() == sorted(range(len(text)), key=lambda at: text[at:])
-    index = FmIndex(np.array(text), sample_step=5)
+    index = FmIndex(**FmIndex.of(np.array(text), sample_step=5).fields())
     _, places = index.locate(*index.search(np.array(phrase), np.array([0]), np.array([len(phrase)])))
     assert sorted(places) == [at for at in range(len(text)) if text[at : at + len(phrase)] == phrase]
 
@@ -62,6 +70,39 @@ def test_findings_equal_those_of_sliding_windows_in_any_shards_and_blocks(spark,
     ]
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.text("aAé  ,", max_size=150), st.lists(st.text("aé  ", max_size=14), max_size=4), st.integers(1, 40))
+def test_a_long_text_is_searched_whole_in_small_indexes(text, items, shard_bytes):
+    block = {"id": pa.array(map(str, range(len(items))), pa.string()), "text": pa.array(items, pa.binary())}
+    windows = decontamination._Windows.of(pa.table(block), 3)
+    no_spans = pa.array([[]], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+    with mock.patch.object(FmIndex, "of", side_effect=FmIndex.of) as built:
+        (found,) = decontamination._search_texts(windows, shard_bytes, pa.array([text.encode()]), no_spans).to_pylist()
+    n_words, _, spans, item_ids = by_sliding(text, enumerate(items), 3)
+    assert (found["n_words"], sorted(found["items"])) == (n_words, item_ids)
+    assert [tuple(span.values()) for span in found["spans"]] == spans
+    assert max(len(call.args[0]) for call in built.call_args_list) <= shard_bytes // 2 + 4
+
+
+@pytest.mark.parametrize(("window", "block_bytes"), [(10, 1 << 20), (2, 100)])
+def test_a_written_index_finds_what_sliding_windows_find(spark, odd_docs, monkeypatch, out, window, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
+    items = [(1, LONG_TEXT[-300:]), (2, "very SAME row"), (3, ""), (4, "two texts 😀"), (None, "has no id")]
+    items += [(5, "row comes twice" + " " * 200), (2, "the very" + " " * 200)]
+    index = index_corpus(odd_docs, shard_bytes=70)
+    index.write.parquet(out)
+    found = find_in_index(spark.read.parquet(out), benchmark_of(spark, items), window)
+    rows = [[row.doc_id, row.n_words, row.n_hit, list(map(tuple, row.hit_spans)), row[4]] for row in found.collect()]
+    expected = [[row.doc_id, *by_sliding(row.text, items, window)] for row in odd_docs.collect()]
+    assert found.columns == ["doc_id", *ADDED] and sorted(rows, key=repr) == sorted(expected, key=repr)
+    assert "Exchange" not in plan_of(found)
+
+
+def test_an_empty_index_has_no_rows_and_an_empty_benchmark_no_hits(spark, odd_docs, no_docs):
+    assert find_in_index(index_corpus(no_docs), benchmark_of(spark, [(1, "a")])).collect() == []
+    assert {row.n_hit for row in find_in_index(index_corpus(odd_docs), benchmark_of(spark, [])).collect()} == {0}
+
+
 def test_removal_cuts_the_spans_and_nothing_else(spark):
     texts = ["Begin. One, TWO three; four — für one two three!", "one two four", None]
     cleaned = remove_contamination(from_texts(spark, texts), benchmark_of(spark, [(1, "one two three four")]), window=3)
