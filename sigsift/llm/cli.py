@@ -11,8 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigsift.llm import queries
-from sigsift.llm.decontamination import WINDOW_WORDS, find_contamination, remove_contamination
+from sigsift.llm.decontamination import (
+    WINDOW_WORDS,
+    find_contamination,
+    find_in_index,
+    index_corpus,
+    remove_contamination,
+)
 from sigsift.llm.exact_dedup import drop_exact_duplicates
+from sigsift.llm.filter_audit import audit_filters
 from sigsift.llm.language import fit_language_model, identify_languages
 from sigsift.llm.licenses import scan_licenses
 from sigsift.llm.mixing import mix_sources, size_and_quality
@@ -23,7 +30,7 @@ from sigsift.llm.personal_data import find_personal_data
 from sigsift.llm.quality import fit_quality_model, score_quality
 from sigsift.llm.simhash import drop_near_duplicates
 from sigsift.llm.token_counts import count_tokens
-from sigsift.llm.vector_codes import compress_vectors
+from sigsift.llm.vector_codes import compress_vectors, decode_vectors, encode_vectors
 from sigsift.runtime import build_session
 from sigsift.sources import files
 
@@ -87,6 +94,22 @@ def _decontaminate(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
     return remove_contamination(docs, benchmark, marker=args.replace_with, window=args.window)
 
 
+def _index_texts(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Index the words of the texts, so that benchmarks can be looked up without them."""
+    return index_corpus(docs)
+
+
+def _look_up(index: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Find the passages of benchmark items in the result of index-texts."""
+    return find_in_index(index, index.sparkSession.read.parquet(args.benchmark), args.window)
+
+
+def _audit_rules(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Count what filters of your own remove from each part of a table, in every order."""
+    failures, losses = ({name: F.expr(sql) for name, sql in own} for own in (args.fails, args.loss))
+    return audit_filters(docs, failures, args.part, losses, separator=">")
+
+
 def _audit_filters(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
     """Count what five common filters remove from each source, in every order."""
     return queries.audit_common_filters(docs, docs.sparkSession.read.parquet(args.labels))
@@ -122,6 +145,16 @@ def _compress(vectors: DataFrame, args: argparse.Namespace) -> DataFrame:
     return compressed.codes
 
 
+def _encode(vectors: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Encode a table of vec_id and embedding with the codebooks of an earlier compress."""
+    return encode_vectors(vectors, vectors.sparkSession.read.parquet(args.codebooks))
+
+
+def _decode(codes: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Add the embedding that each code stands for."""
+    return decode_vectors(codes, codes.sparkSession.read.parquet(args.codebooks))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sigsift.llm", description="Prepare text corpora for training with Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -153,7 +186,16 @@ def _parser() -> argparse.ArgumentParser:
     option("--window", type=int, default=WINDOW_WORDS, help="consecutive words of an item that count as a passage")
     option("--replace-with", default="", metavar="MARKER", help="what takes the place of each passage")
     option("--mark", action="store_true", help="add the spans and their items, and leave the texts as they are")
+    command("index-texts", _index_texts)
+    option = command("look-up", _look_up)
+    option("--benchmark", required=True, help="table of item_id and text")
+    option("--window", type=int, default=WINDOW_WORDS, help="consecutive words of an item that count as a passage")
     command("audit-filters", _audit_filters)("--labels", required=True, help="table of doc_id, quality and toxic")
+    conditions = {"action": "append", "nargs": 2, "metavar": ("NAME", "SQL")}
+    option = command("audit-rules", _audit_rules)
+    option("--fails", required=True, help="a filter and the condition under which a row fails it", **conditions)
+    option("--loss", default=[], help="a column that counts the removed rows that meet a condition", **conditions)
+    option("--part", default="source", metavar="COLUMN", help="what the counts are grouped by")
 
     weights = {"type": json.loads, "help": 'weights by source, such as {"web": 3, "books": 1}'}
     option = command("mix", _mix)
@@ -179,6 +221,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--parts", type=int, default=8, help="bytes per vector")
     option("--entries", type=int, default=16, help="entries per codebook, up to 256")
     option("--rounds", type=int, default=6, help="most times that the entries move")
+    for name, run in (("encode", _encode), ("decode", _decode)):
+        command(name, run)("--codebooks", required=True, help="the table that compress wrote")
     return parser
 
 

@@ -20,11 +20,12 @@ from pyspark.sql.types import StructType
 from sigsift.functions.arrays import list_column
 from sigsift.functions.columns import array_literal
 from sigsift.llm.texts import binary_array, column, flat_bytes
-from sigsift.runtime import map_batches, small_frame, stored
+from sigsift.runtime import collect_bounded, map_batches, small_frame, stored
 
 ROWS_PER_STEP = 4096
 # Between two stored tables the rows are only cached, and a lost partition replays the rounds since the last.
 ROUNDS_PER_TABLE = 8
+CODEBOOK_SCHEMA = "part int, entry int, components array<double>, scale double"
 
 # What a row carries from round to round, as packed arrays: its components, and each part's entry and distance.
 _STATE = {"vector": np.int32, "code": np.uint8, "distances": np.int64}
@@ -34,11 +35,11 @@ _FAR = np.iinfo(np.int64).max
 
 @dataclass(frozen=True)
 class Compressed:
-    """The stored ``codes``, and the ``codebooks`` as parts by entries by components, which are times ``scale``."""
+    """The ``codes``, and the ``codebooks`` as parts by entries by components, which are times ``scale``."""
 
     codes: DataFrame
     codebooks: np.ndarray
-    scale: int
+    scale: float
 
     def _entries(self) -> list[list[list[float]]]:
         return ((self.codebooks + 0.5) / self.scale).tolist()
@@ -49,9 +50,9 @@ class Compressed:
         return F.flatten(F.transform(entries, lambda own, at: own[_byte_at(column(code), at)]))
 
     def codebook_table(self) -> DataFrame:
-        """The ``components`` that each ``entry`` of each ``part`` stands for."""
-        rows = ((part, *entry) for part, own in enumerate(self._entries()) for entry in enumerate(own))
-        return small_frame(self.codes.sparkSession, rows, "part int, entry int, components array<double>")
+        """The ``components`` that each ``entry`` of each ``part`` stands for, and the ``scale``."""
+        rows = ((part, *entry, self.scale) for part, own in enumerate(self._entries()) for entry in enumerate(own))
+        return small_frame(self.codes.sparkSession, rows, CODEBOOK_SCHEMA)
 
 
 def _byte_at(code: Column, at: Column) -> Column:
@@ -136,11 +137,12 @@ def _centred(state: DataFrame, codebooks: np.ndarray) -> np.ndarray:
 
 def _quantized(vectors: DataFrame, columns: Sequence[str], vector: str, scale: int) -> DataFrame:
     """The usable rows: their ``columns`` in a struct, and their components as integers."""
+    columns = [name for name in dict.fromkeys(columns) if name.lower() not in ("code", "error")]
     scaled = F.transform(column(vector).cast("array<double>"), lambda component: component * scale)
     rows = vectors.select(F.struct(*map(column, columns)).alias("row"), scaled.alias("vector"))
     # A null component makes the squared length null, and NaN counts as larger than any number.
     usable = rows.where(F.aggregate("vector", F.lit(0.0), lambda total, own: total + own * own) < 2.0**58)
-    return stored(usable.withColumn("vector", F.transform("vector", lambda own: F.floor(own).cast("int"))))
+    return usable.withColumn("vector", F.transform("vector", lambda own: F.floor(own).cast("int")))
 
 
 def compress_vectors(
@@ -166,8 +168,7 @@ def compress_vectors(
     """
     if parts < 1 or not 1 <= entries <= 256 or rounds < 0 or scale <= 0:
         raise ValueError("Expected at least one part, 1 to 256 entries, no negative rounds and a positive scale")
-    columns = [name for name in dict.fromkeys([vec_id, *keep]) if name.lower() not in ("code", "error")]
-    rows = _quantized(vectors, columns, vector, scale)
+    rows = stored(_quantized(vectors, [vec_id, *keep], vector, scale))
     width = math.ceil((rows.agg(F.max(F.size("vector"))).collect()[0][0] or 1) / parts)
     first = rows.orderBy(F.col("row")[vec_id].asc_nulls_last(), "vector").limit(entries).select("vector").toArrow()
     codebooks = _padded(first["vector"].combine_chunks(), parts * width).reshape(-1, parts, width).swapaxes(0, 1)
@@ -188,3 +189,52 @@ def compress_vectors(
     finally:
         state.unpersist()
     return Compressed(codes, codebooks, scale)
+
+
+def _read_codebooks(table: DataFrame) -> tuple[np.ndarray, float]:
+    """The integer codebooks and the scale behind a ``codebook_table``."""
+    n_parts, n_entries = table.agg(F.max("part") + 1, F.max("entry") + 1).collect()[0]
+    if not n_entries or n_entries > 256:
+        raise ValueError("Expected codebooks of 1 to 256 entries")
+    entries = table.select(StructType.fromDDL(CODEBOOK_SCHEMA).names)
+    rows = sorted(collect_bounded(entries, n_parts * n_entries, "codebook entries"))
+    if [row[:2] for row in rows] != list(np.ndindex(n_parts, n_entries)):
+        raise ValueError("Expected every entry of every part exactly once")
+    components, scale = np.reshape([row.components for row in rows], (n_parts, n_entries, -1)), rows[0].scale
+    return np.floor(components * scale).astype(np.int64), scale
+
+
+def encode_vectors(
+    vectors: DataFrame,
+    codebook_table: DataFrame,
+    vec_id: str = "vec_id",
+    vector: str = "embedding",
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Encode further vectors with the codebooks of an earlier ``compress_vectors``, in one scan without a shuffle.
+
+    Columns and odd rows are as there, and a vector gets the same code as there. One with more components than the
+    codebooks cover fails the job, rather than lose them. Empty or incomplete codebooks raise ``ValueError``.
+    """
+    codebooks, scale = _read_codebooks(codebook_table)
+    n_parts, n_entries, width = codebooks.shape
+    too_long = F.raise_error(F.lit(f"The codebooks cover only {n_parts * width} components"))
+    fitting = F.when(F.size("vector") > n_parts * width, too_long).otherwise(F.col("vector"))
+    rows = _quantized(vectors, [vec_id, *keep], vector, scale).withColumn("vector", fitting)
+
+    def encode(batches):
+        assigned = _assign(codebooks, np.ones((n_parts, n_entries), bool), _unassigned(n_parts, width, batches))
+        return (batch.select(["row", "code", "error"]) for batch in assigned)
+
+    schema = StructType([rows.schema["row"], *StructType.fromDDL("code binary, error long")])
+    return map_batches(rows, encode, schema).select("row.*", "code", "error")
+
+
+def decode_vectors(
+    codes: DataFrame, codebook_table: DataFrame, code: str = "code", vector: str = "embedding"
+) -> DataFrame:
+    """Add the ``vector`` that each code stands for, in place of any column of that name. A null code gives null.
+
+    Every row is kept, and an empty table stays empty. Empty or incomplete codebooks raise ``ValueError``.
+    """
+    return codes.withColumn(vector, Compressed(codes, *_read_codebooks(codebook_table)).decoded(code))

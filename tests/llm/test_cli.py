@@ -99,3 +99,24 @@ def test_codes_and_codebooks_restore_the_vectors_up_to_their_error(run, tiny_dir
     for row in rows_in(codes):
         restored = np.concatenate([entries[place] for place in enumerate(row["code"])])
         assert np.linalg.norm(restored - vectors[row["vec_id"]]) == pytest.approx(row["error"] ** 0.5 / 4096, abs=1e-3)
+    again = run("encode", f"{tiny_dir}/embeddings.parquet", "--codebooks", tmp_path / "books")
+    assert sorted(rows_in(again), key=repr) == sorted(rows_in(codes), key=repr)
+    for row in rows_in(run("decode", again, "--codebooks", tmp_path / "books")):
+        assert row["embedding"] == [value for place in enumerate(row["code"]) for value in entries[place]]
+
+
+def test_a_benchmark_is_looked_up_in_indexed_texts(run, tiny_dir):
+    docs, benchmark = f"{tiny_dir}/documents.parquet", ["--benchmark", f"{tiny_dir}/benchmark.parquet"]
+    found = {row["doc_id"]: row for row in rows_in(run("look-up", run("index-texts", docs), *benchmark))}
+    marked = rows_in(run("decontaminate", docs, *benchmark, "--mark"))
+    assert len(found) == len(marked) and any(row["n_hit"] for row in marked)
+    assert all(row | found[row["doc_id"]] == row for row in marked)
+
+
+def test_filters_given_as_sql_are_audited(spark, run, out):
+    from_texts(spark, ["a", "b!", "long text!", "long text", None]).write.parquet(out)
+    filters = ["--fails", "short", "length(text) < 3", "--fails", "loud", "text LIKE '%!'"]
+    audit = rows_in(run("audit-rules", out, *filters, "--loss", "plain_a", "text = 'a'"))
+    steps = sorted((row["filter_order"], row["step"], row["kept"], row["redundant"], row["plain_a"]) for row in audit)
+    assert steps[:2] == [("loud>short", 1, 3, 0, 0), ("loud>short", 2, 2, 1, 1)]
+    assert steps[2:] == [("short>loud", 1, 3, 0, 1), ("short>loud", 2, 2, 1, 0)]

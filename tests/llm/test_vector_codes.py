@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 
 from sigsift.llm import queries
-from sigsift.llm.vector_codes import compress_vectors, reassign
+from sigsift.llm.vector_codes import compress_vectors, decode_vectors, encode_vectors, reassign
 from sigsift.runtime import small_frame
 from tests.builders import INF, NAN
+from tests.comparing import plan_of
 from tests.llm.documents import read_rows, with_clashes
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -88,3 +89,43 @@ def test_query_on_few_and_odd_rows(spark, tmp_path):
     kept = [(-5, first, None), (2, second, 1), (2, second, 1), (7, [0.0] * 16, None), (None, third, 1)]
     small_frame(spark, [*kept[::-1], (0, None, 1)], SCHEMA).write.parquet(str(tmp_path / "embeddings.parquet"))
     assert_query_equals_plain_lloyd(spark, str(tmp_path), kept)
+
+
+@pytest.fixture(scope="module")
+def learned(spark):
+    vectors = np.random.default_rng(2).integers(-9, 9, size=(60, 4)) / 3
+    table = small_frame(spark, [(at, own, None) for at, own in enumerate(vectors)], SCHEMA)
+    return table, compress_vectors(table, parts=2, entries=5, rounds=2, scale=3)
+
+
+def test_saved_codebooks_give_the_same_codes_and_vectors_without_a_shuffle(spark, learned, out):
+    table, found = learned
+    found.codebook_table().write.parquet(out)
+    codes = encode_vectors(table, spark.read.parquet(out))
+    assert sorted(codes.collect()) == sorted(found.codes.collect()) and "Exchange" not in plan_of(codes)
+    decoded = decode_vectors(codes, spark.read.parquet(out))
+    assert sorted(decoded.collect()) == sorted(found.codes.withColumn("embedding", found.decoded()).collect())
+    assert {row.error for row in encode_vectors(decoded, spark.read.parquet(out)).collect()} == {0}
+
+
+def test_new_and_odd_vectors_get_their_nearest_entries(spark, learned):
+    _, found = learned
+    usable, expected = [[0.1, -2.0, 7.0, 0.5], [1.0], [1.0], []], []
+    for at, own in enumerate(usable):
+        parts = np.floor(3 * np.array(own + [0] * (4 - len(own)))).reshape(2, 1, 2)
+        distances = ((parts - found.codebooks) ** 2).sum(axis=2)
+        expected.append((at, bytes(distances.argmin(axis=1).tolist()), distances.min(axis=1).sum()))
+    rows = [(at, own, None) for at, own in enumerate([*usable, None, [NAN] * 9, [1.0, None]])]
+    table = with_clashes(small_frame(spark, rows, SCHEMA))
+    assert sorted(encode_vectors(table, found.codebook_table()).collect()) == expected
+    assert encode_vectors(table.limit(0), found.codebook_table()).collect() == []
+    assert decode_vectors(spark.sql("SELECT binary(NULL) AS code"), found.codebook_table()).collect() == [(None, None)]
+
+
+def test_codebooks_that_do_not_fit_are_refused(spark, learned):
+    table, codebooks = learned[0], learned[1].codebook_table()
+    for broken in (codebooks.limit(0), codebooks.where("part + entry > 0"), codebooks.union(codebooks)):
+        with pytest.raises(ValueError, match="entr"):
+            encode_vectors(table, broken)
+    with pytest.raises(Exception, match="cover only 4 components"):
+        encode_vectors(small_frame(spark, [(1, [0.0] * 5, None)], SCHEMA), codebooks).collect()
