@@ -4,10 +4,13 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
+from sigsift.operators.roc import evaluate
+from sigsift.operators.scoring import score_with
 from sigsift.trees import growth
 from sigsift.trees.fitting import fit_models
-from sigsift.trees.forest import forest_crowns
+from sigsift.trees.forest import cross_validate_forests, forest_crowns
 from sigsift.trees.params import Fit, TreeParams
 from sigsift.trees.training_table import training_table
 from tests.builders import frame
@@ -17,11 +20,15 @@ FOREST = TreeParams.for_learner("random_forest", {"n_trees": 5, "max_depth": 6,
 
 
 @pytest.fixture(scope="module")
-def table(spark):
+def events(spark):
     random, ids = np.random.default_rng(3), np.arange(16_000)
     values = random.normal(size=(len(NAMES), len(ids)))
     label = (values.sum(axis=0) + random.normal(size=len(ids)) > 0).astype(np.int32)
-    events = frame(spark, event_id=ids, is_signal=label, fold=ids % 2, **dict(zip(NAMES, values)))
+    return frame(spark, event_id=ids, is_signal=label, fold=ids % 2, **dict(zip(NAMES, values)))
+
+
+@pytest.fixture(scope="module")
+def table(events):
     with training_table(events, NAMES, FOREST) as binned:
         yield binned
 
@@ -40,3 +47,12 @@ def test_a_gathered_visit_carries_its_draws_in_one_byte(table):
     (crowns,) = forest_crowns(table, Fit(FOREST))
     units = [np.flatnonzero(crowns.nodes["open"])]
     assert {visits.amount.itemsize for _, _, visits in crowns.visits(table.blocks.take(1), units)} == {1}
+
+
+def test_single_trees_are_validated_exactly_without_storing_a_vote_per_event(events, table):
+    candidates = [TreeParams.for_learner("decision_tree", {"max_depth": depth, "min_leaf": 1}) for depth in (2, -1)]
+    with mock.patch.object(RDD, "checkpoint", side_effect=AssertionError("Votes were stored")):
+        found = cross_validate_forests(table, candidates, 2)
+    for aucs, model in zip(found, fit_models(table, [Fit(params, 0) for params in candidates])):
+        expected = evaluate(score_with(events, model), ["fold"], edges=[]).select("fold", "auc").collect()
+        assert aucs[:, 0] == pytest.approx([auc for _, auc in sorted(expected)], abs=1e-12)
