@@ -56,3 +56,14 @@ def test_single_trees_are_validated_exactly_without_storing_a_vote_per_event(eve
     for aucs, model in zip(found, fit_models(table, [Fit(params, 0) for params in candidates])):
         expected = evaluate(score_with(events, model), ["fold"], edges=[]).select("fold", "auc").collect()
         assert aucs[:, 0] == pytest.approx([auc for _, auc in sorted(expected)], abs=1e-12)
+
+
+def test_gathered_events_are_not_held_back_in_the_tasks_that_send_them(table, monkeypatch):
+    monkeypatch.setattr(growth, "MAX_VISITS", 100)
+    (crowns,) = forest_crowns(table, Fit(FOREST))
+    leaves = np.flatnonzero(crowns.nodes["open"])
+    with mock.patch.object(RDD, "groupByKey", side_effect=AssertionError("Senders pile up their events")):
+        branches = growth.grow_branches(table, crowns, leaves)
+    index, arrived = zip(*branches.map(lambda own: (own.index, np.bincount(own.visits.node))).collect())
+    assert sorted(np.concatenate(index)) == list(leaves)
+    assert np.array_equal(np.concatenate(arrived), crowns.nodes["cover"][np.concatenate(index)])
