@@ -5,6 +5,7 @@ import os
 from sigsift.runtime import shared_folder
 from sigsift.trees import gang
 from sigsift.trees.gang import Gangs
+from sigsift.trees.training_table import partitions_for
 
 
 def ranks(spark, size):
@@ -47,3 +48,11 @@ def test_no_gang_starts_without_room_or_a_mounted_folder(spark, setting, monkeyp
         assert not Gangs(spark, 2).possible
     setting(gang.MAX_TASKS_SETTING, "0")
     assert not Gangs(spark, 2).possible
+
+
+def test_a_table_of_a_few_million_events_per_core_still_fits_one_gang(spark, setting):
+    cores = spark.sparkContext.defaultParallelism
+    setting(gang.MAX_TASKS_SETTING, str(cores))
+    assert [partitions_for(spark, cores * events) for events in (3_000_000, 4_000_000)] == [cores, 4 * cores]
+    setting(gang.MAX_TASKS_SETTING, "0")
+    assert partitions_for(spark, cores * 3_000_000) == 3 * cores
