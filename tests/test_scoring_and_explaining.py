@@ -162,6 +162,19 @@ def test_every_drop_is_the_exact_loss_of_a_shuffle_for_any_batch_size(spark, tre
             assert drops[name][repeat] == pytest.approx(auc(rows) - auc(shuffled), abs=1e-12)
 
 
+def test_small_trees_are_shuffled_without_walking_them_again(spark, monkeypatch):
+    random = np.random.default_rng(6)
+    trees = [random_tree(random, USED, depth) for depth in (0, 1, 3, 4, 5, 6, 6, 6)]
+    model = read_model(*archive(spark, "boosted_depthwise", trees), "model")
+    values = random.choice([NAN, -1, -0.5, 0, 0.5, 1, 2], (500, len(model.features)))
+    with monkeypatch.context() as patched:
+        patched.delattr(nodes.Router, "descend")
+        found = permutation._shuffled_sums(model.nodes, values)
+    for most_nodes in (0, 20):
+        monkeypatch.setattr(permutation, "_MAX_MASKED_NODES", most_nodes)
+        assert np.array_equal(permutation._shuffled_sums(model.nodes, values), found)
+
+
 def test_values_travel_as_codes_unless_a_feature_has_too_many_thresholds(spark, monkeypatch):
     random, n = np.random.default_rng(5), 400
     stumps = [(USED[0], float(cut), False, (0.0, 1.0), (random.normal(), 1.0)) for cut in range(300)]
