@@ -7,6 +7,7 @@ from sigsift.operators import roc
 from sigsift.operators.metrics import classification_report, confusion_cells, confusion_counts
 from sigsift.queries.fragments import AUC, COUNTS_AND_RATES, IS_SIGNAL, roc_points, with_mid_rank
 from sigsift.queries.inputs import collisions, labeled_scores
+from sigsift.runtime import in_bounded_tasks
 from sigsift.schema import EVENT_ID, LABEL
 
 _BY_MODEL = ["model_name"]
@@ -103,13 +104,17 @@ GROUP BY model_name, background_type HAVING n_background > 0
 
 def metrics_by_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's accuracy and AUC on each production sample, with the truth taken from the event table."""
-    events = collisions(spark, data_dir).where("sample_name IS NOT NULL")
+    events, logged = collisions(spark, data_dir).where("sample_name IS NOT NULL"), labeled_scores(spark, data_dir)
     # Distinct on all three columns leaves the join its own shuffle, which adaptive execution can split for a hot id.
     samples = events.select(EVENT_ID, "sample_name", signal_label().alias(LABEL)).distinct()
-    scores = labeled_scores(spark, data_dir).where(is_finite("score")).select(EVENT_ID, "model_name", "score")
+    scores = logged.where(is_finite("score")).select(EVENT_ID, "model_name", "score")
     by = [*_BY_MODEL, "sample_name"]
-    quality = roc.evaluate(scores.join(samples, EVENT_ID), by, roc.score_edges(scores))
-    return quality.select(*by, "n", "n_signal", "accuracy", "auc")
+
+    def measure():
+        quality = roc.evaluate(scores.join(samples, EVENT_ID), by, roc.score_edges(scores))
+        return quality.select(*by, "n", "n_signal", "accuracy", "auc")
+
+    return in_bounded_tasks(spark, events.count() + logged.count(), measure)
 
 
 METRICS_BY_SAMPLE_SQL = f"""

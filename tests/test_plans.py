@@ -1,16 +1,18 @@
 """The physical plans keep the properties that the queries need at scale."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from sigsift import runtime
 from sigsift.operators.ordered import RANGE, range_edges, with_range
 from sigsift.operators.splits import split_events
 from sigsift.plans.preparation import labeled_events
 from sigsift.queries import evaluation, run_history, saved_models, splitting
 from sigsift.queries.inputs import collisions
-from tests.comparing import plan_of
+from tests.comparing import assert_same_rows, plan_of
 
 
 def columns_read(frame) -> set[str]:
@@ -68,3 +70,23 @@ def test_an_event_with_a_third_of_the_scores_is_split_in_the_join(spark, tmp_pat
     setting("spark.sql.shuffle.partitions", "32")
     result = evaluation.metrics_by_sample(spark, str(tmp_path))
     assert result.collect()[0].n == 60_000 and "SortMergeJoin(skew=true)" in plan_of(result)
+
+
+def test_more_scores_are_joined_and_ranked_in_more_tasks(spark, tmp_path, monkeypatch):
+    events = spark.range(1000).selectExpr("id AS event_id", "string(id % 7) AS sample_name", "id % 6 AS event_type")
+    events.write.parquet(str(tmp_path / "collisions.parquet"))
+    columns = "id % 1000 AS event_id", "'m' AS model_name", "0 AS event_type", "rand(1) AS score"
+    spark.range(19_000).selectExpr(*columns).write.parquet(str(tmp_path / "event_scores.parquet"))
+    expected, plans = evaluation.metrics_by_sample(spark, str(tmp_path)).collect(), []
+    names = "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled"
+    settings = list(map(spark.conf.get, names))
+
+    def plan_and_store(frame, store=runtime.stored):
+        plans.append(plan_of(frame))
+        return store(frame)
+
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 1000)
+    with mock.patch.object(runtime, "stored", plan_and_store):
+        assert_same_rows(evaluation.metrics_by_sample(spark, str(tmp_path)).collect(), expected)
+    assert set(re.findall(r"Exchange hashpartitioning.*, (\d+)\), ENSURE", *plans)) == {"20"}
+    assert list(map(spark.conf.get, names)) == settings
