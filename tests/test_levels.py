@@ -38,3 +38,22 @@ def test_large_nodes_are_summed_in_pairs_of_features_with_the_same_sums(n_events
             splits, earlier = scan(level, slice(None), sums, earlier)
             trees.split(splits)
     assert sum(len(call.args[1]) for call in paired.call_args_list) >= gradients.drawn.sum()
+
+
+def _round(n_events, n_features, n_bins, **settings):
+    """A round of one fit that holds out the first fifth of some random events."""
+    random, ids = np.random.default_rng(1), np.arange(n_events)
+    bins = random.integers(n_bins, size=(n_events, n_features), dtype=np.uint8)
+    label = (bins.mean(axis=1) > n_bins * random.random(n_events)).astype(np.int8)
+    events, params = Block(ids, label, 5 * ids // n_events, bins), TreeParams.for_learner("boosted_depthwise", settings)
+    rules = tree_rules(fit_rules([Fit(params, 0)], n_features), np.arange(1), 1)
+    return Residuals(events, Gradients.of(events, np.zeros((1, n_events)), rules)), Round(rules)
+
+
+def test_scanned_sums_lie_node_by_node():
+    (residuals, trees), earlier = _round(2000, 4, 8), None
+    while trees.growing:
+        level = trees.next_level(room=400)
+        splits, earlier = scan(level, slice(None), residuals.histograms(level, 8, packed=False), earlier)
+        trees.split(splits)
+        assert earlier.flags.c_contiguous
