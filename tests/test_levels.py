@@ -9,6 +9,7 @@ from sigsift.trees import levels, splitting
 from sigsift.trees.levels import Gradients, Residuals, Round, scan
 from sigsift.trees.nodes import Router, routing_matrix
 from sigsift.trees.params import Fit, TreeParams, fit_rules, tree_rules
+from sigsift.trees.passes import Layout
 from sigsift.trees.training_table import Block
 
 
@@ -57,3 +58,17 @@ def test_scanned_sums_lie_node_by_node():
         splits, earlier = scan(level, slice(None), residuals.histograms(level, 8, packed=False), earlier)
         trees.split(splits)
         assert earlier.flags.c_contiguous
+
+
+def test_small_nodes_of_a_large_table_travel_packed_and_split_alike():
+    residuals, trees = _round(400_000, 4, 8, max_depth=5)
+    layout, forms, earlier, plain = Layout(8, False, 400, np.zeros(0)), [], None, None
+    while trees.growing:
+        level = trees.next_level(layout.room)
+        sums = layout.histograms(residuals, level)
+        splits, earlier = layout.scan(level, slice(None), sums, earlier)
+        expected, plain = scan(level, slice(None), residuals.histograms(level, 8, packed=False), plain)
+        assert np.array_equal(splits, expected) and np.array_equal(earlier, plain)
+        forms.append(sums.dtype)
+        trees.split(splits)
+    assert forms[:2] == [float, float] and forms[-2:] == [complex, complex]
