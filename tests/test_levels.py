@@ -72,3 +72,14 @@ def test_small_nodes_of_a_large_table_travel_packed_and_split_alike():
         forms.append(sums.dtype)
         trees.split(splits)
     assert forms[:2] == [float, float] and forms[-2:] == [complex, complex]
+
+
+def test_features_whose_neighbours_are_not_drawn_share_their_tables():
+    random = np.random.default_rng(2)
+    columns, wanted = random.integers(8, size=(12, 500), dtype=np.uint8), np.array([0, 2, 3, 5, 6, 9, 10])
+    codes, row, amounts = levels.PairCodes(columns, 8), np.arange(0, 500, 5), random.integers(9, size=100)
+    sums = levels._paired_sums(codes, row, amounts.astype(complex), wanted, 8)
+    assert np.array_equal(sums, [np.bincount(own[row], amounts, 8) for own in columns[wanted]])
+    assert len(codes) == 4
+    codes.keep_neighbours()
+    assert list(codes) == [(2, 3)]
