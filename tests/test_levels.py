@@ -10,7 +10,7 @@ from sigsift.trees.levels import Gradients, Residuals, Round, scan
 from sigsift.trees.nodes import Router, routing_matrix
 from sigsift.trees.params import Fit, TreeParams, fit_rules, tree_rules
 from sigsift.trees.passes import Layout
-from sigsift.trees.training_table import Block
+from sigsift.trees.training_table import Block, _as_one_block
 
 
 @pytest.mark.parametrize(
@@ -83,3 +83,17 @@ def test_features_whose_neighbours_are_not_drawn_share_their_tables():
     assert len(codes) == 4
     codes.keep_neighbours()
     assert list(codes) == [(2, 3)]
+
+
+def test_a_partition_lies_fold_by_fold_so_that_a_root_is_summed_without_picking_events():
+    class Unpicked(np.ndarray):
+        take = None
+
+    ids, bins = np.arange(1000), np.random.default_rng(3).integers(8, size=(1000, 2), dtype=np.uint8)
+    (events,) = _as_one_block(2, [Block(own, own % 2, own % 5, bins[own]) for own in np.split(ids, 4)])
+    assert np.array_equal(events.key, sorted(ids, key=lambda key: key % 5))
+    assert all(map(np.array_equal, events[1:], (events.key % 2, events.key % 5, bins[events.key])))
+    codes = {(0, 1): levels.PairCodes(events.bins.T, 8)[0, 1].view(Unpicked)}
+    row = np.flatnonzero((events.fold != 0) & (events.key % 41 > 0))
+    sums = levels._paired_sums(codes, row, row.astype(complex), np.arange(2), 8)
+    assert np.array_equal(sums, [np.bincount(own[row], row, 8) for own in events.bins.T])
