@@ -11,6 +11,7 @@ from sigsift.operators.scoring import score_with
 from sigsift.trees import growth
 from sigsift.trees.fitting import fit_models
 from sigsift.trees.forest import cross_validate_forests, forest_crowns
+from sigsift.trees.nodes import Router
 from sigsift.trees.params import Fit, TreeParams
 from sigsift.trees.training_table import training_table
 from tests.builders import frame
@@ -67,3 +68,12 @@ def test_gathered_events_are_not_held_back_in_the_tasks_that_send_them(table, mo
     index, arrived = zip(*branches.map(lambda own: (own.index, np.bincount(own.visits.node))).collect())
     assert sorted(np.concatenate(index)) == list(leaves)
     assert np.array_equal(np.concatenate(arrived), crowns.nodes["cover"][np.concatenate(index)])
+
+
+def test_a_pass_routes_only_the_events_that_a_tree_draws(table):
+    (crowns,), (block,) = forest_crowns(table, Fit(FOREST)), table.blocks.take(1)
+    leaves, times = np.flatnonzero(crowns.nodes["left"] < 0), block.draws(crowns.rules)
+    with mock.patch.object(Router, "_descend", autospec=True, side_effect=Router._descend) as descend:
+        ((_, sums),) = crowns.sum_up([block], [leaves])
+    assert sum(len(call.args[2]) for call in descend.call_args_list) == np.count_nonzero(times) < times.size
+    assert sums[:, :, 0].sum(axis=(0, 2)).tolist() == [(times > 0).sum(), (times * block.label).sum(), times.sum()]
