@@ -9,7 +9,7 @@ from sigsift.trees import levels, splitting
 from sigsift.trees.levels import Gradients, Residuals, Round, scan
 from sigsift.trees.nodes import Router, routing_matrix
 from sigsift.trees.params import Fit, TreeParams, fit_rules, tree_rules
-from sigsift.trees.passes import Layout
+from sigsift.trees.passes import InGang, Layout
 from sigsift.trees.training_table import Block, _as_one_block
 
 
@@ -97,3 +97,17 @@ def test_a_partition_lies_fold_by_fold_so_that_a_root_is_summed_without_picking_
     row = np.flatnonzero((events.fold != 0) & (events.key % 41 > 0))
     sums = levels._paired_sums(codes, row, row.astype(complex), np.arange(2), 8)
     assert np.array_equal(sums, [np.bincount(own[row], row, 8) for own in events.bins.T])
+
+
+def test_a_fit_on_some_of_the_features_codes_their_pairs_once():
+    events = _round(2000, 8, 8)[0].events
+    fit = Fit(TreeParams.for_learner("boosted_depthwise", {"column_share": 1.0}), columns=(0, 2, 5, 7))
+    alone = mock.Mock(rank=0, size=1, exchange=list)
+    passes = InGang(alone, Layout(8, True, 400, np.zeros(0)), events, np.zeros((1, 2000)))
+    code = levels.PairCodes.__missing__
+    with mock.patch.object(levels.PairCodes, "__missing__", autospec=True, side_effect=code) as coded:
+        for round_no in (1, 2, 3):
+            trees = Round(tree_rules(fit_rules([fit], 8), np.arange(1), round_no))
+            passes.begin({0: trees.rules})
+            passes.best_splits({0: trees.next_level(room=400)})
+    assert [call.args[1] for call in coded.call_args_list] == [(0, 2), (5, 7)]
