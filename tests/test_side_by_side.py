@@ -7,6 +7,7 @@ import pytest
 
 from sigsift.operators import elimination
 from sigsift.operators.splits import label_events
+from sigsift.plans import tuning
 from sigsift.trees import training_table as tables
 from tests.builders import PLANTED, SHORT, planted_events
 
@@ -32,3 +33,10 @@ def test_every_chain_of_an_elimination_gets_its_share_of_the_cores(spark, events
 def test_sharing_the_cores_never_overfills_a_partition(spark):
     n_events = spark.sparkContext.defaultParallelism * tables.MAX_PARTITION_EVENTS
     assert tables.partitions_for(spark, n_events, 100) == tables.partitions_for(spark, n_events)
+
+
+def test_the_trials_of_a_booster_search_share_the_cores(spark, events, out):
+    search = tuning.Search("boosted_stochastic", {"n_trees": [1, 2, 3, 4]}, n_folds=2)
+    with mock.patch.object(tuning, "boost", side_effect=InterruptedError) as boosted, pytest.raises(InterruptedError):
+        tuning.tune(events, search, out, features=PLANTED[:2])
+    assert boosted.call_args.args[0].partitions == max(2, math.ceil(spark.sparkContext.defaultParallelism / 4))
