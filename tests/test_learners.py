@@ -23,7 +23,7 @@ from sigsift.trees.binning import bin_edges
 from sigsift.trees.boosting import boost
 from sigsift.trees.fitting import fit_model, fit_models
 from sigsift.trees.forest import cross_validate_forests
-from sigsift.trees.params import Fit, TreeParams, fit_rules, tree_rules
+from sigsift.trees.params import Fit, TreeParams, fit_rules, tree_rules, fit_rules, tree_rules
 from sigsift.trees.training_table import Block, training_table
 from tests.builders import NAN, PLANTED, frame, planted_events
 from tests.comparing import pairwise_auc
@@ -496,3 +496,21 @@ def test_one_class_or_no_events_give_a_constant_model(events, learner, rows):
 def test_parameters_that_would_be_ignored_are_refused(learner, overrides, message):
     with pytest.raises(ValueError, match=message):
         settings(learner, overrides)
+
+
+def test_the_trials_that_will_take_longest_start_first(table, monkeypatch):
+    rates = [0.9, 0.2, 0.5]
+    teams = [[Fit(settings("boosted_leafwise", {"learning_rate": own, "patience": 2}), 0)] for own in rates]
+    monkeypatch.setattr(tables, "MAX_LANES", 1)
+    ended = []
+    results = boost(table, teams, on_done=lambda number, _: ended.append(number))
+    assert ended == [1, 2, 0] and [own.fit.params.learning_rate for (own,) in results] == rates
+
+
+def test_the_folds_of_a_trial_draw_their_rows_once(table):
+    (block,), fits = table.blocks.take(1), [Fit(settings("boosted_stochastic"), fold) for fold in range(3)]
+    rules = tree_rules(fit_rules(fits, len(NAMES)), np.arange(3), 1)
+    with mock.patch.object(tables, "uniform", side_effect=tables.uniform) as drawn:
+        together = block.draws(rules)
+    assert drawn.call_args.args[0].size == 1
+    assert np.array_equal(together, np.vstack([block.draws(own) for own in np.split(rules, 3)]))
