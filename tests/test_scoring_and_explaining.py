@@ -3,12 +3,13 @@
 from dataclasses import replace
 from itertools import combinations
 from math import comb
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from sigsift.functions.columns import shuffle_key
-from sigsift.operators import permutation
+from sigsift.operators import permutation, scoring
 from sigsift.operators.attribution import explain, select_by_attribution
 from sigsift.operators.importance import gain_importances
 from sigsift.operators.permutation import select_by_permutation
@@ -208,3 +209,19 @@ def test_a_model_in_parts_with_a_tree_in_pieces_is_explained_as_the_whole_one(sp
 
     for expected, found in zip(results(whole), results(parted)):
         assert_same_rows(found.collect(), expected.collect())
+
+
+@pytest.mark.parametrize(("n_thresholds", "binned"), [(254, True), (255, False)])
+def test_trees_that_share_few_thresholds_are_scored_on_bytes_and_alike(spark, n_thresholds, binned):
+    thresholds = [-INF, *map(float, range(n_thresholds - 2)), INF]
+    stumps = [
+        ("dz", threshold, missing_left, (0.0, 1.0), (1.0 + 2 * number + missing_left, 1.0))
+        for number, threshold in enumerate(thresholds)
+        for missing_left in (False, True)
+    ]
+    values = [None, NAN, INF, -INF, -1e308, 1e308, -0.0, *(np.arange(2 * n_thresholds) / 2).tolist()]
+    model = read_model(*archive(spark, "boosted_depthwise", stumps), "model")
+    with mock.patch.object(scoring, "Router", side_effect=nodes.Router) as router:
+        scored = score_with(frame(spark, dz=values), model, raw=True)
+    assert [row.score for row in scored.collect()] == [sum(leaf_value(t, {"dz": v}) for t in stumps) for v in values]
+    assert router.call_args.kwargs.get("binned", False) == binned
