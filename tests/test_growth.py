@@ -8,7 +8,7 @@ from pyspark import RDD
 
 from sigsift.operators.roc import evaluate
 from sigsift.operators.scoring import score_with
-from sigsift.trees import growth
+from sigsift.trees import forest, growth
 from sigsift.trees.fitting import fit_models
 from sigsift.trees.forest import cross_validate_forests, forest_crowns
 from sigsift.trees.nodes import Router
@@ -77,3 +77,12 @@ def test_a_pass_routes_only_the_events_that_a_tree_draws(table):
         ((_, sums),) = crowns.sum_up([block], [leaves])
     assert sum(len(call.args[2]) for call in descend.call_args_list) == np.count_nonzero(times) < times.size
     assert sums[:, :, 0].sum(axis=(0, 2)).tolist() == [(times > 0).sum(), (times * block.label).sum(), times.sum()]
+
+
+def test_votes_on_the_same_events_are_added_without_sorting_them():
+    keys, votes = np.array([2, 5, 9]), np.arange(6.0).reshape(2, 3)
+    with mock.patch.object(np, "unique", side_effect=AssertionError("The events were sorted again")):
+        ((voters, totals),) = forest._merge([(keys, votes)], [(keys.copy(), 2 * votes)])
+    assert voters.tolist() == [2, 5, 9] and totals.tolist() == [[0, 3, 6], [9, 12, 15]]
+    voters, totals = forest._added([(np.array([2, 2, 9]), votes)])
+    assert voters.tolist() == [2, 9] and totals.tolist() == [[1, 2], [7, 5]]
