@@ -1,5 +1,6 @@
 """One partition's part in a boosting round, against plain sums and plain routing."""
 
+import tracemalloc
 from unittest import mock
 
 import numpy as np
@@ -111,3 +112,37 @@ def test_a_fit_on_some_of_the_features_codes_their_pairs_once():
             passes.begin({0: trees.rules})
             passes.best_splits({0: trees.next_level(room=400)})
     assert [call.args[1] for call in coded.call_args_list] == [(0, 2), (5, 7)]
+
+
+def test_the_scratch_memory_of_a_round_hardly_grows_with_the_partition(monkeypatch):
+    def boosted(n_events):
+        (residuals, trees), earlier = _round(n_events, 2, 8), None
+        residuals.histograms(Round(trees.rules).next_level(room=400), 8, packed=False)
+        tracemalloc.start()
+        try:
+            while trees.growing:
+                level = trees.next_level(room=400)
+                splits, earlier = scan(level, slice(None), residuals.histograms(level, 8, packed=False), earlier)
+                trees.split(splits)
+            return residuals.add(trees.finish()).margins, tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    (margins, small), (_, large) = boosted(500_000), boosted(2_000_000)
+    assert large < 1.5 * small
+    monkeypatch.setattr(levels, "_EVENTS_PER_SWEEP", 1_000_000)
+    assert np.array_equal(margins, boosted(500_000)[0])
+
+
+def test_the_sums_of_a_team_are_the_same_in_any_number_of_sweeps(monkeypatch):
+    events, params = _round(5000, 5, 8)[0].events, TreeParams.for_learner("boosted_depthwise")
+    rules = tree_rules(fit_rules([Fit(params, fold) for fold in range(3)], 5), np.arange(3), 1)
+    residuals, trees, earlier = Residuals(events, Gradients.of(events, np.zeros((3, 5000)), rules)), Round(rules), None
+    while trees.growing:
+        level = trees.next_level(room=400)
+        whole = residuals.histograms(level, 8, packed=True)
+        with monkeypatch.context() as patched:
+            patched.setattr(levels, "_EVENTS_PER_SWEEP", 1300)
+            assert np.array_equal(residuals.histograms(level, 8, packed=True), whole)
+        splits, earlier = scan(level, slice(None), whole, earlier)
+        trees.split(splits)
