@@ -14,7 +14,9 @@ from sigsift.plans.training import train_on_split
 from sigsift.runtime import small_frame
 from sigsift.schema import FEATURES
 from sigsift.sources import files
+from sigsift.trees.fitting import fitting_events
 from sigsift.trees.params import TreeParams, default_parameters
+from sigsift.trees.training_table import training_table
 
 # The learners whose searches log a validation curve for every trial.
 TUNED_LEARNERS = ("boosted_depthwise", "boosted_leafwise")
@@ -56,11 +58,16 @@ def train_with_tuned_defaults(
     winners = winning_trials(search_trials, trial_rounds)
     write_defaults(spark, winners, f"{out}/defaults")
     defaults, split = read_defaults(spark, f"{out}/defaults"), prepared_events(events, features)
-
-    def scores(learner):
-        params = TreeParams.for_learner(learner, defaults[learner])
-        facts = {"learner": learner, "trial_id": winners[learner].trial_id, "max_rounds": params.n_trees}
-        trained = train_on_split(split, params, f"{out}/models", features=features)
+    tuned = [TreeParams.for_learner(learner, defaults[learner]) for learner in sorted(winners)]
+    no_scores = small_frame(spark, [], _SCORES)
+    if not tuned:
+        return no_scores
+
+    def scores(params, table):
+        facts = {"learner": params.learner, "trial_id": winners[params.learner].trial_id, "max_rounds": params.n_trees}
+        trained = train_on_split(split, params, f"{out}/models", features=features, table=table)
         return trained.scores.drop("prediction").withColumns({name: F.lit(value) for name, value in facts.items()})
 
-    return reduce(DataFrame.unionByName, map(scores, sorted(winners)), small_frame(spark, [], _SCORES))
+    # The file sets no bin counts, so all learners read the same bins.
+    with training_table(fitting_events(split), features, tuned[0]) as table:
+        return reduce(DataFrame.unionByName, [scores(params, table) for params in tuned], no_scores)

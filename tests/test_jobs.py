@@ -25,6 +25,7 @@ from sigsift.plans.training import cross_validate, select_by_model, train
 from sigsift.queries import training
 from sigsift.sources.files import read_published
 from sigsift.sources.models import load_model
+from sigsift.trees.binning import bin_edges
 from sigsift.trees.boosting import boost
 from sigsift.trees.fitting import fit_model
 from sigsift.trees.params import Fit, TreeParams, default_parameters
@@ -291,3 +292,17 @@ def test_command_line_trains_on_a_csv_file_and_looks_up_an_event(spark, tmp_path
     assert load_model(spark, f"{out}/models", "first").features == PLANTED
     main(["score", *common, "--ids", "3000000070"])
     assert "|3000000070|" in capsys.readouterr().out
+
+
+def test_tuned_boosters_share_their_bins_and_score_as_they_do_alone(spark, events, out):
+    learners, params = ["boosted_depthwise", "boosted_leafwise"], ["{}", '{"patience": null}']
+    trials = frame(spark, trial_id=[0, 1], learner=learners, params=params)
+    rounds = frame(spark, trial_id=[0, 1], fold=[0, 0], round_no=[3, 3], valid_auc=[0.9, 0.9])
+    with mock.patch("sigsift.trees.training_table.bin_edges", side_effect=bin_edges) as binned:
+        scores = train_with_tuned_defaults(events, trials, rounds, out, PLANTED).collect()
+    assert binned.call_count == 1
+    split, defaults = prepared_events(events, PLANTED), read_defaults(spark, f"{out}/defaults")
+    for learner in learners:
+        alone = fit_model(split, TreeParams.for_learner(learner, defaults[learner]), PLANTED)
+        expected = dict(score_with(split, alone).select("event_id", "score").collect())
+        assert {row.event_id: row.score for row in scores if row.learner == learner} == expected
